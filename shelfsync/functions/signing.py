@@ -40,14 +40,10 @@ def _only_value(pairs: Column, name: str) -> Column:
     return F.when(F.array_size(values) == 1, F.get(values, 0))
 
 
-def shopee_signature(key: Column, path: Column, pairs: Column, for_shop: bool = True) -> Column:
-    """Shopee signs the partner, path and time, and in calls for a shop also its token and id.
-
-    The signature is null unless each of these has exactly one value.
-    """
-    names = ["timestamp", "access_token", "shop_id"] if for_shop else ["timestamp"]
-    message = F.concat(_only_value(pairs, "partner_id"), path, *(_only_value(pairs, name) for name in names))
-    return hmac_sha256(key, message)
+def shopee_signature(key: Column, path: Column, pairs: Column) -> Column:
+    """Shopee signs the partner, path, time, token and shop. The signature is null unless each has one value."""
+    rest = (_only_value(pairs, name) for name in ("timestamp", "access_token", "shop_id"))
+    return hmac_sha256(key, F.concat(_only_value(pairs, "partner_id"), path, *rest))
 
 
 def lazada_signature(key: Column, path: Column, pairs: Column) -> Column:

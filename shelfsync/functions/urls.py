@@ -1,4 +1,4 @@
-"""Request URLs taken apart and put together. Spark's own URL functions reject broken escapes and repeated names."""
+"""Request URLs taken apart. Spark's own URL functions reject broken escapes and repeated names."""
 
 from __future__ import annotations
 
@@ -26,19 +26,3 @@ def query_pairs(url: Column) -> Column:
 def values_of(pairs: Column, name: Column | str) -> Column:
     """All values that `pairs` has for one name."""
     return F.filter(pairs, lambda pair: pair["name"] == name)["value"]
-
-
-def pairs_of(**values: Column | str | int) -> Column:
-    """Keyword arguments as `(name, value)` pairs."""
-    return F.array(
-        *(
-            F.struct(F.lit(name).alias("name"), F.lit(value).cast("string").alias("value"))
-            for name, value in values.items()
-        )
-    )
-
-
-def query_string(pairs: Column) -> Column:
-    """The inverse of `query_pairs`."""
-    pieces = F.transform(pairs, lambda pair: F.concat_ws("=", F.url_encode(pair["name"]), F.url_encode(pair["value"])))
-    return F.array_join(pieces, "&")

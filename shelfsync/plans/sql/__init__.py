@@ -25,6 +25,10 @@ def _steps(name: str) -> dict[str, str]:
     return steps | {name: text}
 
 
+def has_statement(name: str) -> bool:
+    return resources.files(__name__).joinpath(f"{name}.sql").is_file()
+
+
 def statement(name: str) -> str:
     """The file `NAME.sql` as one self-contained statement."""
     steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _steps(name).items())
