@@ -1,16 +1,17 @@
 """All pairs of names that share at least four fifths of their words (Jaccard similarity), with none missed.
 
-Names meet only through equi-joins on signatures, in one of two ways:
+Names meet only through equi-joins on signatures. The longer name of a pair decides which kind:
 
 * Short names are signed with every set that remains after leaving out up to two words. How many words each
-  side leaves out is part of the join key, so only truly similar names meet, however common their words are.
-* Long names would have too many such signatures. They are signed with pairs of their rarest words, by the
-  prefix filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008), with the
-  prefix one word longer so that two words must agree.
+  side leaves out is part of the signature, so only truly similar names meet, however common their words are.
+* Longer names would have too many such sets. They are signed with their rarest words, by the prefix filter
+  of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). Two words must agree
+  where a name has few enough pairs of them, and one word beyond that.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -26,27 +27,48 @@ THRESHOLD = Fraction(4, 5)
 # Shared words that two similar names need for each word that only one of them has.
 _SHARED_PER_UNSHARED = int(THRESHOLD / (1 - THRESHOLD))
 
-# The most words that a name can have and still hold no more than two that a similar name lacks.
-_LONGEST_SHORT_NAME = int(3 / (1 - THRESHOLD)) - 1
+# The greatest part of its words that the shorter of two similar names can have to itself.
+_OWN_PART_OF_SHORTER = (1 - THRESHOLD) / (1 + THRESHOLD)
+
+# Up to this many words, a name holds no more than two that a similar name lacks.
+_LONGEST_SHORT = int(3 / (1 - THRESHOLD)) - 1
+
+# Up to this many words, a name has no more than about a hundred pairs of rare words.
+_LONGEST_PAIRED = 60
 
 
 def similar_names(names: DataFrame) -> DataFrame:
     """The similar pairs `(name_a, name_b, similarity)` among the distinct values of the column `name`."""
-    words = materialize(
+    words = F.transform(name_words(F.col("name")), lambda word: F.xxhash64(word))
+    numbered = materialize(
         names.select("name")
         .distinct()
-        .withColumn("words", F.transform(name_words(F.col("name")), lambda word: F.xxhash64(word)))
+        .withColumns({"id": F.monotonically_increasing_id(), "words": words})
         .withColumn("size", F.array_size("words"))
     )
-    pairs = _short_candidates(words).unionByName(_long_candidates(words))
-    pairs = pairs.select(F.least("name", "other").alias("name_a"), F.greatest("name", "other").alias("name_b"))
-    words_a, words_b = name_words(F.col("name_a")), name_words(F.col("name_b"))
+    texts = numbered.select("id", "name")
+    pairs = _candidates(numbered).join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    words_a, words_b = name_words(F.col("text_a")), name_words(F.col("text_b"))
     similarity = F.array_size(F.array_intersect(words_a, words_b)) / F.array_size(F.array_union(words_a, words_b))
-    return pairs.distinct().withColumn("similarity", similarity).where(F.col("similarity") >= float(THRESHOLD))
+    return pairs.select(
+        F.least("text_a", "text_b").alias("name_a"),
+        F.greatest("text_a", "text_b").alias("name_b"),
+        similarity.alias("similarity"),
+    ).where(F.col("similarity") >= float(THRESHOLD))
+
+
+def _candidates(names: DataFrame) -> DataFrame:
+    """Pairs of ids `(a, b)`. Each name has signatures for being the `shorter` of a pair, and the `longer`."""
+    signed = _sign_by_omission(names).unionByName(_sign_by_rare_words(names))
+    shorter = signed.select("id", F.explode_outer("shorter").alias("signature"))
+    longer = signed.select(F.col("id").alias("other"), F.explode_outer("longer").alias("signature"))
+    # Size estimates ignore how many signatures a name has, so they must not decide for a broadcast.
+    met = shorter.join(longer.hint("merge"), "signature").where("id != other")
+    return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
 def _pair_hashes(words: Column) -> Column:
-    """One hash for every two words of a name."""
+    """One hash for every two of a name's words."""
 
     def with_earlier(word: Column, index: Column) -> Column:
         return F.transform(F.slice(words, 1, index), lambda earlier: earlier.bitwiseXOR(word))
@@ -54,50 +76,55 @@ def _pair_hashes(words: Column) -> Column:
     return F.flatten(F.transform(words, with_earlier))
 
 
-def _short_candidates(names: DataFrame) -> DataFrame:
-    words, left_out, nothing = F.col("words"), F.col("left_out"), F.lit(0).cast("bigint")
-    spare = (quotient(F.col("size") - left_out, _SHARED_PER_UNSHARED) - left_out).cast("int")
-    removed = F.when(left_out == 0, F.array(nothing)).when(left_out == 1, words).otherwise(_pair_hashes(words))
-    signed = (
-        names.where(F.col("size").between(1, _LONGEST_SHORT_NAME))
+def _sign_by_omission(names: DataFrame) -> DataFrame:
+    words, nothing = F.col("words"), F.lit(0).cast("bigint")
+    mine, theirs = F.col("omitted"), F.col("other_omits")
+    spare = (quotient(F.col("size") - mine, _SHARED_PER_UNSHARED) - mine).cast("int")
+    omissions = F.when(mine == 0, F.array(nothing)).when(mine == 1, words).otherwise(_pair_hashes(words))
+    terms = F.col("whole").bitwiseXOR(F.xxhash64(F.least(mine, theirs), F.greatest(mine, theirs)))
+    signatures = F.transform(omissions, lambda omission: terms.bitwiseXOR(omission))
+    return (
+        names.where(F.col("size").between(1, _LONGEST_SHORT))
         .withColumn("whole", F.aggregate(words, nothing, lambda whole, word: whole.bitwiseXOR(word)))
-        .withColumn("left_out", F.explode(F.lit([0, 1, 2])))
+        .withColumn("omitted", F.explode(F.lit([0, 1, 2])))
         .where(spare >= 0)
-        .withColumn("other_left_out", F.explode(F.sequence(F.lit(0), spare)))
-        .withColumn("removed", F.explode(removed))
-        .select("name", "left_out", "other_left_out", F.col("whole").bitwiseXOR(F.col("removed")).alias("signature"))
+        .withColumn("other_omits", F.explode(F.sequence(F.lit(0), spare)))
+        .withColumns({"shorter": F.when(mine <= theirs, signatures), "longer": F.when(mine >= theirs, signatures)})
+        .select("id", "shorter", "longer")
     )
-    smaller = signed.where("left_out <= other_left_out").toDF("name", "fewer", "more", "signature")
-    larger = signed.where("left_out >= other_left_out").toDF("other", "more", "fewer", "signature")
-    return _join_signatures(smaller, larger, ["signature", "fewer", "more"])
 
 
-def _long_candidates(names: DataFrame) -> DataFrame:
-    ranked = _rarest_first(names.where(F.col("size") >= int((_LONGEST_SHORT_NAME + 1) * THRESHOLD)))
+def _sign_by_rare_words(names: DataFrame) -> DataFrame:
+    """If the shorter name has at most k words to itself, the longer has one of its k + 1 rarest words, and both
+    words of one of its k + 1 rarest disjoint pairs. Each stands near the front of the longer name as well."""
+    words, size = F.col("words"), F.col("size")
 
-    def signed(shared_part: Fraction) -> DataFrame:
-        unshared = 1 - shared_part
-        prefix = quotient(F.col("size") * unshared.numerator, unshared.denominator).cast("int") + 2
-        rarest = ranked.withColumn("words", F.slice("words", 1, prefix))
-        return rarest.select("name", "size", F.explode(_pair_hashes(F.col("words"))).alias("signature"))
+    def part_of_size(part: Fraction) -> Column:
+        return quotient(size * part.numerator, part.denominator).cast("int")
 
-    smaller = signed(2 * THRESHOLD / (1 + THRESHOLD))
-    larger = signed(THRESHOLD).where(F.col("size") > _LONGEST_SHORT_NAME).toDF("other", "other_size", "signature")
-    close_in_size = F.col("size") * THRESHOLD.denominator >= F.col("other_size") * THRESHOLD.numerator
-    return _join_signatures(smaller, larger, ["signature"], (F.col("size") <= F.col("other_size")) & close_in_size)
+    def only_if(wanted: Column, signatures: Column) -> Column:
+        return F.when(wanted, signatures).otherwise(F.array())
+
+    own = part_of_size(_OWN_PART_OF_SHORTER)
+    disjoint_pairs = F.transform(F.sequence(F.lit(0), own), lambda pair: words[2 * pair].bitwiseXOR(words[2 * pair + 1]))
+    shorter = F.concat(
+        only_if(size <= _LONGEST_PAIRED, disjoint_pairs),
+        only_if(size >= _shortest_partner(_LONGEST_PAIRED + 1), F.slice(words, 1, own + 1)),
+    )
+    longer = F.when(size > _LONGEST_PAIRED, F.slice(words, 1, part_of_size(1 - THRESHOLD) + 1)).when(
+        size > _LONGEST_SHORT, _pair_hashes(F.slice(words, 1, part_of_size(2 * _OWN_PART_OF_SHORTER) + 2))
+    )
+    ranked = _rarest_first(names.where(size >= _shortest_partner(_LONGEST_SHORT + 1)))
+    return ranked.select("id", shorter.alias("shorter"), longer.alias("longer"))
+
+
+def _shortest_partner(size: int) -> int:
+    return math.ceil(size * THRESHOLD)
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
     """Sort the words of each name by the number of names that have them."""
-    uses = names.select("name", "size", F.explode("words").alias("word"))
+    uses = names.select("id", "size", F.explode("words").alias("word"))
     counted = lookup(uses, uses.groupBy("word").count(), ["word"], "inner")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))
-    return counted.groupBy("name", "size").agg(by_rarity["word"].alias("words"))
-
-
-def _join_signatures(smaller: DataFrame, larger: DataFrame, keys: list[str], *conditions: Column) -> DataFrame:
-    # Size estimates ignore how many signatures a name has, so they must not decide for a broadcast.
-    met = smaller.join(larger.hint("merge"), keys).where("name != other")
-    for condition in conditions:
-        met = met.where(condition)
-    return met.select("name", "other")
+    return counted.groupBy("id", "size").agg(by_rarity["word"].alias("words"))
