@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions.numbers import quotient
 from shelfsync.functions.text import shorten
-from shelfsync.operators.ordered import OrderedGroups, group_size, position
+from shelfsync.operators.ordered import OrderedGroups, position, rows_after
 from shelfsync.schemas import LISTING_FIELDS, PRODUCT_KEY
 
 # Records per page, as the marketplaces serve them.
@@ -32,7 +32,8 @@ def preview(products: DataFrame, rows: int = 10) -> DataFrame:
 
 def _numbered(products: DataFrame) -> DataFrame:
     stores = OrderedGroups(["store_id"], ["platform_id"], like=products)
-    return stores.scan(products, position=position(), total=group_size())
+    numbered = stores.scan(products, position=position(), later=rows_after())
+    return numbered.withColumn("total", F.col("position") + 1 + F.col("later"))
 
 
 def store_slice(products: DataFrame, store: str, offset: int, limit: int) -> DataFrame:

@@ -12,7 +12,7 @@ from shelfsync.functions.text import has_id
 from shelfsync.functions.times import moment
 from shelfsync.operators.frames import union_all
 from shelfsync.operators.keyed import latest, lookup
-from shelfsync.operators.ordered import OrderedGroups, group_sum, previous_row, stretches, sum_before
+from shelfsync.operators.ordered import OrderedGroups, previous_row, stretches, sum_after
 from shelfsync.schemas import EXTRACTION_ORDER, LISTING_FIELDS, PRODUCT_COLUMNS, PRODUCT_KEY
 from shelfsync.storage import materialize
 
@@ -98,11 +98,8 @@ def colliding_keys(staged: DataFrame) -> DataFrame:
 def no_longer_listed(staged: DataFrame, runs: DataFrame) -> DataFrame:
     """The products that their account's later successful runs missed. A failed run proves no absence."""
     good = successful_runs(runs).withColumn("good", F.lit(1))
-    loads = materialize(staged.select(*_ACCOUNT, "run_id").distinct().join(good, "run_id", "left").fillna({"good": 0}))
-    counted = OrderedGroups(_ACCOUNT, ["run_id"], like=loads).scan(
-        loads, overall=group_sum(F.col("good")), earlier=sum_before(F.col("good"))
-    )
-    later = counted.select(*_ACCOUNT, "run_id", F.expr("overall - earlier - good").alias("missed_runs"))
+    loads = materialize(staged.select(*_ACCOUNT, "run_id").distinct().join(good, "run_id", "left"))
+    later = OrderedGroups(_ACCOUNT, ["run_id"], like=loads).scan(loads, missed_runs=sum_after(F.col("good")))
     records = staged.where(has_id()).select(*_ACCOUNT, "platform_id", "product_name", "extracted_at", *EXTRACTION_ORDER)
     last_seen = latest(records, [*_ACCOUNT, "platform_id"], EXTRACTION_ORDER)
     return lookup(last_seen, later.where("missed_runs > 0"), [*_ACCOUNT, "run_id"], "inner").select(

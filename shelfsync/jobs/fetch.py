@@ -17,7 +17,7 @@ from shelfsync.schemas import ACCOUNT_KEY, PAGE_KEY, TABLE_SCHEMAS
 from shelfsync.sinks.dataset import Dataset, Table
 from shelfsync.sources import calls
 from shelfsync.sources.api import Client, send
-from shelfsync.sources.oauth import renew_tokens
+from shelfsync.sources.oauth import redeem_codes, renew_tokens
 from shelfsync.sources.page_files import land_pages
 from shelfsync.storage import materialize
 
@@ -35,6 +35,16 @@ _PAGES = Table("api_pages", TABLE_SCHEMAS["api_pages"])
 _RUNS_PER_SECOND = 10**9
 
 
+def authorize(dataset: Dataset, client: Client, grants: DataFrame) -> DataFrame:
+    """Trade the `code` of each account in `grants` for its first tokens, store them, and return them."""
+    return _store_tokens(dataset, redeem_codes(client, grants.where(F.col("platform").isin(*client.apps))))
+
+
+def _store_tokens(dataset: Dataset, saves: DataFrame) -> DataFrame:
+    with dataset.commit() as commit:
+        return commit.append(TOKEN_SAVES, saves)
+
+
 class _Session:
     """Sends calls with each account's current token, first renewing and storing the tokens that are due."""
 
@@ -55,9 +65,7 @@ class _Session:
         due = self._current().where("action = 'refresh'").join(self.tried, "save_id", "left_anti")
         due = materialize(due.select("save_id", *ACCOUNT_KEY, "refresh_token"))
         if not due.isEmpty():
-            renewed = renew_tokens(self.client, due)
-            with self.dataset.commit() as commit:
-                self.saves = self.saves.unionByName(commit.append(TOKEN_SAVES, renewed))
+            self.saves = self.saves.unionByName(_store_tokens(self.dataset, renew_tokens(self.client, due)))
             self.tried = self.tried.union(due.select("save_id"))
         return self._current().select(*ACCOUNT_KEY, "access_token")
 

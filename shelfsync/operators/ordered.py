@@ -27,7 +27,7 @@ class Measure:
 
     value: Column
     over: Callable[[Column, WindowSpec], Column]
-    """The window function. It is applied to the rows of a range, and to the summaries of a group's ranges."""
+    """A window function that leaves out the row itself. It runs over a range's rows, and over a group's ranges."""
     summary: Callable[[Column, Column], Column]
     """The aggregate that stands for a whole range, given the value and the order."""
     combine: Callable[[Column, Column], Column]
@@ -42,9 +42,10 @@ def _sum_earlier(value: Column, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(_earlier(window)), F.lit(0))
 
 
-def _sum_all(value: Column, window: WindowSpec) -> Column:
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.coalesce(F.sum(value).over(whole), F.lit(0))
+def _sum_later(value: Column, window: WindowSpec) -> Column:
+    """A frame that ends with the group would be summed anew for every row, so this takes a difference."""
+    whole = F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return F.coalesce(whole, F.lit(0)) - _sum_earlier(value, window) - F.coalesce(value, F.lit(0))
 
 
 def _summed(value: Column, over: Callable[[Column, WindowSpec], Column]) -> Measure:
@@ -66,9 +67,9 @@ def sum_before(value: Column) -> Measure:
     return _summed(value, _sum_earlier)
 
 
-def group_sum(value: Column) -> Measure:
-    """The sum over the whole group."""
-    return _summed(value, _sum_all)
+def sum_after(value: Column) -> Measure:
+    """The sum over the later rows, 0 without any."""
+    return _summed(value, _sum_later)
 
 
 def position() -> Measure:
@@ -76,8 +77,9 @@ def position() -> Measure:
     return sum_before(F.lit(1))
 
 
-def group_size() -> Measure:
-    return group_sum(F.lit(1))
+def rows_after() -> Measure:
+    """The number of later rows in the group."""
+    return sum_after(F.lit(1))
 
 
 def max_before(value: Column) -> Measure:
@@ -164,12 +166,12 @@ def stretches(rows: DataFrame, groups: OrderedGroups, equal_in: Sequence[str], f
     Adds `stretch_no` from 1, the stretch's `length`, and a struct `next` with the columns `from_next` of the
     row that ends it.
     """
-    scanned = groups.scan(rows, _previous=previous_row(*equal_in), _position=position(), _size=group_size())
+    scanned = groups.scan(rows, _previous=previous_row(*equal_in), _later=rows_after())
     starts = scanned.where(~F.col("_previous").eqNullSafe(F.struct(*equal_in))).drop("_previous")
-    linked = groups.scan(starts, next=next_row(*from_next, "_position"), _earlier=position())
+    linked = groups.scan(starts, next=next_row(*from_next, "_later"), _earlier=position())
     return linked.select(
         *rows.columns,
         (F.col("_earlier") + 1).alias("stretch_no"),
-        (F.coalesce("next._position", "_size") - F.col("_position")).alias("length"),
+        (F.col("_later") - F.coalesce("next._later", F.lit(-1))).alias("length"),
         "next",
     )

@@ -33,7 +33,7 @@ _OWN_PART_OF_SHORTER = (1 - THRESHOLD) / (1 + THRESHOLD)
 # Up to this many words, a name holds no more than two that a similar name lacks.
 _LONGEST_SHORT = int(3 / (1 - THRESHOLD)) - 1
 
-# Up to this many words, a name has no more than about a hundred pairs of rare words.
+# Up to this many words, a name has under two hundred pairs of rare words.
 _LONGEST_PAIRED = 60
 
 
@@ -95,8 +95,11 @@ def _sign_by_omission(names: DataFrame) -> DataFrame:
 
 
 def _sign_by_rare_words(names: DataFrame) -> DataFrame:
-    """If the shorter name has at most k words to itself, the longer has one of its k + 1 rarest words, and both
-    words of one of its k + 1 rarest disjoint pairs. Each stands near the front of the longer name as well."""
+    """Signatures from the front of each name's words, sorted by rarity.
+
+    If the shorter name has at most k words to itself, the longer has one of its k + 1 rarest words. Pair each of
+    those with one of the next k + 1, and the longer also has both words of some pair.
+    """
     words, size = F.col("words"), F.col("size")
 
     def part_of_size(part: Fraction) -> Column:
@@ -106,13 +109,15 @@ def _sign_by_rare_words(names: DataFrame) -> DataFrame:
         return F.when(wanted, signatures).otherwise(F.array())
 
     own = part_of_size(_OWN_PART_OF_SHORTER)
-    disjoint_pairs = F.transform(F.sequence(F.lit(0), own), lambda pair: words[2 * pair].bitwiseXOR(words[2 * pair + 1]))
+    pairs = F.zip_with(F.slice(words, 1, own + 1), F.slice(words, own + 2, own + 1), lambda a, b: a.bitwiseXOR(b))
     shorter = F.concat(
-        only_if(size <= _LONGEST_PAIRED, disjoint_pairs),
+        only_if(size <= _LONGEST_PAIRED, pairs),
         only_if(size >= _shortest_partner(_LONGEST_PAIRED + 1), F.slice(words, 1, own + 1)),
     )
-    longer = F.when(size > _LONGEST_PAIRED, F.slice(words, 1, part_of_size(1 - THRESHOLD) + 1)).when(
-        size > _LONGEST_SHORT, _pair_hashes(F.slice(words, 1, part_of_size(2 * _OWN_PART_OF_SHORTER) + 2))
+    word_reach = part_of_size(1 - THRESHOLD) + 1
+    pair_reach = part_of_size(1 - THRESHOLD + THRESHOLD * _OWN_PART_OF_SHORTER) + 2
+    longer = F.when(size > _LONGEST_PAIRED, F.slice(words, 1, word_reach)).when(
+        size > _LONGEST_SHORT, _pair_hashes(F.slice(words, 1, pair_reach))
     )
     ranked = _rarest_first(names.where(size >= _shortest_partner(_LONGEST_SHORT + 1)))
     return ranked.select("id", shorter.alias("shorter"), longer.alias("longer"))

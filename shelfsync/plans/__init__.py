@@ -3,3 +3,22 @@
 The queries that write put their tables in a new folder below `spark.checkpoint.dir` and return what they read
 back. Where a result can be stated in SQL, `sql/NAME.sql` does so for DuckDB, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from shelfsync.plans import catalog, matches, merges, models, operations, pages, records, streams, syncs
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of this package by its name."""
+    return {
+        name: query
+        for module in (syncs, pages, records, merges, catalog, matches, operations, streams, models)
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -55,6 +55,14 @@ class Table:
         return StructType.fromDDL(self.schema).names
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """The key of a stored table, and the type of each of its columns."""
+
+    key: list[str]
+    columns: dict[str, str]
+
+
 @dataclass(frozen=True)
 class _Folder:
     """The files of one write. `change` numbers the upserts since the table was last rewritten, from 1."""
@@ -69,15 +77,21 @@ class _Folder:
 class Snapshot:
     """The tables of a dataset at one version."""
 
-    def __init__(self, root: Location, version: int, columns: dict[str, dict[str, str]], folders: list[_Folder]):
+    def __init__(self, root: Location, version: int, layouts: dict[str, _Layout], folders: list[_Folder]):
         self.root = root
         self.spark = root.spark
         self.version = version
-        self._columns = columns
+        self._layouts = layouts
         self._folders = folders
 
     def tables(self) -> list[str]:
-        return sorted(self._columns)
+        return sorted(self._layouts)
+
+    def create_views(self) -> None:
+        """Make every table available to `spark.sql` under its name, without its bookkeeping columns."""
+        for name, layout in self._layouts.items():
+            rows = self.read(Table(name, schema="", key=layout.key))
+            rows.drop(*(column for column in rows.columns if column.startswith("_"))).createOrReplaceTempView(name)
 
     def location(self, table: Table) -> str:
         return f"{self.root.uri}/{table.name}"
@@ -96,6 +110,9 @@ class Snapshot:
             changes = lookup(changes, newest, [*table.key, "_change"], "left_semi")
         return untouched.unionByName(changes.where(F.col("_cleared").isNull()).select(*settled.columns))
 
+    def _stored_columns(self, table: Table) -> dict[str, str]:
+        return dict(self._layouts[table.name].columns) if table.name in self._layouts else {}
+
     def _folders_of(self, table: Table, partitions: Sequence[str] | None = None) -> list[_Folder]:
         return [
             folder
@@ -104,7 +121,7 @@ class Snapshot:
         ]
 
     def _scan(self, table: Table, folders: list[_Folder], *extra_columns: str) -> DataFrame:
-        stored = [f"`{name}` {kind}" for name, kind in self._columns.get(table.name, {}).items()]
+        stored = [f"`{name}` {kind}" for name, kind in self._stored_columns(table).items()]
         schema = ", ".join([*(stored or [table.schema]), *extra_columns])
         if not folders:
             return empty_frame(self.spark, schema)
@@ -115,7 +132,7 @@ class Commit(Snapshot):
     """The next version of a dataset while it is written. It reads its own writes; nobody else does."""
 
     def __init__(self, base: Snapshot):
-        super().__init__(base.root, base.version + 1, dict(base._columns), list(base._folders))
+        super().__init__(base.root, base.version + 1, dict(base._layouts), list(base._folders))
         self.started_at = datetime.now(timezone.utc)
         self.id = f"{self.started_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         self._writes = count(1)
@@ -165,14 +182,14 @@ class Commit(Snapshot):
 
     def _widen(self, table: Table, rows: DataFrame) -> None:
         """Add new columns to a table. They read as null in the files written before."""
-        columns = dict(self._columns.get(table.name, {}))
+        columns = self._stored_columns(table)
         for name, kind in rows.dtypes:
             if columns.setdefault(name, kind) != kind:
                 raise TypeError(f"{table.name}.{name} is stored as {columns[name]}, not as {kind}")
-        self._columns[table.name] = columns
+        self._layouts[table.name] = _Layout(list(table.key), columns)
 
     def _publish(self) -> None:
-        listing = json.dumps({"id": self.id, "columns": self._columns, "folders": list(map(asdict, self._folders))})
+        listing = json.dumps({"id": self.id, "tables": self._layouts, "folders": self._folders}, default=asdict)
         draft = self.root / f"{_COMMITS}/draft-{self.id}"
         (draft / _LISTING).write_text(listing)
         final = _commit_folder(self.root, self.version)
@@ -195,7 +212,8 @@ class Dataset:
         if version == 0:
             return Snapshot(self.root, 0, {}, [])
         listing = json.loads((_commit_folder(self.root, version) / _LISTING).read_text())
-        return Snapshot(self.root, version, listing["columns"], [_Folder(**each) for each in listing["folders"]])
+        layouts = {name: _Layout(**layout) for name, layout in listing["tables"].items()}
+        return Snapshot(self.root, version, layouts, [_Folder(**each) for each in listing["folders"]])
 
     def read(self, table: Table, partitions: Sequence[str] | None = None) -> DataFrame:
         return self.snapshot().read(table, partitions)

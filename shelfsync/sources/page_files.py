@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsync.operators.frames import empty_frame
 from shelfsync.schemas import PAGE_KEY, TABLE_SCHEMAS
 from shelfsync.storage import Location
 
@@ -20,8 +19,6 @@ _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILF
 
 def read_page_files(spark: SparkSession, archive: str) -> DataFrame:
     """The archived pages. A filter on `platform` or `fetch_date` opens only those folders."""
-    if not Location(spark, archive).exists():
-        return empty_frame(spark, _SCHEMA)
     return spark.read.schema(_SCHEMA).options(**_OPTIONS).json(archive)
 
 

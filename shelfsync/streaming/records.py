@@ -28,13 +28,23 @@ def merge_records(dataset: Dataset, staged: DataFrame) -> None:
 
 
 def merge_and_check(dataset: Dataset, staged: DataFrame) -> None:
-    """Like `merge_records`, and publish with every batch the verdicts on the catalog that it left."""
+    """Like `merge_records`, and publish with every batch the verdicts on the catalog that it left.
+
+    Until a first record arrives, the verdicts are those on the catalog as it is.
+    """
 
     def apply(commit: Commit, batch: DataFrame) -> None:
         merge_increment(commit, batch)
-        commit.replace(CURRENT_CHECKS, run_checks(commit.read(CATALOG)))
+        _publish_verdicts(commit)
 
     drain(from_staged(staged), dataset, "merge_and_check", apply)
+    if CURRENT_CHECKS.name not in dataset.snapshot().tables():
+        with dataset.commit() as commit:
+            _publish_verdicts(commit)
+
+
+def _publish_verdicts(commit: Commit) -> None:
+    commit.replace(CURRENT_CHECKS, run_checks(commit.read(CATALOG)))
 
 
 def track_stock_alerts(dataset: Dataset, staged: DataFrame) -> None:
