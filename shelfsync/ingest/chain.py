@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.ingest.envelopes import OK, parse_pages
-from shelfsync.ingest.feeds import FEEDS, Feed
+from shelfsync.ingest.feeds import CHAINED_FEEDS, FEEDS, Feed, in_feeds
 from shelfsync.operators.keyed import lookup
 from shelfsync.schemas import PAGE_KEY
 from shelfsync.storage import materialize
@@ -21,39 +21,45 @@ AFTER_STOP = "after_stop"
 CHAIN_KEY = ["run_id", "feed"]
 
 
-def early_stops(parsed: DataFrame) -> DataFrame:
-    """The `stop_page` of the few chains that have pages after it. Chains that end properly need no row."""
-    chains = parsed.groupBy(*CHAIN_KEY).agg(
-        F.min(F.when(F.col("stops"), F.col("page_no"))).alias("stop_page"), F.max("page_no").alias("last_page")
-    )
-    return chains.where("stop_page < last_page").drop("last_page")
+def validate_pages(pages: DataFrame, feeds: Sequence[Feed] = FEEDS, with_records: bool = True) -> DataFrame:
+    """One row per page of `feeds`, parsed and marked as by `follow_chains`. Only bad pages keep their `body`.
 
+    The bodies are read and parsed once, and the result is stored straight from the scan, without a shuffle.
+    """
+    slim = {"body": F.when(F.col("verdict") != OK, F.col("body")), "copy": F.monotonically_increasing_id()}
+    return follow_chains(materialize(parse_pages(pages, feeds, with_records).withColumns(slim)))
 
-def apply_stops(parsed: DataFrame, stops: DataFrame) -> DataFrame:
-    """Add `reached` and `accepted` to parsed pages."""
-    reached = F.coalesce(F.col("page_no") <= F.col("stop_page"), F.lit(True))
-    marks = {"reached": reached, "accepted": reached & (F.col("verdict") == OK)}
-    return lookup(parsed, stops, CHAIN_KEY).withColumns(marks).drop("stop_page")
 
+def follow_chains(parsed: DataFrame) -> DataFrame:
+    """Keep one row of each stored parsed page, that with the lowest `copy`, and add `reached` and `accepted`.
 
-def validate_envelopes(pages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """One row per page, parsed and marked, without body and records. The bodies are read once."""
-    envelopes = materialize(parse_pages(pages, feeds).drop("body").distinct())
-    return apply_stops(envelopes, early_stops(envelopes))
+    The few pages that are repeated or not reached are found from the key columns alone. If their list is
+    small, Spark broadcasts it and the records do not move at all. If not, they are shuffled once, by page.
+    """
+    pages = parsed.groupBy(*PAGE_KEY).agg(F.min("copy").alias("first_copy"), F.count("*").alias("copies"))
+    stops = parsed.where("stops").groupBy(*CHAIN_KEY).agg(F.min("page_no").alias("stop_page"))
+    irregular = materialize(
+        lookup(pages, stops, CHAIN_KEY)
+        .withColumn("cut_off", F.col("page_no") > F.col("stop_page"))
+        .where("cut_off or copies > 1")
+        .select(*PAGE_KEY, "first_copy", "cut_off")
+    )
+    reached = ~F.col("cut_off").eqNullSafe(True)
+    return (
+        parsed.join(irregular, PAGE_KEY, "left")
+        .where(F.coalesce("first_copy", "copy") == F.col("copy"))
+        .withColumns({"reached": reached, "accepted": reached & (F.col("verdict") == OK)})
+        .drop("copy", "first_copy", "cut_off")
+    )
 
 
-def validate_pages(pages: DataFrame, feeds: Sequence[Feed] = FEEDS, with_records: bool = True) -> DataFrame:
-    """One row per page, parsed and marked, with its records. Only rejected pages keep their `body`.
+def rejected_pages(validated: DataFrame, pages: DataFrame) -> DataFrame:
+    """The validated pages that are not accepted, with the reason and the original text.
 
-    A light first pass finds the early stops. Stored, they are usually small enough for Spark to broadcast,
-    and the only shuffle left is the one that drops copies. It goes by page, so a huge run is no hot key.
+    A good page after a stop has shed its text by then, so that is looked up in the landed `pages`.
     """
-    stops = materialize(early_stops(parse_pages(pages, [feed for feed in feeds if feed.chained])))
-    marked = apply_stops(parse_pages(pages, feeds, with_records), stops)
-    return marked.withColumn("body", F.when(~F.col("accepted"), F.col("body"))).dropDuplicates(PAGE_KEY)
-
-
-def rejected_pages(validated: DataFrame) -> DataFrame:
-    """The pages that are not accepted, with the reason and the original text."""
-    reason = F.when(F.col("verdict") == OK, AFTER_STOP).otherwise(F.col("verdict"))
-    return validated.where("not accepted").select(*PAGE_KEY, "shop_id", "fetched_at", reason.alias("reason"), "body")
+    columns = [*PAGE_KEY, "shop_id", "fetched_at"]
+    bad = validated.where(F.col("verdict") != OK).select(*columns, F.col("verdict").alias("reason"), "body")
+    cut_off = materialize(validated.where((F.col("verdict") == OK) & ~F.col("reached")).select(*PAGE_KEY))
+    late = pages.where(in_feeds(CHAINED_FEEDS)).join(cut_off, PAGE_KEY, "left_semi")
+    return bad.unionByName(late.select(*columns, F.lit(AFTER_STOP).alias("reason"), "body").distinct())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions.json import is_json, json_integer, json_type, parse_object
 from shelfsync.functions.text import non_empty
-from shelfsync.ingest.feeds import FEEDS, SHOPEE_LIST, Feed
+from shelfsync.ingest.feeds import FEEDS, SHOPEE_LIST, Feed, in_feeds
 from shelfsync.operators.frames import with_costly_column
 from shelfsync.schemas import PAGE_KEY
 
@@ -31,7 +31,7 @@ def parse_pages(pages: DataFrame, feeds: Sequence[Feed] = FEEDS, with_records: b
     * the paging fields `total`, `has_next_page` and `next_offset`, and `stops`, whether paging ends here;
     * if `with_records`, one column per feed, named like it, with the page's list of records.
     """
-    selected = pages.where(F.col("feed").isin([feed.name for feed in feeds]))
+    selected = pages.where(in_feeds(feeds))
     parsed = with_costly_column(selected, "_body", parse_object(F.col("body"), _body_fields(feeds, with_records)))
     verdict = F.col("verdict")
     described = (

@@ -9,6 +9,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from shelfsync.schemas import PLATFORMS
 
 
@@ -79,6 +82,10 @@ CHAINED_FEEDS = tuple(feed for feed in FEEDS if feed.chained)
 PRODUCT_FEEDS = (SHOPEE_DETAIL, REDMART, LAZADA)
 
 
+def in_feeds(feeds: Sequence[Feed]) -> Column:
+    return F.col("feed").isin([feed.name for feed in feeds])
+
+
 def feeds_of(platforms: Sequence[str]) -> list[Feed]:
     if not platforms or set(platforms) - set(PLATFORMS):
         raise ValueError(f"Expected some of the marketplaces {', '.join(PLATFORMS)}, not {list(platforms)}.")

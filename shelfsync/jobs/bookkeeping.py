@@ -39,7 +39,7 @@ TOKEN_STATE = Table(
 def quarantine(dataset: Dataset, pages: DataFrame) -> None:
     """Set aside the pages that cannot be loaded, without loading the others."""
     with dataset.commit() as commit:
-        commit.upsert(QUARANTINE, rejected_pages(validate_pages(pages, with_records=False)))
+        commit.upsert(QUARANTINE, rejected_pages(validate_pages(pages, with_records=False), pages))
 
 
 def audit_runs(dataset: Dataset, pages: DataFrame, runs: DataFrame) -> None:

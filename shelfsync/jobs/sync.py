@@ -69,7 +69,7 @@ def write_load(
     records = product_records(validated, platforms)
     records = records.select(*RECORD_KEY, *(name for name in columns if name in records.columns))
     merge_bulk(commit, from_page_records(records), platforms)
-    commit.upsert(QUARANTINE, rejected_pages(validated))
+    commit.upsert(QUARANTINE, rejected_pages(validated, pages))
     commit.append(LOADS, _describe_load(commit, validated, platforms))
     if "shopee" in platforms:
         commit.upsert(EMPTY_LISTINGS, runs_without_ids(validated), clear=validated.select("run_id").distinct())

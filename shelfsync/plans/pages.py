@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsync.ingest import envelopes, paging
-from shelfsync.ingest.chain import validate_envelopes, validate_pages
-from shelfsync.ingest.feeds import CHAINED_FEEDS, LAZADA, SHOPEE_LIST
+from shelfsync.ingest.chain import validate_pages
+from shelfsync.ingest.feeds import CHAINED_FEEDS, FEEDS, LAZADA, SHOPEE_LIST, Feed
 from shelfsync.jobs.bookkeeping import quarantine
 from shelfsync.jobs.sync import QUARANTINE
 from shelfsync.plans._datasets import empty_dataset
@@ -14,6 +16,10 @@ from shelfsync.schemas import PAGE_KEY
 from shelfsync.sources.tables import read_landed_pages
 
 
+def _envelopes(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DataFrame:
+    return validate_pages(read_landed_pages(spark, data_dir), feeds, with_records=False)
+
+
 def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict and number of records."""
     return envelopes.page_verdicts(read_landed_pages(spark, data_dir))
@@ -21,7 +27,7 @@ def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page stops its feed, is reached by paging, and is accepted for loading."""
-    return validate_envelopes(read_landed_pages(spark, data_dir)).select(*PAGE_KEY, "stops", "reached", "accepted")
+    return _envelopes(spark, data_dir, FEEDS).select(*PAGE_KEY, "stops", "reached", "accepted")
 
 
 def quarantine_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +49,12 @@ def unexpected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages fetched at an offset that skips products or reads them twice."""
-    return paging.offset_gaps(validate_envelopes(read_landed_pages(spark, data_dir), [SHOPEE_LIST, LAZADA]))
+    return paging.offset_gaps(_envelopes(spark, data_dir, [SHOPEE_LIST, LAZADA]))
 
 
 def page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run fetched as many records as its marketplace announced."""
-    return paging.coverage(validate_envelopes(read_landed_pages(spark, data_dir), CHAINED_FEEDS))
+    return paging.coverage(_envelopes(spark, data_dir, CHAINED_FEEDS))
 
 
 def list_page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
