@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.catalog.merge import CATALOG, ORIGIN, ORIGIN_TYPE, from_page_records, winners
-from shelfsync.ingest.chain import CHAIN_KEY, apply_stops, early_stops, rejected_pages
+from shelfsync.ingest.chain import CHAIN_KEY, follow_chains, rejected_pages
 from shelfsync.ingest.envelopes import parse_pages
 from shelfsync.ingest.feeds import CHAINED_FEEDS
 from shelfsync.ingest.normalize import product_records
@@ -48,8 +48,8 @@ def _apply(commit: Commit, batch: DataFrame) -> None:
     nearby = within_runs_of(batch)
     runs = append_new_pages(commit, PARSED_PAGES, parse_pages(batch, with_records=True), nearby).select("run_id")
     pages = commit.read(PARSED_PAGES).where(nearby).join(runs, "run_id", "left_semi")
-    validated = apply_stops(pages, materialize(early_stops(pages)))
-    commit.upsert(QUARANTINE, rejected_pages(validated))
+    validated = follow_chains(pages.withColumn("copy", F.lit(0)))
+    commit.upsert(QUARANTINE, rejected_pages(validated, pages))
     _merge(commit, materialize(_with_provisional(from_page_records(product_records(validated)), pages)), runs)
 
 

@@ -52,7 +52,7 @@ def test_what_ends_a_feed(spark):
         (2, "shopee_detail"): [{"error": "busy"}, details_body()],
     }
     pages = [page(feed, body, run, no) for (run, feed), bodies in feeds.items() for no, body in enumerate(bodies, 1)]
-    rejected = rejected_pages(validated(spark, *pages))
+    rejected = rejected_pages(validated(spark, *pages), frame(spark, "api_pages", pages))
     assert rows(rejected, "feed", "page_no", "reason") == [
         ("redmart", 2, "unexpected"),
         ("redmart", 4, "malformed"),
