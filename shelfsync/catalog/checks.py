@@ -12,7 +12,6 @@ from shelfsync.operators.frames import constant_rows, union_all
 from shelfsync.schemas import PLATFORMS
 
 REQUIRED_FIELDS = ("platform_id", "product_name")
-TALLIES = ["product_count", *(f"null_{name}" for name in REQUIRED_FIELDS)]
 
 VERDICT_SCHEMA = (
     "check_name string, store_id string, passed boolean, severity string, product_count bigint, "
@@ -20,28 +19,16 @@ VERDICT_SCHEMA = (
 )
 
 
-def tally(products: DataFrame, weight: int = 1) -> DataFrame:
-    """Per store, the counts that the checks rest on. They add up, and a `weight` of -1 takes rows back out."""
-    return products.groupBy("store_id").agg(
-        (F.count("*") * weight).alias("product_count"),
-        *((F.count_if(F.col(name).isNull()) * weight).alias(f"null_{name}") for name in REQUIRED_FIELDS),
-    )
-
-
-def verdicts(tallies: DataFrame, stores: Sequence[str] = PLATFORMS) -> DataFrame:
-    """Two verdicts for each of `stores`, from the sum of its tallies. A store without any counts as empty."""
-    rows = union_all([tallies, constant_rows(tallies.sparkSession, "store_id", stores)])
-    totals = (
-        rows.where(F.col("store_id").isin(*stores))
-        .groupBy("store_id")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in TALLIES))
-    )
-    return totals.select(F.inline(F.array(_not_empty(), _required_fields())))
-
-
 def run_checks(products: DataFrame, stores: Sequence[str] = PLATFORMS) -> DataFrame:
-    """Check in one scan that each store has products, and that their required fields are filled."""
-    return verdicts(tally(products), stores)
+    """Check in one scan that each of `stores` has products, and that their required fields are filled."""
+    checked = products.where(F.col("store_id").isin(*stores)).withColumn("is_product", F.lit(True))
+    # One row that is no product for each store gives even an empty store its verdicts.
+    rows = union_all([checked, constant_rows(products.sparkSession, "store_id", stores)])
+    counts = rows.groupBy("store_id").agg(
+        F.count("is_product").alias("product_count"),
+        *(F.count_if(F.col("is_product") & F.col(name).isNull()).alias(f"null_{name}") for name in REQUIRED_FIELDS),
+    )
+    return counts.select(F.inline(F.array(_not_empty(), _required_fields())))
 
 
 def _verdict(

@@ -82,7 +82,7 @@ def colliding_keys(staged: DataFrame) -> DataFrame:
     keys = staged.groupBy(*PRODUCT_KEY).agg((F.min("shop_id") != F.max("shop_id")).alias("shared"))
     colliding = materialize(keys.where(F.col("shared") | ~has_id()).drop("shared"))
     records = (
-        staged.join(colliding, PRODUCT_KEY, "left_semi")
+        lookup(staged, colliding, PRODUCT_KEY, "left_semi")
         .select(*PRODUCT_KEY, *EXTRACTION_ORDER, "shop_id", "product_name")
         .distinct()
     )

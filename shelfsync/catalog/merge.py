@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.operators.frames import union_all
-from shelfsync.operators.keyed import latest, lookup
+from shelfsync.operators.keyed import having_keys, latest, latest_with, lookup
 from shelfsync.schemas import COMPACT_SCHEMA, LISTING_FIELDS, PRODUCT_COLUMNS, PRODUCT_KEY
 from shelfsync.sinks.dataset import Commit, Dataset, Table
 
@@ -44,8 +44,9 @@ def from_staged(staged: DataFrame) -> DataFrame:
 
 
 def winners(*rows: DataFrame) -> DataFrame:
-    """The latest of all the given catalog rows for each product key."""
-    return latest(union_all(rows), PRODUCT_KEY, [ORIGIN])
+    """The latest of all the given catalog rows for each product key. At equal origins the later frame wins."""
+    numbered = union_all(each.withColumn("_frame", F.lit(number)) for number, each in enumerate(rows))
+    return latest(numbered, PRODUCT_KEY, [ORIGIN, "_frame"]).drop("_frame")
 
 
 def install_catalog(dataset: Dataset, products: DataFrame) -> None:
@@ -70,7 +71,7 @@ def merge_bulk(commit: Commit, incoming: DataFrame, stores: Sequence[str] | None
 
 def merge_increment(commit: Commit, incoming: DataFrame) -> None:
     """Merge a load that is small beside the catalog. The catalog is only scanned, and only winners are written."""
-    held = commit.read(CATALOG).join(incoming, PRODUCT_KEY, "left_semi")
+    held = having_keys(commit.read(CATALOG), incoming, PRODUCT_KEY)
     met = winners(incoming).join(held.select(*PRODUCT_KEY, F.col(ORIGIN).alias("held")), PRODUCT_KEY, "left")
     newer = met.where(F.col("held").isNull() | (F.col(ORIGIN) > F.col("held")))
     commit.upsert(CATALOG, newer.select(*incoming.columns))
@@ -99,7 +100,7 @@ def collapse_loads(staged: DataFrame) -> DataFrame:
     """Each run's last record per product, with how often the key came and whether its records disagreed."""
     records = staged.select("run_id", "platform_id", "store_id", "seq", *LISTING_FIELDS).distinct()
     values = F.struct(*LISTING_FIELDS)
-    return latest(
+    return latest_with(
         records, ["run_id", *PRODUCT_KEY], ["seq"], occurrences=F.count("*"), conflicting=F.min(values) != F.max(values)
     )
 

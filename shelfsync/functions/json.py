@@ -45,4 +45,6 @@ def json_type(text: Column) -> Column:
 
 def json_integer(value: Column) -> Column:
     """A field that was read as text, as a 64-bit integer. Quoted integers count; anything else is null."""
-    return F.when(value.rlike(r"\A-?(0|[1-9][0-9]*)\z"), value.try_cast("bigint"))
+    number = value.try_cast("bigint")
+    # The cast alone would also take white space, a plus sign and leading zeros.
+    return F.when((number.cast("string") == value) | (value == "-0"), number)

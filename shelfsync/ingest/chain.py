@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.ingest.envelopes import OK, parse_pages
@@ -22,44 +22,42 @@ CHAIN_KEY = ["run_id", "feed"]
 
 
 def validate_pages(pages: DataFrame, feeds: Sequence[Feed] = FEEDS, with_records: bool = True) -> DataFrame:
-    """One row per page of `feeds`, parsed and marked as by `follow_chains`. Only bad pages keep their `body`.
+    """One row per page of `feeds`, with the columns of `parse_pages` and `mark_accepted` but without its body.
 
-    The bodies are read and parsed once, and the result is stored straight from the scan, without a shuffle.
+    The bodies are parsed once, and the result is stored straight from the scan. The few pages that are repeated
+    or not reached are then found from the key columns alone. If their list is small, Spark broadcasts it and
+    the records do not move at all. If not, they are shuffled once, by page, so a huge run is no hot key.
     """
-    slim = {"body": F.when(F.col("verdict") != OK, F.col("body")), "copy": F.monotonically_increasing_id()}
-    return follow_chains(materialize(parse_pages(pages, feeds, with_records).withColumns(slim)))
+    parsed = parse_pages(pages, feeds, with_records).drop("body")
+    stored = materialize(parsed.withColumn("copy", F.monotonically_increasing_id()))
+    copies = stored.groupBy(*PAGE_KEY).agg(F.min("copy").alias("first_copy"), F.count("*").alias("copies"))
+    stops = stored.where("stops").groupBy(*CHAIN_KEY).agg(first_stop())
+    irregular = materialize(lookup(copies, stops, CHAIN_KEY).where("copies > 1 or page_no > stop_page").drop("copies"))
+    once = lookup(stored, irregular, PAGE_KEY).where("first_copy is null or copy = first_copy")
+    return mark_accepted(once).drop("copy", "first_copy")
 
 
-def follow_chains(parsed: DataFrame) -> DataFrame:
-    """Keep one row of each stored parsed page, that with the lowest `copy`, and add `reached` and `accepted`.
+def first_stop() -> Column:
+    """The aggregate `stop_page`: the lowest number among parsed pages that stop their feed."""
+    return F.min(F.when(F.col("stops"), F.col("page_no"))).alias("stop_page")
 
-    The few pages that are repeated or not reached are found from the key columns alone. If their list is
-    small, Spark broadcasts it and the records do not move at all. If not, they are shuffled once, by page.
-    """
-    pages = parsed.groupBy(*PAGE_KEY).agg(F.min("copy").alias("first_copy"), F.count("*").alias("copies"))
-    stops = parsed.where("stops").groupBy(*CHAIN_KEY).agg(F.min("page_no").alias("stop_page"))
-    irregular = materialize(
-        lookup(pages, stops, CHAIN_KEY)
-        .withColumn("cut_off", F.col("page_no") > F.col("stop_page"))
-        .where("cut_off or copies > 1")
-        .select(*PAGE_KEY, "first_copy", "cut_off")
-    )
-    reached = ~F.col("cut_off").eqNullSafe(True)
-    return (
-        parsed.join(irregular, PAGE_KEY, "left")
-        .where(F.coalesce("first_copy", "copy") == F.col("copy"))
-        .withColumns({"reached": reached, "accepted": reached & (F.col("verdict") == OK)})
-        .drop("copy", "first_copy", "cut_off")
-    )
+
+def mark_accepted(parsed: DataFrame) -> DataFrame:
+    """Turn the `stop_page` of each parsed page's run into the columns `reached` and `accepted`."""
+    reached = F.coalesce(~in_feeds(CHAINED_FEEDS) | (F.col("page_no") <= F.col("stop_page")), F.lit(True))
+    return parsed.withColumns({"reached": reached, "accepted": reached & (F.col("verdict") == OK)}).drop("stop_page")
+
+
+def rejections(marked: DataFrame) -> DataFrame:
+    """Of marked pages that have their `body`, those that are not accepted, each once and with the reason."""
+    reason = F.when(F.col("verdict") == OK, AFTER_STOP).otherwise(F.col("verdict")).alias("reason")
+    return marked.where("not accepted").select(*PAGE_KEY, "shop_id", "fetched_at", reason, "body").distinct()
 
 
 def rejected_pages(validated: DataFrame, pages: DataFrame) -> DataFrame:
-    """The validated pages that are not accepted, with the reason and the original text.
+    """The `rejections` among validated pages, whose text is looked up in the landed `pages`.
 
-    A good page after a stop has shed its text by then, so that is looked up in the landed `pages`.
+    Their keys are stored first, so that Spark knows whether it can broadcast them and leave the bodies in place.
     """
-    columns = [*PAGE_KEY, "shop_id", "fetched_at"]
-    bad = validated.where(F.col("verdict") != OK).select(*columns, F.col("verdict").alias("reason"), "body")
-    cut_off = materialize(validated.where((F.col("verdict") == OK) & ~F.col("reached")).select(*PAGE_KEY))
-    late = pages.where(in_feeds(CHAINED_FEEDS)).join(cut_off, PAGE_KEY, "left_semi")
-    return bad.unionByName(late.select(*columns, F.lit(AFTER_STOP).alias("reason"), "body").distinct())
+    rejected = materialize(validated.where("not accepted").select(*PAGE_KEY, "verdict", "accepted"))
+    return rejections(pages.join(rejected, PAGE_KEY))

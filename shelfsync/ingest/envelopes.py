@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.functions.json import is_json, json_integer, json_type, parse_object
 from shelfsync.functions.text import non_empty
-from shelfsync.ingest.feeds import FEEDS, SHOPEE_LIST, Feed, in_feeds
+from shelfsync.ingest.feeds import FEEDS, SHOPEE_LIST, Feed, by_feed, feeds_of, in_feeds
 from shelfsync.operators.frames import with_costly_column
 from shelfsync.schemas import PAGE_KEY
 
@@ -33,25 +33,18 @@ def parse_pages(pages: DataFrame, feeds: Sequence[Feed] = FEEDS, with_records: b
     """
     selected = pages.where(in_feeds(feeds))
     parsed = with_costly_column(selected, "_body", parse_object(F.col("body"), _body_fields(feeds, with_records)))
-    verdict = F.col("verdict")
+    envelope = {
+        **{feed.name: _records(feed, with_records) for feed in feeds},
+        "error_code": _error_code(),
+        "message": F.col("_body.message"),
+        "total": json_integer(by_feed({feed: _total(feed) for feed in feeds})),
+        "has_next_page": F.col("_body.response.has_next_page").eqNullSafe(True),
+        "next_offset": json_integer(F.col("_body.response.next_offset")),
+    }
     described = (
-        parsed.withColumns(
-            {
-                **{feed.name: _records(feed, with_records) for feed in feeds},
-                "error_code": _by_feed(feeds, _error_code),
-                "message": F.col("_body.message"),
-                "total": json_integer(_by_feed(feeds, _total)),
-                "has_next_page": F.col("_body.response.has_next_page").eqNullSafe(True),
-                "next_offset": json_integer(F.col("_body.response.next_offset")),
-            }
-        )
+        parsed.withColumns(envelope)
         .withColumn("verdict", _verdict(feeds))
-        .withColumns(
-            {
-                "record_count": F.when(verdict == OK, _record_count(feeds)).otherwise(0).cast("bigint"),
-                "stops": _by_feed(feeds, _stops),
-            }
-        )
+        .withColumns({"record_count": _record_count(feeds), "stops": by_feed({feed: _stops(feed) for feed in feeds})})
     )
     return described.drop("_body", *(() if with_records else (feed.name for feed in feeds)))
 
@@ -72,10 +65,6 @@ def _body_fields(feeds: Sequence[Feed], with_records: bool) -> str:
     return ", ".join(["error string", "code variant", "message string", *payloads])
 
 
-def _by_feed(feeds: Sequence[Feed], rule: Callable[[Feed], Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("feed") == feed.name, rule(feed)) for feed in feeds))
-
-
 def _records(feed: Feed, with_records: bool) -> Column:
     path = f"{feed.container}.{feed.records}"
     records = F.col(f"_body.{path}")
@@ -83,38 +72,37 @@ def _records(feed: Feed, with_records: bool) -> Column:
         # Spark reads a lone object as a list of one, but only at the root of a text.
         lone = F.from_json(F.get_json_object("body", f"$.{path}"), f"array<{_record_type(feed, with_records)}>")
         records = F.coalesce(records, lone)
-    return F.when(F.col("feed") == feed.name, records)
+    return by_feed({feed: records})
 
 
-def _error_code(feed: Feed) -> Column:
-    if feed.platform == "shopee":
-        return non_empty(F.col("_body.error"))
+def _error_code() -> Column:
+    """Shopee reports an error as a non-empty `error`, the others as a `code` that is there and not the text "0"."""
     code = F.col("_body.code")
-    return F.when(F.to_json(code) != '"0"', F.coalesce(code.cast("string"), F.lit("None")))
+    return F.when(in_feeds(feeds_of(["shopee"])), non_empty(F.col("_body.error"))).when(
+        F.to_json(code) != '"0"', F.coalesce(code.cast("string"), F.lit("None"))
+    )
 
 
 def _total(feed: Feed) -> Column:
     return F.col(f"_body.{feed.container}.{feed.total}") if feed.total else F.lit(None).cast("string")
 
 
-def _has_payload(feed: Feed) -> Column:
-    """An empty Shopee listing comes without its list, so there the container is enough."""
-    return F.col(f"_body.{feed.container}" if feed == SHOPEE_LIST else feed.name).isNotNull()
-
-
 def _verdict(feeds: Sequence[Feed]) -> Column:
     body = F.col("body")
     unparsed = F.when(~is_json(body), MALFORMED).when(json_type(body) != "object", NOT_OBJECT).otherwise(UNEXPECTED)
+    # An empty Shopee listing comes without its list, so there the container is enough.
+    payloads = {feed: F.col(f"_body.{feed.container}" if feed == SHOPEE_LIST else feed.name) for feed in feeds}
     return (
         F.when(F.col("_body").isNull(), unparsed)
         .when(F.col("error_code").isNotNull(), ERROR)
-        .when(_by_feed(feeds, _has_payload), OK)
+        .when(by_feed({feed: payload.isNotNull() for feed, payload in payloads.items()}), OK)
         .otherwise(UNEXPECTED)
     )
 
 
 def _record_count(feeds: Sequence[Feed]) -> Column:
-    return F.coalesce(*(F.array_size(feed.name) for feed in feeds), F.lit(0))
+    size = F.coalesce(*(F.array_size(feed.name) for feed in feeds))
+    return F.coalesce(F.when(F.col("verdict") == OK, size), F.lit(0)).cast("bigint")
 
 
 def _stops(feed: Feed) -> Column:

@@ -6,7 +6,7 @@ Field names are case-sensitive, and undeclared fields are skipped by the parser.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -86,6 +86,11 @@ def in_feeds(feeds: Sequence[Feed]) -> Column:
     return F.col("feed").isin([feed.name for feed in feeds])
 
 
+def by_feed(values: Mapping[Feed, Column | str]) -> Column:
+    """The value given for a row's feed, or null."""
+    return F.coalesce(*(F.when(F.col("feed") == feed.name, value) for feed, value in values.items()))
+
+
 def feeds_of(platforms: Sequence[str]) -> list[Feed]:
     if not platforms or set(platforms) - set(PLATFORMS):
         raise ValueError(f"Expected some of the marketplaces {', '.join(PLATFORMS)}, not {list(platforms)}.")

@@ -35,7 +35,7 @@ def _stock_sources(validated: DataFrame) -> DataFrame:
     record = F.col("record")
     shopee = listed_details(validated).select(
         *RECORD_KEY,
-        "platform_id",
+        id_text(F.col("item_id")).alias("platform_id"),
         F.lit("shopee").alias("store_id"),
         F.when(has_warehouses(record), "stock").otherwise("total_available_stock").alias("field"),
         shopee_stock_text(record).alias("raw_value"),

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.functions.json import json_integer
 from shelfsync.functions.numbers import quotient
-from shelfsync.functions.text import id_text
 from shelfsync.ingest.feeds import SHOPEE_DETAIL, SHOPEE_LIST, Feed
-from shelfsync.operators.frames import union_all
+from shelfsync.operators.keyed import having_keys
 from shelfsync.operators.ordered import OrderedGroups, sum_before
-from shelfsync.schemas import MISSING_ID
 from shelfsync.storage import materialize
 
 RECORD_KEY = ["run_id", "page_no", "pos"]
@@ -32,31 +30,29 @@ def feed_records(validated: DataFrame, feed: Feed) -> DataFrame:
     return accepted_pages(validated, feed).select("run_id", "page_no", "shop_id", records)
 
 
-def _ids_by_page(validated: DataFrame) -> DataFrame:
-    """Each accepted list page with its active `ids`, a list of `(pos, item_id)`."""
-    entries = F.transform(
-        SHOPEE_LIST.name,
-        lambda entry, pos: F.struct(
-            pos.alias("pos"),
-            F.when(entry["item_status"] == ACTIVE_STATUS, json_integer(entry["item_id"])).alias("item_id"),
-        ),
+def _active_ids() -> Column:
+    """For each entry of a list page its id, or null if it has none or is not active."""
+    return F.transform(
+        SHOPEE_LIST.name, lambda entry: F.when(entry["item_status"] == ACTIVE_STATUS, json_integer(entry["item_id"]))
     )
-    ids = F.filter(entries, lambda entry: entry["item_id"].isNotNull())
-    return accepted_pages(validated, SHOPEE_LIST).select("run_id", "page_no", "shop_id", ids.alias("ids"))
 
 
 def listed_ids(validated: DataFrame) -> DataFrame:
     """The active item ids that each Shopee run listed. An id listed twice has two rows."""
-    entries = _ids_by_page(validated).select("run_id", "page_no", "shop_id", F.inline("ids"))
-    return entries.select(*RECORD_KEY, "shop_id", "item_id")
-
-
-def runs_without_ids(validated: DataFrame) -> DataFrame:
-    """The Shopee runs that listed no active id, and so load nothing."""
-    runs = validated.where(F.col("platform") == SHOPEE_LIST.platform).select("run_id", "shop_id")
-    counts = _ids_by_page(validated).select("run_id", "shop_id", F.array_size("ids").alias("ids"))
-    listed = union_all([runs, counts]).groupBy("run_id", "shop_id").agg(F.count_if(F.col("ids") > 0).alias("pages"))
-    return listed.where("pages = 0").drop("pages")
+    entries = feed_records(validated, SHOPEE_LIST).where(F.col("record.item_status") == ACTIVE_STATUS)
+    ids = entries.select(*RECORD_KEY, "shop_id", json_integer(F.col("record.item_id")).alias("item_id"))
+    return ids.where(F.col("item_id").isNotNull())
+
+
+def summarize_runs(validated: DataFrame) -> DataFrame:
+    """Each run with its pages, those that were rejected and, on Shopee, the number of its `listed_ids`."""
+    listed = F.when(F.col("accepted"), F.array_size(F.array_compact(_active_ids())))
+    ids = F.coalesce(listed, F.lit(0)) if SHOPEE_LIST.name in validated.columns else F.lit(0)
+    return validated.groupBy("run_id", "shop_id", "platform").agg(
+        F.count("*").alias("pages"),
+        F.count_if(~F.col("accepted")).alias("rejected_pages"),
+        F.when(F.col("platform") == SHOPEE_LIST.platform, F.sum(ids)).alias("ids_found"),
+    )
 
 
 def listed_details(validated: DataFrame) -> DataFrame:
@@ -65,15 +61,9 @@ def listed_details(validated: DataFrame) -> DataFrame:
     A record without id cannot be matched. It is kept if the run listed anything, since otherwise no detail
     would have been asked for.
     """
-    listed = F.col("ids.item_id").cast("array<string>")
-    wanted = F.when(F.array_size("ids") > 0, F.array_append(listed, MISSING_ID))
-    asked = _ids_by_page(validated).select("run_id", F.explode(wanted).alias("platform_id"))
-    details = (
-        feed_records(validated, SHOPEE_DETAIL)
-        .withColumn("item_id", json_integer(F.col("record.item_id")))
-        .withColumn("platform_id", id_text(F.col("item_id")))
-    )
-    return details.join(asked, ["run_id", "platform_id"], "left_semi")
+    asked = listed_ids(validated).select("run_id", F.explode(F.array("item_id", F.lit(None))).alias("item_id"))
+    details = feed_records(validated, SHOPEE_DETAIL).withColumn("item_id", json_integer(F.col("record.item_id")))
+    return having_keys(details, asked, ["run_id", "item_id"])
 
 
 def typed_details(validated: DataFrame) -> DataFrame:
@@ -95,7 +85,8 @@ def plan_detail_batches(validated: DataFrame, batch_size: int = DETAIL_BATCH_SIZ
 
     Ids are numbered from a running sum over pages, so only one batch at a time is ever gathered.
     """
-    pages = materialize(_ids_by_page(validated).select("run_id", "page_no", F.col("ids.item_id").alias("ids")))
+    active = F.array_compact(_active_ids()).alias("ids")
+    pages = materialize(accepted_pages(validated, SHOPEE_LIST).select("run_id", "page_no", active))
     counted = OrderedGroups(["run_id"], ["page_no"], like=pages).scan(pages, before=sum_before(F.array_size("ids")))
     ids = counted.select("run_id", "before", F.posexplode("ids").alias("pos", "item_id"))
     numbered = ids.withColumn("place", F.col("before") + F.col("pos"))

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfsync.catalog.merge import CATALOG
-from shelfsync.jobs.sync import write_load
+from shelfsync.jobs.sync import Extract, extract, write_load
 from shelfsync.schemas import PRODUCT_KEY
+from shelfsync.session import run_together
 from shelfsync.sinks.dataset import Dataset, Table
 from shelfsync.storage import materialize
 
@@ -18,6 +20,9 @@ log = logging.getLogger(__name__)
 
 LEDGER = Table("daily_loads", "load_date date, runs bigint, records bigint, keys_written bigint, table_rows bigint")
 
+# This many days share one pass over the raw pages. A crash costs at most their parsing.
+_DAYS_PER_PASS = 7
+
 
 def load_backlog(dataset: Dataset, pages: DataFrame, max_loads: int | None = None) -> list[date]:
     """Load, oldest first, the days of `pages` that the dataset's ledger lacks, and return those days.
@@ -30,18 +35,29 @@ def load_backlog(dataset: Dataset, pages: DataFrame, max_loads: int | None = Non
         F.count("*").alias("runs"), F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run")
     )
     pending = sorted(days.join(dataset.read(LEDGER), "load_date", "left_anti").collect())[:max_loads]
-    for day in pending:
-        # The range lets the scan skip the files of other days; the join makes the choice exact.
-        nearby = pages.where(F.col("run_id").between(day.first_run, day.last_run))
-        _load_day(dataset, nearby.join(runs.where(F.col("load_date") == day.load_date), "run_id", "left_semi"), day)
-        log.info("Loaded the %d runs of %s", day.runs, day.load_date)
+    for start in range(0, len(pending), _DAYS_PER_PASS):
+        together = pending[start : start + _DAYS_PER_PASS]
+        extracted = _extract_days(pages, runs, together)
+        for day in together:
+            of_day = (part.where(F.col("load_date") == day.load_date).drop("load_date") for part in extracted)
+            _load_day(dataset, Extract(*of_day), day)
     return [day.load_date for day in pending]
 
 
-def _load_day(dataset: Dataset, pages: DataFrame, day: Row) -> None:
+def _extract_days(pages: DataFrame, runs: DataFrame, days: list[Row]) -> Extract:
+    """What the runs of `days` give, stored in one folder per `load_date`."""
+    chosen = runs.where(F.col("load_date").isin([day.load_date for day in days]))
+    # The range lets the scan skip the files of other days; joining the results makes the choice exact.
+    nearby = F.col("run_id").between(min(day.first_run for day in days), max(day.last_run for day in days))
+    extracted = extract(pages.where(nearby))
+    writes = (partial(materialize, part.join(chosen, "run_id"), partition_by="load_date") for part in extracted)
+    return Extract(*run_together(pages.sparkSession, *writes))
+
+
+def _load_day(dataset: Dataset, extracted: Extract, day: Row) -> None:
     with dataset.commit() as commit:
-        records = write_load(commit, pages)
-        entry = records.agg(
+        write_load(commit, extracted)
+        entry = extracted.records.agg(
             F.lit(day.load_date).alias("load_date"),
             F.lit(day.runs).cast("bigint").alias("runs"),
             F.count("*").alias("records"),
@@ -49,3 +65,4 @@ def _load_day(dataset: Dataset, pages: DataFrame, day: Row) -> None:
             F.lit(commit.read(CATALOG).count()).cast("bigint").alias("table_rows"),
         )
         commit.append(LEDGER, entry)
+    log.info("Loaded the %d runs of %s", day.runs, day.load_date)

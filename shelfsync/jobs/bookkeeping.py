@@ -9,10 +9,9 @@ from shelfsync.catalog.history import versions
 from shelfsync.ingest.chain import rejected_pages, validate_pages
 from shelfsync.ingest.feeds import SHOPEE_LIST
 from shelfsync.ingest.normalize import product_records
-from shelfsync.ingest.records import listed_ids
+from shelfsync.ingest.records import listed_ids, summarize_runs
 from shelfsync.jobs.sync import QUARANTINE
 from shelfsync.monitoring.tokens import token_states
-from shelfsync.operators.frames import union_all
 from shelfsync.sinks.dataset import Dataset, Table
 from shelfsync.storage import materialize
 
@@ -44,31 +43,19 @@ def quarantine(dataset: Dataset, pages: DataFrame) -> None:
 
 def audit_runs(dataset: Dataset, pages: DataFrame, runs: DataFrame) -> None:
     """Record for each run in `pages` what was fetched, rejected and extracted."""
-    counted = _count_by_run(materialize(validate_pages(pages)))
-    audit = counted.join(runs.select("run_id", "started_at", "status"), "run_id", "left")
+    validated = validate_pages(pages)
+    counts = {"records": F.count("*"), "keys_written": F.count_distinct("platform_id")}
+    extracted = product_records(validated).groupBy("run_id").agg(*(each.alias(name) for name, each in counts.items()))
+    audit = (
+        summarize_runs(validated)
+        .join(extracted, "run_id", "left")
+        .fillna(0, list(counts))
+        .join(runs.select("run_id", "started_at", "status"), "run_id", "left")
+    )
     with dataset.commit() as commit:
         commit.upsert(RUN_AUDIT, audit.withColumn("load_id", F.lit(commit.id)).select(*RUN_AUDIT.columns))
 
 
-def _count_by_run(validated: DataFrame) -> DataFrame:
-    pages = validated.select("run_id", "shop_id", "platform", "accepted")
-    ids = listed_ids(validated).select("run_id", "item_id")
-    keys = product_records(validated).groupBy("run_id", "platform_id").agg(F.count("*").alias("records"))
-    return (
-        union_all([pages, ids, keys])
-        .groupBy("run_id")
-        .agg(
-            F.min("shop_id").alias("shop_id"),
-            F.min("platform").alias("platform"),
-            F.count("accepted").alias("pages"),
-            F.count_if(~F.col("accepted")).alias("rejected_pages"),
-            F.when(F.min("platform") == SHOPEE_LIST.platform, F.count("item_id")).alias("ids_found"),
-            F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
-            F.count("platform_id").alias("keys_written"),
-        )
-    )
-
-
 def store_item_ids(dataset: Dataset, pages: DataFrame) -> None:
     """Replace each shop's list of active Shopee ids with that of its latest run, even if that lists nothing.
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from shelfsync.functions.times import moment
 from shelfsync.ingest.envelopes import OK, parse_pages
 from shelfsync.ingest.feeds import PRODUCT_FEEDS, REDMART
-from shelfsync.monitoring.tokens import EXPIRY_BUFFER, token_actions
+from shelfsync.monitoring.tokens import EXPIRY_BUFFER, last_saves, token_actions
 from shelfsync.operators.frames import union_all
+from shelfsync.operators.keyed import lookup
 from shelfsync.operators.ordered import OrderedGroups, position
 from shelfsync.schemas import ACCOUNT_KEY, PAGE_KEY, TABLE_SCHEMAS
 from shelfsync.sinks.dataset import Dataset, Table
@@ -50,13 +51,14 @@ class _Session:
 
     def __init__(self, dataset: Dataset, client: Client, accounts: DataFrame, saves: DataFrame, margin: timedelta):
         self.dataset, self.client, self.margin = dataset, client, margin
-        self.saves = union_all([saves, dataset.read(TOKEN_SAVES)]).join(accounts, ACCOUNT_KEY, "left_semi")
+        known = union_all([saves, dataset.read(TOKEN_SAVES)])
+        self.saves = materialize(last_saves(known).join(accounts, ACCOUNT_KEY, "left_semi"))
         self.tried = self.saves.select("save_id").limit(0)
         self.attempts: list[DataFrame] = []
 
     def answers(self, planned: DataFrame) -> DataFrame:
         """The final answer to each call. Calls for an account without any token are not made."""
-        attempts = send(self.client, planned.join(self._tokens(), ACCOUNT_KEY))
+        attempts = send(self.client, lookup(planned, self._tokens(), ACCOUNT_KEY, "inner"))
         self.attempts.append(attempts.withColumn("wave", F.lit(len(self.attempts))))
         return attempts.where("final")
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from shelfsync.jobs.sync import write_load
+from shelfsync.jobs.sync import extract, write_load
 from shelfsync.schemas import COMPACT_COLUMNS, PLATFORMS
 from shelfsync.sinks.dataset import Dataset
 
@@ -43,8 +43,9 @@ def load_compact(
         raise ValueError(f"Missing required settings: {', '.join(missing)}.")
     folder = f"{dataset_name}_dev_{uuid.uuid4().hex[:12]}" if dev_mode else dataset_name
     dataset = Dataset(pages.sparkSession, f"{warehouse}/{folder}")
+    extracted = extract(pages, platforms, COMPACT_COLUMNS)
     with dataset.commit() as commit:
-        write_load(commit, pages, platforms, COMPACT_COLUMNS)
+        write_load(commit, extracted, platforms)
     report = LoadReport(dataset, [commit.id], commit.tables())
     log.info("%s", report)
     return report

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,13 @@ from shelfsync.catalog.checks import VERDICT_SCHEMA, run_checks
 from shelfsync.catalog.merge import CATALOG, from_page_records, merge_bulk, merge_outcomes
 from shelfsync.functions.times import moment
 from shelfsync.ingest.chain import rejected_pages, validate_pages
-from shelfsync.ingest.feeds import feeds_of
+from shelfsync.ingest.feeds import feeds_of, in_feeds
 from shelfsync.ingest.normalize import product_records
-from shelfsync.ingest.records import RECORD_KEY, runs_without_ids
+from shelfsync.ingest.records import RECORD_KEY, summarize_runs
 from shelfsync.operators.frames import constant_rows, union_all
 from shelfsync.schemas import PAGE_KEY, PLATFORMS, PRODUCT_COLUMNS
+from shelfsync.session import run_together
 from shelfsync.sinks.dataset import Commit, Dataset, Table
-from shelfsync.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -28,15 +29,27 @@ QUARANTINE = Table(
     "run_id bigint, feed string, page_no bigint, shop_id bigint, fetched_at timestamp_ntz, reason string, body string",
     key=PAGE_KEY,
 )
-EMPTY_LISTINGS = Table("empty_listings", "run_id bigint, shop_id bigint", key=["run_id"])
+LOADED_RUNS = Table(
+    "loaded_runs",
+    "run_id bigint, shop_id bigint, platform string, pages bigint, rejected_pages bigint, ids_found bigint, "
+    "load_id string",
+)
 LOADS = Table(
     "loads",
     "platform string, load_id string, loaded_at timestamp_ntz, table_location string, "
-    "shops bigint, runs bigint, pages bigint, rejected_pages bigint",
+    "runs bigint, runs_without_ids bigint, pages bigint, rejected_pages bigint",
 )
 CHECKS = Table("checks", f"{VERDICT_SCHEMA}, load_id string")
 
 
+class Extract(NamedTuple):
+    """What the pages of some runs give. Every part has the column `run_id`."""
+
+    records: DataFrame
+    rejected: DataFrame
+    runs: DataFrame
+
+
 @dataclass(frozen=True)
 class Load:
     """A committed load, and the version of the dataset that it made."""
@@ -53,42 +66,51 @@ def sync(dataset: Dataset, pages: DataFrame, platforms: Sequence[str] = PLATFORM
     checking undoes it. Each run must come with all its pages; for pages that trickle in, use
     `shelfsync.streaming.refresh`.
     """
+    extracted = extract(pages, platforms)
     with dataset.commit() as commit:
-        write_load(commit, pages, platforms)
+        write_load(commit, extracted, platforms)
     load = Load(commit.id, commit.version, platforms)
     log.info("Load %s of %s is committed to %s", load.id, ", ".join(platforms), commit.location(CATALOG))
     check_load(dataset, load)
     return load
 
 
-def write_load(
-    commit: Commit, pages: DataFrame, platforms: Sequence[str] = PLATFORMS, columns: Sequence[str] = PRODUCT_COLUMNS
-) -> DataFrame:
-    """Add to a commit all the writes of one load, and return the load's product records."""
-    validated = materialize(validate_pages(pages, feeds_of(platforms)))
+def extract(
+    pages: DataFrame, platforms: Sequence[str] = PLATFORMS, columns: Sequence[str] = PRODUCT_COLUMNS
+) -> Extract:
+    """Validate the pages of `platforms`, and turn the accepted ones into product records with `columns`."""
+    feeds = feeds_of(platforms)
+    # The filter on the platform spares the other folders of a partitioned archive.
+    pages = pages.where(F.col("platform").isin(*platforms) & in_feeds(feeds))
+    validated = validate_pages(pages, feeds)
     records = product_records(validated, platforms)
     records = records.select(*RECORD_KEY, *(name for name in columns if name in records.columns))
-    merge_bulk(commit, from_page_records(records), platforms)
-    commit.upsert(QUARANTINE, rejected_pages(validated, pages))
-    commit.append(LOADS, _describe_load(commit, validated, platforms))
-    if "shopee" in platforms:
-        commit.upsert(EMPTY_LISTINGS, runs_without_ids(validated), clear=validated.select("run_id").distinct())
-    return records
+    return Extract(records, rejected_pages(validated, pages), summarize_runs(validated))
 
 
-def _describe_load(commit: Commit, validated: DataFrame, platforms: Sequence[str]) -> DataFrame:
-    runs = validated.groupBy("platform", "shop_id", "run_id").agg(
-        F.count("*").alias("pages"), F.count_if(~F.col("accepted")).alias("rejected_pages")
+def write_load(commit: Commit, extracted: Extract, platforms: Sequence[str] = PLATFORMS) -> None:
+    """Merge the records into the catalog, set the rejected pages aside, and record the load."""
+    run_together(
+        commit.spark,
+        lambda: merge_bulk(commit, from_page_records(extracted.records), platforms),
+        lambda: commit.upsert(QUARANTINE, extracted.rejected),
+        lambda: _record_load(commit, extracted.runs, platforms),
     )
-    totals = union_all([runs, constant_rows(commit.spark, "platform", platforms)]).groupBy("platform")
-    return totals.agg(
+
+
+def _record_load(commit: Commit, runs: DataFrame, platforms: Sequence[str]) -> None:
+    """One row per run, and one per marketplace even if it had no run."""
+    stored = commit.append(LOADED_RUNS, runs.withColumn("load_id", F.lit(commit.id)))
+    by_platform = union_all([stored, constant_rows(commit.spark, "platform", platforms)]).groupBy("platform")
+    totals = by_platform.agg(
         F.lit(commit.id).alias("load_id"),
         moment(commit.started_at).alias("loaded_at"),
         F.lit(commit.location(CATALOG)).alias("table_location"),
-        F.count_distinct("shop_id").alias("shops"),
         F.count("run_id").alias("runs"),
+        F.count_if(F.col("ids_found") == 0).alias("runs_without_ids"),
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("pages", "rejected_pages")),
     )
+    commit.append(LOADS, totals)
 
 
 def check_load(dataset: Dataset, load: Load) -> None:
@@ -99,14 +121,23 @@ def check_load(dataset: Dataset, load: Load) -> None:
 
 
 def verdicts_of(dataset: Dataset, load: Load) -> DataFrame:
+    """The quality verdicts that were stored with a load."""
     return dataset.read(CHECKS).where(F.col("load_id") == load.id).drop("load_id")
 
 
+def empty_listings(dataset: Dataset, load: Load) -> DataFrame:
+    """The Shopee runs of a load that listed no active id, and so gave no product."""
+    runs = dataset.read(LOADED_RUNS).where(F.col("load_id") == load.id)
+    return runs.where("ids_found = 0").select("run_id", "shop_id")
+
+
 def effect_of(dataset: Dataset, load: Load) -> DataFrame:
     """Per store, the products after a load, and how many of them the load inserted and updated."""
-    before, after = (dataset.snapshot(version).read(CATALOG) for version in (load.version - 1, load.version))
-    outcomes = union_all([merge_outcomes(before, after), constant_rows(dataset.spark, "store_id", PLATFORMS)])
-    return outcomes.groupBy("store_id").agg(
-        F.count("outcome").alias("product_count"),
+    before, after = dataset.snapshot(load.version - 1), dataset.snapshot(load.version)
+    loaded = merge_outcomes(before.read(CATALOG, load.platforms), after.read(CATALOG, load.platforms))
+    others = after.read(CATALOG, [store for store in PLATFORMS if store not in load.platforms])
+    products = union_all([loaded, others, constant_rows(dataset.spark, "store_id", PLATFORMS)])
+    return products.groupBy("store_id").agg(
+        F.count("platform_id").alias("product_count"),
         *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in ("inserted", "updated")),
     )

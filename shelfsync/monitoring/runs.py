@@ -58,7 +58,9 @@ def missed_ticks(
     """The ticks of each account's schedule after which no run started within an hour and succeeded."""
     ticks = materialize(schedule_ticks(schedules, start, end))
     tick, started = F.col("tick_at"), F.col("started_at")
-    due = accounts.join(ticks, "schedule_name").where(
+    # Each account becomes hundreds of rows, which the size of its table does not tell Spark.
+    spread = accounts.repartition(accounts.sparkSession.sparkContext.defaultParallelism, *ACCOUNT_KEY)
+    due = spread.join(ticks, "schedule_name").where(
         (F.coalesce("only_platform", "platform") == F.col("platform"))
         & (F.col("enabled_at").isNull() | (tick >= F.col("enabled_at")))
         & (F.col("disabled_at").isNull() | (tick < F.col("disabled_at")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfsync.functions.text import non_empty
 from shelfsync.functions.times import moment, parse_iso_time
 from shelfsync.operators.frames import union_all
-from shelfsync.operators.keyed import latest
+from shelfsync.operators.keyed import latest, latest_with
 from shelfsync.operators.ordered import OrderedGroups, max_before
 from shelfsync.schemas import ACCOUNT_KEY
 
@@ -26,10 +26,15 @@ def _is_due(at: Column, expires_at: Column, buffer: timedelta) -> Column:
     return at >= expires_at - F.lit(buffer)
 
 
+def last_saves(saves: DataFrame) -> DataFrame:
+    """Each account's last save, whole."""
+    return latest(saves, ACCOUNT_KEY, _SAVE_ORDER)
+
+
 def token_states(saves: DataFrame) -> DataFrame:
     """Each account's last save, whole, with the number of its saves."""
     state_key = F.concat("platform", F.lit("_oauth_tokens")).alias("state_key")
-    current = latest(saves.distinct(), ACCOUNT_KEY, _SAVE_ORDER, saves=F.count("*"))
+    current = latest_with(saves.distinct(), ACCOUNT_KEY, _SAVE_ORDER, saves=F.count("*"))
     return current.select(
         *ACCOUNT_KEY, state_key, "save_id", "saved_at", "access_token", "refresh_token", "token_expiry", "saves"
     )
@@ -42,7 +47,7 @@ def token_actions(saves: DataFrame, as_of: datetime, buffer: timedelta = EXPIRY_
     """
     action = F.when(~F.col("expired"), "use").when(F.col("refresh_token") != "", "refresh").otherwise("unusable")
     return (
-        latest(saves, ACCOUNT_KEY, _SAVE_ORDER)
+        last_saves(saves)
         .withColumn("expires_at", parse_iso_time(F.col("token_expiry")))
         .withColumn("expired", _is_due(moment(as_of), F.col("expires_at"), buffer))
         .withColumn("action", action)

@@ -4,15 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Each key's whole row with the highest `order`, nulls lowest, and further `aggregates` over all its rows.
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's whole row with the highest `order`, nulls lowest.
 
-    This is an aggregate and not a window, so every task reduces a hot key to one row before the shuffle.
+    Spark applies the limit on the row number in every task before the shuffle (`WindowGroupLimit ... Partial`
+    in the plan), so a hot key leaves each task as one row. That is a third faster than `max_by` of a struct.
     """
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    return rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").drop("_place")
+
+
+def latest_with(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
+    """`latest`, and further `aggregates` over all rows of the key. Every task aggregates before the shuffle."""
     others = [name for name in rows.columns if name not in keys]
     winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
     grouped = rows.groupBy(*keys).agg(winner, *(value.alias(name) for name, value in aggregates.items()))
@@ -28,3 +35,11 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     """
     packed = per_key.withColumn("_key", F.struct(*keys)).drop(*keys)
     return rows.withColumn("_key", F.struct(*keys)).join(packed, "_key", how).drop("_key")
+
+
+def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose key occurs among `others`. A key may be hot on either side.
+
+    Spark never splits the right side of a semi join, so that is reduced to its distinct keys first.
+    """
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")

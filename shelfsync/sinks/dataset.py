@@ -36,6 +36,10 @@ _LISTING = "tables.json"
 _MOST_CHANGES = 16
 _CHANGE_SHARE = 0.25
 
+# Appends below this size are rewritten as one folder when there are this many of them.
+_SMALL_APPEND_BYTES = 32 << 20
+_MOST_SMALL_APPENDS = 16
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another job committed to the dataset first. Nothing was changed, and the job can be run again."""
@@ -67,7 +71,6 @@ class _Layout:
 class _Folder:
     """The files of one write. `change` numbers the upserts since the table was last rewritten, from 1."""
 
-    table: str
     path: str
     partition: str | None
     change: int
@@ -77,7 +80,7 @@ class _Folder:
 class Snapshot:
     """The tables of a dataset at one version."""
 
-    def __init__(self, root: Location, version: int, layouts: dict[str, _Layout], folders: list[_Folder]):
+    def __init__(self, root: Location, version: int, layouts: dict[str, _Layout], folders: dict[str, list[_Folder]]):
         self.root = root
         self.spark = root.spark
         self.version = version
@@ -87,12 +90,6 @@ class Snapshot:
     def tables(self) -> list[str]:
         return sorted(self._layouts)
 
-    def create_views(self) -> None:
-        """Make every table available to `spark.sql` under its name, without its bookkeeping columns."""
-        for name, layout in self._layouts.items():
-            rows = self.read(Table(name, schema="", key=layout.key))
-            rows.drop(*(column for column in rows.columns if column.startswith("_"))).createOrReplaceTempView(name)
-
     def location(self, table: Table) -> str:
         return f"{self.root.uri}/{table.name}"
 
@@ -104,21 +101,28 @@ class Snapshot:
         if not pending:
             return settled
         changes = self._scan(table, pending, "_change int", "_cleared boolean")
-        untouched = settled.join(changes, list(table.key), "left_anti").select(*settled.columns)
+        newest = changes.groupBy(*table.key).agg(F.max("_change").alias("_change"))
+        untouched = lookup(settled, newest, table.key, "left_anti")
         if len({folder.change for folder in pending}) > 1:
-            newest = changes.groupBy(*table.key).agg(F.max("_change").alias("_change"))
             changes = lookup(changes, newest, [*table.key, "_change"], "left_semi")
         return untouched.unionByName(changes.where(F.col("_cleared").isNull()).select(*settled.columns))
 
+    def read_by_name(self, name: str) -> DataFrame:
+        """The rows of one of `tables()`, without its bookkeeping columns."""
+        rows = self.read(Table(name, schema="", key=self._layouts[name].key))
+        return rows.drop(*(column for column in rows.columns if column.startswith("_")))
+
+    def create_views(self) -> None:
+        """Make every table available to `spark.sql` under its name."""
+        for name in self.tables():
+            self.read_by_name(name).createOrReplaceTempView(name)
+
     def _stored_columns(self, table: Table) -> dict[str, str]:
         return dict(self._layouts[table.name].columns) if table.name in self._layouts else {}
 
     def _folders_of(self, table: Table, partitions: Sequence[str] | None = None) -> list[_Folder]:
-        return [
-            folder
-            for folder in self._folders
-            if folder.table == table.name and (partitions is None or folder.partition in partitions)
-        ]
+        folders = self._folders.get(table.name, [])
+        return [folder for folder in folders if partitions is None or folder.partition in partitions]
 
     def _scan(self, table: Table, folders: list[_Folder], *extra_columns: str) -> DataFrame:
         stored = [f"`{name}` {kind}" for name, kind in self._stored_columns(table).items()]
@@ -129,25 +133,27 @@ class Snapshot:
 
 
 class Commit(Snapshot):
-    """The next version of a dataset while it is written. It reads its own writes; nobody else does."""
+    """The next version of a dataset while it is written. It reads its own writes; nobody else does.
+
+    Different tables may be written at the same time from different threads.
+    """
 
     def __init__(self, base: Snapshot):
-        super().__init__(base.root, base.version + 1, dict(base._layouts), list(base._folders))
+        super().__init__(base.root, base.version + 1, dict(base._layouts), dict(base._folders))
         self.started_at = datetime.now(timezone.utc)
         self.id = f"{self.started_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         self._writes = count(1)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return them as stored."""
-        written = self._write(table, rows)
-        self._folders += written
-        return self._scan(table, written)
+        """Add rows to a table that is never upserted, and return them as stored."""
+        small = [folder for folder in self._folders_of(table) if folder.size < _SMALL_APPEND_BYTES]
+        if len(small) >= _MOST_SMALL_APPENDS:
+            self._write(table, self._scan(table, small), instead_of=small)
+        return self._scan(table, self._write(table, rows))
 
     def replace(self, table: Table, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:
         """Make `rows` the content of a table, or of the named partitions, to which they must all belong."""
-        replaced = set(self._folders_of(table, partitions))
-        written = self._write(table, rows)
-        self._folders = [folder for folder in self._folders if folder not in replaced] + written
+        self._write(table, rows, instead_of=self._folders_of(table, partitions))
 
     def upsert(self, table: Table, rows: DataFrame, clear: DataFrame | None = None) -> None:
         """Replace the stored rows of every key in `rows`. The keys in `clear` lose theirs in any case.
@@ -161,13 +167,16 @@ class Commit(Snapshot):
         if clear is not None:
             rows = union_all([rows, clear.select(*table.key, F.lit(True).alias("_cleared"))])
         change = max(folder.change for folder in stored) + 1
-        self._folders += self._write(table, rows.withColumn("_change", F.lit(change)), change)
+        self._write(table, rows.withColumn("_change", F.lit(change)), change=change)
         settled = sum(folder.size for folder in stored if not folder.change)
         pending = sum(folder.size for folder in self._folders_of(table) if folder.change)
         if change >= _MOST_CHANGES or pending > settled * _CHANGE_SHARE:
             self.replace(table, self.read(table))
 
-    def _write(self, table: Table, rows: DataFrame, change: int = 0) -> list[_Folder]:
+    def _write(
+        self, table: Table, rows: DataFrame, instead_of: Sequence[_Folder] = (), change: int = 0
+    ) -> list[_Folder]:
+        layout = self._widened(table, rows)
         path = f"{table.name}/{self.id}-{next(self._writes)}"
         target = self.root / path
         if table.partition_by:
@@ -177,16 +186,18 @@ class Commit(Snapshot):
         else:
             rows.write.parquet(target.uri)
             partitions = {path: None}
-        self._widen(table, rows.drop("_change", "_cleared"))
-        return [_Folder(table.name, at, value, change, (self.root / at).size()) for at, value in partitions.items()]
+        written = [_Folder(at, value, change, (self.root / at).size()) for at, value in partitions.items()]
+        self._layouts[table.name] = layout
+        self._folders[table.name] = [kept for kept in self._folders_of(table) if kept not in instead_of] + written
+        return written
 
-    def _widen(self, table: Table, rows: DataFrame) -> None:
-        """Add new columns to a table. They read as null in the files written before."""
+    def _widened(self, table: Table, rows: DataFrame) -> _Layout:
+        """The table with the new columns of `rows`. They read as null in the files written before."""
         columns = self._stored_columns(table)
         for name, kind in rows.dtypes:
-            if columns.setdefault(name, kind) != kind:
+            if name not in ("_change", "_cleared") and columns.setdefault(name, kind) != kind:
                 raise TypeError(f"{table.name}.{name} is stored as {columns[name]}, not as {kind}")
-        self._layouts[table.name] = _Layout(list(table.key), columns)
+        return _Layout(list(table.key), columns)
 
     def _publish(self) -> None:
         listing = json.dumps({"id": self.id, "tables": self._layouts, "folders": self._folders}, default=asdict)
@@ -210,10 +221,11 @@ class Dataset:
         if version is None:
             version = max((int(name) for name in (self.root / _COMMITS).names() if name.isdigit()), default=0)
         if version == 0:
-            return Snapshot(self.root, 0, {}, [])
+            return Snapshot(self.root, 0, {}, {})
         listing = json.loads((_commit_folder(self.root, version) / _LISTING).read_text())
         layouts = {name: _Layout(**layout) for name, layout in listing["tables"].items()}
-        return Snapshot(self.root, version, layouts, [_Folder(**each) for each in listing["folders"]])
+        folders = {name: [_Folder(**each) for each in found] for name, found in listing["folders"].items()}
+        return Snapshot(self.root, version, layouts, folders)
 
     def read(self, table: Table, partitions: Sequence[str] | None = None) -> DataFrame:
         return self.snapshot().read(table, partitions)
@@ -225,6 +237,20 @@ class Dataset:
         yield commit
         commit._publish()
 
+    def unused_folders(self, kept_versions: int = 1) -> list[str]:
+        """The data folders that none of the last `kept_versions` needs, for a retention job to remove.
+
+        The dataset itself never deletes. Ask while no job is writing, since unfinished writes are listed too.
+        """
+        if kept_versions < 1:
+            raise ValueError("The current version must be kept.")
+        current = self.snapshot()
+        versions = range(current.version, max(current.version - kept_versions, 0), -1)
+        tables = [folders for version in versions for folders in self.snapshot(version)._folders.values()]
+        needed = {folder.path.partition("/part=")[0] for folders in tables for folder in folders}
+        present = (f"{table}/{name}" for table in current.tables() for name in (self.root / table).names())
+        return [f"{self.root.uri}/{path}" for path in present if path not in needed]
+
 
 def _commit_folder(root: Location, version: int) -> Location:
     return root / f"{_COMMITS}/{version:010d}"

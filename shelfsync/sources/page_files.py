@@ -29,10 +29,9 @@ def stream_page_files(spark: SparkSession, archive: str) -> DataFrame:
 
 def land_pages(pages: DataFrame, archive: str) -> None:
     """Add to the archive the pages that it lacks. Only the days that `pages` spans are looked at."""
-    dated = pages.withColumn("fetch_date", F.col("fetched_at").cast("date"))
+    dated = pages.dropDuplicates(PAGE_KEY).withColumn("fetch_date", F.col("fetched_at").cast("date"))
     if Location(pages.sparkSession, archive).exists():
         first, last = dated.agg(F.min("fetch_date"), F.max("fetch_date")).first()
         landed = read_page_files(pages.sparkSession, archive).where(F.col("fetch_date").between(first, last))
         dated = dated.join(landed, PAGE_KEY, "left_anti")
-    writer = dated.dropDuplicates(PAGE_KEY).write.mode("append").options(**_OPTIONS)
-    writer.partitionBy("platform", "fetch_date").json(archive)
+    dated.write.mode("append").options(**_OPTIONS).partitionBy("platform", "fetch_date").json(archive)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsync.schemas import PAGE_KEY, TABLE_SCHEMAS
+from shelfsync.schemas import TABLE_SCHEMAS
 from shelfsync.storage import Location
 
-# Response text compresses about tenfold, so even this little Parquet keeps a core busy parsing.
-_PAGE_BYTES_PER_CORE = 16 << 20
+# Spark makes no split smaller than this, although response text compresses tenfold and is slow to parse.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,6 +32,6 @@ def read_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = read_table(spark, data_dir, "api_pages")
     cores = spark.sparkContext.defaultParallelism
-    if Location(spark, table_path(data_dir, "api_pages")).size() < cores * _PAGE_BYTES_PER_CORE:
-        return pages.repartition(cores, *PAGE_KEY)
+    if Location(spark, table_path(data_dir, "api_pages")).size() < cores * _SMALLEST_SPLIT_BYTES:
+        return pages.repartition(cores)
     return pages

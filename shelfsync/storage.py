@@ -75,7 +75,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/shelfsync/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back.
 
     That cuts the lineage, survives lost executors, lets later steps prune columns, and tells the optimizer
@@ -83,6 +83,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     Location(spark, folder).discard_on_exit()
     return spark.read.schema(rows.schema).parquet(folder)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from shelfsync.catalog.orders import ORDER_KEY, STATE_ORDER
 from shelfsync.functions.times import date_of_unix_time
 from shelfsync.operators.frames import union_all
-from shelfsync.operators.keyed import latest
+from shelfsync.operators.keyed import having_keys, latest_with
 from shelfsync.schemas import TABLE_SCHEMAS
+from shelfsync.session import run_together
 from shelfsync.sinks.dataset import Commit, Dataset, Table
 from shelfsync.storage import materialize
 from shelfsync.streaming.runner import drain
@@ -38,12 +39,15 @@ def _counted_under() -> Column:
 
 
 def _apply(commit: Commit, batch: DataFrame) -> None:
-    known = commit.read(ORDERS).join(batch, ORDER_KEY, "left_semi").withColumn("was", _counted_under())
-    orders = materialize(latest(union_all([batch, known]), ORDER_KEY, STATE_ORDER, left=F.max("was")).drop("was"))
-    commit.upsert(ORDERS, orders.drop("left"))
+    known = having_keys(commit.read(ORDERS), batch, ORDER_KEY).withColumn("was", _counted_under())
+    orders = materialize(latest_with(union_all([batch, known]), ORDER_KEY, STATE_ORDER, left=F.max("was")).drop("was"))
+    run_together(commit.spark, lambda: commit.upsert(ORDERS, orders.drop("left")), lambda: _recount(commit, orders))
 
-    moves = F.array(F.col("left").withField("order_count", F.lit(-1)), _counted_under().withField("order_count", F.lit(1)))
-    changes = orders.select("shop_id", F.inline(moves)).where(F.col("created_on").isNotNull())
-    held = commit.read(ORDER_COUNTS).join(changes, _COUNT_KEY, "left_semi")
+
+def _recount(commit: Commit, orders: DataFrame) -> None:
+    leaves = F.col("left").withField("order_count", F.lit(-1))
+    enters = _counted_under().withField("order_count", F.lit(1))
+    changes = orders.select("shop_id", F.inline(F.array(leaves, enters))).where(F.col("created_on").isNotNull())
+    held = having_keys(commit.read(ORDER_COUNTS), changes, _COUNT_KEY)
     counts = union_all([held, changes]).groupBy(*_COUNT_KEY).agg(F.sum("order_count").alias("order_count"))
-    commit.upsert(ORDER_COUNTS, counts.where("order_count > 0"), clear=held)
+    commit.upsert(ORDER_COUNTS, counts.where("order_count > 0"), clear=counts.where("order_count = 0"))

@@ -1,31 +1,32 @@
 """The recurring refresh: merge whatever pages have newly landed, and end up with the catalog of a full sync.
 
-A run's pages may arrive days apart, so every batch reads the runs that it touches anew, from all their pages
-so far. The hard case is a late page that stops its feed: the pages after it were already merged, and their
-records have to leave the catalog again.
+A run's pages may arrive days apart. So each page is parsed once into the table `parsed_pages`, and every batch
+judges the runs that it touches anew, from all their pages so far. The hard case is a late page that stops its
+feed: the pages after it were already merged, and their records have to leave the catalog again.
 
 That can only happen to a run with a gap in its page numbers. Records of such a run are *provisional*, and
-while one of them leads for a product, the rows that it beat are kept in the table `contenders`. Taking a
-record back is then a merge among a few rows, and never a search through history.
+while one of them leads for a product, the product's rows are kept in the table `contenders`. Taking a record
+back is then a merge among a few rows, and never a search through history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.catalog.merge import CATALOG, ORIGIN, ORIGIN_TYPE, from_page_records, winners
-from shelfsync.ingest.chain import CHAIN_KEY, follow_chains, rejected_pages
-from shelfsync.ingest.envelopes import parse_pages
-from shelfsync.ingest.feeds import CHAINED_FEEDS
+from shelfsync.ingest.chain import first_stop, mark_accepted, rejections
+from shelfsync.ingest.envelopes import OK, parse_pages
+from shelfsync.ingest.feeds import CHAINED_FEEDS, in_feeds
 from shelfsync.ingest.normalize import product_records
 from shelfsync.jobs.sync import QUARANTINE, Load, check_load
 from shelfsync.operators.frames import union_all
-from shelfsync.operators.keyed import latest, lookup
+from shelfsync.operators.keyed import having_keys, latest, lookup
 from shelfsync.schemas import PLATFORMS, PRODUCT_KEY, PRODUCT_SCHEMA, TABLE_SCHEMAS
+from shelfsync.session import run_together
 from shelfsync.sinks.dataset import Commit, Dataset, Table
 from shelfsync.storage import materialize
-from shelfsync.streaming.runner import append_new_pages, drain, within_runs_of
+from shelfsync.streaming.runner import drain, within_runs_of
 
 PARSED_PAGES = Table("parsed_pages", TABLE_SCHEMAS["api_pages"])
 CONTENDERS = Table("contenders", f"{PRODUCT_SCHEMA}, {ORIGIN} {ORIGIN_TYPE}, provisional boolean", key=PRODUCT_KEY)
@@ -45,44 +46,55 @@ def refresh(dataset: Dataset, pages: DataFrame) -> Load | None:
 
 
 def _apply(commit: Commit, batch: DataFrame) -> None:
-    nearby = within_runs_of(batch)
-    runs = append_new_pages(commit, PARSED_PAGES, parse_pages(batch, with_records=True), nearby).select("run_id")
-    pages = commit.read(PARSED_PAGES).where(nearby).join(runs, "run_id", "left_semi")
-    validated = follow_chains(pages.withColumn("copy", F.lit(0)))
-    commit.upsert(QUARANTINE, rejected_pages(validated, pages))
-    _merge(commit, materialize(_with_provisional(from_page_records(product_records(validated)), pages)), runs)
+    """Copies of a page are stored like any page, since neither the merge nor the quarantine counts them twice."""
+    added = commit.append(PARSED_PAGES, _parse_for_storage(batch).withColumn("version", F.lit(commit.version)))
+    pages = commit.read(PARSED_PAGES).where(within_runs_of(added))
+    runs = materialize(_touched_runs(pages, commit.version))
+    marked = mark_accepted(lookup(pages, runs, ["run_id"], "inner"))
 
+    def merge() -> None:
+        records = from_page_records(product_records(marked)).withColumn("run_id", _source_run())
+        _merge(commit, materialize(lookup(records, runs, ["run_id"], "inner").select(*CONTENDERS.columns)), runs)
 
-def _with_provisional(records: DataFrame, pages: DataFrame) -> DataFrame:
-    chains = pages.where(F.col("feed").isin([feed.name for feed in CHAINED_FEEDS])).groupBy(*CHAIN_KEY)
-    gaps = chains.agg((F.count("*") < F.max("page_no")).alias("provisional")).where("provisional")
-    marked = lookup(_with_run(records), gaps.drop("feed").distinct(), ["run_id"])
-    return marked.fillna({"provisional": False})
+    run_together(commit.spark, merge, lambda: commit.upsert(QUARANTINE, rejections(marked)))
 
 
-def _with_run(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("run_id", F.col(ORIGIN)["run_id"])
+def _parse_for_storage(batch: DataFrame) -> DataFrame:
+    """A page keeps its text only if it is bad, or if a page before it could still turn up and cut it off."""
+    may_be_rejected = (F.col("verdict") != OK) | (in_feeds(CHAINED_FEEDS) & (F.col("page_no") > 1))
+    return parse_pages(batch, with_records=True).withColumn("body", F.when(may_be_rejected, F.col("body")))
+
+
+def _touched_runs(pages: DataFrame, version: int) -> DataFrame:
+    """The runs that got a page in this version, with their `stop_page` and whether they are `provisional`."""
+    link = F.when(in_feeds(CHAINED_FEEDS), F.col("page_no"))
+    has_gap = (F.count_distinct(link) < F.max(link)).alias("provisional")
+    runs = pages.groupBy("run_id").agg(first_stop(), has_gap, F.max("version").alias("version"))
+    return runs.where(F.col("version") == version).drop("version")
+
+
+def _source_run() -> Column:
+    return F.col(ORIGIN)["run_id"]
 
 
 def _merge(commit: Commit, records: DataFrame, runs: DataFrame) -> None:
     """Replace the provisional records of `runs` by `records`, and decide their products again."""
-    contenders = _with_run(commit.read(CONTENDERS))
-    withdrawn = contenders.where("provisional").join(runs, "run_id", "left_semi")
-    products = union_all([records, withdrawn]).select(*PRODUCT_KEY)
-
-    record_key = [*PRODUCT_KEY, ORIGIN]
-    held = union_all([contenders, _with_run(commit.read(CATALOG)).join(contenders, record_key, "left_anti")])
-    standing = held.join(products, PRODUCT_KEY, "left_semi").join(withdrawn, record_key, "left_anti")
-    pool = materialize(_drop_hopeless(union_all([standing, records]).drop("run_id")))
+    contenders = commit.read(CONTENDERS)
+    standing = contenders.join(runs, _source_run() == F.col("run_id"), "left_anti")
+    others = commit.read(CATALOG).join(contenders, [*PRODUCT_KEY, ORIGIN], "left_anti")
+    held = having_keys(others, records.unionByName(contenders), PRODUCT_KEY)
+    pool = materialize(_drop_hopeless(union_all([records, standing, held])))
 
     leaders = winners(pool)
-    commit.upsert(CATALOG, leaders.drop("provisional"), clear=withdrawn)
     undecided = lookup(pool, leaders.where("provisional").select(*PRODUCT_KEY), PRODUCT_KEY, "left_semi")
-    commit.upsert(CONTENDERS, undecided, clear=contenders.join(products, PRODUCT_KEY, "left_semi"))
+    run_together(
+        commit.spark,
+        lambda: commit.upsert(CATALOG, leaders.drop("provisional"), clear=contenders),
+        lambda: commit.replace(CONTENDERS, undecided),
+    )
 
 
 def _drop_hopeless(rows: DataFrame) -> DataFrame:
-    """Keep each product's best row that is there to stay, and its provisional rows."""
-    provisional = F.col("provisional").eqNullSafe(True)
-    marked = rows.withColumns({"provisional": provisional, "_apart": F.when(provisional, F.col(ORIGIN))})
-    return latest(marked, [*PRODUCT_KEY, "_apart"], [ORIGIN]).drop("_apart")
+    """Keep each product's best row that is there to stay, and its best row of each provisional run."""
+    apart = rows.withColumn("_run", F.when(F.col("provisional"), _source_run()))
+    return latest(apart, [*PRODUCT_KEY, "_run"], [ORIGIN]).drop("_run")

@@ -51,5 +51,5 @@ def within_runs_of(batch: DataFrame) -> Column:
 
 def append_new_pages(commit: Commit, table: Table, pages: DataFrame, nearby: Column) -> DataFrame:
     """Append one row for each of `pages` that the table lacks among its rows `nearby`, and return those rows."""
-    unseen = pages.join(commit.read(table).where(nearby), PAGE_KEY, "left_anti")
-    return commit.append(table, unseen.dropDuplicates(PAGE_KEY))
+    unseen = pages.dropDuplicates(PAGE_KEY).join(commit.read(table).where(nearby), PAGE_KEY, "left_anti")
+    return commit.append(table, unseen)

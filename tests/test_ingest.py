@@ -88,7 +88,7 @@ def test_details_count_only_if_their_own_run_listed_them(spark):
         *(page("shopee_detail", details, run_id) for run_id in (1, 2, 3)),
     )
     assert rows(normalize.shopee_products(pages), "run_id", "platform_id") == [(1, "1"), (1, "None")]
-    assert rows(records.runs_without_ids(pages), "run_id") == [(2,), (3,)]
+    assert rows(records.summarize_runs(pages), "run_id", "ids_found") == [(1, 2), (2, 0), (3, 0)]
 
 
 def test_lazada_and_redmart_fallbacks(spark):

@@ -9,7 +9,7 @@ import pytest
 from shelfsync.catalog.checks import run_checks
 from shelfsync.catalog.merge import CATALOG, install_catalog, read_catalog
 from shelfsync.jobs import backlog, bookkeeping, flat_loads, loaders
-from shelfsync.jobs.sync import EMPTY_LISTINGS, LOADS, QUARANTINE, effect_of, sync, verdicts_of
+from shelfsync.jobs.sync import LOADS, QUARANTINE, effect_of, empty_listings, sync, verdicts_of
 from shelfsync.schemas import COMPACT_COLUMNS
 from shelfsync.sinks.dataset import Commit, Dataset
 from shelfsync.sinks.export import EXPORT_FORMATS, read_export, write_export
@@ -47,7 +47,7 @@ def test_a_sync_records_its_load_and_a_rerun_changes_no_product(spark, dataset):
     assert names(dataset) == {"1": "Tea", "2": None}
     assert rows(effect_of(dataset, again), "inserted", "updated") == [(0, 0)] * 3
     assert rows(dataset.read(QUARANTINE), "page_no", "reason", "body") == [(2, "malformed", "<html>")]
-    assert rows(dataset.read(EMPTY_LISTINGS), "run_id") == [(2,)]
+    assert rows(empty_listings(dataset, again), "run_id") == [(2,)]
 
 
 def test_an_older_run_that_is_loaded_later_only_adds_products(spark, dataset):
