@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +51,18 @@ def store_slice(products: DataFrame, store: str, offset: int, limit: int) -> Dat
     return chosen.select("position", "platform_id", *LISTING_FIELDS, returned)
 
 
+def store_page(products: DataFrame, store: str, page_no: int, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """One page of a store's products by its number, from 1."""
+    if page_no < 1 or page_size < 1:
+        raise ValueError("page_no and page_size must be positive.")
+    return store_slice(products, store, (page_no - 1) * page_size, page_size)
+
+
+def find_products(products: DataFrame, store: str, ids: Sequence[int | str]) -> DataFrame:
+    """A store's products with the given ids, found by a filter on the scan. Join to look up very many."""
+    return products.where((F.col("store_id") == store) & F.col("platform_id").isin([str(each) for each in ids]))
+
+
 def page_index(products: DataFrame) -> DataFrame:
     """Every product's page number and place on the page within its store."""
     size, place = page_size_of(F.col("store_id")), F.col("position")

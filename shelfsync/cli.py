@@ -8,13 +8,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsync.catalog.checks import run_checks
+from shelfsync.catalog.checks import describe_table, run_checks
 from shelfsync.catalog.merge import install_catalog, read_catalog
+from shelfsync.jobs import bookkeeping, flat_loads
 from shelfsync.jobs.backlog import LEDGER, load_backlog
-from shelfsync.jobs.fetch import authorize, fetch
+from shelfsync.jobs.credentials import authorize
+from shelfsync.jobs.fetch import call_api, fetch, fetch_orders
 from shelfsync.jobs.loaders import load_compact
 from shelfsync.jobs.sync import sync, verdicts_of
-from shelfsync.plans import named_queries
+from shelfsync.plans import named_queries, parse_parameters
 from shelfsync.schemas import PLATFORMS, TABLE_SCHEMAS
 from shelfsync.session import build_session
 from shelfsync.sinks.dataset import Dataset
@@ -22,13 +24,36 @@ from shelfsync.sinks.export import EXPORT_FORMATS, write_export
 from shelfsync.sources.api import Client, apps_from_environment
 from shelfsync.sources.oauth import consent_url
 from shelfsync.sources.page_files import read_page_files, stream_page_files
-from shelfsync.sources.tables import read_tables
+from shelfsync.sources.tables import read_table, read_tables
+from shelfsync.streaming import orders, pages, records
 from shelfsync.streaming.refresh import refresh
 from shelfsync.streaming.runner import stream_table
 
 # The exit status when a check of severity ERROR fails. What was loaded stays loaded.
 CHECKS_FAILED = 3
 
+# The jobs of the commands `run` and `stream`, each with the input tables that it takes.
+_BATCH_JOBS = {
+    "merge": (flat_loads.merge_staged, ["staged_products"]),
+    "replace": (flat_loads.refresh_in_full, ["staged_products", "sync_runs"]),
+    "quarantine": (bookkeeping.quarantine, ["api_pages"]),
+    "audit": (bookkeeping.audit_runs, ["api_pages", "sync_runs"]),
+    "item-ids": (bookkeeping.store_item_ids, ["api_pages"]),
+    "history": (bookkeeping.store_history, ["staged_products"]),
+    "token-state": (bookkeeping.store_token_state, ["token_saves"]),
+}
+_STREAMING_JOBS = {
+    "merge": (records.merge_records, ["staged_products"]),
+    "merge-and-check": (records.merge_and_check, ["staged_products"]),
+    "stock-alerts": (records.track_stock_alerts, ["staged_products"]),
+    "page-intake": (pages.take_in_pages, ["api_pages"]),
+    "page-health": (pages.track_page_health, ["api_pages"]),
+    "unanswered-requests": (pages.track_unanswered, ["api_requests", "api_pages"]),
+    "order-status": (orders.track_order_status, ["shop_orders"]),
+}
+
+_CALL_SCHEMA = "shop_id bigint, platform string, path string, params map<string, string>, method string"
+
 _OPTIONS = {
     "--dataset": {"required": True, "help": "the dataset's folder"},
     "--pages": {"required": True, "help": "the landed pages"},
@@ -36,6 +61,8 @@ _OPTIONS = {
     "--platforms": {"nargs": "+", "choices": PLATFORMS, "default": PLATFORMS},
     "--platform": {"required": True, "choices": PLATFORMS},
     "--data": {"required": True, "help": "the folder of the input tables, NAME.parquet each"},
+    "--landing": {"required": True, "help": "the folder in whose subfolder NAME each table's Parquet files arrive"},
+    "--files-per-batch": {"type": int, "help": "take in a backlog in batches of this many files"},
     "--products": {"required": True, "help": "a Parquet table of products"},
     "--warehouse": {"required": True, "help": "the folder that holds the datasets"},
     "--name": {"required": True, "help": "the dataset's name"},
@@ -45,12 +72,20 @@ _OPTIONS = {
     "--format": {"choices": EXPORT_FORMATS, "default": "parquet"},
     "--redirect": {"required": True, "help": "where the seller is sent with the code"},
     "--grants": {"required": True, "help": "JSON lines with shop_id, platform and code"},
+    "--schedule": {"help": "fetch only the accounts on which this schedule is switched on"},
+    "--status": {"required": True, "help": "an order status, such as COMPLETED"},
+    "--created": {"required": True, "nargs": 2, "type": int, "metavar": ("FROM", "TO"), "help": "Unix times"},
+    "--calls": {"required": True, "help": "JSON lines with shop_id, platform, path, params and method"},
+    "--keep-versions": {"type": int, "default": 1, "help": "how many of the latest versions must stay readable"},
+    "--set": {"nargs": "+", "default": [], "metavar": "NAME=VALUE", "help": "the query's own parameters"},
     "--output": {"help": "write the whole result as Parquet to this new folder instead of showing its start"},
-    "query": {"choices": sorted(named_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "batch_job": {"choices": list(_BATCH_JOBS)},
+    "streaming_job": {"choices": list(_STREAMING_JOBS)},
+    "query": {"choices": sorted(named_queries()), "metavar": "QUERY", "help": "a name from the command `queries`"},
     "statement": {"help": "a Spark SQL query in which the dataset's tables stand under their names"},
 }
 
-_Command = Callable[[SparkSession, argparse.Namespace], int | None]
+_Command = Callable[[argparse.Namespace], int | None]
 _COMMANDS: dict[str, tuple[_Command, Sequence[str]]] = {}
 
 
@@ -62,10 +97,22 @@ def _command(name: str, *options: str) -> Callable[[_Command], _Command]:
     return register
 
 
-def _pages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _spark() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _dataset(args: argparse.Namespace) -> Dataset:
+    return Dataset(_spark(), args.dataset)
+
+
+def _client(platforms: Sequence[str]) -> Client:
+    return Client(apps_from_environment(platforms))
+
+
+def _landed_pages(args: argparse.Namespace) -> DataFrame:
     if args.page_format == "json":
-        return read_page_files(spark, args.pages)
-    return spark.read.schema(TABLE_SCHEMAS["api_pages"]).parquet(args.pages)
+        return read_page_files(_spark(), args.pages)
+    return _spark().read.schema(TABLE_SCHEMAS["api_pages"]).parquet(args.pages)
 
 
 def _show_verdicts(verdicts: DataFrame) -> int:
@@ -82,47 +129,66 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=60)
 
 
-@_command("install", "--dataset", "--products")
-def _install(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Make an existing table of products the dataset's catalog."""
-    install_catalog(Dataset(spark, args.dataset), spark.read.schema(TABLE_SCHEMAS["products"]).parquet(args.products))
-
-
 @_command("consent-url", "--platform", "--redirect")
-def _consent_url(_: SparkSession, args: argparse.Namespace) -> None:
+def _consent_url(args: argparse.Namespace) -> None:
     """Print the address at which a seller authorizes the application."""
-    print(consent_url(Client(apps_from_environment([args.platform])), args.platform, args.redirect))
+    print(consent_url(_client([args.platform]), args.platform, args.redirect))
 
 
 @_command("authorize", "--dataset", "--grants", "--platforms")
-def _authorize(spark: SparkSession, args: argparse.Namespace) -> None:
+def _authorize(args: argparse.Namespace) -> None:
     """Trade sellers' authorization codes for tokens, and store those."""
-    grants = spark.read.schema("shop_id bigint, platform string, code string").json(args.grants)
-    saved = authorize(Dataset(spark, args.dataset), Client(apps_from_environment(args.platforms)), grants)
-    print(f"Stored tokens for {saved.count()} of {grants.count()} accounts.")
+    client = _client(args.platforms)
+    grants = _spark().read.schema("shop_id bigint, platform string, code string").json(args.grants, mode="FAILFAST")
+    print(f"Stored tokens for {authorize(_dataset(args), client, grants).count()} of {grants.count()} accounts.")
 
 
-@_command("fetch", "--dataset", "--data", "--pages", "--platforms")
-def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
+@_command("fetch", "--dataset", "--data", "--pages", "--platforms", "--schedule")
+def _fetch(args: argparse.Namespace) -> None:
     """Fetch every account's catalog from the marketplaces and land the pages."""
-    client = Client(apps_from_environment(args.platforms))
-    accounts, saves = read_tables(spark, args.data, "shop_accounts", "token_saves")
-    fetch(Dataset(spark, args.dataset), client, accounts, saves, args.pages).groupBy("platform", "status").count().show()
+    client = _client(args.platforms)
+    accounts, saves = read_tables(_spark(), args.data, "shop_accounts", "token_saves")
+    runs = fetch(_dataset(args), client, accounts, saves, args.pages, args.schedule)
+    runs.groupBy("platform", "status").count().show()
+
+
+@_command("orders", "--dataset", "--data", "--status", "--created", "--output")
+def _orders(args: argparse.Namespace) -> None:
+    """Ask Shopee for each shop's first page of orders in a status."""
+    client = _client(["shopee"])
+    accounts, saves = read_tables(_spark(), args.data, "shop_accounts", "token_saves")
+    _deliver(fetch_orders(_dataset(args), client, accounts, saves, args.status, *args.created), args.output)
+
+
+@_command("call", "--dataset", "--data", "--calls", "--platforms", "--output")
+def _call(args: argparse.Namespace) -> None:
+    """Sign and send any other API calls."""
+    client = _client(args.platforms)
+    calls = _spark().read.schema(_CALL_SCHEMA).json(args.calls, mode="FAILFAST")
+    _deliver(call_api(_dataset(args), client, calls, read_table(_spark(), args.data, "token_saves")), args.output)
+
+
+@_command("install", "--dataset", "--products")
+def _install(args: argparse.Namespace) -> None:
+    """Make an existing table of products the dataset's catalog."""
+    install_catalog(_dataset(args), _spark().read.schema(TABLE_SCHEMAS["products"]).parquet(args.products))
 
 
 @_command("sync", "--dataset", "--pages", "--page-format", "--platforms")
-def _sync(spark: SparkSession, args: argparse.Namespace) -> int:
+def _sync(args: argparse.Namespace) -> int:
     """Merge landed pages into the catalog and check it."""
-    dataset = Dataset(spark, args.dataset)
-    return _show_verdicts(verdicts_of(dataset, sync(dataset, _pages(spark, args), args.platforms)))
+    dataset = _dataset(args)
+    return _show_verdicts(verdicts_of(dataset, sync(dataset, _landed_pages(args), args.platforms)))
 
 
-@_command("refresh", "--dataset", "--pages", "--page-format")
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
+@_command("refresh", "--dataset", "--pages", "--page-format", "--files-per-batch")
+def _refresh(args: argparse.Namespace) -> int:
     """Merge the pages that have landed since the last refresh. Made to be called by a schedule."""
-    dataset = Dataset(spark, args.dataset)
-    is_json = args.page_format == "json"
-    load = refresh(dataset, stream_page_files(spark, args.pages) if is_json else stream_table(spark, args.pages, "api_pages"))
+    dataset = _dataset(args)
+    if args.page_format == "json":
+        load = refresh(dataset, stream_page_files(_spark(), args.pages, args.files_per_batch))
+    else:
+        load = refresh(dataset, stream_table(_spark(), args.pages, "api_pages", args.files_per_batch))
     if load is None:
         print("Nothing new has landed.")
         return 0
@@ -130,45 +196,86 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 @_command("backlog", "--dataset", "--pages", "--page-format", "--max-loads")
-def _backlog(spark: SparkSession, args: argparse.Namespace) -> None:
+def _backlog(args: argparse.Namespace) -> None:
     """Load landed pages day by day, going on where the last call stopped."""
-    dataset = Dataset(spark, args.dataset)
-    load_backlog(dataset, _pages(spark, args), args.max_loads)
+    dataset = _dataset(args)
+    load_backlog(dataset, _landed_pages(args), args.max_loads)
     dataset.read(LEDGER).orderBy("load_date", ascending=False).show()
 
 
 @_command("load", "--warehouse", "--name", "--pages", "--page-format", "--platforms", "--dev-mode")
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+def _load(args: argparse.Namespace) -> None:
     """Merge six-column records into a named dataset, without checks."""
-    print(load_compact(_pages(spark, args), args.warehouse, args.name, args.platforms, args.dev_mode))
+    print(load_compact(_landed_pages(args), args.warehouse, args.name, args.platforms, args.dev_mode))
+
+
+@_command("run", "batch_job", "--dataset", "--data")
+def _run(args: argparse.Namespace) -> None:
+    """Load flat records into the catalog, or bring one of the tables beside it up to date."""
+    job, tables = _BATCH_JOBS[args.batch_job]
+    job(_dataset(args), *read_tables(_spark(), args.data, *tables))
+
+
+@_command("stream", "streaming_job", "--dataset", "--landing", "--files-per-batch")
+def _stream(args: argparse.Namespace) -> None:
+    """Let a streaming job take in the files that have arrived since its last call."""
+    job, tables = _STREAMING_JOBS[args.streaming_job]
+    streams = (stream_table(_spark(), f"{args.landing}/{name}", name, args.files_per_batch) for name in tables)
+    job(_dataset(args), *streams)
 
 
 @_command("check", "--dataset", "--platforms")
-def _check(spark: SparkSession, args: argparse.Namespace) -> int:
+def _check(args: argparse.Namespace) -> int:
     """Run the quality checks on the catalog without changing anything."""
-    return _show_verdicts(run_checks(read_catalog(Dataset(spark, args.dataset)), args.platforms))
+    return _show_verdicts(run_checks(read_catalog(_dataset(args)), args.platforms))
 
 
 @_command("export", "--dataset", "--target", "--format")
-def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+def _export(args: argparse.Namespace) -> None:
     """Write the catalog as plain files, one folder per store."""
-    print(write_export(read_catalog(Dataset(spark, args.dataset)), args.target, args.format))
+    print(write_export(read_catalog(_dataset(args)), args.target, args.format))
+
+
+@_command("tables", "--dataset")
+def _tables(args: argparse.Namespace) -> None:
+    """List a dataset's tables with their columns and how these are filled."""
+    snapshot = _dataset(args).snapshot()
+    for name in snapshot.tables():
+        rows = snapshot.read_by_name(name)
+        describe_table(name, rows).show(len(rows.columns), truncate=60)
+
+
+@_command("unused-folders", "--dataset", "--keep-versions")
+def _unused_folders(args: argparse.Namespace) -> None:
+    """Print the folders that only old versions of a dataset need. Nothing is removed."""
+    for folder in _dataset(args).unused_folders(args.keep_versions):
+        print(folder)
 
 
 @_command("sql", "statement", "--dataset", "--output")
-def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+def _sql(args: argparse.Namespace) -> None:
     """Query the tables of a dataset."""
-    Dataset(spark, args.dataset).snapshot().create_views()
-    _deliver(spark.sql(args.statement), args.output)
+    _dataset(args).snapshot().create_views()
+    _deliver(_spark().sql(args.statement), args.output)
+
+
+@_command("queries")
+def _queries(_: argparse.Namespace) -> None:
+    """List the named queries."""
+    for name, query in named_queries().items():
+        print(f"{name:<28}{query.__doc__}")
 
 
-@_command("query", "query", "--data", "--output")
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+@_command("query", "query", "--data", "--set", "--output")
+def _query(args: argparse.Namespace) -> None:
     """Run one of the named queries over a folder of input tables."""
-    _deliver(named_queries()[args.query](spark, args.data), args.output)
+    query = named_queries()[args.query]
+    parameters = parse_parameters(query, args.set)
+    _deliver(query(_spark(), args.data, **parameters), args.output)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command, and return the exit status."""
     parser = argparse.ArgumentParser(prog="shelfsync", description="Marketplace product catalogs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
@@ -179,4 +286,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfsync").setLevel(logging.INFO)
-    return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
+    return args.run(args) or 0

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The field in which Spark reports that it met an error and read on.
+_ERROR_FIELD = "recovered"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR_FIELD}
 
 # A text is parsed as the list `[text, end mark]`. The mark is read as the second entry only if the text is
 # exactly one JSON value.
@@ -13,21 +15,30 @@ _END_FIELD = "shelfsync_end_of_text"
 _END_MARK = f'{{"{_END_FIELD}":true}}'
 
 
-def _parse_with_end_mark(text: Column, entry_type: str) -> Column:
-    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")), f"array<{entry_type}>", _STRICT)
+def _with_end_mark(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]"))
 
 
 def parse_object(text: Column, fields: str) -> Column:
-    """`text` as a struct of the declared `fields`, or null unless it is exactly one JSON object."""
-    entries = _parse_with_end_mark(text, f"struct<{fields}, {_END_FIELD} boolean>")
-    # The lambda binds the parsed list to a name, so that its two uses share one parse.
-    checked = F.transform(F.array(entries), lambda parsed: F.when(F.get(parsed, 1)[_END_FIELD], F.get(parsed, 0)))
-    return F.get(checked, 0)
+    """`text` as a struct of the declared `fields`, or null unless it is exactly one JSON object.
+
+    A value of the wrong type makes its field null. Spark gets past some syntax errors in the same way, so the
+    few texts in which it met any error are checked a second time.
+    """
+
+    def checked(parsed: Column) -> Column:
+        is_whole = F.get(parsed["entries"], 1)[_END_FIELD]
+        return F.when(is_whole & (parsed[_ERROR_FIELD].isNull() | is_json(text)), F.get(parsed["entries"], 0))
+
+    document = F.concat(F.lit('{"entries":'), _with_end_mark(text), F.lit("}"))
+    schema = f"entries array<struct<{fields}, {_END_FIELD} boolean>>, {_ERROR_FIELD} string"
+    # Passing the parsed text to a function binds it to a name, so that all its uses share one parse.
+    return F.get(F.transform(F.array(F.from_json(document, schema, _STRICT)), checked), 0)
 
 
 def is_json(text: Column) -> Column:
     """Whether `text` is exactly one JSON value. Never null."""
-    return F.get(_parse_with_end_mark(text, "string"), 1).eqNullSafe(_END_MARK)
+    return F.get(F.from_json(_with_end_mark(text), "array<string>", _STRICT), 1).eqNullSafe(_END_MARK)
 
 
 def json_type(text: Column) -> Column:

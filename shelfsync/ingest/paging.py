@@ -9,8 +9,8 @@ from shelfsync.functions.json import json_integer
 from shelfsync.functions.numbers import pages_needed
 from shelfsync.ingest.chain import CHAIN_KEY
 from shelfsync.ingest.envelopes import OK
-from shelfsync.ingest.feeds import SHOPEE_LIST
-from shelfsync.ingest.records import accepted_pages
+from shelfsync.ingest.feeds import CHAINED_FEEDS, SHOPEE_LIST, in_feeds
+from shelfsync.ingest.records import accepted_pages, summarize_runs
 from shelfsync.operators.graphs import walk
 from shelfsync.operators.ordered import OrderedGroups, previous_row, sum_before
 from shelfsync.schemas import PAGE_KEY
@@ -51,6 +51,18 @@ def coverage(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def false_successes(envelopes: DataFrame, runs: DataFrame) -> DataFrame:
+    """The runs that report success although pages were rejected, or fewer records came than were announced."""
+    totals = coverage(envelopes.where(in_feeds(CHAINED_FEEDS)))
+    return (
+        summarize_runs(envelopes)
+        .join(runs.where(F.col("status") == "success"), "run_id", "left_semi")
+        .join(totals, "run_id", "left")
+        .where("rejected_pages > 0 or not complete")
+        .select("run_id", "shop_id", "platform", "pages", "rejected_pages", "announced_total", "fetched_records")
+    )
+
+
 def trace_listings(validated: DataFrame, shown_ids: int = 5) -> DataFrame:
     """Each accepted Shopee list page with the entries fetched so far and its first few ids."""
     first_ids = F.transform(F.slice(F.col(SHOPEE_LIST.name)["item_id"], 1, shown_ids), json_integer)

@@ -9,7 +9,7 @@ from shelfsync.functions.json import json_integer
 from shelfsync.functions.numbers import quotient
 from shelfsync.ingest.feeds import SHOPEE_DETAIL, SHOPEE_LIST, Feed
 from shelfsync.operators.keyed import having_keys
-from shelfsync.operators.ordered import OrderedGroups, sum_before
+from shelfsync.operators.ordered import OrderedGroups, position, sum_before
 from shelfsync.storage import materialize
 
 RECORD_KEY = ["run_id", "page_no", "pos"]
@@ -89,7 +89,16 @@ def plan_detail_batches(validated: DataFrame, batch_size: int = DETAIL_BATCH_SIZ
     pages = materialize(accepted_pages(validated, SHOPEE_LIST).select("run_id", "page_no", active))
     counted = OrderedGroups(["run_id"], ["page_no"], like=pages).scan(pages, before=sum_before(F.array_size("ids")))
     ids = counted.select("run_id", "before", F.posexplode("ids").alias("pos", "item_id"))
-    numbered = ids.withColumn("place", F.col("before") + F.col("pos"))
+    return _in_batches(ids.withColumn("place", F.col("before") + F.col("pos")), batch_size)
+
+
+def plan_missing_details(validated: DataFrame, batch_size: int = DETAIL_BATCH_SIZE) -> DataFrame:
+    """The detail calls that would make up for each run's failed ones: its ids without a detail, ascending."""
+    missing = materialize(reconcile_details(validated).where("problem = 'missing_detail'").select("run_id", "item_id"))
+    return _in_batches(OrderedGroups(["run_id"], ["item_id"], like=missing).scan(missing, place=position()), batch_size)
+
+
+def _in_batches(numbered: DataFrame, batch_size: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("place", "item_id")))["item_id"]
     return numbered.groupBy("run_id", quotient(F.col("place"), batch_size).alias("batch_no")).agg(
         F.count("*").alias("id_count"), F.array_join(in_order.cast("array<string>"), ",").alias("item_id_list")

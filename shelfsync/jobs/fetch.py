@@ -1,4 +1,4 @@
-"""The fetch job: one run for every account, from token renewal to landed page files."""
+"""The jobs that call the marketplaces: fetching every account's catalog, listing orders, and any other call."""
 
 from __future__ import annotations
 
@@ -9,25 +9,24 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions.times import moment
 from shelfsync.ingest.envelopes import OK, parse_pages
-from shelfsync.ingest.feeds import PRODUCT_FEEDS, REDMART
-from shelfsync.monitoring.tokens import EXPIRY_BUFFER, last_saves, token_actions
+from shelfsync.ingest.feeds import PRODUCT_FEEDS, REDMART, in_feeds
+from shelfsync.jobs.credentials import AuthorizedCaller
+from shelfsync.monitoring.tokens import EXPIRY_BUFFER
 from shelfsync.operators.frames import union_all
-from shelfsync.operators.keyed import lookup
 from shelfsync.operators.ordered import OrderedGroups, position
 from shelfsync.schemas import ACCOUNT_KEY, PAGE_KEY, TABLE_SCHEMAS
+from shelfsync.session import run_together
 from shelfsync.sinks.dataset import Dataset, Table
 from shelfsync.sources import calls
-from shelfsync.sources.api import Client, send
-from shelfsync.sources.oauth import redeem_codes, renew_tokens
+from shelfsync.sources.api import Client
+from shelfsync.sources.order_calls import listed_orders, order_calls
 from shelfsync.sources.page_files import land_pages
 from shelfsync.storage import materialize
 
-TOKEN_SAVES = Table("token_saves", TABLE_SCHEMAS["token_saves"])
 REQUESTS = Table("api_requests", TABLE_SCHEMAS["api_requests"])
-FETCHES = Table(
-    "fetches",
-    "run_id bigint, shop_id bigint, platform string, status string, "
-    "requests bigint, retries bigint, pages bigint, bad_pages bigint, records bigint",
+RUNS = Table(
+    "sync_runs",
+    f"{TABLE_SCHEMAS['sync_runs']}, requests bigint, retries bigint, pages bigint, bad_pages bigint, records bigint",
 )
 
 _PAGES = Table("api_pages", TABLE_SCHEMAS["api_pages"])
@@ -36,105 +35,94 @@ _PAGES = Table("api_pages", TABLE_SCHEMAS["api_pages"])
 _RUNS_PER_SECOND = 10**9
 
 
-def authorize(dataset: Dataset, client: Client, grants: DataFrame) -> DataFrame:
-    """Trade the `code` of each account in `grants` for its first tokens, store them, and return them."""
-    return _store_tokens(dataset, redeem_codes(client, grants.where(F.col("platform").isin(*client.apps))))
-
-
-def _store_tokens(dataset: Dataset, saves: DataFrame) -> DataFrame:
-    with dataset.commit() as commit:
-        return commit.append(TOKEN_SAVES, saves)
-
-
-class _Session:
-    """Sends calls with each account's current token, first renewing and storing the tokens that are due."""
-
-    def __init__(self, dataset: Dataset, client: Client, accounts: DataFrame, saves: DataFrame, margin: timedelta):
-        self.dataset, self.client, self.margin = dataset, client, margin
-        known = union_all([saves, dataset.read(TOKEN_SAVES)])
-        self.saves = materialize(last_saves(known).join(accounts, ACCOUNT_KEY, "left_semi"))
-        self.tried = self.saves.select("save_id").limit(0)
-        self.attempts: list[DataFrame] = []
-
-    def answers(self, planned: DataFrame) -> DataFrame:
-        """The final answer to each call. Calls for an account without any token are not made."""
-        attempts = send(self.client, lookup(planned, self._tokens(), ACCOUNT_KEY, "inner"))
-        self.attempts.append(attempts.withColumn("wave", F.lit(len(self.attempts))))
-        return attempts.where("final")
-
-    def _tokens(self) -> DataFrame:
-        """A token whose renewal is refused is used as it is, and not offered for renewal again."""
-        due = self._current().where("action = 'refresh'").join(self.tried, "save_id", "left_anti")
-        due = materialize(due.select("save_id", *ACCOUNT_KEY, "refresh_token"))
-        if not due.isEmpty():
-            self.saves = self.saves.unionByName(_store_tokens(self.dataset, renew_tokens(self.client, due)))
-            self.tried = self.tried.union(due.select("save_id"))
-        return self._current().select(*ACCOUNT_KEY, "access_token")
-
-    def _current(self) -> DataFrame:
-        return token_actions(self.saves, self.client.now(), self.margin)
-
-
 def fetch(
     dataset: Dataset,
     client: Client,
     accounts: DataFrame,
     saves: DataFrame,
     archive: str,
+    schedule_name: str | None = None,
     token_margin: timedelta = EXPIRY_BUFFER,
 ) -> DataFrame:
     """Fetch the catalog of each of `accounts` on the client's marketplaces into the page files in `archive`.
 
-    Renewed tokens, the request log and one summary row per run go to `dataset`; the summary is returned. Tokens
-    are checked before each wave of calls, so `token_margin` should be longer than a wave takes.
+    With a `schedule_name`, only the accounts on which that schedule is switched on are fetched. Renewed tokens,
+    the request log and one row per run go to `dataset`, as `shelfsync.monitoring` reads them. Returns the runs.
     """
-    runs = _start_runs(accounts.where(F.col("platform").isin(*client.apps)), client)
-    session = _Session(dataset, client, runs, saves, token_margin)
-
-    waves, planned = [], calls.first_calls(runs)
-    while not waves or not planned.isEmpty():
-        answers = session.answers(planned)
-        ends = materialize(calls.wave_ends(answers))
-        waves.append(calls.kept_pages(answers, ends))
-        planned = calls.next_calls(ends)
-    waves.append(session.answers(calls.detail_calls(union_all(waves), runs)))
-
+    runs = _start_runs(accounts, client, schedule_name)
+    caller = AuthorizedCaller(dataset, client, runs, saves, token_margin)
+    answers = _fetch_pages(caller, runs)
     landing = {
         "page_offset": F.when(F.col("feed") != REDMART.name, F.col("page_offset")),
         "landed_at": moment(client.now()),
     }
-    pages = union_all(waves).withColumns(landing).select(*_PAGES.columns)
-    land_pages(pages, archive)
-
+    pages = materialize(answers.withColumns(landing).select(*_PAGES.columns))
     request_id = F.shiftrightunsigned(F.xxhash64(*PAGE_KEY, "wave", "attempt"), 1)
-    attempts = union_all(session.attempts).withColumn("request_id", request_id)
+    attempts = caller.attempts().withColumn("request_id", request_id)
     with dataset.commit() as commit:
-        commit.append(REQUESTS, attempts.select(*REQUESTS.columns))
-        summary = commit.append(FETCHES, _summarize(runs, attempts, pages))
+        summary, *_ = run_together(
+            dataset.spark,
+            lambda: commit.append(RUNS, _summarize(runs, attempts, pages)),
+            lambda: commit.append(REQUESTS, attempts.select(*REQUESTS.columns)),
+            lambda: land_pages(pages, archive),
+        )
     return summary
 
 
-def _start_runs(accounts: DataFrame, client: Client) -> DataFrame:
-    accounts = accounts.select(*ACCOUNT_KEY, F.lit(int(client.clock()) * _RUNS_PER_SECOND).alias("first_run"))
-    numbered = OrderedGroups(["first_run"], ACCOUNT_KEY, like=accounts).scan(accounts, number=position())
-    return materialize(numbered.select((F.col("first_run") + F.col("number")).alias("run_id"), *ACCOUNT_KEY))
+def _start_runs(accounts: DataFrame, client: Client, schedule_name: str | None) -> DataFrame:
+    now = moment(client.now())
+    due = accounts.where(F.col("platform").isin(*client.apps))
+    if schedule_name is not None:
+        switched_off = (now < F.col("enabled_at")) | (now >= F.col("disabled_at"))
+        due = due.where((F.col("schedule_name") == schedule_name) & ~switched_off.eqNullSafe(True))
+    due = due.select(*ACCOUNT_KEY, F.lit(schedule_name).cast("string").alias("schedule_name"), now.alias("started_at"))
+    numbered = OrderedGroups(["started_at"], ACCOUNT_KEY, like=due).scan(due, number=position())
+    run_id = F.col("number") + int(client.clock()) * _RUNS_PER_SECOND
+    return materialize(numbered.select(run_id.alias("run_id"), *due.columns))
+
+
+def _fetch_pages(caller: AuthorizedCaller, runs: DataFrame) -> DataFrame:
+    """Page through all feeds wave by wave, then ask for the details of the ids that Shopee listed."""
+    waves, planned = [], calls.first_calls(runs)
+    while not waves or not planned.isEmpty():
+        answers = caller.answers(planned)
+        ends = materialize(calls.wave_ends(answers))
+        waves.append(calls.kept_pages(answers, ends))
+        planned = calls.next_calls(ends)
+    return union_all([*waves, caller.answers(calls.detail_calls(union_all(waves), runs))])
 
 
 def _summarize(runs: DataFrame, attempts: DataFrame, pages: DataFrame) -> DataFrame:
     verdicts = parse_pages(pages).select("run_id", "feed", "verdict", "record_count")
     requests, bad_pages = F.count("attempt"), F.count_if(F.col("verdict") != OK)
-    products = F.when(F.col("feed").isin([feed.name for feed in PRODUCT_FEEDS]), F.col("record_count"))
     return (
-        union_all([runs, attempts.select("run_id", "attempt"), verdicts])
+        union_all([runs, attempts.select("run_id", "attempt", "fetched_at"), verdicts])
         .groupBy("run_id")
         .agg(
-            F.min("shop_id").alias("shop_id"),
-            F.min("platform").alias("platform"),
+            *(F.min(name).alias(name) for name in (*ACCOUNT_KEY, "schedule_name")),
+            F.lit(None).cast("bigint").alias("retry_of"),
+            F.min("started_at").alias("started_at"),
+            F.max(F.coalesce("fetched_at", "started_at")).alias("ended_at"),
             F.when(requests == 0, "no_token").when(bad_pages > 0, "failure").otherwise("success").alias("status"),
             requests.alias("requests"),
             F.count_if(F.col("attempt") > 0).alias("retries"),
             F.count("verdict").alias("pages"),
             bad_pages.alias("bad_pages"),
-            F.sum(products.otherwise(0)).alias("records"),
+            F.sum(F.when(in_feeds(PRODUCT_FEEDS), F.col("record_count")).otherwise(0)).alias("records"),
         )
     )
+
+
+def call_api(dataset: Dataset, client: Client, planned: DataFrame, saves: DataFrame) -> DataFrame:
+    """Make any signed calls, and return them with the `http_status` and `body` of their final answer.
+
+    A call has `shop_id`, `platform`, `path`, a map `params` and optionally a `method`, which defaults to GET.
+    """
+    return AuthorizedCaller(dataset, client, planned, saves).answers(planned)
+
+
+def fetch_orders(
+    dataset: Dataset, client: Client, accounts: DataFrame, saves: DataFrame, status: str, time_from: int, time_to: int
+) -> DataFrame:
+    """Ask Shopee for each shop's first page of orders in `status` that were created within a range of Unix times."""
+    return listed_orders(call_api(dataset, client, order_calls(accounts, status, time_from, time_to), saves))

@@ -86,7 +86,7 @@ def _place_names(names: DataFrame, word_vectors: np.ndarray) -> DataFrame:
 
 def _labels(assigned: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Name each cluster by the words that are frequent in it and rare outside."""
-    counts = assigned.select("cluster_id", F.explode("word_nos").alias("word_no")).groupBy("cluster_id", "word_no").count()
+    counts = assigned.withColumn("word_no", F.explode("word_nos")).groupBy("cluster_id", "word_no").count()
     typicality = F.col("count") * F.pow(F.col("count") / F.col("uses"), 2)
     rank = F.row_number().over(Window.partitionBy("cluster_id").orderBy(typicality.desc(), "word"))
     best = counts.join(vocabulary, "word_no").withColumn("rank", rank).where(F.col("rank") <= _LABEL_WORDS)

@@ -30,7 +30,8 @@ def _split_urls(requests: DataFrame, *columns: str) -> DataFrame:
 def request_parameters(requests: DataFrame) -> DataFrame:
     """One row per request and parameter name, with all of the name's values in URL order."""
     names = _split_urls(requests).withColumn("name", F.explode(F.array_distinct("pairs.name")))
-    return names.select("request_id", "name", "api_path", values_of(F.col("pairs"), F.col("name")).alias("param_values"))
+    values = values_of(F.col("pairs"), F.col("name"))
+    return names.select("request_id", "name", "api_path", values.alias("param_values"))
 
 
 def request_signatures(requests: DataFrame, secret: str) -> DataFrame:

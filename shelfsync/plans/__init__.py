@@ -7,7 +7,8 @@ back. Where a result can be stated in SQL, `sql/NAME.sql` does so for DuckDB, an
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -22,3 +23,15 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, query in vars(module).items()
         if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def parse_parameters(query: Callable[..., DataFrame], settings: Sequence[str]) -> dict[str, object]:
+    """Texts `NAME=VALUE` as keyword arguments of a query, each of the type of its default. Times are ISO 8601."""
+    _, _, *own = inspect.signature(query).parameters.values()
+    kinds = {parameter.name: type(parameter.default) for parameter in own}
+    parsed = {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in kinds:
+            raise ValueError(f"{query.__name__} has no parameter {name!r}; it has: {', '.join(kinds) or 'none'}.")
+        parsed[name] = datetime.fromisoformat(text) if kinds[name] is datetime else kinds[name](text)
+    return parsed

@@ -52,6 +52,13 @@ def offset_limit_slice(
     return browse.store_slice(read_table(spark, data_dir, "products"), store, offset, limit)
 
 
+def page_slice(
+    spark: SparkSession, data_dir: str, store: str = "redmart", page_no: int = 1, page_size: int = 100
+) -> DataFrame:
+    """One page of a store's products by page number and size."""
+    return browse.store_page(read_table(spark, data_dir, "products"), store, page_no, page_size)
+
+
 def paginate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's whole catalog cut into numbered pages."""
     return browse.page_index(read_table(spark, data_dir, "products"))

@@ -13,7 +13,7 @@ from shelfsync.jobs.bookkeeping import quarantine
 from shelfsync.jobs.sync import QUARANTINE
 from shelfsync.plans._datasets import empty_dataset
 from shelfsync.schemas import PAGE_KEY
-from shelfsync.sources.tables import read_landed_pages
+from shelfsync.sources.tables import read_landed_pages, read_table
 
 
 def _envelopes(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DataFrame:
@@ -57,6 +57,11 @@ def page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return paging.coverage(_envelopes(spark, data_dir, CHAINED_FEEDS))
 
 
+def silent_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that are logged as successful, although their pages show that part of the catalog is missing."""
+    return paging.false_successes(_envelopes(spark, data_dir, FEEDS), read_table(spark, data_dir, "sync_runs"))
+
+
 def list_page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Shopee id listing page by page, with the running number of entries."""
     return paging.trace_listings(validate_pages(read_landed_pages(spark, data_dir), [SHOPEE_LIST]))

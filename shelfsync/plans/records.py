@@ -21,6 +21,12 @@ def scan_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.listed_ids(validate_pages(read_landed_pages(spark, data_dir), [SHOPEE_LIST]))
 
 
+def empty_id_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shopee runs that listed no active id and so load nothing, with how many of their pages were rejected."""
+    runs = records.summarize_runs(_validated(spark, data_dir, "shopee"))
+    return runs.where("ids_found = 0").select("run_id", "shop_id", "pages", "rejected_pages")
+
+
 def scan_item_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shopee's detail records in typed columns, for the ids that their run listed."""
     return records.typed_details(_validated(spark, data_dir, "shopee"))
@@ -36,6 +42,11 @@ def list_detail_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.reconcile_details(_validated(spark, data_dir, "shopee"))
 
 
+def refetch_detail_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id lists of the calls that would fetch the details which each Shopee run lost."""
+    return records.plan_missing_details(_validated(spark, data_dir, "shopee"))
+
+
 def normalize_shopee(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shopee's listed details as common product records."""
     return normalize.shopee_products(_validated(spark, data_dir, "shopee"))
@@ -51,10 +62,14 @@ def normalize_lazada(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.lazada_products(_validated(spark, data_dir, "lazada"))
 
 
+def normalize_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product records of all three marketplaces in one table, from a single pass over the pages."""
+    return normalize.product_records(_validated(spark, data_dir, *PLATFORMS))
+
+
 def check_each_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality verdict on each run by itself, before old rows can hide what it lacks."""
-    loaded = normalize.product_records(_validated(spark, data_dir, *PLATFORMS))
-    return check_loads(read_table(spark, data_dir, "api_pages"), loaded)
+    return check_loads(read_table(spark, data_dir, "api_pages"), normalize_all(spark, data_dir))
 
 
 def unreadable_stock_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 -- The winning product record for each key.
--- uses: product_records
+-- uses: normalize_all
 SELECT platform_id, product_name, barcode, image_url, stock, store_id, item_id, rpc
-FROM product_records
+FROM normalize_all
 QUALIFY row_number() OVER (PARTITION BY platform_id, store_id ORDER BY run_id DESC, page_no DESC, pos DESC) = 1

@@ -1,8 +1,8 @@
--- uses: product_records
+-- uses: normalize_all
 WITH run_days AS (
     SELECT run_id, min(fetched_at)::DATE AS load_date FROM api_pages GROUP BY run_id
 ), dated AS (
-    SELECT load_date, platform_id, store_id FROM product_records JOIN run_days USING (run_id)
+    SELECT load_date, platform_id, store_id FROM normalize_all JOIN run_days USING (run_id)
 ), new_keys AS (
     SELECT min(load_date) AS load_date
     FROM dated ANTI JOIN products USING (platform_id, store_id)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.catalog.merge import install_catalog, read_catalog
 from shelfsync.jobs import backlog, bookkeeping, loaders
-from shelfsync.jobs.sync import effect_of, sync, verdicts_of
+from shelfsync.jobs.sync import LOADS, effect_of, sync, verdicts_of
 from shelfsync.operators.frames import union_all
 from shelfsync.plans._datasets import dataset_with_catalog, empty_dataset
 from shelfsync.schemas import COMPACT_COLUMNS, PAGE_KEY, PLATFORMS
@@ -53,6 +53,13 @@ def sync_and_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts_of(dataset, sync(dataset, read_landed_pages(spark, data_dir)))
 
 
+def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a full sync records about itself for each marketplace: its runs, pages and rejected pages."""
+    dataset = dataset_with_catalog(spark, data_dir)
+    sync(dataset, read_landed_pages(spark, data_dir))
+    return dataset.read(LOADS).select("platform", "runs", "runs_without_ids", "pages", "rejected_pages")
+
+
 def staggered_platform_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the three marketplace jobs changes when they commit to one catalog in turn."""
     dataset = dataset_with_catalog(spark, data_dir)

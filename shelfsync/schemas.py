@@ -1,5 +1,17 @@
 """Declared schemas of the input tables, and the keys and names that all jobs share.
 
+An *account* is one shop on one marketplace, and a *run* fetches one account's whole catalog. A higher run id
+never started earlier. The tables are:
+
+* `api_pages`: one landed response per row. Rows with the same run, feed and page number are copies.
+* `api_requests`: one HTTP call per row, possibly repeated.
+* `products`: a catalog, with one row per product key.
+* `staged_products`: flat records that runs extracted, in the order `seq`, possibly repeated.
+* `sync_runs`, `shop_accounts`, `sync_schedules`: one row per run, account and schedule.
+* `token_saves`: one write of an account's tokens per row, possibly repeated.
+* `shop_orders`: one reported state of a Shopee order per row, with Unix times.
+* `match_labels`: pairs of products, some of them labelled as the same goods or not.
+
 Every timestamp is a TIMESTAMP_NTZ holding UTC, so no result depends on the session's time zone.
 """
 

@@ -148,7 +148,7 @@ class Commit(Snapshot):
         """Add rows to a table that is never upserted, and return them as stored."""
         small = [folder for folder in self._folders_of(table) if folder.size < _SMALL_APPEND_BYTES]
         if len(small) >= _MOST_SMALL_APPENDS:
-            self._write(table, self._scan(table, small), instead_of=small)
+            self._write(table, self._scan(table, small).hint("rebalance"), instead_of=small)
         return self._scan(table, self._write(table, rows))
 
     def replace(self, table: Table, rows: DataFrame, partitions: Sequence[str] | None = None) -> None:

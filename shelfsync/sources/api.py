@@ -32,15 +32,22 @@ from shelfsync.storage import materialize
 # The client travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Each marketplace's gateway for shop data (Singapore), and its gateway for tokens.
-GATEWAYS = {
-    "shopee": ("https://partner.shopeemobile.com", "https://partner.shopeemobile.com"),
-    "redmart": ("https://api.lazada.sg/rest", "https://auth.lazada.com/rest"),
-    "lazada": ("https://api.lazada.sg/rest", "https://auth.lazada.com/rest"),
+# The marketplaces' public gateways. Redmart is served by Lazada's, which has one per region and one for tokens.
+_SHOPEE_GATEWAY = "https://partner.shopeemobile.com"
+_LAZADA_TOKEN_GATEWAY = "https://auth.lazada.com/rest"
+_LAZADA_GATEWAYS = {
+    "VN": "https://api.lazada.vn/rest",
+    "SG": "https://api.lazada.sg/rest",
+    "MY": "https://api.lazada.com.my/rest",
+    "TH": "https://api.lazada.co.th/rest",
+    "PH": "https://api.lazada.com.ph/rest",
+    "ID": "https://api.lazada.co.id/rest",
 }
+_DEFAULT_REGION = "SG"
 
 _TIMEOUT_SECONDS = 30
 _CALLS_PER_BATCH = 200
+_JSON_BODY = {"Content-Type": "application/json"}
 _TRANSIENT_STATUSES = {None, 429, 500, 502, 503, 504}
 
 _ATTEMPT_SCHEMA = (
@@ -63,20 +70,28 @@ class App:
 
 
 def apps_from_environment(platforms: Sequence[str] = PLATFORMS) -> dict[str, App]:
-    """Read `SHOPEE_APP_KEY`, `SHOPEE_APP_SECRET`, the optional `SHOPEE_GATEWAY`, and the like for the others."""
+    """Read `LAZADA_APP_KEY` and `LAZADA_APP_SECRET`, and the like for the other marketplaces.
+
+    `LAZADA_REGION` and `REDMART_REGION` choose a gateway by country, and `..._GATEWAY` names any other.
+    """
     required = [f"{platform.upper()}_APP_{part}" for platform in platforms for part in ("KEY", "SECRET")]
     missing = [name for name in required if not os.environ.get(name)]
     if missing:
         raise ValueError(f"Missing required settings: {', '.join(missing)}.")
-    return {
-        platform: App(
-            key=os.environ[f"{platform.upper()}_APP_KEY"],
-            secret=os.environ[f"{platform.upper()}_APP_SECRET"],
-            gateway=os.environ.get(f"{platform.upper()}_GATEWAY", GATEWAYS[platform][0]),
-            token_gateway=GATEWAYS[platform][1],
-        )
-        for platform in platforms
-    }
+    return {platform: _app_from_environment(platform) for platform in platforms}
+
+
+def _app_from_environment(platform: str) -> App:
+    def setting(name: str, default: str = "") -> str:
+        return os.environ.get(f"{platform.upper()}_{name}", default)
+
+    if platform == "shopee":
+        gateway = token_gateway = setting("GATEWAY", _SHOPEE_GATEWAY)
+    elif (region := setting("REGION", _DEFAULT_REGION)) in _LAZADA_GATEWAYS:
+        gateway, token_gateway = setting("GATEWAY", _LAZADA_GATEWAYS[region]), _LAZADA_TOKEN_GATEWAY
+    else:
+        raise ValueError(f"Unknown region {region!r}; choose one of {', '.join(_LAZADA_GATEWAYS)}.")
+    return App(setting("APP_KEY"), setting("APP_SECRET"), gateway, token_gateway)
 
 
 def over_http(request: Request) -> tuple[int | None, str | None]:
@@ -107,7 +122,7 @@ class Client:
     def attempts(self, call: dict) -> Iterator[dict]:
         """Make one call, again while it fails in a way that may pass, and describe each attempt."""
         build = self._shopee_request if call["platform"] == "shopee" else self._lazada_request
-        app, params = self.apps[call["platform"]], dict(call["params"])
+        app, params = self.apps[call["platform"]], dict(call["params"] or {})
         for attempt in range(self.retries + 1):
             request, sent_at = build(app, call, params), self.now()
             status, body = self.transport(request)
@@ -118,7 +133,7 @@ class Client:
                 "final": final,
                 "sent_at": sent_at,
                 "fetched_at": fetched_at,
-                "url": f"{app.gateway}{call['path']}?{urlencode(params)}" if request.data is None else None,
+                "url": f"{app.gateway}{call['path']}?{urlencode(params)}" if call["access_token"] else None,
                 "http_status": status,
                 "elapsed_ms": int((fetched_at - sent_at).total_seconds() * 1000),
                 "body": body,
@@ -134,9 +149,11 @@ class Client:
         if token is None:
             body = json.dumps({**params, "shop_id": shop, "partner_id": int(app.key)}).encode()
             query = urlencode({**stamp, "sign": app.digest(message)})
-            return Request(f"{app.token_gateway}{path}?{query}", body, {"Content-Type": "application/json"})
+            return Request(f"{app.token_gateway}{path}?{query}", body, _JSON_BODY)
         proof = {"shop_id": shop, "access_token": token, "sign": app.digest(f"{message}{token}{shop}")}
-        return Request(f"{app.gateway}{path}?{urlencode({**params, **stamp, **proof})}")
+        if call.get("method") == "POST":
+            return Request(f"{app.gateway}{path}?{urlencode(stamp | proof)}", json.dumps(params).encode(), _JSON_BODY)
+        return Request(f"{app.gateway}{path}?{urlencode(params | stamp | proof)}")
 
     def _lazada_request(self, app: App, call: dict, params: dict) -> Request:
         path, token = call["path"], call["access_token"]
@@ -145,6 +162,8 @@ class Client:
         query = urlencode([*pairs, ("sign", app.digest(path + "".join(map("".join, pairs))).upper())])
         if token is None:
             return Request(f"{app.token_gateway}{path}", query.encode())
+        if call.get("method") == "POST":
+            return Request(f"{app.gateway}{path}", query.encode())
         return Request(f"{app.gateway}{path}?{query}")
 
 
@@ -152,8 +171,10 @@ def send(client: Client, calls: DataFrame) -> DataFrame:
     """Make all `calls`, and return one stored row for each attempt; the last of a call is marked `final`.
 
     A call has `platform`, `shop_id`, `path`, a map `params` and an `access_token`, which is null for the calls
-    that obtain tokens. Further columns are passed through. Calls are spread evenly whichever shop they are for.
-    Tokens and signatures are left out of the logged `url`.
+    that obtain tokens. Its `method` may be POST. Further columns are passed through. Calls are spread evenly
+    whichever shop they are for. Tokens and signatures are left out of the logged `url`.
+
+    Answers are stored as they come, so a lost executor repeats only the calls of its unfinished tasks.
     """
     kept = calls.drop("access_token", "params").schema.toNullable()
     schema = StructType([*kept, *StructType.fromDDL(_ATTEMPT_SCHEMA)])

@@ -14,7 +14,7 @@ from shelfsync.catalog.browse import page_size_of
 from shelfsync.functions.numbers import pages_needed
 from shelfsync.ingest.chain import CHAIN_KEY, validate_pages
 from shelfsync.ingest.envelopes import OK, parse_pages
-from shelfsync.ingest.feeds import CHAINED_FEEDS, LAZADA, REDMART, SHOPEE_DETAIL, SHOPEE_LIST
+from shelfsync.ingest.feeds import CHAINED_FEEDS, LAZADA, REDMART, SHOPEE_DETAIL, SHOPEE_LIST, by_feed
 from shelfsync.ingest.paging import following_offset
 from shelfsync.ingest.records import ACTIVE_STATUS, DETAIL_BATCH_SIZE, plan_detail_batches
 from shelfsync.operators.keyed import latest, lookup
@@ -32,7 +32,8 @@ _PATHS = {
 _GROWTH = 32
 
 
-def _params(**values: Column | str) -> Column:
+def call_params(**values: Column | str | int) -> Column:
+    """The map `params` of a call."""
     return F.create_map(*(F.lit(part).cast("string") for pair in values.items() for part in pair))
 
 
@@ -40,18 +41,19 @@ def _as_calls(pages: DataFrame) -> DataFrame:
     """Address planned pages. `stride` is the guessed distance to the next offset, `place` counts within the wave."""
     offset, size = F.col("page_offset"), F.col("page_size")
     params = {
-        SHOPEE_LIST: _params(offset=offset, page_size=size, item_status=ACTIVE_STATUS),
-        REDMART: _params(storeId=F.col("shop_id"), pageSize=size, page=F.col("page_no")),
-        LAZADA: _params(limit=size, offset=offset),
+        SHOPEE_LIST: call_params(offset=offset, page_size=size, item_status=ACTIVE_STATUS),
+        REDMART: call_params(storeId=F.col("shop_id"), pageSize=size, page=F.col("page_no")),
+        LAZADA: call_params(limit=size, offset=offset),
     }
+    numbers = ("page_no", "page_offset", "page_size", "stride", "announced", "place")
     return pages.select(
         "run_id",
         "feed",
         "shop_id",
         "platform",
-        *(F.col(name).cast("bigint") for name in ("page_no", "page_offset", "page_size", "stride", "announced", "place")),
-        F.coalesce(*(F.when(F.col("feed") == feed.name, _PATHS[feed]) for feed in params)).alias("path"),
-        F.coalesce(*(F.when(F.col("feed") == feed.name, each) for feed, each in params.items())).alias("params"),
+        *(F.col(name).cast("bigint") for name in numbers),
+        by_feed(_PATHS).alias("path"),
+        by_feed(params).alias("params"),
     )
 
 
@@ -100,18 +102,24 @@ def next_calls(ends: DataFrame) -> DataFrame:
     """The calls of the wave that follows `wave_ends`."""
     stride, place = F.col("stride"), F.col("next_place")
     remaining = F.coalesce(pages_needed(F.col("announced") - F.col("following"), stride), F.col("place") + 2)
+    stretch = F.least(remaining, (F.col("place") + 1) * _GROWTH)
     planned = (
         ends.where("goes_on")
         .withColumn("stride", F.col("following") - F.col("page_offset"))
-        .withColumn("next_place", F.explode(F.sequence(F.lit(0), F.least(remaining, (F.col("place") + 1) * _GROWTH) - 1)))
+        .withColumn("next_place", F.explode(F.sequence(F.lit(0), stretch - 1)))
     )
-    moved = {"page_no": F.col("page_no") + place + 1, "page_offset": F.col("following") + place * stride, "place": place}
+    moved = {
+        "page_no": F.col("page_no") + place + 1,
+        "page_offset": F.col("following") + place * stride,
+        "place": place,
+    }
     return _as_calls(planned.withColumns(moved))
 
 
 def detail_calls(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """The calls for the details of all ids on the Shopee list pages among `pages`."""
     batches = plan_detail_batches(validate_pages(pages, [SHOPEE_LIST]))
+    params = call_params(item_id_list=F.col("item_id_list"), need_tax_info="false", need_complaint_policy="false")
     return batches.join(runs, "run_id").select(
         "run_id",
         F.lit(SHOPEE_DETAIL.name).alias("feed"),
@@ -120,5 +128,5 @@ def detail_calls(pages: DataFrame, runs: DataFrame) -> DataFrame:
         "platform",
         F.lit(DETAIL_BATCH_SIZE).cast("bigint").alias("page_size"),
         F.lit(_PATHS[SHOPEE_DETAIL]).alias("path"),
-        _params(item_id_list=F.col("item_id_list"), need_tax_info="false", need_complaint_policy="false").alias("params"),
+        params.alias("params"),
     )

@@ -22,9 +22,10 @@ def read_page_files(spark: SparkSession, archive: str) -> DataFrame:
     return spark.read.schema(_SCHEMA).options(**_OPTIONS).json(archive)
 
 
-def stream_page_files(spark: SparkSession, archive: str) -> DataFrame:
+def stream_page_files(spark: SparkSession, archive: str, files_per_batch: int | None = None) -> DataFrame:
     """The archived pages as a stream, for the jobs in `shelfsync.streaming`."""
-    return spark.readStream.schema(_SCHEMA).options(**_OPTIONS).json(archive).drop("fetch_date")
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(_SCHEMA).options(**_OPTIONS, **limit).json(archive).drop("fetch_date")
 
 
 def land_pages(pages: DataFrame, archive: str) -> None:

@@ -17,7 +17,8 @@ _ABSENT = object()
 
 _SHOPS = [1, 1, 1, 2, 3]
 _NAMES = [None, "", " \t", "Red  Tea", "red tea\n", "Trà xanh 😀", "a b c d e", "a b c d", "e d c b a f", "None"]
-_BARCODES = [None, "", "00", "00000000", "SKU-1", "96385074", " 96385074", "00000096385074", "96385075", "4006381333931"]
+_ONE_TRADE_CODE = ["96385074", " 96385074", "00000096385074"]
+_BARCODES = [None, "", "00", "00000000", "SKU-1", *_ONE_TRADE_CODE, "96385075", "4006381333931"]
 _IMAGES = [None, "", "a.jpg", "b.jpg", "c.jpg", "d.jpg", "https://img.example/" + "é" * 60]
 _STOCKS = [None, -1, 0, 0, 3, 5, 2**40]
 _JSON_IDS = [*range(1, 9), "7", "x", None, _ABSENT]
@@ -80,8 +81,9 @@ class _Maker(Random):
         total = self.choice([*_JSON_INTEGERS, 51])
         if feed == "shopee_list":
             status = ["NORMAL"] * 6 + ["normal", _ABSENT]
+            items = self.some(lambda: self.fields(item_id=self.choice(_JSON_IDS), item_status=self.choice(status)), 12)
             response = self.fields(
-                item=self.some(lambda: self.fields(item_id=self.choice(_JSON_IDS), item_status=self.choice(status)), 12),
+                item=items,
                 total_count=total,
                 has_next_page=sound or self.choice([True] * 6 + [False, None]),
                 next_offset=offset + 50 if sound else self.choice([offset + 50, offset + 100, "0", None, _ABSENT]),
@@ -186,7 +188,7 @@ class _Maker(Random):
                 "saved_at": self.choice([self.time(700, 4), _START - timedelta(days=self.choice([9, 16, 17]))]),
                 "access_token": f"fake-access-{save_id}",
                 "refresh_token": self.choice([None, "", "fake-refresh-1", "fake-refresh-2"]),
-                "token_expiry": self.choice([*_EXPIRIES, (self.time(20, 150) + timedelta(minutes=5)).isoformat() + "Z"]),
+                "token_expiry": self.choice([*_EXPIRIES, f"{self.time(20, 150) + timedelta(minutes=5):%FT%T}Z"]),
             }
             for save_id in range(60)
         ]

@@ -1,9 +1,10 @@
 import pytest
 
+from shelfsync.catalog.merge import read_catalog
 from shelfsync.cli import CHECKS_FAILED, main
 from shelfsync.sinks.export import read_export
 from shelfsync.sources.page_files import land_pages
-from tests.support import frame, page, redmart_body, rows
+from tests.support import deliver, frame, page, product, redmart_body, rows, staged, write_tables
 
 
 def test_from_landed_files_to_an_export(spark, tmp_path, capsys):
@@ -28,6 +29,28 @@ def test_a_named_query_is_written_whole(spark, data_dir, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "counts")), "store_id") == [("lazada",), ("redmart",), ("shopee",)]
 
 
+def test_a_query_takes_its_parameters_from_the_command_line(spark, tmp_path):
+    data = write_tables(tmp_path, products=[product(str(number)) for number in range(5)])
+    chosen = ["--set", "store=shopee", "page_no=2", "page_size=3"]
+    main(["query", "page_slice", "--data", data, "--output", str(tmp_path / "page"), *chosen])
+    assert rows(spark.read.parquet(str(tmp_path / "page")), "platform_id", "returned") == [("3", 2), ("4", 2)]
+    with pytest.raises(ValueError, match="no parameter 'colour'"):
+        main(["query", "page_slice", "--data", data, "--set", "colour=red"])
+
+
+def test_flat_records_merge_in_batch_and_then_as_a_stream(spark, dataset, tmp_path, capsys):
+    data = write_tables(tmp_path, staged_products=[staged(2, "a", stock=2)])
+    main(["run", "merge", "--dataset", dataset.root.uri, "--data", data])
+    for record in (staged(1, "a", stock=1), staged(3, "b", stock=3)):
+        deliver(tmp_path / "staged_products", "staged_products", [record])
+    main(["stream", "merge", "--dataset", dataset.root.uri, "--landing", data, "--files-per-batch", "1"])
+    assert rows(read_catalog(dataset), "platform_id", "stock") == [("a", 2), ("b", 3)]
+    assert dataset.snapshot().version == 3
+
+    main(["tables", "--dataset", dataset.root.uri])
+    assert "|products|stock|bigint|2|2|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_missing_setting_stops_before_any_work(capsys):
     with pytest.raises(SystemExit):
         main(["load", "--warehouse", "somewhere", "--pages", "somewhere"])

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from shelfsync.session import run_together
 from shelfsync.sinks.dataset import ConcurrentCommitError, Dataset, Table
 from shelfsync.storage import Location, materialize, shared_folder
 from tests.support import rows
@@ -84,6 +85,33 @@ def test_small_upserts_do_not_rewrite_a_table_and_large_ones_do(spark, dataset):
     assert not original_files & set(dataset.read(NOTES).inputFiles())
 
 
+def test_many_small_appends_do_not_pile_up(spark, dataset):
+    with dataset.commit() as commit:
+        for number in range(20):
+            commit.append(OTHERS, spark.range(number, number + 1, 1, 1))
+    assert rows(dataset.read(OTHERS), "id") == [(number,) for number in range(20)]
+    assert len(dataset.read(OTHERS).inputFiles()) < 10
+
+
+def test_only_the_folders_of_dropped_versions_are_unused(spark, dataset):
+    files = []
+    for content in (notes(spark, (1, "a")), notes(spark, (2, "b"))):
+        with dataset.commit() as commit:
+            commit.replace(SHELVES, content)
+            commit.append(OTHERS, content)
+        files += dataset.read(SHELVES).inputFiles()
+    (unused,) = dataset.unused_folders()
+    assert [unused in file for file in files] == [True, False]
+    assert dataset.unused_folders(kept_versions=5) == []
+
+
+def test_a_commit_fails_if_any_of_its_concurrent_writes_does(spark, dataset):
+    broken = spark.range(1).withColumn("text", F.raise_error("disk full").cast("string"))
+    with pytest.raises(Exception, match="disk full"), dataset.commit() as commit:
+        run_together(spark, lambda: commit.append(NOTES, notes(spark, (1, "a"))), lambda: commit.append(OTHERS, broken))
+    assert dataset.snapshot().tables() == []
+
+
 def test_columns_can_be_added_but_not_retyped(spark, dataset):
     with dataset.commit() as commit:
         commit.append(OTHERS, notes(spark, (1, "a")))

@@ -36,7 +36,8 @@ def test_latency_quantiles(spark, folder):
         FROM (SELECT DISTINCT * FROM api_requests) WHERE elapsed_ms IS NOT NULL GROUP BY ALL ORDER BY ALL""",
     )
     estimated = rows(approx_latency_quantiles(spark, folder))
-    assert [(*row[:3], row[-1]) for row in estimated] == [(feed, day, len(times), times[-1]) for feed, day, times in exact]
+    exact_columns = [(feed, day, len(times), times[-1]) for feed, day, times in exact]
+    assert [(*row[:3], row[-1]) for row in estimated] == exact_columns
     for row, (_, _, times) in zip(estimated, exact):
         for value, share in zip(row[3:6], (0.5, 0.95, 0.99)):
             first, last = math.floor((share - 0.005) * len(times)), math.ceil((share + 0.005) * len(times))

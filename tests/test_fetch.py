@@ -9,9 +9,11 @@ import pytest
 from pyspark import cloudpickle
 
 from shelfsync.catalog.merge import read_catalog
-from shelfsync.jobs.fetch import REQUESTS, TOKEN_SAVES, authorize, fetch
+from shelfsync.jobs.credentials import TOKEN_SAVES, authorize
+from shelfsync.jobs.fetch import REQUESTS, RUNS, call_api, fetch, fetch_orders
 from shelfsync.jobs.sync import QUARANTINE, sync
 from shelfsync.monitoring.requests import request_signatures
+from shelfsync.monitoring.runs import freshness
 from shelfsync.schemas import PLATFORMS
 from shelfsync.sinks.dataset import Dataset
 from shelfsync.sources.api import App, Client, apps_from_environment
@@ -63,7 +65,8 @@ class Marketplace:
             return {"data": {"total_products": total, "products": [{"item_id": n} for n in ids[start : start + 100]]}}
         end = start + (35 if shop == UNEVEN and start == 50 else 50)
         items = [{"item_id": each, "item_status": "NORMAL"} for each in ids[start:end]]
-        return {"response": {"item": items, "total_count": len(ids), "has_next_page": end < len(ids), "next_offset": end}}
+        paging = {"total_count": len(ids), "has_next_page": end < len(ids), "next_offset": end}
+        return {"response": {"item": items, **paging}}
 
 
 def client(transport=None) -> Client:
@@ -88,7 +91,8 @@ def fetched(spark, tmp_path_factory):
         if account["shop_id"] != UNAUTHORIZED
     ]
     dataset, archive = Dataset(spark, folder / "dataset"), str(folder / "archive")
-    summary = fetch(dataset, client(), frame(spark, "shop_accounts", accounts), frame(spark, "token_saves", saves), archive)
+    tables = frame(spark, "shop_accounts", accounts), frame(spark, "token_saves", saves)
+    summary = fetch(dataset, client(), *tables, archive)
     return dataset, read_page_files(spark, archive), summary
 
 
@@ -137,6 +141,62 @@ def test_the_request_log_has_every_attempt_and_no_credentials(fetched):
     assert log.where("url rlike 'token|sign|good-'").isEmpty()
 
 
+def test_the_stored_runs_feed_the_monitoring_reports(spark, fetched):
+    dataset, _, _ = fetched
+    accounts = frame(spark, "shop_accounts", [{"shop_id": shop, "platform": "lazada"} for shop in (LARGE, DOWN)])
+    report = freshness(accounts, dataset.read(RUNS), NOON)
+    assert rows(report, "shop_id", "last_success_at", "failures_since") == [(LARGE, NOON, 0), (DOWN, None, 1)]
+
+
+def good_tokens(spark, accounts):
+    valid = {"saved_at": NOON, "token_expiry": "2025-03-12T00:00:00Z"}
+    saves = [{**each, **valid, "save_id": 0, "access_token": f"good-{each['shop_id']}"} for each in accounts]
+    return frame(spark, "token_saves", saves)
+
+
+def test_a_schedule_fetches_only_the_accounts_on_which_it_is_switched_on(spark, dataset, tmp_path):
+    hourly = {"platform": "redmart", "schedule_name": "hourly"}
+    accounts = [
+        {**hourly, "shop_id": THROTTLED, "enabled_at": NOON},
+        {**hourly, "shop_id": LARGE, "disabled_at": NOON},
+        {**hourly, "shop_id": DOWN, "enabled_at": NOON.replace(hour=13)},
+        {**hourly, "shop_id": UNEVEN, "schedule_name": None},
+    ]
+    tables = frame(spark, "shop_accounts", accounts), good_tokens(spark, accounts)
+    runs = fetch(dataset, client(), *tables, str(tmp_path / "archive"), "hourly")
+    assert rows(runs, "shop_id", "schedule_name", "records") == [(THROTTLED, "hourly", 3)]
+
+
+def test_orders_are_listed_per_shop_and_a_failure_stays_visible(spark, dataset):
+    def answer(request):
+        query = dict(parse_qsl(urlsplit(request.full_url).query))
+        found = [{"order_sn": query[end], "order_status": query["order_status"]} for end in ("time_from", "time_to")]
+        bodies = {"1": {"response": {"more": True, "order_list": found}}, "2": {"error": "busy"}, "3": []}
+        return 200, json.dumps(bodies[query["shop_id"]])
+
+    accounts = [{"shop_id": shop, "platform": name} for shop in (1, 2, 3) for name in ("shopee", "lazada")]
+    tables = frame(spark, "shop_accounts", accounts), good_tokens(spark, accounts)
+    assert rows(fetch_orders(dataset, client(answer), *tables, "SHIPPED", 5, 9)) == [
+        (1, "5", "SHIPPED", 1, True, None),
+        (1, "9", "SHIPPED", 2, True, None),
+        (2, None, None, None, None, "busy"),
+        (3, None, None, None, None, "unreadable"),
+    ]
+
+
+def test_any_call_carries_its_parameters_where_its_method_wants_them(spark, dataset):
+    def answer(request):
+        return 200, f"{request.get_method()} {'marker' in request.full_url} {b'marker' in (request.data or b'')}"
+
+    accounts = [{"shop_id": 1, "platform": name} for name in PLATFORMS]
+    calls = spark.createDataFrame(
+        [(1, name, "/any", {"q": "marker"}, method) for name in PLATFORMS for method in (None, "POST")],
+        "shop_id bigint, platform string, path string, params map<string, string>, method string",
+    )
+    answers = call_api(dataset, client(answer), calls, good_tokens(spark, accounts))
+    assert rows(answers, "method", "body") == [(None, "GET True False")] * 3 + [("POST", "POST False True")] * 3
+
+
 def test_sent_signatures_agree_with_bulk_signing(spark):
     sent = []
     sender = client(lambda request: (sent.append(request.full_url) or 200, ""))
@@ -168,3 +228,12 @@ def test_missing_credentials_are_named(monkeypatch):
     monkeypatch.delenv("LAZADA_APP_SECRET", raising=False)
     with pytest.raises(ValueError, match="settings: LAZADA_APP_SECRET."):
         apps_from_environment(["lazada"])
+
+
+def test_a_region_chooses_the_gateway(monkeypatch):
+    for name, value in {"APP_KEY": "42", "APP_SECRET": SECRET, "REGION": "MY"}.items():
+        monkeypatch.setenv(f"LAZADA_{name}", value)
+    assert urlsplit(apps_from_environment(["lazada"])["lazada"].gateway).hostname.endswith(".my")
+    monkeypatch.setenv("LAZADA_REGION", "XX")
+    with pytest.raises(ValueError, match="Unknown region"):
+        apps_from_environment(["lazada"])

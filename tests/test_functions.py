@@ -20,11 +20,15 @@ def assert_maps(spark, function, cases: dict) -> None:
 
 
 # Made-up corrupted texts that a lenient parser would accept in whole or in part.
-NOT_JSON = ["", " ", '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', "{'a':1}", '{"a":NaN}', "502 Bad", None]
+NOT_JSON = [
+    *(None, "", " ", "502 Bad"),
+    *('{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', "{'a':1}", '{"a":NaN}'),
+]
 
 
 def test_only_exactly_one_strict_value_is_json(spark):
-    assert_maps(spark, is_json, dict.fromkeys(NOT_JSON, False) | dict.fromkeys(["null", " [] ", "1", '"x"', "{}"], True))
+    values = ["null", " [] ", "1", '"x"', "{}"]
+    assert_maps(spark, is_json, dict.fromkeys(NOT_JSON, False) | dict.fromkeys(values, True))
 
 
 def test_only_an_object_is_parsed(spark):
@@ -102,7 +106,8 @@ def test_api_path(spark):
 
 
 def test_query_pairs_agree_with_the_standard_library(spark):
-    queries = ["", "?", "?a=1&a=2&&b&c=&=d", "?a=%26b%3D&e==#f=1", "#x?y=1", "?a+b=tr%C3%A0+%2B&c=50%&d=%FF%zz%2525é%E2%82"]
+    queries = ["", "?", "?a=1&a=2&&b&c=&=d", "?a=%26b%3D&e==#f=1", "#x?y=1"]
+    queries.append("?a+b=tr%C3%A0+%2B&c=50%&d=%FF%zz%2525é%E2%82")
     urls = [f"https://a.example/p{query}" for query in queries]
     found = evaluate(spark, query_pairs(F.col("text")), urls)
     assert [list(map(tuple, pairs)) for pairs in found] == [parse_qsl(urlsplit(url).query) for url in urls]

@@ -1,6 +1,7 @@
 """The rules for envelopes, paging and record fields, one hand-written case each. Corrupted bodies are made up."""
 
 import json
+from random import Random
 
 import pytest
 
@@ -40,14 +41,38 @@ def test_verdicts(spark):
     assert [row[-2:] for row in rows(page_verdicts(pages))] == [case[-2:] for case in cases]
 
 
+def test_damaged_bodies_are_malformed_exactly_if_a_strict_parser_refuses_them(spark):
+    def refused(text):
+        try:
+            json.loads(text, parse_constant=int)
+        except ValueError:
+            return True
+        return False
+
+    random = Random(8)
+    record = {"item_id": 10, "new": [1.5, None], "attributes": {"name": "a\\b"}, "skus": [{"Images": ["x", None]}]}
+    sound = [json.dumps({"code": "0", "data": {"products": payload}}) for payload in (record, [record, record])]
+    scraps = ["", *'{}[]",:\\0\n-.', "NaN", "tru", '"a":', "}]", "[{"]
+    bodies = []
+    for body in random.choices(sound, k=20_000):
+        for _ in range(random.randint(1, 2)):
+            at = random.randrange(len(body))
+            body = body[:at] + random.choice(scraps) + body[at + random.randint(0, 2) :]
+        bodies.append(body)
+    verdicts = page_verdicts(frame(spark, "api_pages", [page("lazada", body, n) for n, body in enumerate(bodies)]))
+    found = rows(verdicts, "run_id", "verdict")
+    assert [bodies[n] for n, verdict in found if (verdict == "malformed") != refused(bodies[n])] == []
+
+
 def test_unexpected_fields_are_listed_in_the_order_sent(spark):
     pages = frame(spark, "api_pages", [page("redmart", {"z": None, "A": {"b": 1}})])
     assert rows(describe_unexpected(pages), "json_type", "top_keys") == [("object", ("z", "A"))]
 
 
 def test_what_ends_a_feed(spark):
+    good = redmart_body({})
     feeds = {
-        (1, "redmart"): [redmart_body({}), {"moved": True}, redmart_body({}), "<html>", redmart_body({}), {"code": "E"}],
+        (1, "redmart"): [good, {"moved": True}, good, "<html>", good, {"code": "E"}],
         (2, "shopee_list"): [listing_body(1, more=True), listing_body(2), listing_body(3)],
         (2, "shopee_detail"): [{"error": "busy"}, details_body()],
     }
@@ -75,7 +100,8 @@ def test_shopee_fallbacks(spark):
         ({"image": None, "stock_info_v2": None, "item_sku": 17}, ("17", None, None)),
     ]
     details = details_body(*({"item_id": 1, **record} for record, _ in cases))
-    products = normalize.shopee_products(validated(spark, page("shopee_list", listing_body("1")), page("shopee_detail", details)))
+    pages = validated(spark, page("shopee_list", listing_body("1")), page("shopee_detail", details))
+    products = normalize.shopee_products(pages)
     assert [row[1:] for row in rows(products, "pos", "barcode", "image_url", "stock")] == [case[1] for case in cases]
 
 

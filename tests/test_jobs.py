@@ -109,7 +109,7 @@ def test_development_mode_starts_empty_and_spares_the_named_dataset(spark, tmp_p
     assert names(Dataset(spark, tmp_path / "shop")) == {"1": "live"}
     assert names(trial.dataset) == {"2": "trial"}
     assert read_catalog(trial.dataset).columns == COMPACT_COLUMNS
-    assert first.tables == ["loads", "products", "rejected_pages"]
+    assert first.tables == ["loaded_runs", "loads", "products", "rejected_pages"]
     assert rows(first.dataset.read(LOADS), "load_id") == [tuple(first.load_ids)]
 
 
@@ -162,7 +162,8 @@ def test_page_files_keep_every_byte_and_land_once(spark, tmp_path):
 @pytest.mark.parametrize("file_format", EXPORT_FORMATS)
 def test_an_export_is_exact_and_replaces_the_one_before(spark, tmp_path, file_format):
     texts = [None, "", "None", ' "trà",\r\n ']
-    products = frame(spark, "products", [product(f"0{n}", barcode=text, stock=2**62 + 1) for n, text in enumerate(texts)])
+    listed = [product(f"0{n}", barcode=text, stock=2**62 + 1) for n, text in enumerate(texts)]
+    products = frame(spark, "products", listed)
     write_export(frame(spark, "products", [product("gone", "lazada")]), tmp_path)
     write_export(products, tmp_path, file_format)
     (tmp_path / "export-000003").mkdir()

@@ -40,7 +40,8 @@ def test_listing_match_is_accurate_and_blind_to_test_labels_sides_and_case(spark
 
 def test_listing_match_scores_pairs_without_rows_or_a_second_class(spark):
     sides = {"left_store_id": "shopee", "left_platform_id": "1", "right_store_id": "lazada", "right_platform_id": "2"}
-    pairs = [{**sides, "pair_id": pair_id, "same_product": label} for pair_id, label in [(1, True), (5, False), (6, None)]]
+    labels = {1: True, 5: False, 6: None}
+    pairs = [{**sides, "pair_id": pair_id, "same_product": label} for pair_id, label in labels.items()]
     prediction = score_pairs(frame(spark, "match_labels", pairs), frame(spark, "products", [product("1")]))
     assert rows(prediction.scores) == [(1, "train", 2 / 3), (5, "test", 2 / 3), (6, "unlabeled", 2 / 3)]
     assert prediction.quality == Quality(0, 1, None)
@@ -76,14 +77,16 @@ def test_names_cluster_by_kind_and_not_by_brand_or_colour(spark):
         "pan": ("steel enamel copper", "wok kettle skillet steamer"),
         "wear": ("linen slim knitted", "shirt dress scarf socks"),
     }
+    common = ("Acme Zeta Nova Orbit", "red blue grey teal")
     random = Random(6)
     listed = [
-        product(f"{kind} {n}", product_name=" ".join(random.choice(part.split()) for part in (*parts, "Acme Zeta Nova Orbit", "red blue grey teal")))
+        product(f"{kind} {n}", product_name=" ".join(random.choice(part.split()) for part in (*parts, *common)))
         for kind, parts in kinds.items()
         for n in range(80)
     ]
     nameless = [product("x"), product("y", product_name=" 500ml ")]
-    found = rows(cluster_names(frame(spark, "products", listed + nameless), 3), "platform_id", "cluster_id", "cluster_label")
+    clustered = cluster_names(frame(spark, "products", listed + nameless), 3)
+    found = rows(clustered, "platform_id", "cluster_id", "cluster_label")
     assert found[-2:] == [("x", None, None), ("y", None, None)]
     groups = Counter((key.split()[0], cluster, label) for key, cluster, label in found[:-2])
     assert list(groups.values()) == [80] * 3 and len({cluster for _, cluster, _ in groups}) == 3
@@ -96,7 +99,8 @@ def test_runs_are_abnormal_by_their_own_accounts_standard(spark):
     for run_id in range(20):
         shop_id, seconds, size = (1, 5 + run_id % 2, 4) if run_id < 10 else (2, 900 + run_id, 90)
         run = {"run_id": run_id, "shop_id": shop_id, "platform": "redmart"}
-        runs.append({**run, "started_at": NOON, "ended_at": NOON + timedelta(seconds=900 if run_id == slow else seconds)})
+        length = timedelta(seconds=900 if run_id == slow else seconds)
+        runs.append({**run, "started_at": NOON, "ended_at": NOON + length})
         body = redmart_body(dict.fromkeys(range(4 if run_id == thin else size)))
         pages += [page("redmart", body, run_id, shop_id=shop_id)] * (1 + run_id % 3)
         requests.append({**run, "request_id": run_id, "http_status": None if run_id == failing else 200})

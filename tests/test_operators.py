@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfsync.operators import ordered
 from shelfsync.operators.graphs import connected_components, follow_to_roots, walk
 from shelfsync.operators.intervals import lowest_overlapping_id, sweep
-from shelfsync.operators.keyed import latest, lookup
+from shelfsync.operators.keyed import having_keys, latest, lookup
 from shelfsync.operators.similarity import _candidates, similar_names
 from tests.support import final_plan, rows, settings
 
@@ -20,6 +20,12 @@ def test_latest_takes_one_whole_row_with_nulls_lowest(spark):
     assert rows(found) == [("a", 2, None), ("b", None, "only")]
 
 
+def test_latest_reduces_a_key_before_the_shuffle(spark):
+    plan = final_plan(latest(spark.range(0, 100, 1, 4).withColumn("key", F.col("id") % 3), ["key"], ["id"]))
+    before_shuffle = plan.split("Exchange hashpartitioning")[1]
+    assert "WindowGroupLimit" in before_shuffle and "Partial" in before_shuffle
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark):
     eager_to_split = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -29,6 +35,7 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
     facts = spark.range(0, 50_000, 1, 8).withColumn("key", F.when(F.col("id") % 10 > 0, -1).otherwise(F.col("id")))
     with settings(spark, eager_to_split):
         assert "skew=true" in final_plan(lookup(facts, facts.groupBy("key").count(), ["key"]))
+        assert "skew=true" in final_plan(having_keys(facts, facts, ["key"]))
 
 
 @pytest.fixture(params=["1000000", "3", "40"], ids=["whole groups", "tiny ranges", "wide ranges"])
@@ -64,7 +71,8 @@ def test_ordered_measures(spark, any_range_width):
             earlier = [each[2] for each in members[:place] if each[2] is not None]
             neighbours = [members[at][2:] if 0 <= at < len(members) else None for at in (place - 1, place + 1)]
             later = [each[2] or 0 for each in members[place + 1 :]]
-            expected.append((*row, *neighbours, sum(earlier), max(earlier, default=None), place, len(later), sum(later)))
+            highest = max(earlier, default=None)
+            expected.append((*row, *neighbours, sum(earlier), highest, place, len(later), sum(later)))
     assert rows(scanned) == expected
 
 
@@ -92,7 +100,8 @@ def test_only_a_hot_group_is_cut_and_into_even_ranges(spark):
 
 def test_follow_to_roots(spark):
     random = Random(2)
-    parents = {node: node - 1 for node in range(1, 70)} | {node: random.randrange(100, node) for node in range(103, 150)}
+    parents = {node: node - 1 for node in range(1, 70)}
+    parents |= {node: random.randrange(100, node) for node in range(103, 150)}
 
     def climb(node, steps=0):
         return climb(parents[node], steps + 1) if node in parents else (node, steps)
