@@ -16,12 +16,16 @@ from shelfsync.operators.frames import union_all
 from shelfsync.operators.keyed import having_keys, latest, latest_with, lookup
 from shelfsync.schemas import COMPACT_SCHEMA, LISTING_FIELDS, PRODUCT_COLUMNS, PRODUCT_KEY
 from shelfsync.sinks.dataset import Commit, Dataset, Table
+from shelfsync.storage import materialize
 
 ORIGIN = "_origin"
 ORIGIN_TYPE = "struct<run_id bigint, page_no bigint, pos bigint>"
 
 CATALOG = Table("products", f"{COMPACT_SCHEMA}, {ORIGIN} {ORIGIN_TYPE}", key=PRODUCT_KEY, partition_by="store_id")
 
+# A stored row takes about 50 bytes, so a load counts as large from about one record for every five rows.
+_STORED_BYTES_PER_RECORD = 250
+
 
 def _as_catalog_rows(rows: DataFrame, origin: Column) -> DataFrame:
     columns = [name for name in PRODUCT_COLUMNS if name in rows.columns]
@@ -61,6 +65,19 @@ def read_catalog(dataset: Dataset) -> DataFrame:
     return stored.select(*(name for name in PRODUCT_COLUMNS if name in stored.columns))
 
 
+def is_large_load(commit: Commit, records: int) -> bool:
+    """Whether merging that many records is cheaper by rewriting the catalog than by looking up their rows."""
+    return records * _STORED_BYTES_PER_RECORD >= commit.size(CATALOG)
+
+
+def merge(commit: Commit, incoming: DataFrame) -> None:
+    """Merge stored rows, which are cheap to count, in the way that suits their number."""
+    if is_large_load(commit, incoming.count()):
+        merge_bulk(commit, incoming)
+    else:
+        merge_increment(commit, incoming)
+
+
 def merge_bulk(commit: Commit, incoming: DataFrame, stores: Sequence[str] | None = None) -> None:
     """Merge a load that is of the catalog's own magnitude: one shuffle, no join.
 
@@ -97,12 +114,18 @@ def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def collapse_loads(staged: DataFrame) -> DataFrame:
-    """Each run's last record per product, with how often the key came and whether its records disagreed."""
-    records = staged.select("run_id", "platform_id", "store_id", "seq", *LISTING_FIELDS).distinct()
+    """Each run's last record per product, with how often the key came and whether its records disagreed.
+
+    The few keys that a run repeats are found from the key columns alone, and only their records are compared.
+    """
+    key = ["run_id", *PRODUCT_KEY]
+    records = staged.select("run_id", "platform_id", "store_id", "seq", *LISTING_FIELDS)
+    repeated = materialize(records.groupBy(*key).count().where("count > 1").drop("count"))
+    alone = {"occurrences": F.lit(1), "conflicting": F.lit(False)}
     values = F.struct(*LISTING_FIELDS)
-    return latest_with(
-        records, ["run_id", *PRODUCT_KEY], ["seq"], occurrences=F.count("*"), conflicting=F.min(values) != F.max(values)
-    )
+    rivals = lookup(records, repeated, key, "left_semi").distinct()
+    decided = latest_with(rivals, key, ["seq"], occurrences=F.count("*"), conflicting=F.min(values) != F.max(values))
+    return decided.unionByName(lookup(records, repeated, key, "left_anti").withColumns(alone))
 
 
 def successful_runs(runs: DataFrame) -> DataFrame:

@@ -12,15 +12,15 @@ def api_path(url: Column) -> Column:
     return F.regexp_replace(path, r"\A/rest(?=/|\z)", "")
 
 
-def _decode(text: Column) -> Column:
-    return F.url_decode(F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25"))
-
-
 def query_pairs(url: Column) -> Column:
     """The decoded `(name, value)` pairs of the query in URL order, without those that have no value."""
-    pieces = F.split(F.regexp_extract(url, r"\A[^?#]*\?([^#]*)", 1), "&")
+    query = F.regexp_extract(url, r"\A[^?#]*\?([^#]*)", 1)
+    # A percent sign that starts no escape is escaped itself, so that it survives decoding.
+    pieces = F.split(F.regexp_replace(query, "%(?![0-9A-Fa-f]{2})", "%25"), "&")
     halves = F.filter(F.transform(pieces, lambda piece: F.split(piece, "=", 2)), lambda half: F.get(half, 1) != "")
-    return F.transform(halves, lambda half: F.struct(_decode(half[0]).alias("name"), _decode(half[1]).alias("value")))
+    return F.transform(
+        halves, lambda half: F.struct(F.url_decode(half[0]).alias("name"), F.url_decode(half[1]).alias("value"))
+    )
 
 
 def values_of(pairs: Column, name: Column | str) -> Column:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,9 +11,8 @@ from pyspark.sql import functions as F
 from shelfsync.catalog.merge import CATALOG
 from shelfsync.jobs.sync import Extract, extract, write_load
 from shelfsync.schemas import PRODUCT_KEY
-from shelfsync.session import run_together
 from shelfsync.sinks.dataset import Dataset, Table
-from shelfsync.storage import materialize
+from shelfsync.storage import materialize, materialize_all
 
 log = logging.getLogger(__name__)
 
@@ -50,8 +48,7 @@ def _extract_days(pages: DataFrame, runs: DataFrame, days: list[Row]) -> Extract
     # The range lets the scan skip the files of other days; joining the results makes the choice exact.
     nearby = F.col("run_id").between(min(day.first_run for day in days), max(day.last_run for day in days))
     extracted = extract(pages.where(nearby))
-    writes = (partial(materialize, part.join(chosen, "run_id"), partition_by="load_date") for part in extracted)
-    return Extract(*run_together(pages.sparkSession, *writes))
+    return Extract(*materialize_all(*(part.join(chosen, "run_id") for part in extracted), partition_by="load_date"))
 
 
 def _load_day(dataset: Dataset, extracted: Extract, day: Row) -> None:

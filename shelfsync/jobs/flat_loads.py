@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsync.catalog.merge import CATALOG, from_staged, last_good_loads, merge_bulk, merge_outcomes, winners
+from shelfsync.catalog.merge import CATALOG, from_staged, last_good_loads, merge, merge_bulk, merge_outcomes, winners
 from shelfsync.schemas import COMPACT_COLUMNS, EXTRACTION_ORDER, RAW_ID_COLUMN
 from shelfsync.sinks.dataset import Dataset
 
@@ -14,7 +14,7 @@ def merge_staged(dataset: Dataset, staged: DataFrame) -> DataFrame:
     """Upsert flat records into the catalog, and return the new catalog with what happened to each row."""
     with dataset.commit() as commit:
         before = commit.read(CATALOG)
-        merge_bulk(commit, from_staged(staged))
+        merge(commit, from_staged(staged))
     return merge_outcomes(before, commit.read(CATALOG))
 
 

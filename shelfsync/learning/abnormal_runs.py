@@ -84,6 +84,7 @@ def rank_runs(measured: DataFrame, threshold: float = 4.0) -> DataFrame:
 
     `reason` names the measure that departs most, and `usual` is the value expected for it.
     """
+    measured = materialize(measured)
     compared = lookup(measured, _norms(measured, ACCOUNT_KEY, "own"), ACCOUNT_KEY)
     compared = lookup(compared, materialize(_norms(measured, ["platform"], "general")), ["platform"])
     departures = F.col("departures")

@@ -1,8 +1,9 @@
 """Kinds of goods, learned from product names alone.
 
 Two names of one kind often share no word: a wok is not called a kettle. But their words keep the same company.
-So words are first placed by which other words they occur with, a name is put at the mean of its words, and
-k-means groups the names.
+So words are first placed by which other words they occur with, a name is put in the mean direction of its words,
+and k-means groups the names. This is spectral clustering of the vocabulary; see von Luxburg, "A Tutorial on
+Spectral Clustering" (2007). Only counts of words are shuffled, never the products.
 """
 
 from __future__ import annotations
@@ -10,85 +11,96 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfsync.schemas import PRODUCT_KEY
+from shelfsync.operators.frames import union_all
 from shelfsync.storage import materialize
 
-# The model knows this many of the most frequent words, whatever the size of the catalog.
+# The model knows this many of the most frequent words. That bounds all that is collected or broadcast here.
 VOCABULARY_SIZE = 1_000
 
+_MOST_CLUSTERS = 64
 _LEAST_USES = 2
 _LABEL_WORDS = 4
 
 # Whole words of letters only, which leaves out sizes and model codes.
-_WORD = r"(?<![\p{L}\p{M}\p{N}])[\p{L}\p{M}]{2,}(?![\p{L}\p{M}\p{N}])"
+_WORD = r"(?<![\p{L}\p{M}\p{N}])[\p{L}\p{M}]{2,}+(?!\p{N})"
 
 
-def cluster_names(products: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
+def cluster_names(products: DataFrame, clusters: int | None = None, seed: int = 0) -> DataFrame:
     """Every product with a `cluster_id`, and a `cluster_label` of the words that are most typical of the cluster.
 
-    Both are null for a product whose name has no known word.
+    Both are null for a product whose name has no known word. The number of `clusters` is learned unless given.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("product_name"), F.lit(_WORD), 0))
-    uses = products.select(*PRODUCT_KEY, F.explode(words).alias("word"))
-    vocabulary = _vocabulary(uses)
     listed = products.select("platform_id", "store_id", "product_name")
-    if len(vocabulary) < 2:
+    words = F.array_distinct(F.regexp_extract_all(F.lower("product_name"), F.lit(_WORD), 0))
+    names = materialize(listed.withColumn("words", F.coalesce(words, F.array())))
+    vocabulary = _vocabulary(names)
+    if len(vocabulary) < 3:
         return listed.withColumns({"cluster_id": F.lit(None).cast("int"), "cluster_label": F.lit(None).cast("string")})
 
-    known = F.broadcast(products.sparkSession.createDataFrame(vocabulary))
-    names = materialize(uses.join(known, "word").groupBy(*PRODUCT_KEY).agg(F.collect_list("word_no").alias("word_nos")))
-    points = materialize(_place_names(names, _place_words(names, len(vocabulary), clusters)))
-    model = KMeans(k=clusters, seed=seed, maxIter=15, tol=0.01, predictionCol="cluster_id").fit(points)
-    assigned = model.transform(points)
-    labelled = assigned.join(F.broadcast(_labels(assigned, known)), "cluster_id")
-    return listed.join(labelled, PRODUCT_KEY, "left").select(*listed.columns, "cluster_id", "cluster_label")
+    counter = CountVectorizerModel.from_vocabulary(vocabulary["word"].to_pylist(), "words", "counts")
+    names = counter.transform(names).select(*listed.columns, F.unwrap_udt("counts")["indices"].alias("word_nos"))
+    word_vectors = _place_words(_count_company(names, len(vocabulary)), clusters)
+    points = materialize(_place_names(names, word_vectors))
 
+    has_words = F.array_size("word_nos") > 0
+    means = KMeans(k=word_vectors.shape[1], seed=seed, maxIter=15, tol=0.01, predictionCol="cluster_id")
+    assigned = means.fit(points.where(has_words)).transform(points.where(has_words))
+    labelled = assigned.join(F.broadcast(_labels(assigned, vocabulary)), "cluster_id")
+    return union_all([labelled, points.where(~has_words)]).select(*listed.columns, "cluster_id", "cluster_label")
 
-def _vocabulary(uses: DataFrame) -> pa.Table:
-    counted = uses.groupBy("word").agg(F.count("*").alias("uses")).where(F.col("uses") >= _LEAST_USES)
-    frequent = counted.orderBy(F.desc("uses"), "word").limit(VOCABULARY_SIZE).toArrow()
-    return frequent.append_column("word_no", pa.array(range(len(frequent)), pa.int32()))
 
+def _vocabulary(names: DataFrame) -> pa.Table:
+    counted = names.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
+    frequent = counted.where(F.col("uses") >= _LEAST_USES).orderBy(F.desc("uses"), "word").limit(VOCABULARY_SIZE)
+    words = frequent.toArrow()
+    return words.append_column("word_no", pa.array(range(len(words)), pa.int32()))
 
-def _place_words(names: DataFrame, words: int, dimensions: int) -> np.ndarray:
-    """One vector per word: the leading eigenvectors of the normalized counts of words that share a name.
 
-    Spark does the counting. The counts form a square of the vocabulary's size, which is factored locally.
-    """
+def _count_company(names: DataFrame, words: int) -> np.ndarray:
+    """For every two words of the vocabulary, the number of names that have both."""
     pairs = names.select(F.explode("word_nos").alias("a"), "word_nos").select("a", F.explode("word_nos").alias("b"))
     counts = pairs.where("a < b").groupBy("a", "b").count().toArrow()
     together = np.zeros((words, words))
     together[counts["a"].to_numpy(), counts["b"].to_numpy()] = counts["count"].to_numpy()
-    together += together.T
+    return together + together.T
+
+
+def _place_words(together: np.ndarray, dimensions: int | None) -> np.ndarray:
+    """One vector per word, from the leading eigenvectors. By default, those before the widest gap in strength."""
+    # The root keeps one prolific seller's wording from passing for a kind of goods.
+    affinity = np.sqrt(together)
     # The added mean keeps small cliques of rare words from claiming dimensions of their own.
-    degree = together.sum(axis=1)
+    degree = affinity.sum(axis=1)
     scale = 1 / np.sqrt(degree + degree.mean() + 1)
-    strengths, axes = np.linalg.eigh(together * np.outer(scale, scale))
+    strengths, axes = np.linalg.eigh(affinity * np.outer(scale, scale))
+    if dimensions is None:
+        gaps_after_first = -np.diff(strengths[::-1][1 : _MOST_CLUSTERS + 1])
+        dimensions = int(gaps_after_first.argmax()) + 2
     return (axes * strengths)[:, -dimensions:] * scale[:, None]
 
 
 def _place_names(names: DataFrame, word_vectors: np.ndarray) -> DataFrame:
-    axes = {f"axis_{number}": values for number, values in enumerate(word_vectors.T)}
-    vectors = names.sparkSession.createDataFrame(pa.table({"word_no": range(len(word_vectors)), **axes}))
-    sums = (
-        names.withColumn("word_no", F.explode("word_nos"))
-        .join(F.broadcast(vectors), "word_no")
-        .groupBy(*PRODUCT_KEY, "word_nos")
-        .agg(*(F.sum(axis).alias(axis) for axis in axes))
+    vectors = names.sparkSession.createDataFrame(pa.table({"vectors": [word_vectors.tolist()]})).scalar()
+    total = F.aggregate(
+        "word_nos",
+        F.array_repeat(F.lit(0.0), word_vectors.shape[1]),
+        lambda so_far, word_no: F.zip_with(so_far, F.col("vectors")[word_no], lambda a, b: a + b),
     )
-    assembled = VectorAssembler(inputCols=list(axes), outputCol="sum").transform(sums)
-    return Normalizer(inputCol="sum", outputCol="features").transform(assembled).select(*names.columns, "features")
+    summed = names.withColumn("vectors", vectors).withColumn("sum", array_to_vector(total))
+    return Normalizer(inputCol="sum", outputCol="features").transform(summed).select(*names.columns, "features")
 
 
-def _labels(assigned: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _labels(assigned: DataFrame, vocabulary: pa.Table) -> DataFrame:
     """Name each cluster by the words that are frequent in it and rare outside."""
     counts = assigned.withColumn("word_no", F.explode("word_nos")).groupBy("cluster_id", "word_no").count()
+    known = F.broadcast(assigned.sparkSession.createDataFrame(vocabulary))
     typicality = F.col("count") * F.pow(F.col("count") / F.col("uses"), 2)
     rank = F.row_number().over(Window.partitionBy("cluster_id").orderBy(typicality.desc(), "word"))
-    best = counts.join(vocabulary, "word_no").withColumn("rank", rank).where(F.col("rank") <= _LABEL_WORDS)
+    best = counts.join(known, "word_no").withColumn("rank", rank).where(F.col("rank") <= _LABEL_WORDS)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
     return best.groupBy("cluster_id").agg(F.array_join(in_order, " ").alias("cluster_label"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfsync.functions.signing import lazada_signature, shopee_signature, signing_key
 from shelfsync.functions.urls import api_path, query_pairs, values_of
 from shelfsync.ingest.feeds import SHOPEE_DETAIL
+from shelfsync.operators.frames import with_costly_column
 from shelfsync.operators.ordered import OrderedGroups, sum_before
 from shelfsync.schemas import ACCOUNT_KEY
 
@@ -24,7 +25,7 @@ _QUANTILE_ACCURACY = 2_000
 def _split_urls(requests: DataFrame, *columns: str) -> DataFrame:
     url = F.col("url")
     calls = requests.select("request_id", "url", *columns).distinct()
-    return calls.withColumns({"api_path": api_path(url), "pairs": query_pairs(url)})
+    return with_costly_column(calls.withColumn("api_path", api_path(url)), "pairs", query_pairs(url))
 
 
 def request_parameters(requests: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.operators.frames import union_all
 from shelfsync.operators.keyed import lookup
-from shelfsync.storage import materialize
+from shelfsync.storage import materialize, materialize_all
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -53,11 +53,11 @@ def walk(links: DataFrame, starts: DataFrame) -> DataFrame:
         landed = visited.join(leaps, "node").select(
             F.col("target").alias("node"), (F.col("steps") + stride).alias("steps")
         )
-        visited = materialize(visited.unionByName(landed).groupBy("node").agg(F.min("steps").alias("steps")))
+        reached = visited.unionByName(landed).groupBy("node").agg(F.min("steps").alias("steps"))
+        squared = leaps.toDF("node", "halfway").join(leaps.toDF("halfway", "target"), "halfway").drop("halfway")
+        visited, leaps = materialize_all(reached, squared)
         if visited.where(F.col("steps") == 2 * stride - 1).isEmpty():
             return visited
-        second = leaps.select(F.col("node").alias("halfway"), "target")
-        leaps = materialize(leaps.withColumnRenamed("target", "halfway").join(second, "halfway").drop("halfway"))
         stride *= 2
 
 

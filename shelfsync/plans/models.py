@@ -29,9 +29,9 @@ def learn_stockout_risk(spark: SparkSession, data_dir: str, cutoff: datetime = d
     return prediction.scores
 
 
-def cluster_product_names(spark: SparkSession, data_dir: str, clusters: int = 8) -> DataFrame:
+def cluster_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product with the kind of goods that its name suggests."""
-    return cluster_names(read_table(spark, data_dir, "products"), clusters)
+    return cluster_names(read_table(spark, data_dir, "products"))
 
 
 def detect_abnormal_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,6 +93,10 @@ class Snapshot:
     def location(self, table: Table) -> str:
         return f"{self.root.uri}/{table.name}"
 
+    def size(self, table: Table) -> int:
+        """The bytes in a table's files."""
+        return sum(folder.size for folder in self._folders_of(table))
+
     def read(self, table: Table, partitions: Sequence[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its partitions. A table that was never written is empty."""
         folders = self._folders_of(table, partitions)
@@ -169,8 +173,7 @@ class Commit(Snapshot):
         change = max(folder.change for folder in stored) + 1
         self._write(table, rows.withColumn("_change", F.lit(change)), change=change)
         settled = sum(folder.size for folder in stored if not folder.change)
-        pending = sum(folder.size for folder in self._folders_of(table) if folder.change)
-        if change >= _MOST_CHANGES or pending > settled * _CHANGE_SHARE:
+        if change >= _MOST_CHANGES or self.size(table) > settled * (1 + _CHANGE_SHARE):
             self.replace(table, self.read(table))
 
     def _write(

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfsync.session import run_together
+
 
 class Location:
     """A file or folder on any file system that the session can reach."""
@@ -83,6 +86,12 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder, partitionBy=partition_by)
+    # Dictionaries take a fifth of the time, and make the rows look smaller than they are in a broadcast.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder, partitionBy=partition_by)
     Location(spark, folder).discard_on_exit()
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_all(*frames: DataFrame, partition_by: str | None = None) -> list[DataFrame]:
+    """`materialize` several frames side by side."""
+    return run_together(frames[0].sparkSession, *(partial(materialize, rows, partition_by) for rows in frames))

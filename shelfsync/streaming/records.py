@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.catalog.checks import VERDICT_SCHEMA, run_checks
-from shelfsync.catalog.merge import CATALOG, from_staged, merge_increment
+from shelfsync.catalog.merge import CATALOG, from_staged, merge
 from shelfsync.functions.text import has_id
 from shelfsync.schemas import EXTRACTION_ORDER, PRODUCT_KEY
 from shelfsync.sinks.dataset import Commit, Dataset, Table
@@ -24,7 +24,7 @@ STOCK_ALERTS = Table(
 
 def merge_records(dataset: Dataset, staged: DataFrame) -> None:
     """Upsert arriving records into the catalog. A late older record never overwrites a newer one."""
-    drain(from_staged(staged), dataset, "merge_records", merge_increment)
+    drain(from_staged(staged), dataset, "merge_records", merge)
 
 
 def merge_and_check(dataset: Dataset, staged: DataFrame) -> None:
@@ -34,7 +34,7 @@ def merge_and_check(dataset: Dataset, staged: DataFrame) -> None:
     """
 
     def apply(commit: Commit, batch: DataFrame) -> None:
-        merge_increment(commit, batch)
+        merge(commit, batch)
         _publish_verdicts(commit)
 
     drain(from_staged(staged), dataset, "merge_and_check", apply)

@@ -11,10 +11,12 @@ back is then a merge among a few rows, and never a search through history.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsync.catalog.merge import CATALOG, ORIGIN, ORIGIN_TYPE, from_page_records, winners
+from shelfsync.catalog.merge import CATALOG, ORIGIN, ORIGIN_TYPE, from_page_records, is_large_load, winners
 from shelfsync.ingest.chain import first_stop, mark_accepted, rejections
 from shelfsync.ingest.envelopes import OK, parse_pages
 from shelfsync.ingest.feeds import CHAINED_FEEDS, in_feeds
@@ -51,12 +53,9 @@ def _apply(commit: Commit, batch: DataFrame) -> None:
     pages = commit.read(PARSED_PAGES).where(within_runs_of(added))
     runs = materialize(_touched_runs(pages, commit.version))
     marked = mark_accepted(lookup(pages, runs, ["run_id"], "inner"))
-
-    def merge() -> None:
-        records = from_page_records(product_records(marked)).withColumn("run_id", _source_run())
-        _merge(commit, materialize(lookup(records, runs, ["run_id"], "inner").select(*CONTENDERS.columns)), runs)
-
-    run_together(commit.spark, merge, lambda: commit.upsert(QUARANTINE, rejections(marked)))
+    run_together(
+        commit.spark, lambda: _merge(commit, marked, runs), lambda: commit.upsert(QUARANTINE, rejections(marked))
+    )
 
 
 def _parse_for_storage(batch: DataFrame) -> DataFrame:
@@ -66,10 +65,14 @@ def _parse_for_storage(batch: DataFrame) -> DataFrame:
 
 
 def _touched_runs(pages: DataFrame, version: int) -> DataFrame:
-    """The runs that got a page in this version, with their `stop_page` and whether they are `provisional`."""
+    """The runs that got a page in this version: their `stop_page`, `records`, and whether they are `provisional`."""
     link = F.when(in_feeds(CHAINED_FEEDS), F.col("page_no"))
-    has_gap = (F.count_distinct(link) < F.max(link)).alias("provisional")
-    runs = pages.groupBy("run_id").agg(first_stop(), has_gap, F.max("version").alias("version"))
+    runs = pages.groupBy("run_id").agg(
+        first_stop(),
+        F.sum("record_count").alias("records"),
+        (F.count_distinct(link) < F.max(link)).alias("provisional"),
+        F.max("version").alias("version"),
+    )
     return runs.where(F.col("version") == version).drop("version")
 
 
@@ -77,19 +80,26 @@ def _source_run() -> Column:
     return F.col(ORIGIN)["run_id"]
 
 
-def _merge(commit: Commit, records: DataFrame, runs: DataFrame) -> None:
-    """Replace the provisional records of `runs` by `records`, and decide their products again."""
+def _merge(commit: Commit, marked: DataFrame, runs: DataFrame) -> None:
+    """Replace the earlier records of `runs` by those of their `marked` pages, and decide their products again."""
+    records = from_page_records(product_records(marked)).withColumn("run_id", _source_run())
+    records = lookup(records, runs, ["run_id"], "inner").select(*CONTENDERS.columns)
     contenders = commit.read(CONTENDERS)
     standing = contenders.join(runs, _source_run() == F.col("run_id"), "left_anti")
-    others = commit.read(CATALOG).join(contenders, [*PRODUCT_KEY, ORIGIN], "left_anti")
-    held = having_keys(others, records.unionByName(contenders), PRODUCT_KEY)
+    held = commit.read(CATALOG).join(contenders, [*PRODUCT_KEY, ORIGIN], "left_anti")
+    if is_large_load(commit, runs.agg(F.sum("records")).first()[0] or 0):
+        write_catalog = commit.replace
+    else:
+        records = materialize(records)
+        held = having_keys(held, records.unionByName(contenders), PRODUCT_KEY)
+        write_catalog = partial(commit.upsert, clear=contenders)
     pool = materialize(_drop_hopeless(union_all([records, standing, held])))
 
     leaders = winners(pool)
     undecided = lookup(pool, leaders.where("provisional").select(*PRODUCT_KEY), PRODUCT_KEY, "left_semi")
     run_together(
         commit.spark,
-        lambda: commit.upsert(CATALOG, leaders.drop("provisional"), clear=contenders),
+        lambda: write_catalog(CATALOG, leaders.drop("provisional")),
         lambda: commit.replace(CONTENDERS, undecided),
     )
 

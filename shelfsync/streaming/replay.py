@@ -3,34 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfsync.session import run_together
 from shelfsync.sinks.dataset import Dataset
 from shelfsync.sources.tables import read_table
 from shelfsync.storage import Location, new_folder
 from shelfsync.streaming.runner import stream_table
 
+# The column that tells best when a row of each table arrived.
+_ARRIVAL_TIMES = {
+    "api_pages": "landed_at",
+    "api_requests": "sent_at",
+    "staged_products": "extracted_at",
+    "shop_orders": "update_time",
+}
+
 
 def replay(
     job: Callable[..., object], dataset: Dataset, data_dir: str, names: Sequence[str], deliveries: int = 3
 ) -> None:
-    """Deliver all rows of the tables `names`, and call `job(dataset, *streams)` after each delivery.
+    """Deliver all rows of the tables `names`, oldest first, and call `job(dataset, *streams)` after each delivery.
 
-    Rows are dealt by their place in the files and not by content, so a run's pages, and a row and its copy,
-    come apart as they do in live traffic. Each call of the job is a restart from its stored progress.
+    Each call of the job is a restart from its stored progress.
     """
     spark = dataset.spark
-    waiting = Location(spark, new_folder(spark, "deliveries"))
-    landing = Location(spark, new_folder(spark, "landing"))
-    delivery = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), deliveries)
-    for name in names:
-        dealt = read_table(spark, data_dir, name).withColumn("delivery", delivery)
-        dealt.write.partitionBy("delivery").parquet((waiting / name).uri)
-        (landing / name).make_folder()
+    folder = Location(spark, new_folder(spark, "replay"))
+
+    def deal(name: str) -> None:
+        rows = read_table(spark, data_dir, name)
+        dealt = rows.withColumn("delivery", _delivery_number(rows, _ARRIVAL_TIMES[name], deliveries))
+        dealt.write.partitionBy("delivery").parquet((folder / f"waiting/{name}").uri)
+        (folder / f"landed/{name}").make_folder()
+
+    run_together(spark, *(partial(deal, name) for name in names))
+    folder.discard_on_exit()
     for number in range(deliveries):
         for name in names:
-            files = waiting / f"{name}/delivery={number}"
-            if files.exists() and not files.rename(landing / f"{name}/{number}"):
+            files = folder / f"waiting/{name}/delivery={number}"
+            if files.exists() and not files.rename(folder / f"landed/{name}/{number}"):
                 raise OSError(f"Could not deliver {files.uri}.")
-        job(dataset, *(stream_table(spark, (landing / name).uri, name) for name in names))
+        job(dataset, *(stream_table(spark, (folder / f"landed/{name}").uri, name) for name in names))
+
+
+def _delivery_number(rows: DataFrame, arrival_time: str, deliveries: int) -> Column:
+    """Cut time into periods with about equally many rows."""
+    starts = rows.agg(F.percentile_approx(arrival_time, [number / deliveries for number in range(deliveries)])).scalar()
+    passed = (F.when(F.col(arrival_time) > starts[number], 1).otherwise(0) for number in range(1, deliveries))
+    return sum(passed, F.lit(0))

@@ -71,7 +71,8 @@ def test_quality_reports_are_stored(dataset):
     assert rows(dataset.read(MODEL_QUALITY)) == [("first", 3, 4, 0.5), ("second", 0, 1, None)]
 
 
-def test_names_cluster_by_kind_and_not_by_brand_or_colour(spark):
+@pytest.mark.parametrize("clusters", [3, None], ids=["given", "learned"])
+def test_names_cluster_by_kind_and_not_by_brand_or_colour(spark, clusters):
     kinds = {
         "drink": ("iced herbal roasted", "tea coffee cocoa soda"),
         "pan": ("steel enamel copper", "wok kettle skillet steamer"),
@@ -85,7 +86,7 @@ def test_names_cluster_by_kind_and_not_by_brand_or_colour(spark):
         for n in range(80)
     ]
     nameless = [product("x"), product("y", product_name=" 500ml ")]
-    clustered = cluster_names(frame(spark, "products", listed + nameless), 3)
+    clustered = cluster_names(frame(spark, "products", listed + nameless), clusters)
     found = rows(clustered, "platform_id", "cluster_id", "cluster_label")
     assert found[-2:] == [("x", None, None), ("y", None, None)]
     groups = Counter((key.split()[0], cluster, label) for key, cluster, label in found[:-2])

@@ -1,10 +1,13 @@
 """Every query that has a statement in SQL returns exactly its rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfsync.plans import named_queries
+from shelfsync.catalog import merge
+from shelfsync.plans import named_queries, streams
 from shelfsync.plans.sql import has_statement
 from shelfsync.plans.syncs import load_audit
+from shelfsync.streaming import replay
 from tests.support import assert_matches_sql
 
 STATED = {name: query for name, query in named_queries().items() if has_statement(name)}
@@ -20,6 +23,20 @@ def test_on_awkward_tables_with_hot_groups(spark, awkward_dir, tiny_ranges, name
     assert_matches_sql(STATED[name](spark, awkward_dir), awkward_dir, name)
 
 
+@pytest.mark.parametrize("name", [name for name, query in STATED.items() if query.__module__ == streams.__name__])
+def test_streams_in_any_order_of_arrival(spark, awkward_dir, monkeypatch, name):
+    """A run's pages, and a row and its copy, come apart, and every batch counts as small beside the catalog."""
+    monkeypatch.setattr(replay, "_delivery_number", lambda *_: F.pmod(F.xxhash64("_metadata.row_index"), 3))
+    monkeypatch.setattr(merge, "_STORED_BYTES_PER_RECORD", 0)
+    assert_matches_sql(STATED[name](spark, awkward_dir), awkward_dir, name)
+
+
+@pytest.mark.parametrize("name", ["scheduled_refresh", "stream_merge_staged"])
+def test_large_batches_in_any_order_of_arrival(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr(replay, "_delivery_number", lambda *_: F.pmod(F.xxhash64("_metadata.row_index"), 3))
+    assert_matches_sql(STATED[name](spark, data_dir), data_dir, name)
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 def test_load_audit(spark, request, tables):
     folder = request.getfixturevalue(tables)
