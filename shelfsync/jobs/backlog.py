@@ -12,7 +12,7 @@ from shelfsync.catalog.merge import CATALOG
 from shelfsync.jobs.sync import Extract, extract, write_load
 from shelfsync.schemas import PRODUCT_KEY
 from shelfsync.sinks.dataset import Dataset, Table
-from shelfsync.storage import materialize, materialize_all
+from shelfsync.storage import materialize, materialize_all, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +22,7 @@ LEDGER = Table("daily_loads", "load_date date, runs bigint, records bigint, keys
 _DAYS_PER_PASS = 7
 
 
+@scratch_scope()
 def load_backlog(dataset: Dataset, pages: DataFrame, max_loads: int | None = None) -> list[date]:
     """Load, oldest first, the days of `pages` that the dataset's ledger lacks, and return those days.
 
@@ -34,21 +35,21 @@ def load_backlog(dataset: Dataset, pages: DataFrame, max_loads: int | None = Non
     )
     pending = sorted(days.join(dataset.read(LEDGER), "load_date", "left_anti").collect())[:max_loads]
     for start in range(0, len(pending), _DAYS_PER_PASS):
-        together = pending[start : start + _DAYS_PER_PASS]
-        extracted = _extract_days(pages, runs, together)
-        for day in together:
-            of_day = (part.where(F.col("load_date") == day.load_date).drop("load_date") for part in extracted)
-            _load_day(dataset, Extract(*of_day), day)
+        _load_days(dataset, pages, runs, pending[start : start + _DAYS_PER_PASS])
     return [day.load_date for day in pending]
 
 
-def _extract_days(pages: DataFrame, runs: DataFrame, days: list[Row]) -> Extract:
-    """What the runs of `days` give, stored in one folder per `load_date`."""
+@scratch_scope()
+def _load_days(dataset: Dataset, pages: DataFrame, runs: DataFrame, days: list[Row]) -> None:
+    """Store what the runs of `days` give in one folder per day, then commit the days one by one."""
     chosen = runs.where(F.col("load_date").isin([day.load_date for day in days]))
     # The range lets the scan skip the files of other days; joining the results makes the choice exact.
     nearby = F.col("run_id").between(min(day.first_run for day in days), max(day.last_run for day in days))
-    extracted = extract(pages.where(nearby))
-    return Extract(*materialize_all(*(part.join(chosen, "run_id") for part in extracted), partition_by="load_date"))
+    dated = (part.join(chosen, "run_id") for part in extract(pages.where(nearby)))
+    parts = materialize_all(*dated, partition_by="load_date")
+    for day in days:
+        of_day = (part.where(F.col("load_date") == day.load_date).drop("load_date") for part in parts)
+        _load_day(dataset, Extract(*of_day), day)
 
 
 def _load_day(dataset: Dataset, extracted: Extract, day: Row) -> None:

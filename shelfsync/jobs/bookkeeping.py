@@ -13,7 +13,7 @@ from shelfsync.ingest.records import listed_ids, summarize_runs
 from shelfsync.jobs.sync import QUARANTINE
 from shelfsync.monitoring.tokens import token_states
 from shelfsync.sinks.dataset import Dataset, Table
-from shelfsync.storage import materialize
+from shelfsync.storage import materialize, scratch_scope
 
 RUN_AUDIT = Table(
     "run_audit",
@@ -35,12 +35,14 @@ TOKEN_STATE = Table(
 )
 
 
+@scratch_scope()
 def quarantine(dataset: Dataset, pages: DataFrame) -> None:
     """Set aside the pages that cannot be loaded, without loading the others."""
     with dataset.commit() as commit:
         commit.upsert(QUARANTINE, rejected_pages(validate_pages(pages, with_records=False), pages))
 
 
+@scratch_scope()
 def audit_runs(dataset: Dataset, pages: DataFrame, runs: DataFrame) -> None:
     """Record for each run in `pages` what was fetched, rejected and extracted."""
     validated = validate_pages(pages)
@@ -56,6 +58,7 @@ def audit_runs(dataset: Dataset, pages: DataFrame, runs: DataFrame) -> None:
         commit.upsert(RUN_AUDIT, audit.withColumn("load_id", F.lit(commit.id)).select(*RUN_AUDIT.columns))
 
 
+@scratch_scope()
 def store_item_ids(dataset: Dataset, pages: DataFrame) -> None:
     """Replace each shop's list of active Shopee ids with that of its latest run, even if that lists nothing.
 
@@ -71,6 +74,7 @@ def store_item_ids(dataset: Dataset, pages: DataFrame) -> None:
         commit.upsert(ITEM_ID_RUNS, replacing)
 
 
+@scratch_scope()
 def store_history(dataset: Dataset, staged: DataFrame) -> None:
     """Rebuild the versions of all products from the flat records of all runs."""
     with dataset.commit() as commit:

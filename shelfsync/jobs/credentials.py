@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -11,22 +12,25 @@ from shelfsync.monitoring.tokens import EXPIRY_BUFFER, last_saves, token_actions
 from shelfsync.operators.frames import union_all
 from shelfsync.operators.keyed import having_keys, lookup
 from shelfsync.schemas import ACCOUNT_KEY, TABLE_SCHEMAS
-from shelfsync.sinks.dataset import Dataset, Table
+from shelfsync.sinks.dataset import ConcurrentCommitError, Dataset, Table
 from shelfsync.sources.api import Client, send
 from shelfsync.sources.oauth import redeem_codes, renew_tokens
-from shelfsync.storage import materialize
+from shelfsync.storage import materialize, scratch_scope
 
 TOKEN_SAVES = Table("token_saves", TABLE_SCHEMAS["token_saves"])
 
 
+@scratch_scope()
 def authorize(dataset: Dataset, client: Client, grants: DataFrame) -> DataFrame:
     """Trade the `code` of each account in `grants` for its first tokens, store them, and return them."""
     return _store_tokens(dataset, redeem_codes(client, grants.where(F.col("platform").isin(*client.apps))))
 
 
 def _store_tokens(dataset: Dataset, saves: DataFrame) -> DataFrame:
-    with dataset.commit() as commit:
-        return commit.append(TOKEN_SAVES, saves)
+    """A refresh token may be honoured only once, so this tries again whenever another job gets in between."""
+    while True:
+        with suppress(ConcurrentCommitError), dataset.commit() as commit:
+            return commit.append(TOKEN_SAVES, saves)
 
 
 class AuthorizedCaller:

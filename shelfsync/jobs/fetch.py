@@ -21,7 +21,7 @@ from shelfsync.sources import calls
 from shelfsync.sources.api import Client
 from shelfsync.sources.order_calls import listed_orders, order_calls
 from shelfsync.sources.page_files import land_pages
-from shelfsync.storage import materialize
+from shelfsync.storage import materialize, scratch_scope
 
 REQUESTS = Table("api_requests", TABLE_SCHEMAS["api_requests"])
 RUNS = Table(
@@ -35,6 +35,7 @@ _PAGES = Table("api_pages", TABLE_SCHEMAS["api_pages"])
 _RUNS_PER_SECOND = 10**9
 
 
+@scratch_scope()
 def fetch(
     dataset: Dataset,
     client: Client,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from shelfsync.jobs.sync import extract, write_load
 from shelfsync.schemas import COMPACT_COLUMNS, PLATFORMS
 from shelfsync.sinks.dataset import Dataset
+from shelfsync.storage import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,7 @@ class LoadReport:
         )
 
 
+@scratch_scope()
 def load_compact(
     pages: DataFrame, warehouse: str, dataset_name: str, platforms: Sequence[str] = PLATFORMS, dev_mode: bool = False
 ) -> LoadReport:
@@ -52,12 +54,15 @@ def load_compact(
 
 
 def load_shopee(pages: DataFrame, warehouse: str, dataset_name: str, dev_mode: bool = False) -> LoadReport:
+    """`load_compact` for Shopee alone."""
     return load_compact(pages, warehouse, dataset_name, ["shopee"], dev_mode)
 
 
 def load_redmart(pages: DataFrame, warehouse: str, dataset_name: str, dev_mode: bool = False) -> LoadReport:
+    """`load_compact` for Redmart alone."""
     return load_compact(pages, warehouse, dataset_name, ["redmart"], dev_mode)
 
 
 def load_lazada(pages: DataFrame, warehouse: str, dataset_name: str, dev_mode: bool = False) -> LoadReport:
+    """`load_compact` for Lazada alone."""
     return load_compact(pages, warehouse, dataset_name, ["lazada"], dev_mode)

@@ -21,6 +21,7 @@ from shelfsync.operators.frames import constant_rows, union_all
 from shelfsync.schemas import PAGE_KEY, PLATFORMS, PRODUCT_COLUMNS
 from shelfsync.session import run_together
 from shelfsync.sinks.dataset import Commit, Dataset, Table
+from shelfsync.storage import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +60,7 @@ class Load:
     platforms: Sequence[str]
 
 
+@scratch_scope()
 def sync(dataset: Dataset, pages: DataFrame, platforms: Sequence[str] = PLATFORMS) -> Load:
     """Load the runs in `pages` that belong to `platforms`, then check those stores.
 

@@ -26,8 +26,10 @@ _MOST_CLUSTERS = 64
 _LEAST_USES = 2
 _LABEL_WORDS = 4
 
-# Whole words of letters only, which leaves out sizes and model codes.
-_WORD = r"(?<![\p{L}\p{M}\p{N}])[\p{L}\p{M}]{2,}+(?!\p{N})"
+_WORD_BREAK = r"[^\p{L}\p{M}\p{N}]+"
+
+# Only words made of letters are learned, which leaves out sizes and model codes.
+_TELLING_WORD = r"\A[\p{L}\p{M}]{2,}\z"
 
 
 def cluster_names(products: DataFrame, clusters: int | None = None, seed: int = 0) -> DataFrame:
@@ -36,7 +38,7 @@ def cluster_names(products: DataFrame, clusters: int | None = None, seed: int =
     Both are null for a product whose name has no known word. The number of `clusters` is learned unless given.
     """
     listed = products.select("platform_id", "store_id", "product_name")
-    words = F.array_distinct(F.regexp_extract_all(F.lower("product_name"), F.lit(_WORD), 0))
+    words = F.array_distinct(F.split(F.lower("product_name"), _WORD_BREAK))
     names = materialize(listed.withColumn("words", F.coalesce(words, F.array())))
     vocabulary = _vocabulary(names)
     if len(vocabulary) < 3:
@@ -55,7 +57,8 @@ def cluster_names(products: DataFrame, clusters: int | None = None, seed: int =
 
 
 def _vocabulary(names: DataFrame) -> pa.Table:
-    counted = names.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
+    uses = names.select(F.explode("words").alias("word")).where(F.col("word").rlike(_TELLING_WORD))
+    counted = uses.groupBy("word").agg(F.count("*").alias("uses"))
     frequent = counted.where(F.col("uses") >= _LEAST_USES).orderBy(F.desc("uses"), "word").limit(VOCABULARY_SIZE)
     words = frequent.toArrow()
     return words.append_column("word_no", pa.array(range(len(words)), pa.int32()))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfsync.storage import materialize
 
 ROWS_PER_RANGE_SETTING = "spark.shelfsync.rowsPerRange"
-_DEFAULT_ROWS_PER_RANGE = 500_000
+_DEFAULT_ROWS_PER_RANGE = 250_000
 _RANGES_PER_PARTITION = 4
 _SAMPLES_PER_RANGE = 20
 

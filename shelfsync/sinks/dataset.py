@@ -7,7 +7,7 @@ a new folder, and a commit publishes a numbered list of the folders that make up
     ROOT/_commits/0000000007/tables.json
 
 Readers follow the highest list, so they never see an unfinished write, and earlier versions stay readable.
-Of two writers that start from the same version, the second to finish fails and loses nothing of the first's.
+Of two concurrent writers that use the same table, the second to finish fails and loses nothing of the first's.
 That relies on an atomic folder rename; on an object store without one, run one writer per dataset.
 """
 
@@ -42,7 +42,7 @@ _MOST_SMALL_APPENDS = 16
 
 
 class ConcurrentCommitError(RuntimeError):
-    """Another job committed to the dataset first. Nothing was changed, and the job can be run again."""
+    """Another job changed a table that this one used. Nothing was published, and the job can be run again."""
 
 
 @dataclass(frozen=True)
@@ -147,6 +147,8 @@ class Commit(Snapshot):
         self.started_at = datetime.now(timezone.utc)
         self.id = f"{self.started_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         self._writes = count(1)
+        self._base = base
+        self._used: set[str] = set()
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table that is never upserted, and return them as stored."""
@@ -176,6 +178,10 @@ class Commit(Snapshot):
         if change >= _MOST_CHANGES or self.size(table) > settled * (1 + _CHANGE_SHARE):
             self.replace(table, self.read(table))
 
+    def _folders_of(self, table: Table, partitions: Sequence[str] | None = None) -> list[_Folder]:
+        self._used.add(table.name)
+        return super()._folders_of(table, partitions)
+
     def _write(
         self, table: Table, rows: DataFrame, instead_of: Sequence[_Folder] = (), change: int = 0
     ) -> list[_Folder]:
@@ -203,13 +209,26 @@ class Commit(Snapshot):
         return _Layout(list(table.key), columns)
 
     def _publish(self) -> None:
+        """Take the next free version, on top of whatever other jobs did meanwhile to tables that this did not use."""
+        while not self._claim_version():
+            current = Dataset(self.spark, self.root.uri).snapshot(self.version)
+            changed = {name for name, folders in current._folders.items() if folders != self._base._folders.get(name)}
+            if clashes := sorted(changed & self._used):
+                raise ConcurrentCommitError(f"Another job has changed {', '.join(clashes)} in {self.root.uri}.")
+            for name in changed:
+                self._layouts[name], self._folders[name] = current._layouts[name], current._folders[name]
+            self.version += 1
+
+    def _claim_version(self) -> bool:
+        final = _commit_folder(self.root, self.version)
+        if final.exists():
+            return False
         listing = json.dumps({"id": self.id, "tables": self._layouts, "folders": self._folders}, default=asdict)
-        draft = self.root / f"{_COMMITS}/draft-{self.id}"
+        draft = self.root / f"{_COMMITS}/draft-{self.id}-{self.version}"
         (draft / _LISTING).write_text(listing)
-        final = _commit_folder(self.root, self.version)
+        draft.rename(final)
         # Renaming onto an existing folder nests the draft inside it, so the winner is told by reading back.
-        if final.exists() or not draft.rename(final) or (final / _LISTING).read_text() != listing:
-            raise ConcurrentCommitError(f"Version {self.version} of {self.root.uri} was written by another job.")
+        return (final / _LISTING).read_text() == listing
 
 
 class Dataset:

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsync.session import run_together
 
+_made_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("made_in_scope")
+
 
 class Location:
     """A file or folder on any file system that the session can reach."""
@@ -57,9 +62,6 @@ class Location:
     def rename(self, target: Location) -> bool:
         return self._files.rename(self._path, target._path)
 
-    def discard_on_exit(self) -> None:
-        self._files.deleteOnExit(self._path)
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by `spark.checkpoint.dir`."""
@@ -78,17 +80,43 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/shelfsync/{label}-{uuid.uuid4().hex}"
 
 
+class ScratchFolder(Location):
+    """A new folder for intermediate results. It goes when the enclosing `scratch_scope` or the session ends."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark, "scratch"))
+        self.make_folder()
+        self._files.deleteOnExit(self._path)
+        _made_in_scope.get([]).append(self)
+
+    def _discard(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the intermediate results that a job makes as soon as it ends. Nothing it returns may depend on them."""
+    made: list[ScratchFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder._discard()
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back.
 
     That cuts the lineage, survives lost executors, lets later steps prune columns, and tells the optimizer
-    the true size, so that it broadcasts the result only if it is small. The files go when the session ends.
+    the true size, so that it broadcasts the result only if it is small.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "step")
+    folder = f"{ScratchFolder(spark).uri}/rows"
     # Dictionaries take a fifth of the time, and make the rows look smaller than they are in a broadcast.
     rows.write.option("parquet.enable.dictionary", False).parquet(folder, partitionBy=partition_by)
-    Location(spark, folder).discard_on_exit()
     return spark.read.schema(rows.schema).parquet(folder)
 
 

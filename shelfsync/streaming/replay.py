@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfsync.session import run_together
 from shelfsync.sinks.dataset import Dataset
 from shelfsync.sources.tables import read_table
-from shelfsync.storage import Location, new_folder
+from shelfsync.storage import ScratchFolder, scratch_scope
 from shelfsync.streaming.runner import stream_table
 
 # The column that tells best when a row of each table arrived.
@@ -23,6 +23,7 @@ _ARRIVAL_TIMES = {
 }
 
 
+@scratch_scope()
 def replay(
     job: Callable[..., object], dataset: Dataset, data_dir: str, names: Sequence[str], deliveries: int = 3
 ) -> None:
@@ -31,7 +32,7 @@ def replay(
     Each call of the job is a restart from its stored progress.
     """
     spark = dataset.spark
-    folder = Location(spark, new_folder(spark, "replay"))
+    folder = ScratchFolder(spark)
 
     def deal(name: str) -> None:
         rows = read_table(spark, data_dir, name)
@@ -40,7 +41,6 @@ def replay(
         (folder / f"landed/{name}").make_folder()
 
     run_together(spark, *(partial(deal, name) for name in names))
-    folder.discard_on_exit()
     for number in range(deliveries):
         for name in names:
             files = folder / f"waiting/{name}/delivery={number}"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.schemas import PAGE_KEY, TABLE_SCHEMAS
 from shelfsync.sinks.dataset import Commit, Dataset, Table
+from shelfsync.storage import scratch_scope
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -34,7 +35,7 @@ def drain(stream: DataFrame, dataset: Dataset, job: str, apply: Callable[[Commit
 
     def commit_batch(batch: DataFrame, _batch_id: int) -> None:
         nonlocal last
-        with Dataset(batch.sparkSession, dataset.root.uri).commit() as commit:
+        with scratch_scope(), Dataset(batch.sparkSession, dataset.root.uri).commit() as commit:
             apply(commit, batch)
         last = commit
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.session import run_together
 from shelfsync.sinks.dataset import ConcurrentCommitError, Dataset, Table
-from shelfsync.storage import Location, materialize, shared_folder
+from shelfsync.storage import Location, materialize, materialize_all, scratch_scope, shared_folder
 from tests.support import rows
 
 NOTES = Table("notes", "id bigint, text string", key=["id"])
@@ -56,6 +56,23 @@ def test_the_second_of_two_writers_fails(spark, dataset, monkeypatch, sees_winne
     assert rows(dataset.read(NOTES)) == [(1, "fast")]
 
 
+def test_writers_clash_only_over_tables_that_they_use(spark, dataset):
+    def write_others(number):
+        with dataset.commit() as fast:
+            fast.replace(OTHERS, notes(spark, (number, "fast")))
+
+    with dataset.commit() as slow:
+        slow.replace(NOTES, notes(spark, (0, "slow")))
+        write_others(1)
+        write_others(2)
+    assert slow.version == 3
+    assert rows(dataset.read(NOTES)) + rows(dataset.read(OTHERS)) == [(0, "slow"), (2, "fast")]
+
+    with pytest.raises(ConcurrentCommitError, match="others"), dataset.commit() as reader:
+        reader.replace(NOTES, reader.read(OTHERS))
+        write_others(3)
+
+
 def test_replacing_a_partition_leaves_the_files_of_the_others(spark, dataset):
     with dataset.commit() as commit:
         commit.replace(SHELVES, notes(spark, (1, "a"), (2, "b"), (3, "c")))
@@ -126,6 +143,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(Path(shared_folder(spark)).name in file for file in stored.inputFiles())
 
 
+def test_a_scope_frees_only_its_own_intermediate_results(spark):
+    def is_stored(result):
+        return all(Location(spark, file).exists() for file in result.inputFiles())
+
+    earlier = materialize(spark.range(3))
+    with scratch_scope():
+        own = [materialize(earlier), *materialize_all(earlier, earlier)]
+        assert all(map(is_stored, own))
+    assert is_stored(earlier) and not any(map(is_stored, own))
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

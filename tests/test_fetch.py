@@ -15,7 +15,7 @@ from shelfsync.jobs.sync import QUARANTINE, sync
 from shelfsync.monitoring.requests import request_signatures
 from shelfsync.monitoring.runs import freshness
 from shelfsync.schemas import PLATFORMS
-from shelfsync.sinks.dataset import Dataset
+from shelfsync.sinks.dataset import Commit, Dataset
 from shelfsync.sources.api import App, Client, apps_from_environment
 from shelfsync.sources.oauth import consent_url
 from shelfsync.sources.page_files import read_page_files
@@ -215,6 +215,20 @@ def test_codes_are_traded_for_stored_tokens(spark, dataset):
     assert rows(dataset.read(TOKEN_SAVES), "shop_id", "access_token") == [(1, "good-1"), (2, "good-2")]
 
 
+def test_tokens_are_stored_even_if_another_job_gets_in_between(spark, dataset, monkeypatch):
+    publish = Commit._publish
+
+    def overtaken(commit):
+        monkeypatch.undo()
+        with dataset.commit() as other:
+            other.append(TOKEN_SAVES, good_tokens(spark, [{"shop_id": 2, "platform": "lazada"}]))
+        publish(commit)
+
+    monkeypatch.setattr(Commit, "_publish", overtaken)
+    authorize(dataset, client(), spark.createDataFrame([(1, "shopee", "code-1")], ["shop_id", "platform", "code"]))
+    assert rows(dataset.read(TOKEN_SAVES), "access_token") == [("good-1",), ("good-2",)]
+
+
 def test_consent_urls_name_the_application_but_not_its_secret():
     for platform, key_name in [("shopee", "partner_id"), ("lazada", "client_id")]:
         url = consent_url(client(), platform, "https://shop.example/back?a=b")
