@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.functions.text import has_id, non_empty
+from shelfsync.operators.frames import constant_rows, union_all
 from shelfsync.schemas import PRODUCT_KEY
 
+_TOTAL = "all"
+
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 
@@ -29,10 +32,13 @@ def distinct_counts(staged: DataFrame) -> DataFrame:
     daily = staged.groupBy("store_id", F.col("extracted_at").cast("date").alias("day")).agg(
         *(F.hll_sketch_agg(value, _REGISTER_BITS).alias(name) for name, value in counted.items())
     )
-    totals = daily.cube("store_id", "day").agg(
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
-    )
-    return totals.withColumn("day", F.col("day").cast("string")).fillna("all", ["store_id", "day"])
+    # One row of nulls counts for nothing, and keeps the grand total there even without any record.
+    rows = union_all([daily, constant_rows(staged.sparkSession, "store_id", [_TOTAL])])
+    for name in ("store_id", "day"):
+        own = F.coalesce(F.col(name).cast("string"), F.lit(_TOTAL))
+        rows = rows.withColumn(name, F.explode(F.array(own, F.lit(_TOTAL))))
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted)
+    return rows.groupBy("store_id", "day").agg(*estimates)
 
 
 def frequent_barcodes(products: DataFrame, share: float = 0.002) -> DataFrame:

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from shelfsync.functions.json import json_integer
 from shelfsync.functions.text import has_id, id_text
 from shelfsync.ingest.envelopes import OK, parse_pages
-from shelfsync.ingest.feeds import LAZADA, PRODUCT_FEEDS, SHOPEE_DETAIL
+from shelfsync.ingest.feeds import LAZADA, PRODUCT_FEEDS, SHOPEE_DETAIL, SHOPEE_LIST
 from shelfsync.ingest.normalize import has_warehouses, shopee_stock_text
-from shelfsync.ingest.records import RECORD_KEY, feed_records, listed_details
+from shelfsync.ingest.records import RECORD_KEY, feed_records, keep_listed
 from shelfsync.operators.keyed import latest
 from shelfsync.schemas import PAGE_KEY, PRODUCT_KEY
 
+# What pages must be validated with for the reports on stock.
+STOCK_FEEDS = (SHOPEE_LIST, SHOPEE_DETAIL.only("stock_info_v2"), LAZADA.only("skus"))
+
 _JSON_TYPES = {
     dict: "object",
     list: "array",
@@ -33,23 +36,22 @@ _JSON_TYPES = {
 def _stock_sources(validated: DataFrame) -> DataFrame:
     """Per Shopee and Lazada record: the `field` and `raw_value` that its stock comes from, and all `amounts`."""
     record = F.col("record")
-    shopee = listed_details(validated).select(
-        *RECORD_KEY,
-        id_text(F.col("item_id")).alias("platform_id"),
+    columns = [*RECORD_KEY, "item_id", id_text(F.col("item_id")).alias("platform_id")]
+    shopee = feed_records(validated, SHOPEE_DETAIL).select(
+        *columns,
         F.lit("shopee").alias("store_id"),
         F.when(has_warehouses(record), "stock").otherwise("total_available_stock").alias("field"),
         shopee_stock_text(record).alias("raw_value"),
         F.col("record.stock_info_v2.seller_stock.stock").alias("amounts"),
     )
     lazada = feed_records(validated, LAZADA).select(
-        *RECORD_KEY,
-        id_text(json_integer(record["item_id"])).alias("platform_id"),
+        *columns,
         F.lit("lazada").alias("store_id"),
         F.lit("quantity").alias("field"),
         F.get("record.skus.quantity", 0).alias("raw_value"),
         F.col("record.skus.quantity").alias("amounts"),
     )
-    return shopee.unionByName(lazada)
+    return keep_listed(shopee, validated).unionByName(lazada).drop("item_id")
 
 
 def unreadable_stock(validated: DataFrame) -> DataFrame:
@@ -142,6 +144,6 @@ def first_raw_records(pages: DataFrame) -> DataFrame:
         json_integer(F.get(SHOPEE_DETAIL.name, 0)["item_id"]).alias("item_id"),
         F.get_json_object("body", f"$.{SHOPEE_DETAIL.container}.{SHOPEE_DETAIL.records}[0]").alias("text"),
     )
-    filled = parse_pages(pages, [SHOPEE_DETAIL], with_records=True).where("record_count > 0")
+    filled = parse_pages(pages, [SHOPEE_DETAIL.only()], with_records=True).where("record_count > 0")
     first = filled.select("run_id", record.alias("record")).groupBy("run_id").agg(F.min("record").alias("first"))
     return first.select("run_id", "first.page_no", "first.item_id", indent("first.text").alias("record_json"))

@@ -13,22 +13,22 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions.json import json_integer
 from shelfsync.functions.text import first_non_empty, id_text
-from shelfsync.ingest.feeds import LAZADA, REDMART
-from shelfsync.ingest.records import RECORD_KEY, feed_records, listed_details
+from shelfsync.ingest.feeds import LAZADA, REDMART, SHOPEE_DETAIL, Feed
+from shelfsync.ingest.records import RECORD_KEY, feed_records, keep_listed
 from shelfsync.operators.frames import union_all
-from shelfsync.schemas import PLATFORMS, RAW_ID_COLUMN
+from shelfsync.schemas import PLATFORMS
 
 # What Shopee sends as the trade code of goods that have none.
 _NO_GTIN = ("", "00")
 
 
-def _flatten(records: DataFrame, platform: str, raw_id: Column, **listing: Column) -> DataFrame:
-    return records.select(
+def _flatten(validated: DataFrame, feed: Feed, **listing: Column) -> DataFrame:
+    return feed_records(validated, feed).select(
         *RECORD_KEY,
-        id_text(raw_id).alias("platform_id"),
+        id_text(F.col(feed.id_field)).alias("platform_id"),
         *(value.alias(name) for name, value in listing.items()),
-        F.lit(platform).alias("store_id"),
-        raw_id.alias(RAW_ID_COLUMN[platform]),
+        F.lit(feed.platform).alias("store_id"),
+        feed.id_field,
     )
 
 
@@ -48,24 +48,23 @@ def shopee_stock_text(record: Column) -> Column:
 def shopee_products(validated: DataFrame) -> DataFrame:
     """The shop's own code stands in for a missing trade code. The first image counts even if it is empty."""
     record = F.col("record")
-    return _flatten(
-        listed_details(validated),
-        "shopee",
-        raw_id=F.col("item_id"),
+    details = _flatten(
+        validated,
+        SHOPEE_DETAIL,
         product_name=record["item_name"],
         barcode=F.when(~record["gtin_code"].isin(*_NO_GTIN), record["gtin_code"]).otherwise(record["item_sku"]),
         image_url=F.get(record["image"]["image_url_list"], 0),
         stock=json_integer(shopee_stock_text(record)),
     )
+    return keep_listed(details, validated)
 
 
 def redmart_products(validated: DataFrame) -> DataFrame:
     """The first barcode counts even if it is empty. Redmart delivers neither images nor stock."""
     record = F.col("record")
     return _flatten(
-        feed_records(validated, REDMART),
-        "redmart",
-        raw_id=json_integer(record["rpc"]),
+        validated,
+        REDMART,
         product_name=record["title"],
         barcode=F.get(record["barcodes"], 0),
         image_url=F.lit(None).cast("string"),
@@ -78,9 +77,8 @@ def lazada_products(validated: DataFrame) -> DataFrame:
     record = F.col("record")
     variant = F.get(record["skus"], 0)
     return _flatten(
-        feed_records(validated, LAZADA),
-        "lazada",
-        raw_id=json_integer(record["item_id"]),
+        validated,
+        LAZADA,
         product_name=record["attributes"]["name"],
         barcode=variant["SellerSku"],
         image_url=first_non_empty(variant["Images"]),

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions.json import json_integer
 from shelfsync.functions.numbers import quotient
-from shelfsync.ingest.feeds import SHOPEE_DETAIL, SHOPEE_LIST, Feed
-from shelfsync.operators.keyed import having_keys
+from shelfsync.functions.text import id_text
+from shelfsync.ingest.feeds import LAZADA, REDMART, SHOPEE_DETAIL, SHOPEE_LIST, Feed
+from shelfsync.operators.frames import union_all
+from shelfsync.operators.keyed import lookup
 from shelfsync.operators.ordered import OrderedGroups, position, sum_before
 from shelfsync.storage import materialize
 
@@ -21,13 +23,15 @@ DETAIL_BATCH_SIZE = 50
 
 
 def accepted_pages(validated: DataFrame, feed: Feed) -> DataFrame:
+    """The pages of one feed that may be loaded."""
     return validated.where((F.col("feed") == feed.name) & F.col("accepted"))
 
 
 def feed_records(validated: DataFrame, feed: Feed) -> DataFrame:
-    """One row for each `record` on the accepted pages of a feed, at its position `pos` from 0."""
+    """One row for each `record` on the accepted pages of a feed, with its position `pos` from 0 and its id."""
     records = F.posexplode(feed.name).alias("pos", "record")
-    return accepted_pages(validated, feed).select("run_id", "page_no", "shop_id", records)
+    exploded = accepted_pages(validated, feed).select("run_id", "page_no", "shop_id", records)
+    return exploded.withColumn(feed.id_field, json_integer(F.col("record")[feed.id_field]))
 
 
 def _active_ids() -> Column:
@@ -39,9 +43,8 @@ def _active_ids() -> Column:
 
 def listed_ids(validated: DataFrame) -> DataFrame:
     """The active item ids that each Shopee run listed. An id listed twice has two rows."""
-    entries = feed_records(validated, SHOPEE_LIST).where(F.col("record.item_status") == ACTIVE_STATUS)
-    ids = entries.select(*RECORD_KEY, "shop_id", json_integer(F.col("record.item_id")).alias("item_id"))
-    return ids.where(F.col("item_id").isNotNull())
+    is_listed = (F.col("record.item_status") == ACTIVE_STATUS) & F.col("item_id").isNotNull()
+    return feed_records(validated, SHOPEE_LIST).where(is_listed).select(*RECORD_KEY, "shop_id", "item_id")
 
 
 def summarize_runs(validated: DataFrame) -> DataFrame:
@@ -55,20 +58,29 @@ def summarize_runs(validated: DataFrame) -> DataFrame:
     )
 
 
-def listed_details(validated: DataFrame) -> DataFrame:
-    """The Shopee detail records whose `item_id` their own run listed.
+def keep_listed(details: DataFrame, validated: DataFrame) -> DataFrame:
+    """Of rows made from Shopee's detail records, those whose `item_id` their own run listed.
 
     A record without id cannot be matched. It is kept if the run listed anything, since otherwise no detail
     would have been asked for.
     """
     asked = listed_ids(validated).select("run_id", F.explode(F.array("item_id", F.lit(None))).alias("item_id"))
-    details = feed_records(validated, SHOPEE_DETAIL).withColumn("item_id", json_integer(F.col("record.item_id")))
-    return having_keys(details, asked, ["run_id", "item_id"])
+    # The optimizer would move a semi join ahead of the flattening, and so shuffle the whole nested records.
+    return lookup(details, asked.distinct(), ["run_id", "item_id"], "inner")
+
+
+def loaded_ids(validated: DataFrame) -> DataFrame:
+    """The `run_id` and `platform_id` of every record that a sync loads."""
+    shopee = keep_listed(feed_records(validated, SHOPEE_DETAIL), validated)
+    records = {SHOPEE_DETAIL: shopee, **{feed: feed_records(validated, feed) for feed in (REDMART, LAZADA)}}
+    return union_all(
+        rows.select("run_id", id_text(F.col(feed.id_field)).alias("platform_id")) for feed, rows in records.items()
+    )
 
 
 def typed_details(validated: DataFrame) -> DataFrame:
     """The listed Shopee details in typed columns, before any fallback rule."""
-    return listed_details(validated).select(
+    details = feed_records(validated, SHOPEE_DETAIL).select(
         *RECORD_KEY,
         "item_id",
         "record.item_name",
@@ -78,6 +90,7 @@ def typed_details(validated: DataFrame) -> DataFrame:
         F.transform("record.stock_info_v2.seller_stock.stock", json_integer).alias("seller_stocks"),
         json_integer(F.col("record.stock_info_v2.total_available_stock")).alias("total_available_stock"),
     )
+    return keep_listed(details, validated)
 
 
 def plan_detail_batches(validated: DataFrame, batch_size: int = DETAIL_BATCH_SIZE) -> DataFrame:
@@ -107,10 +120,8 @@ def _in_batches(numbered: DataFrame, batch_size: int) -> DataFrame:
 
 def reconcile_details(validated: DataFrame) -> DataFrame:
     """The ids that a Shopee run listed but got no detail for, and those it got details for without listing."""
-    listed = listed_ids(validated).select("run_id", "item_id", "shop_id", F.lit(True).alias("listed"))
-    detailed = feed_records(validated, SHOPEE_DETAIL).select(
-        "run_id", json_integer(F.col("record.item_id")).alias("item_id"), "shop_id", F.lit(False).alias("listed")
-    )
+    listed = listed_ids(validated).withColumn("listed", F.lit(True))
+    detailed = feed_records(validated, SHOPEE_DETAIL).drop("record").withColumn("listed", F.lit(False))
     problem = F.when(F.bool_and("listed"), "missing_detail").when(~F.bool_or("listed"), "not_listed")
     return (
         listed.unionByName(detailed.where(F.col("item_id").isNotNull()))

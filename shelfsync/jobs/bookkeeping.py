@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfsync.catalog.history import versions
 from shelfsync.ingest.chain import rejected_pages, validate_pages
-from shelfsync.ingest.feeds import SHOPEE_LIST
-from shelfsync.ingest.normalize import product_records
-from shelfsync.ingest.records import listed_ids, summarize_runs
+from shelfsync.ingest.feeds import ID_FEEDS, SHOPEE_LIST
+from shelfsync.ingest.records import listed_ids, loaded_ids, summarize_runs
 from shelfsync.jobs.sync import QUARANTINE
 from shelfsync.monitoring.tokens import token_states
 from shelfsync.sinks.dataset import Dataset, Table
@@ -45,9 +44,9 @@ def quarantine(dataset: Dataset, pages: DataFrame) -> None:
 @scratch_scope()
 def audit_runs(dataset: Dataset, pages: DataFrame, runs: DataFrame) -> None:
     """Record for each run in `pages` what was fetched, rejected and extracted."""
-    validated = validate_pages(pages)
+    validated = validate_pages(pages, ID_FEEDS)
     counts = {"records": F.count("*"), "keys_written": F.count_distinct("platform_id")}
-    extracted = product_records(validated).groupBy("run_id").agg(*(each.alias(name) for name, each in counts.items()))
+    extracted = loaded_ids(validated).groupBy("run_id").agg(*(each.alias(name) for name, each in counts.items()))
     audit = (
         summarize_runs(validated)
         .join(extracted, "run_id", "left")

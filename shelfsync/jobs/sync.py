@@ -112,7 +112,10 @@ def _record_load(commit: Commit, runs: DataFrame, platforms: Sequence[str]) -> N
         F.count_if(F.col("ids_found") == 0).alias("runs_without_ids"),
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("pages", "rejected_pages")),
     )
-    commit.append(LOADS, totals)
+    for load in commit.append(LOADS, totals).collect():
+        log.info("%s: %d runs, %d of %d pages rejected", load.platform, load.runs, load.rejected_pages, load.pages)
+        if load.runs_without_ids:
+            log.warning("%s: %d runs listed no ids; see %s", load.platform, load.runs_without_ids, LOADED_RUNS.name)
 
 
 def check_load(dataset: Dataset, load: Load) -> None:

@@ -30,11 +30,12 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     """Join `rows`, among which one key may be hot, to a frame with one row per key. Null keys are equal.
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come straight from a
-    shuffle. An aggregate by the same columns does not, because its partitioning is reused. Joining on the
-    packed key gives both sides their own shuffle, and still allows a broadcast if `per_key` proves small.
+    shuffle. An aggregate by the same columns does not, because its partitioning is reused. A null-safe join
+    gives both sides their own shuffle, and still allows a broadcast if `per_key` proves small.
     """
-    packed = per_key.withColumn("_key", F.struct(*keys)).drop(*keys)
-    return rows.withColumn("_key", F.struct(*keys)).join(packed, "_key", how).drop("_key")
+    renamed = {name: f"_key_{name}" for name in keys}
+    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    return rows.join(per_key.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,69 +2,70 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsync.catalog.checks import check_loads
 from shelfsync.ingest import inspection, normalize, records
 from shelfsync.ingest.chain import validate_pages
-from shelfsync.ingest.feeds import SHOPEE_LIST, feeds_of
-from shelfsync.schemas import PLATFORMS
+from shelfsync.ingest.feeds import FEEDS, ID_FEEDS, SHOPEE_LIST, Feed, feeds_of
 from shelfsync.sources.tables import read_landed_pages, read_table
 
 
-def _validated(spark: SparkSession, data_dir: str, *platforms: str) -> DataFrame:
-    return validate_pages(read_landed_pages(spark, data_dir), feeds_of(platforms))
+def _validated(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DataFrame:
+    return validate_pages(read_landed_pages(spark, data_dir), feeds)
 
 
 def scan_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active item ids that each Shopee run listed."""
-    return records.listed_ids(validate_pages(read_landed_pages(spark, data_dir), [SHOPEE_LIST]))
+    return records.listed_ids(_validated(spark, data_dir, [SHOPEE_LIST]))
 
 
 def empty_id_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shopee runs that listed no active id and so load nothing, with how many of their pages were rejected."""
-    runs = records.summarize_runs(_validated(spark, data_dir, "shopee"))
+    runs = records.summarize_runs(_validated(spark, data_dir, feeds_of(["shopee"], ID_FEEDS)))
     return runs.where("ids_found = 0").select("run_id", "shop_id", "pages", "rejected_pages")
 
 
 def scan_item_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shopee's detail records in typed columns, for the ids that their run listed."""
-    return records.typed_details(_validated(spark, data_dir, "shopee"))
+    return records.typed_details(_validated(spark, data_dir, feeds_of(["shopee"])))
 
 
 def detail_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id lists of the detail calls that each Shopee run needs."""
-    return records.plan_detail_batches(validate_pages(read_landed_pages(spark, data_dir), [SHOPEE_LIST]))
+    return records.plan_detail_batches(_validated(spark, data_dir, [SHOPEE_LIST]))
 
 
 def list_detail_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shopee ids that were listed without a detail, or detailed without being listed."""
-    return records.reconcile_details(_validated(spark, data_dir, "shopee"))
+    return records.reconcile_details(_validated(spark, data_dir, feeds_of(["shopee"], ID_FEEDS)))
 
 
 def refetch_detail_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id lists of the calls that would fetch the details which each Shopee run lost."""
-    return records.plan_missing_details(_validated(spark, data_dir, "shopee"))
+    return records.plan_missing_details(_validated(spark, data_dir, feeds_of(["shopee"], ID_FEEDS)))
 
 
 def normalize_shopee(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shopee's listed details as common product records."""
-    return normalize.shopee_products(_validated(spark, data_dir, "shopee"))
+    return normalize.shopee_products(_validated(spark, data_dir, feeds_of(["shopee"])))
 
 
 def normalize_redmart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redmart's records as common product records."""
-    return normalize.redmart_products(_validated(spark, data_dir, "redmart"))
+    return normalize.redmart_products(_validated(spark, data_dir, feeds_of(["redmart"])))
 
 
 def normalize_lazada(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lazada's records as common product records."""
-    return normalize.lazada_products(_validated(spark, data_dir, "lazada"))
+    return normalize.lazada_products(_validated(spark, data_dir, feeds_of(["lazada"])))
 
 
 def normalize_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product records of all three marketplaces in one table, from a single pass over the pages."""
-    return normalize.product_records(_validated(spark, data_dir, *PLATFORMS))
+    return normalize.product_records(_validated(spark, data_dir, FEEDS))
 
 
 def check_each_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +75,12 @@ def check_each_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreadable_stock_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose stock loads as null because the marketplace sent something that is no integer."""
-    return inspection.unreadable_stock(_validated(spark, data_dir, "shopee", "lazada"))
+    return inspection.unreadable_stock(_validated(spark, data_dir, inspection.STOCK_FEEDS))
 
 
 def hidden_variant_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock that the catalog misses by keeping only a product's first variant or warehouse."""
-    return inspection.hidden_stock(_validated(spark, data_dir, "shopee", "lazada"))
+    return inspection.hidden_stock(_validated(spark, data_dir, inspection.STOCK_FEEDS))
 
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
