@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfsync.operators.frames import union_all
+from shelfsync.storage import materialize
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole row with the highest `order`, nulls lowest.
@@ -44,3 +47,16 @@ def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     Spark never splits the right side of a semi join, so that is reduced to its distinct keys first.
     """
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def new_rows(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One of the stored `rows` for each key that `known` lacks. This is for rows that are too wide to shuffle lightly.
+
+    The keys that are repeated or known are found from the key columns alone. If they are few, Spark broadcasts
+    them, and all other rows stay where they are scanned.
+    """
+    sightings = union_all([rows.select(*keys), known.select(*keys, F.lit(True).alias("known"))])
+    tally = sightings.groupBy(*keys).agg(F.count("*").alias("times"), F.count("known").alias("known"))
+    irregular = materialize(tally.where("times > 1"))
+    repeated = lookup(rows, irregular.where("known = 0"), keys, "left_semi").dropDuplicates(list(keys))
+    return lookup(rows, irregular, keys, "left_anti").unionByName(repeated)

@@ -115,7 +115,7 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as read back from the file archive, with the length and hash of its body."""
     archive = new_folder(spark, "archive")
-    land_pages(read_landed_pages(spark, data_dir), archive)
+    land_pages(read_table(spark, data_dir, "api_pages"), archive)
     return read_page_files(spark, archive).select(
         *PAGE_KEY,
         "shop_id",

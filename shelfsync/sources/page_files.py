@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsync.operators.keyed import new_rows
 from shelfsync.schemas import PAGE_KEY, TABLE_SCHEMAS
 from shelfsync.storage import Location
 
@@ -30,9 +31,10 @@ def stream_page_files(spark: SparkSession, archive: str, files_per_batch: int |
 
 def land_pages(pages: DataFrame, archive: str) -> None:
     """Add to the archive the pages that it lacks. Only the days that `pages` spans are looked at."""
-    dated = pages.dropDuplicates(PAGE_KEY).withColumn("fetch_date", F.col("fetched_at").cast("date"))
+    dated = pages.withColumn("fetch_date", F.col("fetched_at").cast("date"))
+    landed = dated.limit(0)
     if Location(pages.sparkSession, archive).exists():
         first, last = dated.agg(F.min("fetch_date"), F.max("fetch_date")).first()
         landed = read_page_files(pages.sparkSession, archive).where(F.col("fetch_date").between(first, last))
-        dated = dated.join(landed, PAGE_KEY, "left_anti")
-    dated.write.mode("append").options(**_OPTIONS).partitionBy("platform", "fetch_date").json(archive)
+    writer = new_rows(dated, landed, PAGE_KEY).write.mode("append").options(**_OPTIONS)
+    writer.partitionBy("platform", "fetch_date").json(archive)

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.functions.times import hour_start
 from shelfsync.ingest.envelopes import ERROR, MALFORMED, NOT_OBJECT, OK, UNEXPECTED, parse_pages
 from shelfsync.operators.frames import union_all
+from shelfsync.operators.keyed import new_rows
 from shelfsync.schemas import PAGE_KEY, TABLE_SCHEMAS
 from shelfsync.sinks.dataset import Commit, Dataset, Table
-from shelfsync.streaming.runner import append_new_pages, drain, within_runs_of
+from shelfsync.streaming.runner import drain, within_runs_of
 
 # A page that takes longer than this to land misses an hourly refresh.
 LANDING_DEADLINE = timedelta(hours=1)
@@ -42,7 +43,7 @@ def take_in_pages(dataset: Dataset, pages: DataFrame) -> None:
     """Store every page exactly once with its body, and mark those that landed late."""
 
     def apply(commit: Commit, batch: DataFrame) -> None:
-        append_new_pages(commit, PAGES, batch, within_runs_of(batch))
+        commit.append(PAGES, new_rows(batch, commit.read(PAGES).where(within_runs_of(batch)), PAGE_KEY))
 
     marks = {
         "body_bytes": F.octet_length("body").cast("bigint"),
@@ -56,7 +57,7 @@ def track_page_health(dataset: Dataset, pages: DataFrame) -> None:
 
     def apply(commit: Commit, batch: DataFrame) -> None:
         verdicts = parse_pages(batch).select(*PAGE_VERDICTS.columns)
-        added = append_new_pages(commit, PAGE_VERDICTS, verdicts, within_runs_of(batch)).select(
+        added = _append_unseen(commit, PAGE_VERDICTS, verdicts, within_runs_of(batch)).select(
             "feed",
             hour_start(F.col("fetched_at")).alias("hour_start"),
             F.lit(1).alias("pages"),
@@ -78,7 +79,7 @@ def track_unanswered(dataset: Dataset, requests: DataFrame, pages: DataFrame) ->
 
     def apply(commit: Commit, batch: DataFrame) -> None:
         nearby, is_request = within_runs_of(batch), F.col("request_id").isNotNull()
-        landed = append_new_pages(commit, LANDINGS, batch.where(~is_request).select(*LANDINGS.columns), nearby)
+        landed = _append_unseen(commit, LANDINGS, batch.where(~is_request).select(*LANDINGS.columns), nearby)
         reopened = commit.read(UNANSWERED).where(nearby).join(landed, PAGE_KEY, "left_semi")
         calls = reopened.unionByName(batch.where(is_request).drop("landed_at")).distinct()
         in_time = F.col("landed_at").between(F.col("sent_at"), F.col("sent_at") + F.lit(LANDING_DEADLINE))
@@ -87,3 +88,9 @@ def track_unanswered(dataset: Dataset, requests: DataFrame, pages: DataFrame) ->
 
     events = union_all([requests.select(*UNANSWERED.columns), pages.select(*LANDINGS.columns)])
     drain(events, dataset, "unanswered_requests", apply)
+
+
+def _append_unseen(commit: Commit, table: Table, facts: DataFrame, nearby: Column) -> DataFrame:
+    """Append the facts about each page that the table lacks among its rows `nearby`, and return those rows."""
+    unseen = facts.dropDuplicates(PAGE_KEY).join(commit.read(table).where(nearby), PAGE_KEY, "left_anti")
+    return commit.append(table, unseen)

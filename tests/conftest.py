@@ -6,11 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfsync.operators.ordered import ROWS_PER_RANGE_SETTING
 from shelfsync.session import build_session
 from shelfsync.sinks.dataset import Dataset
 from tests.awkward_tables import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import TINY_RANGES, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +45,5 @@ def dataset(spark, tmp_path) -> Dataset:
 
 @pytest.fixture
 def tiny_ranges(spark):
-    """Make a group of a few rows count as hot."""
-    with settings(spark, {ROWS_PER_RANGE_SETTING: "5"}):
+    with settings(spark, TINY_RANGES):
         yield

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -12,13 +13,18 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from shelfsync.operators.ordered import ROWS_PER_RANGE_SETTING
 from shelfsync.plans.sql import statement
 from shelfsync.schemas import TABLE_SCHEMAS
 
 NOON = datetime(2025, 3, 11, 12)
 
+# Makes a group of a few rows count as hot.
+TINY_RANGES = {ROWS_PER_RANGE_SETTING: "5"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -124,6 +130,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     assert found == wanted, f"unexpected: {list(found - wanted)[:3]}, missing: {list(wanted - found)[:3]}"
 
 
+def run_ahead(request: pytest.FixtureRequest, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run `check(name)` for all selected tests that use a fixture. Small queries go much faster a few at a time."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as threads:
+        return {name: threads.submit(check, name) for name in names}
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as it was executed."""
     result.collect()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfsync.operators import ordered
 from shelfsync.operators.graphs import connected_components, follow_to_roots, walk
 from shelfsync.operators.intervals import lowest_overlapping_id, sweep
-from shelfsync.operators.keyed import having_keys, latest, lookup
+from shelfsync.operators.keyed import having_keys, latest, lookup, new_rows
 from shelfsync.operators.similarity import _candidates, similar_names
 from tests.support import final_plan, rows, settings
 
@@ -38,6 +38,12 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
         assert "skew=true" in final_plan(having_keys(facts, facts, ["key"]))
 
 
+def test_new_rows_come_once_each(spark):
+    records = spark.createDataFrame([(key, key.upper()) for key in "abbbcdd"], "key string, text string")
+    known = spark.createDataFrame([(key,) for key in "cdee"], "key string")
+    assert rows(new_rows(records, known, ["key"])) == [("a", "A"), ("b", "B")]
+
+
 @pytest.fixture(params=["1000000", "3", "40"], ids=["whole groups", "tiny ranges", "wide ranges"])
 def any_range_width(spark, request):
     with settings(spark, {ordered.ROWS_PER_RANGE_SETTING: request.param}):

@@ -8,19 +8,34 @@ from shelfsync.plans import named_queries, streams
 from shelfsync.plans.sql import has_statement
 from shelfsync.plans.syncs import load_audit
 from shelfsync.streaming import replay
-from tests.support import assert_matches_sql
+from tests.support import TINY_RANGES, assert_matches_sql, run_ahead, settings
 
 STATED = {name: query for name, query in named_queries().items() if has_statement(name)}
 
 
+def comparison_on(spark, folder):
+    return lambda name: assert_matches_sql(STATED[name](spark, folder), folder, name)
+
+
+@pytest.fixture(scope="module")
+def sample_comparisons(request, spark, data_dir):
+    return run_ahead(request, comparison_on(spark, data_dir))
+
+
+@pytest.fixture(scope="module")
+def awkward_comparisons(request, spark, awkward_dir):
+    with settings(spark, TINY_RANGES):
+        return run_ahead(request, comparison_on(spark, awkward_dir))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_matches_sql(STATED[name](spark, data_dir), data_dir, name)
+def test_on_the_sample_tables(sample_comparisons, name):
+    sample_comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_with_hot_groups(spark, awkward_dir, tiny_ranges, name):
-    assert_matches_sql(STATED[name](spark, awkward_dir), awkward_dir, name)
+def test_on_awkward_tables_with_hot_groups(awkward_comparisons, name):
+    awkward_comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", [name for name, query in STATED.items() if query.__module__ == streams.__name__])
