@@ -23,6 +23,7 @@ _SHALLOW_SLICE = 1_000
 
 
 def page_size_of(platform: Column) -> Column:
+    """The records per page on a marketplace."""
     return F.when(platform == "shopee", SHOPEE_PAGE_SIZE).otherwise(DEFAULT_PAGE_SIZE).cast("bigint")
 
 

@@ -129,6 +129,7 @@ def collapse_loads(staged: DataFrame) -> DataFrame:
 
 
 def successful_runs(runs: DataFrame) -> DataFrame:
+    """The ids of the runs that reported success."""
     return runs.where(F.col("status") == "success").select("run_id")
 
 

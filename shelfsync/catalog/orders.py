@@ -14,6 +14,7 @@ STATE_ORDER = ["update_time", "order_status", "create_time"]
 
 
 def current_states(states: DataFrame) -> DataFrame:
+    """Each order's latest state."""
     return latest(states, ORDER_KEY, STATE_ORDER)
 
 

@@ -29,6 +29,7 @@ def parse_iso_time(text: Column) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
+    """The seconds from `start` to `end`, with their fraction."""
     return (end - start).cast("decimal(24, 6)").cast("double")
 
 
@@ -38,4 +39,5 @@ def hour_start(time: Column) -> Column:
 
 
 def date_of_unix_time(seconds: Column) -> Column:
+    """The UTC date of a time in Unix seconds."""
     return F.date_add(F.lit(_EPOCH.date()), F.floor(seconds / _SECONDS_PER_DAY).try_cast("int"))

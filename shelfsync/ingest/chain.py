@@ -60,4 +60,4 @@ def rejected_pages(validated: DataFrame, pages: DataFrame) -> DataFrame:
     Their keys are stored first, so that Spark knows whether it can broadcast them and leave the bodies in place.
     """
     rejected = materialize(validated.where("not accepted").select(*PAGE_KEY, "verdict", "accepted"))
-    return rejections(pages.join(rejected, PAGE_KEY))
+    return rejections(lookup(pages, rejected, PAGE_KEY, "inner"))

@@ -34,6 +34,8 @@ class Quality:
 
 @dataclass(frozen=True)
 class Prediction:
+    """A model's scores, and its quality on held-out examples."""
+
     scores: DataFrame
     quality: Quality
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows with the given columns, in a form that the optimizer removes from joins and unions."""
     return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
 
 

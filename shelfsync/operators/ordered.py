@@ -151,6 +151,7 @@ class OrderedGroups:
     def _with_range(self, rows: DataFrame) -> DataFrame:
         """Number the ranges of hot groups from 1 by binary search in their cuts. Other groups are range 0."""
         found = F.col("_range")
+        # There are about four cuts per shuffle partition, however large the input.
         ranged = rows.join(F.broadcast(self._cuts), self.keys, "left")
         ranged = ranged.withColumn("_range", F.col("_cuts").isNotNull().cast("int"))
         for bit in reversed(range(self._most_cuts.bit_length())):

@@ -11,6 +11,7 @@ from shelfsync.storage import new_folder
 
 
 def empty_dataset(spark: SparkSession) -> Dataset:
+    """A dataset in a new folder below the shared one."""
     return Dataset(spark, new_folder(spark, "dataset"))
 
 

@@ -26,6 +26,7 @@ def _steps(name: str) -> dict[str, str]:
 
 
 def has_statement(name: str) -> bool:
+    """Whether there is a file `NAME.sql`."""
     return resources.files(__name__).joinpath(f"{name}.sql").is_file()
 
 

@@ -94,6 +94,7 @@ def wave_ends(answers: DataFrame) -> DataFrame:
 
 
 def kept_pages(answers: DataFrame, ends: DataFrame) -> DataFrame:
+    """A wave's answers without the guesses beyond its `wave_ends`."""
     last_pages = ends.select(*CHAIN_KEY, F.col("page_no").alias("last_page"))
     return lookup(answers, last_pages, CHAIN_KEY, "inner").where("page_no <= last_page").drop("last_page")
 

@@ -12,6 +12,7 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the input table `name` lies."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
@@ -21,6 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several input tables, in the order of their names."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
