@@ -26,14 +26,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table `api_pages`, ready for parsing on all cores.
+def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """The `rows` that were read from `path`, ready for costly work on all cores.
 
-    A large table is parsed where it is scanned, so that raw bodies never cross a shuffle. Only one that is
+    A large table is worked on where it is scanned, so that its texts never cross a shuffle. Only one that is
     too small to give every core a split is spread first.
     """
-    pages = read_table(spark, data_dir, "api_pages")
-    cores = spark.sparkContext.defaultParallelism
-    if Location(spark, table_path(data_dir, "api_pages")).size() < cores * _SMALLEST_SPLIT_BYTES:
-        return pages.repartition(cores)
-    return pages
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if Location(rows.sparkSession, path).size() < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
+def read_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `api_pages`, ready for parsing on all cores."""
+    return on_all_cores(read_table(spark, data_dir, "api_pages"), table_path(data_dir, "api_pages"))

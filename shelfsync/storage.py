@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -28,6 +27,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri}/{name}")
 
+    def qualified(self) -> str:
+        """The address with its scheme and host, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -49,10 +52,13 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file. An existing one is never overwritten."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
@@ -64,14 +70,16 @@ class Location:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share, as named by `spark.checkpoint.dir`."""
+    """The folder that all executors share, as named by `spark.checkpoint.dir`.
+
+    A session without that setting gets a folder of its own in the SQL warehouse, which goes when the session ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfsync-"))
+    own = SessionFolder(spark, spark.conf.get("spark.sql.warehouse.dir"), "session")
+    context.setCheckpointDir(own.uri)
     return context.getCheckpointDir()
 
 
@@ -80,15 +88,29 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/shelfsync/{label}-{uuid.uuid4().hex}"
 
 
-class ScratchFolder(Location):
-    """A new folder for intermediate results. It goes when the enclosing `scratch_scope` or the session ends."""
+class SessionFolder(Location):
+    """A new folder below `parent`, which goes when the session ends."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, new_folder(spark, "scratch"))
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/shelfsync/{label}-{uuid.uuid4().hex}")
         self.make_folder()
         self._files.deleteOnExit(self._path)
+
+
+class ScratchFolder(SessionFolder):
+    """A new folder for intermediate results. It goes when the enclosing `scratch_scope` or the session ends."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, shared_folder(spark), "scratch")
         _made_in_scope.get([]).append(self)
 
+    def store(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Compute `rows` into this folder and read them back. They outlive any scope that is opened after it."""
+        folder = f"{self.uri}/rows"
+        # Dictionaries take a fifth of the time, and make the rows look smaller than they are in a broadcast.
+        rows.write.option("parquet.enable.dictionary", False).parquet(folder, partitionBy=partition_by)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
     def _discard(self) -> None:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
@@ -113,11 +135,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     That cuts the lineage, survives lost executors, lets later steps prune columns, and tells the optimizer
     the true size, so that it broadcasts the result only if it is small.
     """
-    spark = rows.sparkSession
-    folder = f"{ScratchFolder(spark).uri}/rows"
-    # Dictionaries take a fifth of the time, and make the rows look smaller than they are in a broadcast.
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return ScratchFolder(rows.sparkSession).store(rows, partition_by)
 
 
 def materialize_all(*frames: DataFrame, partition_by: str | None = None) -> list[DataFrame]:
