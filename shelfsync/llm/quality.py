@@ -22,7 +22,7 @@ from shelfsync.llm.tasks import Batches, column_function, each_row, map_batches
 from shelfsync.storage import materialize, scratch_scope
 
 _EXAMPLES_PER_TASK = 5_000
-_SHAPE_VALUE = 0.3
+_SHAPE_VALUE = 0.6
 # Stands in place of a feature in the row that tells how many examples a task had.
 _EXAMPLES = -1
 
@@ -60,9 +60,9 @@ class Features:
 class Ftrl:
     """The learning rate `alpha / (beta + root of a feature's squared gradients)`, and the penalties on weights."""
 
-    alpha: float = 0.5
-    beta: float = 0.1
-    l1: float = 0.02
+    alpha: float = 4.0
+    beta: float = 0.5
+    l1: float = 0.1
     l2: float = 0.01
 
     def weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
