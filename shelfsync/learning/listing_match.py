@@ -16,8 +16,6 @@ from shelfsync.storage import materialize
 # One labelled pair in this many, chosen by its id, is held out for testing.
 _TEST_EVERY = 5
 
-_MOST_STRAY_WORDS = 3
-
 
 def _side(products: DataFrame, side: str) -> DataFrame:
     words = F.split(F.upper(F.lower(F.coalesce("product_name", F.lit("")))), r"[\s\p{Z}]+")
@@ -53,8 +51,8 @@ def _features() -> dict[str, Column]:
         "named": named,
         "shared_words": 1 - F.try_divide(strays[0] + strays[1], lengths[0] + lengths[1]),
         "both_have_strays": F.least(*strays) > 0,
-        "fewer_strays": F.least(*strays, F.lit(_MOST_STRAY_WORDS)),
-        "more_strays": F.least(F.greatest(*strays), F.lit(_MOST_STRAY_WORDS)),
+        "fewer_strays": F.log1p(F.least(*strays)),
+        "more_strays": F.log1p(F.greatest(*strays)),
         "numbers_conflict": numbers[0] & numbers[1],
         "number_missing": numbers[0] | numbers[1],
     }

@@ -1,109 +1,153 @@
 """Kinds of goods, learned from product names alone.
 
 Two names of one kind often share no word: a wok is not called a kettle. But their words keep the same company.
-So words are first placed by which other words they occur with, a name is put in the mean direction of its words,
-and k-means groups the names. This is spectral clustering of the vocabulary; see von Luxburg, "A Tutorial on
-Spectral Clustering" (2007). Only counts of words are shuffled, never the products.
+So every word starts with random numbers, and again and again takes the mean of the names that it occurs in. What
+survives is what sets groups of words apart (Lin and Cohen, "Power Iteration Clustering", 2010). A name is put in the
+mean direction of its words, and k-means groups the names.
+
+All words take part, and their vectors stay in DataFrames. Only a square of one row per dimension is collected.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsync.operators.frames import union_all
-from shelfsync.storage import materialize
+from shelfsync.operators.keyed import lookup
+from shelfsync.storage import ScratchFolder, materialize, scratch_scope
 
-# The model knows this many of the most frequent words. That bounds all that is collected or broadcast here.
-VOCABULARY_SIZE = 1_000
+_WORD_BREAK = r"[^\p{L}\p{M}\p{N}]+"
 
-_MOST_CLUSTERS = 64
-_LEAST_USES = 2
-_LABEL_WORDS = 4
+# A word is made of letters, which leaves out sizes and model codes.
+_WORD = r"\A[\p{L}\p{M}]+\z"
 
-_WORD_BREAK = r"[^\p{L}\p{M}\p{N}]+"
+_LABEL_WORDS = 4
+_PASSES = 7
 
-# Only words made of letters are learned, which leaves out sizes and model codes.
-_TELLING_WORD = r"\A[\p{L}\p{M}]{2,}\z"
+# Dimensions are doubled while the weakest keeps this share of the second strongest, or the kinds fill this share.
+_FIRST_DIMENSIONS = 32
+_CROWDED = 0.75
 
 
 def cluster_names(products: DataFrame, clusters: int | None = None, seed: int = 0) -> DataFrame:
     """Every product with a `cluster_id`, and a `cluster_label` of the words that are most typical of the cluster.
 
-    Both are null for a product whose name has no known word. The number of `clusters` is learned unless given.
+    Both are null only for a product whose name has no word. The number of `clusters` is learned unless given. Names
+    with the same words count once, so a name that is listed very often is neither a hot key nor a kind of its own.
     """
-    listed = products.select("platform_id", "store_id", "product_name")
-    words = F.array_distinct(F.split(F.lower("product_name"), _WORD_BREAK))
-    names = materialize(listed.withColumn("words", F.coalesce(words, F.array())))
-    vocabulary = _vocabulary(names)
-    if len(vocabulary) < 3:
-        return listed.withColumns({"cluster_id": F.lit(None).cast("int"), "cluster_label": F.lit(None).cast("string")})
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary["word"].to_pylist(), "words", "counts")
-    names = counter.transform(names).select(*listed.columns, F.unwrap_udt("counts")["indices"].alias("word_nos"))
-    word_vectors = _place_words(_count_company(names, len(vocabulary)), clusters)
-    points = materialize(_place_names(names, word_vectors))
-
-    has_words = F.array_size("word_nos") > 0
-    means = KMeans(k=word_vectors.shape[1], seed=seed, maxIter=15, tol=0.01, predictionCol="cluster_id")
-    assigned = means.fit(points.where(has_words)).transform(points.where(has_words))
-    labelled = assigned.join(F.broadcast(_labels(assigned, vocabulary)), "cluster_id")
-    return union_all([labelled, points.where(~has_words)]).select(*listed.columns, "cluster_id", "cluster_label")
-
-
-def _vocabulary(names: DataFrame) -> pa.Table:
-    uses = names.select(F.explode("words").alias("word")).where(F.col("word").rlike(_TELLING_WORD))
-    counted = uses.groupBy("word").agg(F.count("*").alias("uses"))
-    frequent = counted.where(F.col("uses") >= _LEAST_USES).orderBy(F.desc("uses"), "word").limit(VOCABULARY_SIZE)
-    words = frequent.toArrow()
-    return words.append_column("word_no", pa.array(range(len(words)), pa.int32()))
-
-
-def _count_company(names: DataFrame, words: int) -> np.ndarray:
-    """For every two words of the vocabulary, the number of names that have both."""
-    pairs = names.select(F.explode("word_nos").alias("a"), "word_nos").select("a", F.explode("word_nos").alias("b"))
-    counts = pairs.where("a < b").groupBy("a", "b").count().toArrow()
-    together = np.zeros((words, words))
-    together[counts["a"].to_numpy(), counts["b"].to_numpy()] = counts["count"].to_numpy()
-    return together + together.T
-
-
-def _place_words(together: np.ndarray, dimensions: int | None) -> np.ndarray:
-    """One vector per word, from the leading eigenvectors. By default, those before the widest gap in strength."""
-    # The root keeps one prolific seller's wording from passing for a kind of goods.
-    affinity = np.sqrt(together)
+    pieces = F.split(F.lower(F.coalesce("product_name", F.lit(""))), _WORD_BREAK)
+    words = F.sort_array(F.array_distinct(F.filter(pieces, lambda piece: piece.rlike(_WORD))))
+    columns = ["platform_id", "store_id", "product_name"]
+    listed = materialize(products.select(*columns, words.alias("words")).withColumn("name", F.xxhash64("words")))
+    result = ScratchFolder(products.sparkSession)
+    with scratch_scope():
+        names = listed.select("name", "words").distinct()
+        uses = materialize(names.select("name", F.size("words").alias("size"), F.explode("words").alias("word")))
+        kinds = result.store(_kinds(uses, clusters, seed))
+    return lookup(listed, kinds, ["name"]).select(*columns, "cluster_id", "cluster_label")
+
+
+def _kinds(uses: DataFrame, clusters: int | None, seed: int) -> DataFrame:
+    """Each `name` with its cluster, given a row for each `word` of a name of `size` words."""
+    words = materialize(uses.groupBy("word").agg(F.count("*").alias("uses"), F.sum(1 / F.col("size")).alias("share")))
+    mean_uses, names = words.agg(F.avg("uses"), F.sum("share")).first()
+    if not names:
+        return uses.select("name", F.lit(0).alias("cluster_id"), F.lit("").alias("cluster_label"))
     # The added mean keeps small cliques of rare words from claiming dimensions of their own.
-    degree = affinity.sum(axis=1)
-    scale = 1 / np.sqrt(degree + degree.mean() + 1)
-    strengths, axes = np.linalg.eigh(affinity * np.outer(scale, scale))
-    if dimensions is None:
-        gaps_after_first = -np.diff(strengths[::-1][1 : _MOST_CLUSTERS + 1])
-        dimensions = int(gaps_after_first.argmax()) + 2
-    return (axes * strengths)[:, -dimensions:] * scale[:, None]
-
-
-def _place_names(names: DataFrame, word_vectors: np.ndarray) -> DataFrame:
-    vectors = names.sparkSession.createDataFrame(pa.table({"vectors": [word_vectors.tolist()]})).scalar()
-    total = F.aggregate(
-        "word_nos",
-        F.array_repeat(F.lit(0.0), word_vectors.shape[1]),
-        lambda so_far, word_no: F.zip_with(so_far, F.col("vectors")[word_no], lambda a, b: a + b),
-    )
-    summed = names.withColumn("vectors", vectors).withColumn("sum", array_to_vector(total))
-    return Normalizer(inputCol="sum", outputCol="features").transform(summed).select(*names.columns, "features")
-
-
-def _labels(assigned: DataFrame, vocabulary: pa.Table) -> DataFrame:
+    weighted = words.select("word", "share", (F.col("uses") + mean_uses).alias("weight"))
+    dimensions = max(_FIRST_DIMENSIONS, 2 * (clusters or 0))
+    while True:
+        vectors, strengths, axes = _place_words(uses, weighted, dimensions, seed)
+        learned = int(np.argmax(-np.diff(strengths[1:]))) + 2 if len(strengths) > 2 else 2
+        is_crowded = len(strengths) == dimensions and max(strengths[-1] / strengths[1], learned / dimensions) > _CROWDED
+        # With more kinds than that, each would have fewer names than there are kinds.
+        if clusters or not is_crowded or dimensions**2 > names:
+            break
+        dimensions *= 2
+    count = clusters or learned
+    points = materialize(_place_names(uses, vectors, axes[:, :count]))
+    means = KMeans(k=count, seed=seed, maxIter=15, tol=0.01, predictionCol="cluster_id").fit(points)
+    assigned = materialize(means.transform(points).select("name", "cluster_id"))
+    return lookup(assigned, _labels(uses.join(assigned, "name"), words), ["cluster_id"])
+
+
+def _coordinates(vectors: DataFrame) -> list[str]:
+    return [column for column in vectors.columns if column.startswith("x")]
+
+
+def _place_words(
+    uses: DataFrame, words: DataFrame, dimensions: int, seed: int
+) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The words' vectors, and the strengths and directions of the axes in them, the strongest first.
+
+    An axis's strength is how much of it a pass leaves, which the sizes of the last two passes tell.
+    """
+    start = (f"xxhash64(word, {seed}, {number}) / pow(2, 63) AS x{number}" for number in range(dimensions))
+    passes = [words.selectExpr("*", *start)]
+    for _ in range(_PASSES):
+        passes.append(materialize(_take_company(uses, passes[-1])))
+    before, after = (_second_moments(vectors) for vectors in passes[-2:])
+    sizes, directions = np.linalg.eigh(before)
+    is_there = sizes > 1e-12 * sizes[-1]
+    whitening = directions[:, is_there] / np.sqrt(sizes[is_there])
+    squares, turns = np.linalg.eigh(whitening.T @ after @ whitening)
+    return passes[-1], np.sqrt(np.abs(squares[::-1])), (whitening @ turns)[:, ::-1]
+
+
+def _take_company(uses: DataFrame, vectors: DataFrame) -> DataFrame:
+    """One pass. A word counts half in its own names, so that being rare does not make it stand out."""
+    axes = _coordinates(vectors)
+    means = (F.expr(f"avg({axis}) AS {axis}") for axis in axes)
+    names = uses.join(vectors, "word").groupBy("name").agg(F.collect_list("word").alias("words"), *means)
+    own = vectors.selectExpr("word", "share", "weight", *(f"-share / 2 * {axis} AS {axis}" for axis in axes))
+    company = union_all([own, names.select(F.explode("words").alias("word"), *axes)]).groupBy("word")
+    sums = (F.expr(f"sum({axis}) / max(weight) AS {axis}") for axis in axes)
+    return company.agg(F.max("share").alias("share"), F.max("weight").alias("weight"), *sums)
+
+
+def _second_moments(vectors: DataFrame) -> np.ndarray:
+    """For every two coordinates, the weighted sum of their products over all words."""
+    axes = _coordinates(vectors)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.array([batch[axis].to_numpy() for axis in axes])
+            moments = ((values * batch["weight"].to_numpy()) @ values.T).ravel()
+            yield pa.record_batch({"cell": np.arange(len(moments)), "moment": moments})
+
+    cells = vectors.select("weight", *axes).mapInArrow(multiply, "cell long, moment double")
+    summed = cells.groupBy("cell").sum("moment").toArrow().sort_by("cell")
+    return summed[1].to_numpy().reshape(len(axes), len(axes))
+
+
+def _place_names(uses: DataFrame, vectors: DataFrame, directions: np.ndarray) -> DataFrame:
+    """Each name as a point on the unit sphere in `features`."""
+    axes = _coordinates(vectors)
+
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = np.array([column.to_numpy() for column in batch.columns[1:]]).T @ directions
+            lengths = np.maximum(np.linalg.norm(points, axis=1, keepdims=True), np.finfo(float).tiny)
+            bounds = np.arange(len(points) + 1, dtype=np.int32) * points.shape[1]
+            listed = pa.ListArray.from_arrays(bounds, (points / lengths).ravel())
+            yield pa.record_batch({"name": batch["name"], "point": listed})
+
+    turned = uses.join(vectors, "word").groupBy("name").sum(*axes).mapInArrow(turn, "name long, point array<double>")
+    return turned.select("name", array_to_vector("point").alias("features"))
+
+
+def _labels(assigned_uses: DataFrame, words: DataFrame) -> DataFrame:
     """Name each cluster by the words that are frequent in it and rare outside."""
-    counts = assigned.withColumn("word_no", F.explode("word_nos")).groupBy("cluster_id", "word_no").count()
-    known = F.broadcast(assigned.sparkSession.createDataFrame(vocabulary))
+    counts = assigned_uses.groupBy("cluster_id", "word").count()
     typicality = F.col("count") * F.pow(F.col("count") / F.col("uses"), 2)
     rank = F.row_number().over(Window.partitionBy("cluster_id").orderBy(typicality.desc(), "word"))
-    best = counts.join(known, "word_no").withColumn("rank", rank).where(F.col("rank") <= _LABEL_WORDS)
+    best = counts.join(words, "word").withColumn("rank", rank).where(F.col("rank") <= _LABEL_WORDS)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
     return best.groupBy("cluster_id").agg(F.array_join(in_order, " ").alias("cluster_label"))

@@ -42,7 +42,7 @@ def _features() -> dict[str, Column]:
         return amount / (amount + stock)
 
     features = {
-        "log_stock": F.log(F.least(stock, F.lit(10_000))),
+        "log_stock": F.log(stock),
         "usual_pressure": against_stock(usual_sales),
         "recent_pressure": against_stock(F.coalesce(sold, usual_sales)),
         "peak_pressure": against_stock(F.greatest(sold, F.col("most_sold_earlier"))),

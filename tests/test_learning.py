@@ -13,6 +13,7 @@ from shelfsync.learning.classifier import MODEL_QUALITY, Quality, report_quality
 from shelfsync.learning.listing_match import score_pairs
 from shelfsync.learning.name_clusters import cluster_names
 from shelfsync.learning.stockout import stockout_risks
+from shelfsync.plans.models import cluster_product_names
 from shelfsync.plans.sql import statement
 from shelfsync.sources.tables import read_table, read_tables
 from tests.support import NOON, frame, page, product, query_sql, redmart_body, rows
@@ -94,6 +95,28 @@ def test_names_cluster_by_kind_and_not_by_brand_or_colour(spark, clusters):
     assert all(set(label.split()) <= set(" ".join(kinds[kind]).split()) for kind, _, label in groups)
 
 
+@pytest.mark.parametrize(("kinds", "words", "names"), [(20, 120, 400), (70, 12, 80)])
+def test_every_word_counts_and_every_kind_is_found(spark, kinds, words, names):
+    def name(kind):
+        digits = " ".join(f"{kind:03d}{number:03d}" for number in random.sample(range(words), 4))
+        return digits.translate(str.maketrans("0123456789", "abcdefghij"))
+
+    random = Random(7)
+    listed = [product(f"{kind} {n}", product_name=name(kind)) for kind in range(kinds) for n in range(names)]
+    clustered = cluster_names(frame(spark, "products", [*listed, product("lone", product_name="Unique")]))
+    *found, (_, lone_cluster) = rows(clustered, "platform_id", "cluster_id")
+    groups = {(key.split()[0], cluster) for key, cluster in found}
+    assert len(groups) == len({cluster for _, cluster in groups} - {None}) == kinds and lone_cluster is not None
+
+
+def test_the_sample_catalog_falls_into_kinds_that_share_no_label_word(spark, data_dir):
+    clustered = cluster_product_names(spark, data_dir)
+    assert clustered.where(r"cluster_id is null and product_name rlike '(^| )\\p{L}+( |$)'").isEmpty()
+    kinds = rows(clustered.groupBy("cluster_label").count().dropna())
+    labels = [word for label, _ in kinds for word in label.split()]
+    assert 5 <= len(kinds) <= 20 and len(set(labels)) == len(labels) and min(count for _, count in kinds) > 20
+
+
 def test_runs_are_abnormal_by_their_own_accounts_standard(spark):
     slow, thin, failing = 3, 16, 18
     runs, pages, requests = [], [], []
