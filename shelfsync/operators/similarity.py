@@ -4,9 +4,13 @@ Names meet only through equi-joins on signatures. The longer name of a pair deci
 
 * Short names are signed with every set that remains after leaving out up to two words. How many words each
   side leaves out is part of the signature, so only truly similar names meet, however common their words are.
-* Longer names would have too many such sets. They are signed with their rarest words, by the prefix filter
-  of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). Two words must agree
-  where a name has few enough pairs of them, and one word beyond that.
+* Longer names would have too many such sets. Their words are dealt by hash into more groups than two similar
+  names can have differences, so one group is the same in both (Arasu et al., "Efficient Exact Set-Similarity
+  Joins", 2006). They also share one of their rarest words (Xiao et al., "Efficient Similarity Joins for Near
+  Duplicate Detection", 2008). A signature is one of each, which keeps apart names from one template as well as
+  names without rare words. It includes the number of groups, so names of different lengths do not meet.
+
+Very long names are first dealt into slices that stand for them, which keeps their signatures linear in number.
 """
 
 from __future__ import annotations
@@ -33,8 +37,8 @@ _OWN_PART_OF_SHORTER = (1 - THRESHOLD) / (1 + THRESHOLD)
 # Up to this many words, a name holds no more than two that a similar name lacks.
 _LONGEST_SHORT = int(3 / (1 - THRESHOLD)) - 1
 
-# Up to this many words, a name has under two hundred pairs of rare words.
-_LONGEST_PAIRED = 60
+# Up to this many words, a name has under two thousand signatures.
+_LONGEST_UNSLICED = 100
 
 
 def similar_names(names: DataFrame) -> DataFrame:
@@ -59,7 +63,8 @@ def similar_names(names: DataFrame) -> DataFrame:
 
 def _candidates(names: DataFrame) -> DataFrame:
     """Pairs of ids `(a, b)`. Each name has signatures for being the `shorter` of a pair, and the `longer`."""
-    signed = _sign_by_omission(names).unionByName(_sign_by_rare_words(names))
+    slices = _slices(names)
+    signed = _sign_by_omission(slices).unionByName(_sign_by_groups(slices))
     shorter = signed.select("id", F.explode_outer("shorter").alias("signature"))
     longer = signed.select(F.col("id").alias("other"), F.explode_outer("longer").alias("signature"))
     # Size estimates ignore how many signatures a name has, so they must not decide for a broadcast.
@@ -67,6 +72,33 @@ def _candidates(names: DataFrame) -> DataFrame:
     return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
+def _part_of(size: Column, part: Fraction) -> Column:
+    return quotient(size * part.numerator, part.denominator).cast("int")
+
+
+def _dealt_to(words: Column | str, number: Column, count: Column, purpose: str) -> Column:
+    """The words that a hash deals to place `number` of `count`."""
+    return F.filter(words, lambda word: F.pmod(F.xxhash64(word, F.lit(purpose)), count) == number)
+
+
+def _slices(names: DataFrame) -> DataFrame:
+    """Each name in as many slices as it needs itself, and as a longer partner may need. Most have just one.
+
+    The similarity of two names is a weighted mean of those of their slices, so one pair of slices reaches it.
+    """
+
+    def needed_for(size: Column) -> Column:
+        return F.pow(2, F.ceil(F.log2(F.greatest(size / _LONGEST_UNSLICED, F.lit(1))))).cast("int")
+
+    size, count = F.col("size"), F.col("slices")
+    counts = F.array_distinct(F.array(needed_for(size), needed_for(_part_of(size, 1 / THRESHOLD))))
+    dealt = F.transform(F.sequence(F.lit(0), count - 1), lambda number: _dealt_to("words", number, count, "slice"))
+    sliced = names.withColumn("slices", F.explode(counts)).select(
+        "id", F.explode(F.when(count == 1, F.array("words")).otherwise(dealt)).alias("words")
+    )
+    return sliced.withColumn("size", F.array_size("words"))
+
+
 def _pair_hashes(words: Column) -> Column:
     """One hash for every two of a name's words."""
 
@@ -94,42 +126,38 @@ def _sign_by_omission(names: DataFrame) -> DataFrame:
     )
 
 
-def _sign_by_rare_words(names: DataFrame) -> DataFrame:
-    """Signatures from the front of each name's words, sorted by rarity.
+def _sign_by_groups(names: DataFrame) -> DataFrame:
+    """Every group of a name's words, combined with each of its rarest words.
 
-    If the shorter name has at most k words to itself, the longer has one of its k + 1 rarest words. Pair each of
-    those with one of the next k + 1, and the longer also has both words of some pair.
+    If a name has at most k words to itself, the rarest word that it shares is among its k + 1 rarest.
     """
-    words, size = F.col("words"), F.col("size")
+    words, size, groups = F.col("words"), F.col("size"), F.col("groups")
 
-    def part_of_size(part: Fraction) -> Column:
-        return quotient(size * part.numerator, part.denominator).cast("int")
+    def groups_for(longer_size: Column) -> Column:
+        return _part_of(longer_size, 2 * _OWN_PART_OF_SHORTER) + 1
 
-    def only_if(wanted: Column, signatures: Column) -> Column:
-        return F.when(wanted, signatures).otherwise(F.array())
+    def with_group(word: Column) -> Column:
+        return word.bitwiseXOR(F.col("group"))
 
-    own = part_of_size(_OWN_PART_OF_SHORTER)
-    pairs = F.zip_with(F.slice(words, 1, own + 1), F.slice(words, own + 2, own + 1), lambda a, b: a.bitwiseXOR(b))
-    shorter = F.concat(
-        only_if(size <= _LONGEST_PAIRED, pairs),
-        only_if(size >= _shortest_partner(_LONGEST_PAIRED + 1), F.slice(words, 1, own + 1)),
-    )
-    word_reach = part_of_size(1 - THRESHOLD) + 1
-    pair_reach = part_of_size(1 - THRESHOLD + THRESHOLD * _OWN_PART_OF_SHORTER) + 2
-    longer = F.when(size > _LONGEST_PAIRED, F.slice(words, 1, word_reach)).when(
-        size > _LONGEST_SHORT, _pair_hashes(F.slice(words, 1, pair_reach))
-    )
-    ranked = _rarest_first(names.where(size >= _shortest_partner(_LONGEST_SHORT + 1)))
-    return ranked.select("id", shorter.alias("shorter"), longer.alias("longer"))
+    def signatures(own_part: Fraction) -> Column:
+        return F.transform(F.slice(words, 1, _part_of(size, own_part) + 1), with_group)
 
+    def digest(number: Column) -> Column:
+        return F.xxhash64(groups, number, _dealt_to(words, number, groups, "group"))
 
-def _shortest_partner(size: int) -> int:
-    return math.ceil(size * THRESHOLD)
+    fewest, most = groups_for(F.greatest(size, F.lit(_LONGEST_SHORT + 1))), groups_for(_part_of(size, 1 / THRESHOLD))
+    longer = F.when((size > _LONGEST_SHORT) & (groups == fewest), signatures(1 - THRESHOLD))
+    return (
+        _rarest_first(names.where(size >= math.ceil((_LONGEST_SHORT + 1) * THRESHOLD)))
+        .withColumn("groups", F.explode(F.sequence(fewest, most)))
+        .withColumn("group", F.explode(F.transform(F.sequence(F.lit(0), groups - 1), digest)))
+        .select("id", signatures(_OWN_PART_OF_SHORTER).alias("shorter"), longer.alias("longer"))
+    )
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
-    """Sort the words of each name by the number of names that have them."""
-    uses = names.select("id", "size", F.explode("words").alias("word"))
+    """Sort the words of each name or slice by the number of those that have them."""
+    uses = names.withColumn("slice", F.xxhash64("words")).withColumn("word", F.explode("words"))
     counted = lookup(uses, uses.groupBy("word").count(), ["word"], "inner")
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))
-    return counted.groupBy("id", "size").agg(by_rarity["word"].alias("words"))
+    by_rarity = F.sort_array(F.collect_set(F.struct("count", "word")))
+    return counted.groupBy("id", "size", "slice").agg(by_rarity["word"].alias("words"))

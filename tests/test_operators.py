@@ -3,6 +3,7 @@
 from itertools import combinations, groupby
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,9 +154,9 @@ def test_overlaps(spark, any_range_width):
 
 def test_similar_names_of_every_length(spark):
     random = Random(5)
-    vocabulary = [f"w{number}" for number in range(160)]
+    vocabulary = [f"w{number}" for number in range(600)]
     names = {"w1", "w1 w1"}
-    for size in [*range(2, 22), 30, 47, 48, 49, 55, 59, 60, 61, 62, 75, 120]:
+    for size in [*range(2, 22), 30, 47, 48, 49, 55, 59, 60, 61, 62, 75, 90, 101, 120, 210, 450]:
         base = random.sample(vocabulary, size)
         for _ in range(14):
             kept = random.sample(base, size - random.randint(0, size // 5 + 1))
@@ -170,3 +171,11 @@ def test_similar_names_of_every_length(spark):
 def test_names_from_one_template_do_not_meet_unless_similar(spark, shared, own):
     words = [F.xxhash64(F.lit(word)) for word in range(shared)] + [F.xxhash64("id", F.lit(word)) for word in range(own)]
     assert _candidates(spark.range(300).withColumns({"words": F.array(*words), "size": F.lit(len(words))})).isEmpty()
+
+
+@pytest.mark.parametrize(("names", "size"), [(8_000, 20), (600, 150)])
+def test_long_names_without_rare_words_hardly_meet(spark, names, size):
+    random = Random(8)
+    vocabulary = [random.getrandbits(63) for _ in range(10 * size)]
+    listed = pa.table({"id": range(names), "words": [random.sample(vocabulary, size) for _ in range(names)]})
+    assert _candidates(spark.createDataFrame(listed).repartition(8).withColumn("size", F.lit(size))).count() < 5 * names
