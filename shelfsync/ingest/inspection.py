@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -12,25 +10,19 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions.json import json_integer
 from shelfsync.functions.text import has_id, id_text
-from shelfsync.ingest.envelopes import OK, parse_pages
-from shelfsync.ingest.feeds import LAZADA, PRODUCT_FEEDS, SHOPEE_DETAIL, SHOPEE_LIST
+from shelfsync.ingest.envelopes import parse_pages
+from shelfsync.ingest.feeds import LAZADA, PRODUCT_FEEDS, SHOPEE_DETAIL, SHOPEE_LIST, in_feeds
 from shelfsync.ingest.normalize import has_warehouses, shopee_stock_text
+from shelfsync.ingest.raw_json import count_paths, indented, raw_records
 from shelfsync.ingest.records import RECORD_KEY, feed_records, keep_listed
-from shelfsync.operators.keyed import latest
+from shelfsync.operators.keyed import latest, new_rows
 from shelfsync.schemas import PAGE_KEY, PRODUCT_KEY
+from shelfsync.shipping import ship_package
 
 # What pages must be validated with for the reports on stock.
 STOCK_FEEDS = (SHOPEE_LIST, SHOPEE_DETAIL.only("stock_info_v2"), LAZADA.only("skus"))
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+_PAGES_AT_ONCE = 500
 
 
 def _stock_sources(validated: DataFrame) -> DataFrame:
@@ -81,69 +73,46 @@ def hidden_stock(validated: DataFrame) -> DataFrame:
 def field_census(pages: DataFrame) -> DataFrame:
     """Every path and JSON type that occurs inside product records, with how often and since when.
 
-    No schema can describe fields that nobody knows yet, so the records of a page are walked in Python. A
-    page leaves that step as a few dozen counts, and Spark drops the copies and adds up the rest.
+    No schema can describe fields that nobody knows yet, so each body is parsed in Python, and only there. Hundreds
+    of pages leave that step as a few dozen counts, which Spark adds up.
     """
-    places = {feed.name: (feed.container, feed.records) for feed in PRODUCT_FEEDS}
-
-    def visit(value: object, path: str, found: list[tuple[str, str]]) -> None:
-        found.append((path, _JSON_TYPES[type(value)]))
-        if isinstance(value, dict):
-            for name, inner in value.items():
-                visit(inner, f"{path}.{name}", found)
-        elif isinstance(value, list):
-            for inner in value:
-                visit(inner, f"{path}[]", found)
-
-    def count_page(feed: str, body: str) -> list[tuple[str, str, int, int]]:
-        container, field = places[feed]
-        payload = json.loads(body)[container][field]
-        occurrences, records = Counter(), Counter()
-        for record in payload if isinstance(payload, list) else [payload]:
-            found = []
-            for name, value in record.items() if isinstance(record, dict) else ():
-                visit(value, name, found)
-            occurrences.update(found)
-            records.update(set(found))
-        return [(*place, times, records[place]) for place, times in occurrences.items()]
+    feeds = {feed.name: feed for feed in PRODUCT_FEEDS}
 
     def count_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts = [count_page(feed, body) for feed, body in zip(batch["feed"], batch.pop("body"))]
-            owners = batch.loc[batch.index.repeat([len(page) for page in counts])].reset_index(drop=True)
-            names = ["path", "json_type", "occurrences", "records"]
-            yield owners.join(pd.DataFrame([row for page in counts for row in page], columns=names))
-
-    good = parse_pages(pages, PRODUCT_FEEDS).where(F.col("verdict") == OK).select(*PAGE_KEY, "fetched_at", "body")
-    counted = good.mapInPandas(
+            for (name, _), some in batch.groupby(["feed", batch.index // _PAGES_AT_ONCE]):
+                records = [raw_records(feeds[name], body) for body in some["body"]]
+                if any(map(any, records)):
+                    yield count_paths(records, some["fetched_at"].to_numpy()).assign(feed=name)
+
+    ship_package(pages.sparkSession)
+    product_pages = pages.where(in_feeds(PRODUCT_FEEDS))
+    once = new_rows(product_pages, product_pages.limit(0), PAGE_KEY).select("feed", "fetched_at", "body")
+    counted = once.mapInPandas(
         count_pages,
-        "run_id bigint, feed string, page_no bigint, fetched_at timestamp_ntz, "
-        "path string, json_type string, occurrences bigint, records bigint",
+        "feed string, path string, json_type string, occurrences bigint, records bigint, "
+        "first_at timestamp_ntz, last_at timestamp_ntz",
     )
-    return (
-        counted.distinct()
-        .groupBy("feed", "path", "json_type")
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("records").alias("records"),
-            F.min("fetched_at").alias("first_at"),
-            F.max("fetched_at").alias("last_at"),
-        )
+    return counted.groupBy("feed", "path", "json_type").agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.sum("records").alias("records"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
     )
 
 
 def first_raw_records(pages: DataFrame) -> DataFrame:
-    """The first detail record of each Shopee run as indented JSON, with all its fields, known or not."""
+    """The first detail record of each Shopee run as indented JSON, with all its fields, known or not.
+
+    It is taken from the page's own text, so every number is spelled as it was sent.
+    """
 
     @F.pandas_udf("string")
-    def indent(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: json.dumps(json.loads(text), indent=2, ensure_ascii=False), na_action="ignore")
+    def first_record(bodies: pd.Series) -> pd.Series:
+        return bodies.map(lambda body: indented(raw_records(SHOPEE_DETAIL, body)[0]))
 
-    record = F.struct(
-        "page_no",
-        json_integer(F.get(SHOPEE_DETAIL.name, 0)["item_id"]).alias("item_id"),
-        F.get_json_object("body", f"$.{SHOPEE_DETAIL.container}.{SHOPEE_DETAIL.records}[0]").alias("text"),
-    )
+    ship_package(pages.sparkSession)
+    page = F.struct("page_no", json_integer(F.get(SHOPEE_DETAIL.name, 0)["item_id"]).alias("item_id"), "body")
     filled = parse_pages(pages, [SHOPEE_DETAIL.only()], with_records=True).where("record_count > 0")
-    first = filled.select("run_id", record.alias("record")).groupBy("run_id").agg(F.min("record").alias("first"))
-    return first.select("run_id", "first.page_no", "first.item_id", indent("first.text").alias("record_json"))
+    first = filled.groupBy("run_id").agg(F.min(page).alias("first"))
+    return first.select("run_id", "first.page_no", "first.item_id", first_record("first.body").alias("record_json"))

@@ -11,7 +11,7 @@ from shelfsync.ingest.envelopes import describe_unexpected, page_verdicts
 from shelfsync.ingest.feeds import feeds_of
 from shelfsync.plans.records import raw_record_dump
 from shelfsync.plans.sql import statement
-from tests.support import details_body, frame, lazada_body, listing_body, page, query_sql, redmart_body, rows
+from tests.support import NOON, details_body, frame, lazada_body, listing_body, page, query_sql, redmart_body, rows
 
 
 def validated(spark, *pages):
@@ -155,6 +155,32 @@ def test_a_raw_record_is_indented_and_unescaped(spark):
     ]
 
 
+def test_a_raw_record_keeps_half_an_emoji_and_every_digit(spark):
+    record = r'{"item_name": "Tea \ud83d", "sizes": [1e400, 0.12345678901234567890123, [], {}]}'
+    pages = [page("shopee_detail", '{"response": {"item_list": [%s]}}' % record)]
+    sizes = ["  1e400,", "  0.12345678901234567890123,", "  [],", "  {}"]
+    expected = "\n  ".join(["{", r'"item_name": "Tea \ud83d",', '"sizes": [', *sizes, "]"]) + "\n}"
+    assert rows(inspection.first_raw_records(frame(spark, "api_pages", pages)), "record_json") == [(expected,)]
+
+
+def test_fields_are_counted_by_path_and_type_on_good_pages_only(spark):
+    later = NOON.replace(hour=13)
+    first = page("lazada", lazada_body({"item_id": 1, "skus": [{"Images": ["a", "b", None]}, {}]}, {"item_id": "2"}))
+    lone = page("lazada", {"data": {"products": {"item_id": 3.5, "\ud83d": True}}}, page_no=2, fetched_at=later)
+    bad = [{**lazada_body({"unseen": 1}), "code": 0}, '{"data": {"products": [{"unseen": NaN}]}}', "[]", None]
+    pages = [first, first, lone, *(page("lazada", body, run_id) for run_id, body in enumerate(bad, 2))]
+    assert rows(inspection.field_census(frame(spark, "api_pages", pages)).drop("feed")) == [
+        (r"\ud83d", "boolean", 1, 1, later, later),
+        ("item_id", "number", 2, 2, NOON, later),
+        ("item_id", "string", 1, 1, NOON, NOON),
+        ("skus", "array", 1, 1, NOON, NOON),
+        ("skus[]", "object", 2, 1, NOON, NOON),
+        ("skus[].Images", "array", 1, 1, NOON, NOON),
+        ("skus[].Images[]", "null", 1, 1, NOON, NOON),
+        ("skus[].Images[]", "string", 2, 1, NOON, NOON),
+    ]
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 def test_raw_records_parse_back_to_their_source(spark, request, tables):
     folder = request.getfixturevalue(tables)
