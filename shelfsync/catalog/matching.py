@@ -17,6 +17,8 @@ from shelfsync.operators.keyed import latest, lookup
 from shelfsync.schemas import EXTRACTION_ORDER, PLATFORMS, PRODUCT_KEY
 from shelfsync.storage import materialize
 
+_NAME_KEY = ["shop_id", "store_id", "folded_name"]
+
 
 def _in_store(store: str) -> Column:
     return F.col("store_id") == store
@@ -111,18 +113,23 @@ def borrow_images(products: DataFrame, store: str = "redmart") -> DataFrame:
     )
 
 
+def _named_listings(staged: DataFrame) -> DataFrame:
+    named = with_costly_column(
+        shop_listings(staged, "product_name", "barcode"), "folded_name", fold_name(F.col("product_name"))
+    )
+    return named.where(F.col("folded_name") != "").select(*_NAME_KEY, "platform_id", "barcode")
+
+
 def repeated_listings(staged: DataFrame) -> DataFrame:
     """One row for each listing whose folded name its shop uses more than once in that store.
 
     `listings` and `barcodes` count the listings and the distinct barcodes under the name.
     """
-    name_key = ["shop_id", "store_id", "folded_name"]
-    named = shop_listings(staged, "product_name", "barcode").withColumn("folded_name", fold_name(F.col("product_name")))
-    listings = materialize(named.select(*name_key, "platform_id", "barcode")).where(F.col("folded_name") != "")
-    names = listings.groupBy(*name_key).agg(
+    listings = materialize(_named_listings(staged))
+    names = listings.groupBy(*_NAME_KEY).agg(
         F.count("*").alias("listings"), F.count_distinct("barcode").alias("barcodes")
     )
-    return lookup(listings, names.where("listings > 1"), name_key, "inner")
+    return lookup(listings, names.where("listings > 1"), _NAME_KEY, "inner")
 
 
 def repeated_names(staged: DataFrame) -> DataFrame:
@@ -130,11 +137,12 @@ def repeated_names(staged: DataFrame) -> DataFrame:
 
     A name's ids must fit in one row here. Use `repeated_listings` if a shop may repeat a name millions of times.
     """
-    return (
-        repeated_listings(staged)
-        .groupBy("shop_id", "store_id", "folded_name", "listings")
-        .agg(F.sort_array(F.collect_list("platform_id")).alias("platform_ids"), F.max("barcodes").alias("barcodes"))
-    )
+    names = _named_listings(staged).groupBy(*_NAME_KEY)
+    return names.agg(
+        F.count("*").alias("listings"),
+        F.sort_array(F.collect_list("platform_id")).alias("platform_ids"),
+        F.array_size(F.collect_set("barcode")).cast("bigint").alias("barcodes"),
+    ).where("listings > 1")
 
 
 def product_families(products: DataFrame) -> DataFrame:
