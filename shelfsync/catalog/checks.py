@@ -13,6 +13,8 @@ from shelfsync.schemas import PLATFORMS
 
 REQUIRED_FIELDS = ("platform_id", "product_name")
 
+_COUNTERS = ["product_count", *(f"null_{name}" for name in REQUIRED_FIELDS)]
+
 VERDICT_SCHEMA = (
     "check_name string, store_id string, passed boolean, severity string, product_count bigint, "
     "null_platform_id bigint, null_product_name bigint, skipped boolean, description string"
@@ -21,14 +23,27 @@ VERDICT_SCHEMA = (
 
 def run_checks(products: DataFrame, stores: Sequence[str] = PLATFORMS) -> DataFrame:
     """Check in one scan that each of `stores` has products, and that their required fields are filled."""
-    checked = products.where(F.col("store_id").isin(*stores)).withColumn("is_product", F.lit(True))
-    # One row that is no product for each store gives even an empty store its verdicts.
-    rows = union_all([checked, constant_rows(products.sparkSession, "store_id", stores)])
-    counts = rows.groupBy("store_id").agg(
-        F.count("is_product").alias("product_count"),
-        *(F.count_if(F.col("is_product") & F.col(name).isNull()).alias(f"null_{name}") for name in REQUIRED_FIELDS),
-    )
-    return counts.select(F.inline(F.array(_not_empty(), _required_fields())))
+    return judge_counters(counters(products), stores)
+
+
+def counters(products: DataFrame, sign: int = 1) -> DataFrame:
+    """What each product adds to the counters of its store, or with a negative `sign` what it takes away."""
+    nulls = ((F.isnull(name).cast("int") * sign).alias(f"null_{name}") for name in REQUIRED_FIELDS)
+    return products.select("store_id", F.lit(sign).alias("product_count"), *nulls)
+
+
+def counters_behind(verdicts: DataFrame) -> DataFrame:
+    """The counters of each store from which `verdicts` were made."""
+    return verdicts.select("store_id", *_COUNTERS).dropna()
+
+
+def judge_counters(counted: DataFrame, stores: Sequence[str] = PLATFORMS) -> DataFrame:
+    """The verdicts on the sums of each store's counters."""
+    # One row without counters for each store gives even an empty store its verdicts.
+    all_stores = constant_rows(counted.sparkSession, "store_id", stores)
+    rows = union_all([counted.where(F.col("store_id").isin(*stores)), all_stores])
+    sums = rows.groupBy("store_id").agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTERS))
+    return sums.select(F.inline(F.array(_not_empty(), _required_fields())))
 
 
 def _verdict(

@@ -1,13 +1,14 @@
 """The stored catalog, and the rule by which records enter it: per product key, the latest record wins whole.
 
-Every row remembers where it came from in the bookkeeping column `_origin`, and a record replaces only a row
-of lower origin. That makes a merge repeatable and independent of the order in which loads arrive. Rows that
-were installed rather than loaded have no origin, and count as older than any record.
+Every row remembers where it came from in the bookkeeping column `_origin`, and a record never replaces a row of
+higher origin. That makes a merge repeatable and independent of the order in which loads arrive. A record that is
+sent again has the same origin as its row and replaces it, so a correction takes effect. Rows that were installed
+rather than loaded have no origin, and count as older than any record.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,10 @@ from shelfsync.storage import materialize
 
 ORIGIN = "_origin"
 ORIGIN_TYPE = "struct<run_id bigint, page_no bigint, pos bigint>"
+ARRIVAL = "_arrival"
+
+# The one order in which a product's rows compete. The values decide only where a load contradicts itself.
+PRECEDENCE = [ORIGIN, ARRIVAL, *LISTING_FIELDS]
 
 CATALOG = Table("products", f"{COMPACT_SCHEMA}, {ORIGIN} {ORIGIN_TYPE}", key=PRODUCT_KEY, partition_by="store_id")
 
@@ -47,10 +52,14 @@ def from_staged(staged: DataFrame) -> DataFrame:
     return _as_catalog_rows(staged, F.struct("run_id", F.lit(0), "seq"))
 
 
+def in_arrival_order(*rows: DataFrame) -> DataFrame:
+    """The catalog rows of all frames with the columns of `PRECEDENCE`, by which later frames win ties."""
+    return union_all(each.withColumn(ARRIVAL, F.lit(number)) for number, each in enumerate(rows))
+
+
 def winners(*rows: DataFrame) -> DataFrame:
     """The latest of all the given catalog rows for each product key. At equal origins the later frame wins."""
-    numbered = union_all(each.withColumn("_frame", F.lit(number)) for number, each in enumerate(rows))
-    return latest(numbered, PRODUCT_KEY, [ORIGIN, "_frame"]).drop("_frame")
+    return latest(in_arrival_order(*rows), PRODUCT_KEY, PRECEDENCE).drop(ARRIVAL)
 
 
 def install_catalog(dataset: Dataset, products: DataFrame) -> None:
@@ -65,17 +74,24 @@ def read_catalog(dataset: Dataset) -> DataFrame:
     return stored.select(*(name for name in PRODUCT_COLUMNS if name in stored.columns))
 
 
-def is_large_load(commit: Commit, records: int) -> bool:
-    """Whether merging that many records is cheaper by rewriting the catalog than by looking up their rows."""
-    return records * _STORED_BYTES_PER_RECORD >= commit.size(CATALOG)
+def is_large_load(commit: Commit, records: int, stores: Sequence[str] | None = None) -> bool:
+    """Whether merging that many records is cheaper by rewriting `stores` than by looking up their rows."""
+    return records * _STORED_BYTES_PER_RECORD >= commit.size(CATALOG, stores)
 
 
-def merge(commit: Commit, incoming: DataFrame) -> None:
-    """Merge stored rows, which are cheap to count, in the way that suits their number."""
-    if is_large_load(commit, incoming.count()):
-        merge_bulk(commit, incoming)
-    else:
-        merge_increment(commit, incoming)
+def merge(commit: Commit, incoming: DataFrame, records: Mapping[str, int] | None = None) -> None:
+    """Merge each store's rows in the way that suits their number. Both ways give the same catalog.
+
+    `records` bounds the rows of each store, and is counted unless given. A store without any is not touched.
+    """
+    if records is None:
+        records = dict(incoming.groupBy("store_id").count().collect())
+    touched = [store for store, count in records.items() if count]
+    large = [store for store in touched if is_large_load(commit, records[store], [store])]
+    small = [store for store in touched if store not in large]
+    for merge_stores, stores in [(merge_bulk, large), (merge_increment, small)]:
+        if stores:
+            merge_stores(commit, incoming.where(F.col("store_id").isin(stores)), stores)
 
 
 def merge_bulk(commit: Commit, incoming: DataFrame, stores: Sequence[str] | None = None) -> None:
@@ -86,12 +102,17 @@ def merge_bulk(commit: Commit, incoming: DataFrame, stores: Sequence[str] | None
     commit.replace(CATALOG, winners(commit.read(CATALOG, stores), incoming), stores)
 
 
-def merge_increment(commit: Commit, incoming: DataFrame) -> None:
+def merge_increment(commit: Commit, incoming: DataFrame, stores: Sequence[str] | None = None) -> None:
     """Merge a load that is small beside the catalog. The catalog is only scanned, and only winners are written."""
-    held = having_keys(commit.read(CATALOG), incoming, PRODUCT_KEY)
-    met = winners(incoming).join(held.select(*PRODUCT_KEY, F.col(ORIGIN).alias("held")), PRODUCT_KEY, "left")
-    newer = met.where(F.col("held").isNull() | (F.col(ORIGIN) > F.col("held")))
-    commit.upsert(CATALOG, newer.select(*incoming.columns))
+    commit.upsert(CATALOG, replacements(commit.read(CATALOG, stores), incoming).drop("replaced"))
+
+
+def replacements(catalog: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming rows among the `winners`, each with the row that it `replaced`, which is null for a new product."""
+    held = having_keys(catalog, incoming, PRODUCT_KEY).select(*PRODUCT_KEY, F.struct("*").alias("replaced"))
+    met = winners(incoming).join(held, PRODUCT_KEY, "left")
+    is_outdated = F.col(ORIGIN) < F.col("replaced")[ORIGIN]
+    return met.where(~is_outdated.eqNullSafe(True)).select(*incoming.columns, "replaced")
 
 
 def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:

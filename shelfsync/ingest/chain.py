@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.ingest.envelopes import OK, parse_pages
 from shelfsync.ingest.feeds import CHAINED_FEEDS, FEEDS, Feed, in_feeds
+from shelfsync.operators.frames import union_all
 from shelfsync.operators.keyed import lookup
 from shelfsync.schemas import PAGE_KEY
 from shelfsync.storage import materialize
@@ -22,14 +23,23 @@ CHAIN_KEY = ["run_id", "feed"]
 
 
 def validate_pages(pages: DataFrame, feeds: Sequence[Feed] = FEEDS, with_records: bool = True) -> DataFrame:
-    """One row per page of `feeds`, with the columns of `parse_pages` and `mark_accepted` but without its body.
+    """`validate_parsed` for the pages of `feeds`."""
+    return validate_parsed(parse_pages(pages, feeds, with_records))
+
+
+def without_good_bodies(parsed: DataFrame) -> DataFrame:
+    """Parsed pages in the form in which they are stored: only those that are not ok keep their text."""
+    return parsed.withColumn("body", F.when(F.col("verdict") != OK, F.col("body")))
+
+
+def validate_parsed(parsed: DataFrame) -> DataFrame:
+    """One row per page, with the columns of `parse_pages` and `mark_accepted`, and a `body` only if it is bad.
 
     The bodies are parsed once, and the result is stored straight from the scan. The few pages that are repeated
     or not reached are then found from the key columns alone. If their list is small, Spark broadcasts it and
     the records do not move at all. If not, they are shuffled once, by page, so a huge run is no hot key.
     """
-    parsed = parse_pages(pages, feeds, with_records).drop("body")
-    stored = materialize(parsed.withColumn("copy", F.monotonically_increasing_id()))
+    stored = materialize(without_good_bodies(parsed).withColumn("copy", F.monotonically_increasing_id()))
     copies = stored.groupBy(*PAGE_KEY).agg(F.min("copy").alias("first_copy"), F.count("*").alias("copies"))
     stops = stored.where("stops").groupBy(*CHAIN_KEY).agg(first_stop())
     irregular = materialize(lookup(copies, stops, CHAIN_KEY).where("copies > 1 or page_no > stop_page").drop("copies"))
@@ -54,10 +64,17 @@ def rejections(marked: DataFrame) -> DataFrame:
     return marked.where("not accepted").select(*PAGE_KEY, "shop_id", "fetched_at", reason, "body").distinct()
 
 
+def is_cut_off() -> Column:
+    """Whether a marked page is good in itself, but comes after paging stopped."""
+    return (F.col("verdict") == OK) & ~F.col("reached")
+
+
 def rejected_pages(validated: DataFrame, pages: DataFrame) -> DataFrame:
-    """The `rejections` among validated pages, whose text is looked up in the landed `pages`.
+    """The `rejections` among validated pages. Only the text of those that are cut off is looked up in `pages`.
 
     Their keys are stored first, so that Spark knows whether it can broadcast them and leave the bodies in place.
     """
-    rejected = materialize(validated.where("not accepted").select(*PAGE_KEY, "verdict", "accepted"))
-    return rejections(lookup(pages, rejected, PAGE_KEY, "inner"))
+    cut_off = materialize(validated.where(is_cut_off()).select(*PAGE_KEY, "verdict", "accepted"))
+    later_pages = pages.where(in_feeds(CHAINED_FEEDS) & (F.col("page_no") > 1))
+    bad = validated.where(F.col("verdict") != OK)
+    return rejections(union_all([bad, lookup(later_pages, cut_off, PAGE_KEY, "inner")]))

@@ -7,31 +7,23 @@ the record, and text is never altered.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.functions.json import json_integer
 from shelfsync.functions.text import first_non_empty, id_text
-from shelfsync.ingest.feeds import LAZADA, REDMART, SHOPEE_DETAIL, Feed
+from shelfsync.ingest.envelopes import parse_pages
+from shelfsync.ingest.feeds import FEEDS, LAZADA, REDMART, SHOPEE_DETAIL, Feed
 from shelfsync.ingest.records import RECORD_KEY, feed_records, keep_listed
 from shelfsync.operators.frames import union_all
-from shelfsync.schemas import PLATFORMS
+from shelfsync.schemas import LISTING_FIELDS, PLATFORMS
 
 # What Shopee sends as the trade code of goods that have none.
 _NO_GTIN = ("", "00")
 
 
-def _flatten(validated: DataFrame, feed: Feed, **listing: Column) -> DataFrame:
-    return feed_records(validated, feed).select(
-        *RECORD_KEY,
-        id_text(F.col(feed.id_field)).alias("platform_id"),
-        *(value.alias(name) for name, value in listing.items()),
-        F.lit(feed.platform).alias("store_id"),
-        feed.id_field,
-    )
-
-
 def has_warehouses(record: Column) -> Column:
     """Whether a Shopee record lists its stock by warehouse."""
     return F.array_size(record["stock_info_v2"]["seller_stock"]) > 0
@@ -45,47 +37,80 @@ def shopee_stock_text(record: Column) -> Column:
     )
 
 
-def shopee_products(validated: DataFrame) -> DataFrame:
+def _shopee_listing(record: Column) -> dict[str, Column]:
     """The shop's own code stands in for a missing trade code. The first image counts even if it is empty."""
-    record = F.col("record")
-    details = _flatten(
-        validated,
-        SHOPEE_DETAIL,
-        product_name=record["item_name"],
-        barcode=F.when(~record["gtin_code"].isin(*_NO_GTIN), record["gtin_code"]).otherwise(record["item_sku"]),
-        image_url=F.get(record["image"]["image_url_list"], 0),
-        stock=json_integer(shopee_stock_text(record)),
-    )
-    return keep_listed(details, validated)
+    return {
+        "product_name": record["item_name"],
+        "barcode": F.when(~record["gtin_code"].isin(*_NO_GTIN), record["gtin_code"]).otherwise(record["item_sku"]),
+        "image_url": F.get(record["image"]["image_url_list"], 0),
+        "stock": json_integer(shopee_stock_text(record)),
+    }
 
 
-def redmart_products(validated: DataFrame) -> DataFrame:
+def _redmart_listing(record: Column) -> dict[str, Column]:
     """The first barcode counts even if it is empty. Redmart delivers neither images nor stock."""
-    record = F.col("record")
-    return _flatten(
-        validated,
-        REDMART,
-        product_name=record["title"],
-        barcode=F.get(record["barcodes"], 0),
-        image_url=F.lit(None).cast("string"),
-        stock=F.lit(None).cast("bigint"),
-    )
+    return {
+        "product_name": record["title"],
+        "barcode": F.get(record["barcodes"], 0),
+        "image_url": F.lit(None).cast("string"),
+        "stock": F.lit(None).cast("bigint"),
+    }
 
 
-def lazada_products(validated: DataFrame) -> DataFrame:
+def _lazada_listing(record: Column) -> dict[str, Column]:
     """The first variant gives barcode and stock, and the first of its images that is not empty."""
-    record = F.col("record")
     variant = F.get(record["skus"], 0)
-    return _flatten(
-        validated,
-        LAZADA,
-        product_name=record["attributes"]["name"],
-        barcode=variant["SellerSku"],
-        image_url=first_non_empty(variant["Images"]),
-        stock=json_integer(variant["quantity"]),
+    return {
+        "product_name": record["attributes"]["name"],
+        "barcode": variant["SellerSku"],
+        "image_url": first_non_empty(variant["Images"]),
+        "stock": json_integer(variant["quantity"]),
+    }
+
+
+_LISTINGS = {SHOPEE_DETAIL: _shopee_listing, REDMART: _redmart_listing, LAZADA: _lazada_listing}
+
+
+def _flat_record(feed: Feed, record: Column) -> Column:
+    listing = (value.alias(name) for name, value in _LISTINGS[feed](record).items())
+    return F.struct(record[feed.id_field].alias(feed.id_field), *listing)
+
+
+def parse_flat_pages(pages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """`parse_pages` with each record flattened in its page's list, so that unused variants are never stored."""
+    flattened = {feed.name: F.transform(feed.name, partial(_flat_record, feed)) for feed in feeds if feed in _LISTINGS}
+    return parse_pages(pages, feeds, with_records=True).withColumns(flattened)
+
+
+def _products(validated: DataFrame, feed: Feed) -> DataFrame:
+    """The records of a feed's accepted pages, whether those were parsed whole or flat."""
+    records = feed_records(validated, feed)
+    if records.schema["record"].dataType.names != [feed.id_field, *LISTING_FIELDS]:
+        records = records.withColumn("record", _flat_record(feed, F.col("record")))
+    return records.select(
+        *RECORD_KEY,
+        id_text(F.col(feed.id_field)).alias("platform_id"),
+        *(f"record.{name}" for name in LISTING_FIELDS),
+        F.lit(feed.platform).alias("store_id"),
+        feed.id_field,
     )
 
 
+def shopee_products(validated: DataFrame) -> DataFrame:
+    """Shopee's details as product records, for the ids that their run listed."""
+    return keep_listed(_products(validated, SHOPEE_DETAIL), validated)
+
+
+def redmart_products(validated: DataFrame) -> DataFrame:
+    """Redmart's records as product records."""
+    return _products(validated, REDMART)
+
+
+def lazada_products(validated: DataFrame) -> DataFrame:
+    """Lazada's records as product records."""
+    return _products(validated, LAZADA)
+
+
 _NORMALIZERS = {"shopee": shopee_products, "redmart": redmart_products, "lazada": lazada_products}
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfsync.functions.json import json_integer
 from shelfsync.functions.numbers import quotient
 from shelfsync.functions.text import id_text
-from shelfsync.ingest.feeds import LAZADA, REDMART, SHOPEE_DETAIL, SHOPEE_LIST, Feed
+from shelfsync.ingest.feeds import LAZADA, PRODUCT_FEEDS, REDMART, SHOPEE_DETAIL, SHOPEE_LIST, Feed, in_feeds
 from shelfsync.operators.frames import union_all
 from shelfsync.operators.keyed import lookup
 from shelfsync.operators.ordered import OrderedGroups, position, sum_before
@@ -48,13 +48,15 @@ def listed_ids(validated: DataFrame) -> DataFrame:
 
 
 def summarize_runs(validated: DataFrame) -> DataFrame:
-    """Each run with its pages, those that were rejected and, on Shopee, the number of its `listed_ids`."""
+    """Each run with its pages, the rejected ones, the product records on the others, and Shopee's `listed_ids`."""
     listed = F.when(F.col("accepted"), F.array_size(F.array_compact(_active_ids())))
     ids = F.coalesce(listed, F.lit(0)) if SHOPEE_LIST.name in validated.columns else F.lit(0)
+    has_products = F.col("accepted") & in_feeds(PRODUCT_FEEDS)
     return validated.groupBy("run_id", "shop_id", "platform").agg(
         F.count("*").alias("pages"),
         F.count_if(~F.col("accepted")).alias("rejected_pages"),
         F.when(F.col("platform") == SHOPEE_LIST.platform, F.sum(ids)).alias("ids_found"),
+        F.sum(F.when(has_products, F.col("record_count")).otherwise(0)).alias("records_found"),
     )
 
 

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.catalog.checks import VERDICT_SCHEMA, run_checks
-from shelfsync.catalog.merge import CATALOG, from_page_records, merge_bulk, merge_outcomes
+from shelfsync.catalog.merge import CATALOG, from_page_records, merge, merge_outcomes
 from shelfsync.functions.times import moment
-from shelfsync.ingest.chain import rejected_pages, validate_pages
+from shelfsync.ingest.chain import rejected_pages, validate_parsed
 from shelfsync.ingest.feeds import feeds_of, in_feeds
-from shelfsync.ingest.normalize import product_records
+from shelfsync.ingest.normalize import parse_flat_pages, product_records
 from shelfsync.ingest.records import RECORD_KEY, summarize_runs
 from shelfsync.operators.frames import constant_rows, union_all
 from shelfsync.schemas import PAGE_KEY, PLATFORMS, PRODUCT_COLUMNS
@@ -33,7 +33,7 @@ QUARANTINE = Table(
 LOADED_RUNS = Table(
     "loaded_runs",
     "run_id bigint, shop_id bigint, platform string, pages bigint, rejected_pages bigint, ids_found bigint, "
-    "load_id string",
+    "records_found bigint, load_id string",
 )
 LOADS = Table(
     "loads",
@@ -84,7 +84,7 @@ def extract(
     feeds = feeds_of(platforms)
     # The filter on the platform spares the other folders of a partitioned archive.
     pages = pages.where(F.col("platform").isin(*platforms) & in_feeds(feeds))
-    validated = validate_pages(pages, feeds)
+    validated = validate_parsed(parse_flat_pages(pages, feeds))
     records = product_records(validated, platforms)
     records = records.select(*RECORD_KEY, *(name for name in columns if name in records.columns))
     return Extract(records, rejected_pages(validated, pages), summarize_runs(validated))
@@ -94,12 +94,17 @@ def write_load(commit: Commit, extracted: Extract, platforms: Sequence[str] = PL
     """Merge the records into the catalog, set the rejected pages aside, and record the load."""
     run_together(
         commit.spark,
-        lambda: merge_bulk(commit, from_page_records(extracted.records), platforms),
+        lambda: _merge_records(commit, extracted),
         lambda: commit.upsert(QUARANTINE, extracted.rejected),
         lambda: _record_load(commit, extracted.runs, platforms),
     )
 
 
+def _merge_records(commit: Commit, extracted: Extract) -> None:
+    sizes = dict(extracted.runs.groupBy("platform").sum("records_found").collect())
+    merge(commit, from_page_records(extracted.records), sizes)
+
+
 def _record_load(commit: Commit, runs: DataFrame, platforms: Sequence[str]) -> None:
     """One row per run, and one per marketplace even if it had no run."""
     stored = commit.append(LOADED_RUNS, runs.withColumn("load_id", F.lit(commit.id)))

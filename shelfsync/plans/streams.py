@@ -31,7 +31,7 @@ def stream_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six verdicts as published with the last batch of flat records."""
     dataset = dataset_with_catalog(spark, data_dir)
     replay(records.merge_and_check, dataset, data_dir, ["staged_products"])
-    return dataset.read(records.CURRENT_CHECKS)
+    return records.current_verdicts(dataset)
 
 
 def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -32,11 +33,11 @@ from shelfsync.storage import Location
 _COMMITS = "_commits"
 _LISTING = "tables.json"
 
-# Upserts are kept beside a table until there are this many, or they reach this share of its size.
+# Upserts are kept beside a partition until there are this many, or they reach this share of its size.
 _MOST_CHANGES = 16
 _CHANGE_SHARE = 0.25
 
-# Appends below this size are rewritten as one folder when there are this many of them.
+# Appends below this size are rewritten as one folder when a partition has this many of them.
 _SMALL_APPEND_BYTES = 32 << 20
 _MOST_SMALL_APPENDS = 16
 
@@ -93,9 +94,13 @@ class Snapshot:
     def location(self, table: Table) -> str:
         return f"{self.root.uri}/{table.name}"
 
-    def size(self, table: Table) -> int:
-        """The bytes in a table's files."""
-        return sum(folder.size for folder in self._folders_of(table))
+    def size(self, table: Table, partitions: Sequence[str] | None = None) -> int:
+        """The bytes in the files of a table, or of some of its partitions."""
+        return sum(folder.size for folder in self._folders_of(table, partitions))
+
+    def revision(self, table: Table) -> str:
+        """A name for the state of a table, which every write to it changes."""
+        return uuid.uuid5(uuid.NAMESPACE_URL, " ".join(folder.path for folder in self._folders_of(table))).hex
 
     def read(self, table: Table, partitions: Sequence[str] | None = None) -> DataFrame:
         """The rows of a table, or of some of its partitions. A table that was never written is empty."""
@@ -153,7 +158,8 @@ class Commit(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table that is never upserted, and return them as stored."""
         small = [folder for folder in self._folders_of(table) if folder.size < _SMALL_APPEND_BYTES]
-        if len(small) >= _MOST_SMALL_APPENDS:
+        crowding = Counter(folder.partition for folder in small)
+        if small := [folder for folder in small if crowding[folder.partition] >= _MOST_SMALL_APPENDS]:
             self._write(table, self._scan(table, small).hint("rebalance"), instead_of=small)
         return self._scan(table, self._write(table, rows))
 
@@ -173,10 +179,9 @@ class Commit(Snapshot):
         if clear is not None:
             rows = union_all([rows, clear.select(*table.key, F.lit(True).alias("_cleared"))])
         change = max(folder.change for folder in stored) + 1
-        self._write(table, rows.withColumn("_change", F.lit(change)), change=change)
-        settled = sum(folder.size for folder in stored if not folder.change)
-        if change >= _MOST_CHANGES or self.size(table) > settled * (1 + _CHANGE_SHARE):
-            self.replace(table, self.read(table))
+        written = self._write(table, rows.withColumn("_change", F.lit(change)), change=change)
+        if worn := [each.partition for each in written if _is_worn(self._folders_of(table, [each.partition]))]:
+            self.replace(table, self.read(table, worn), worn)
 
     def _folders_of(self, table: Table, partitions: Sequence[str] | None = None) -> list[_Folder]:
         self._used.add(table.name)
@@ -274,5 +279,11 @@ class Dataset:
         return [f"{self.root.uri}/{path}" for path in present if path not in needed]
 
 
+def _is_worn(folders: list[_Folder]) -> bool:
+    changes = [folder.size for folder in folders if folder.change]
+    settled = sum(folder.size for folder in folders if not folder.change)
+    return len(changes) >= _MOST_CHANGES or sum(changes) > settled * _CHANGE_SHARE
+
+
 def _commit_folder(root: Location, version: int) -> Location:
     return root / f"{_COMMITS}/{version:010d}"

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsync.catalog.checks import VERDICT_SCHEMA, run_checks
-from shelfsync.catalog.merge import CATALOG, from_staged, merge
+from shelfsync.catalog.checks import VERDICT_SCHEMA, counters, counters_behind, judge_counters
+from shelfsync.catalog.merge import CATALOG, from_staged, merge, replacements
 from shelfsync.functions.text import has_id
+from shelfsync.operators.frames import union_all
 from shelfsync.schemas import EXTRACTION_ORDER, PRODUCT_KEY
 from shelfsync.sinks.dataset import Commit, Dataset, Table
 from shelfsync.storage import materialize
 from shelfsync.streaming.runner import drain
 
-CURRENT_CHECKS = Table("current_checks", VERDICT_SCHEMA)
+CURRENT_CHECKS = Table("current_checks", f"{VERDICT_SCHEMA}, _catalog_revision string")
 STOCK_ALERTS = Table(
     "stock_alerts",
     "platform_id string, store_id string, shop_id bigint, stock bigint, "
@@ -30,21 +31,39 @@ def merge_records(dataset: Dataset, staged: DataFrame) -> None:
 def merge_and_check(dataset: Dataset, staged: DataFrame) -> None:
     """Like `merge_records`, and publish with every batch the verdicts on the catalog that it left.
 
-    Until a first record arrives, the verdicts are those on the catalog as it is.
+    A batch moves the counters behind the verdicts by the rows that it writes and replaces. Until a first record
+    arrives, the verdicts are those on the catalog as it is.
     """
 
     def apply(commit: Commit, batch: DataFrame) -> None:
-        merge(commit, batch)
-        _publish_verdicts(commit)
+        before = _current_counters(commit)
+        changes = materialize(replacements(commit.read(CATALOG), batch))
+        commit.upsert(CATALOG, changes.drop("replaced"))
+        replaced = changes.where("replaced is not null").select("replaced.*")
+        _publish_verdicts(commit, union_all([before, counters(changes), counters(replaced, sign=-1)]))
 
     drain(from_staged(staged), dataset, "merge_and_check", apply)
     if CURRENT_CHECKS.name not in dataset.snapshot().tables():
         with dataset.commit() as commit:
-            _publish_verdicts(commit)
+            _publish_verdicts(commit, _current_counters(commit))
 
 
-def _publish_verdicts(commit: Commit) -> None:
-    commit.replace(CURRENT_CHECKS, run_checks(commit.read(CATALOG)))
+def current_verdicts(dataset: Dataset) -> DataFrame:
+    """The verdicts that `merge_and_check` published last."""
+    return dataset.read(CURRENT_CHECKS).drop("_catalog_revision")
+
+
+def _current_counters(commit: Commit) -> DataFrame:
+    """The catalog is counted only at first, and after another job has written to it."""
+    verdicts = commit.read(CURRENT_CHECKS)
+    if any(row.asDict().get("_catalog_revision") == commit.revision(CATALOG) for row in verdicts.take(1)):
+        return counters_behind(verdicts)
+    return counters(commit.read(CATALOG))
+
+
+def _publish_verdicts(commit: Commit, counted: DataFrame) -> None:
+    revision = F.lit(commit.revision(CATALOG))
+    commit.replace(CURRENT_CHECKS, judge_counters(counted).withColumn("_catalog_revision", revision))
 
 
 def track_stock_alerts(dataset: Dataset, staged: DataFrame) -> None:
