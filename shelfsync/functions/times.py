@@ -41,3 +41,8 @@ def hour_start(time: Column) -> Column:
 def date_of_unix_time(seconds: Column) -> Column:
     """The UTC date of a time in Unix seconds."""
     return F.date_add(F.lit(_EPOCH.date()), F.floor(seconds / _SECONDS_PER_DAY).try_cast("int"))
+
+
+def unix_time(time: Column) -> Column:
+    """A time in Unix seconds, rounded down."""
+    return F.floor((time - moment(_EPOCH)).cast("decimal(24, 6)")).cast("bigint")

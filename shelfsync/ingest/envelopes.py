@@ -20,6 +20,8 @@ NOT_OBJECT = "not_object"
 ERROR = "error"
 UNEXPECTED = "unexpected"
 
+UNKNOWN_ERROR = "Unknown error"
+
 
 def parse_pages(pages: DataFrame, feeds: Sequence[Feed] = FEEDS, with_records: bool = False) -> DataFrame:
     """The pages of `feeds`, each parsed once and without a shuffle. Copies of a page stay. Adds:
@@ -88,16 +90,17 @@ def _total(feed: Feed) -> Column:
 
 
 def _verdict(feeds: Sequence[Feed]) -> Column:
-    body = F.col("body")
-    unparsed = F.when(~is_json(body), MALFORMED).when(json_type(body) != "object", NOT_OBJECT).otherwise(UNEXPECTED)
     # An empty Shopee listing comes without its list, so there the container is enough.
     payloads = {feed: F.col(f"_body.{feed.container}" if feed == SHOPEE_LIST else feed.name) for feed in feeds}
-    return (
-        F.when(F.col("_body").isNull(), unparsed)
-        .when(F.col("error_code").isNotNull(), ERROR)
-        .when(by_feed({feed: payload.isNotNull() for feed, payload in payloads.items()}), OK)
-        .otherwise(UNEXPECTED)
-    )
+    has_payload = by_feed({feed: payload.isNotNull() for feed, payload in payloads.items()})
+    return verdict_on(F.col("body"), F.col("_body"), F.col("error_code"), has_payload)
+
+
+def verdict_on(body: Column, parsed: Column, error_code: Column, has_payload: Column) -> Column:
+    """The verdict on any response, given what `parse_object` made of its `body`."""
+    unparsed = F.when(~is_json(body), MALFORMED).when(json_type(body) != "object", NOT_OBJECT).otherwise(UNEXPECTED)
+    judged = F.when(parsed.isNull(), unparsed).when(error_code.isNotNull(), ERROR)
+    return judged.when(has_payload, OK).otherwise(UNEXPECTED)
 
 
 def _record_count(feeds: Sequence[Feed]) -> Column:
@@ -120,7 +123,7 @@ def page_verdicts(pages: DataFrame) -> DataFrame:
 
 def summarize_errors(pages: DataFrame) -> DataFrame:
     """Each distinct API error with the pages, runs and shops that met it, and when."""
-    message = F.coalesce("message", F.lit("Unknown error")).alias("message")
+    message = F.coalesce("message", F.lit(UNKNOWN_ERROR)).alias("message")
     errors = parse_pages(pages).where(F.col("error_code").isNotNull())
     return (
         errors.select(*PAGE_KEY, "shop_id", "fetched_at", "error_code", message)

@@ -12,14 +12,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from shelfsync.plans import catalog, matches, merges, models, operations, pages, records, streams, syncs
+from shelfsync.plans import catalog, matches, merges, models, operations, orders, pages, records, streams, syncs
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query of this package by its name."""
     return {
         name: query
-        for module in (syncs, pages, records, merges, catalog, matches, operations, streams, models)
+        for module in (syncs, pages, records, merges, catalog, orders, matches, operations, streams, models)
         for name, query in vars(module).items()
         if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
     }

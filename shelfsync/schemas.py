@@ -10,6 +10,7 @@ never started earlier. The tables are:
 * `sync_runs`, `shop_accounts`, `sync_schedules`: one row per run, account and schedule.
 * `token_saves`: one write of an account's tokens per row, possibly repeated.
 * `shop_orders`: one reported state of a Shopee order per row, with Unix times.
+* `order_pages`: one landed answer of Shopee's order listing per row. Rows with the same call id are copies.
 * `match_labels`: pairs of products, some of them labelled as the same goods or not.
 
 Every timestamp is a TIMESTAMP_NTZ holding UTC, so no result depends on the session's time zone.
@@ -63,6 +64,10 @@ TABLE_SCHEMAS = {
         "access_token string, refresh_token string, token_expiry string"
     ),
     "shop_orders": "order_sn string, shop_id bigint, order_status string, create_time bigint, update_time bigint",
+    "order_pages": (
+        "call_id bigint, shop_id bigint, asked_status string, time_from bigint, time_to bigint, "
+        "fetched_at timestamp_ntz, landed_at timestamp_ntz, body string"
+    ),
     "match_labels": (
         "pair_id bigint, left_store_id string, left_platform_id string, "
         "right_store_id string, right_platform_id string, same_product boolean"

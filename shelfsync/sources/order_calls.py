@@ -5,19 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsync.functions.json import parse_object
-from shelfsync.functions.text import non_empty
-from shelfsync.operators.frames import with_costly_column
+from shelfsync.ingest.envelopes import OK
+from shelfsync.ingest.order_pages import parse_order_pages
 from shelfsync.schemas import ACCOUNT_KEY
 from shelfsync.sources.calls import call_params
 
 _PATH = "/api/v2/order/get_order_list"
 _PAGE_SIZE = 100
 
-_ANSWER_FIELDS = (
-    "error string, response struct<more boolean, order_list array<struct<order_sn string, order_status string>>>"
-)
-
 
 def order_calls(accounts: DataFrame, status: str, time_from: int, time_to: int) -> DataFrame:
     """One call for each Shopee account."""
@@ -38,9 +33,6 @@ def listed_orders(answers: DataFrame) -> DataFrame:
 
     A shop that gave no order keeps one row without `order_sn`, which names the `error` if there was one.
     """
-    error = F.coalesce(non_empty(F.col("answer.error")), F.when(F.col("answer.response").isNull(), "unreadable"))
-    orders = F.posexplode_outer(F.when(error.isNull(), F.col("answer.response.order_list"))).alias("pos", "order")
-    parsed = with_costly_column(answers, "answer", parse_object(F.col("body"), _ANSWER_FIELDS))
-    return parsed.select("shop_id", "answer", orders).select(
-        "shop_id", "order.*", (F.col("pos") + 1).alias("position"), "answer.response.more", error.alias("error")
-    )
+    error = F.coalesce("error_code", F.when(F.col("verdict") != OK, "unreadable"))
+    listed = parse_order_pages(answers).select("*", F.posexplode_outer("orders").alias("pos", "order"))
+    return listed.select("shop_id", "order.*", (F.col("pos") + 1).alias("position"), "more", error.alias("error"))

@@ -205,6 +205,24 @@ class _Maker(Random):
             for _ in range(1_200)
         ]
 
+    def order_body(self) -> str | None:
+        if self.random() < 0.2:
+            return self.choice(_BROKEN_BODIES)
+        numbers, statuses = [f"N{self.randrange(20)}", " N1", 7, "", None, _ABSENT], ["SHIPPED", "shipped", "", _ABSENT]
+        listed = self.some(lambda: self.fields(order_sn=self.choice(numbers), order_status=self.choice(statuses)), 6)
+        response = self.fields(order_list=listed, more=self.choice([True, False, None, _ABSENT]))
+        error, message = self.choice(["", "", None, _ABSENT, "busy"]), self.choice(["", "Try later", _ABSENT])
+        return json.dumps(self.fields(error=error, message=message, response=self.maybe(response)))
+
+    def order_pages(self) -> list[dict]:
+        calls = []
+        for call_id, start in enumerate(self.choices(range(-20, 150), k=400)):
+            fetched_at = datetime(1970, 1, 1) + timedelta(seconds=self.randrange(-2, 7) / 2)
+            asked = {"shop_id": self.choice(_SHOPS), "asked_status": self.choice(["A", "a"]), "time_from": start}
+            times = {"time_to": start + self.randint(-1, 5), "fetched_at": fetched_at, "landed_at": fetched_at}
+            calls.append({"call_id": call_id, **asked, **times, "body": self.order_body()})
+        return [*calls, {**calls[0], "call_id": -1, "time_from": -(2**63), "time_to": 2**63 - 1, "body": None}]
+
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     make = _Maker(seed)
@@ -232,4 +250,5 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "token_saves": make.with_copies(make.saves()),
         "shop_orders": make.with_copies(make.orders()),
+        "order_pages": make.with_copies(make.order_pages()),
     }
