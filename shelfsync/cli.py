@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from shelfsync.jobs.backlog import LEDGER, load_backlog
 from shelfsync.jobs.credentials import authorize
 from shelfsync.jobs.fetch import call_api, fetch, fetch_orders
 from shelfsync.jobs.loaders import load_compact
+from shelfsync.jobs.order_sync import sync_order_statuses
 from shelfsync.jobs.sync import sync, verdicts_of
 from shelfsync.plans import named_queries, parse_parameters
 from shelfsync.schemas import PLATFORMS, TABLE_SCHEMAS
@@ -23,7 +25,7 @@ from shelfsync.sinks.dataset import Dataset
 from shelfsync.sinks.export import EXPORT_FORMATS, write_export
 from shelfsync.sources.api import Client, apps_from_environment
 from shelfsync.sources.oauth import consent_url
-from shelfsync.sources.page_files import read_page_files, stream_page_files
+from shelfsync.sources.page_files import read_page_files, runs_of_days, stream_page_files
 from shelfsync.sources.tables import read_table, read_tables
 from shelfsync.streaming import orders, pages, records
 from shelfsync.streaming.refresh import refresh
@@ -41,6 +43,7 @@ _BATCH_JOBS = {
     "item-ids": (bookkeeping.store_item_ids, ["api_pages"]),
     "history": (bookkeeping.store_history, ["staged_products"]),
     "token-state": (bookkeeping.store_token_state, ["token_saves"]),
+    "orders": (sync_order_statuses, ["order_pages"]),
 }
 _STREAMING_JOBS = {
     "merge": (records.merge_records, ["staged_products"]),
@@ -58,6 +61,7 @@ _OPTIONS = {
     "--dataset": {"required": True, "help": "the dataset's folder"},
     "--pages": {"required": True, "help": "the landed pages"},
     "--page-format": {"choices": ["json", "parquet"], "default": "json", "help": "json is what `fetch` lands"},
+    "--days": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST"), "help": "only these days' runs"},
     "--platforms": {"nargs": "+", "choices": PLATFORMS, "default": PLATFORMS},
     "--platform": {"required": True, "choices": PLATFORMS},
     "--data": {"required": True, "help": "the folder of the input tables, NAME.parquet each"},
@@ -111,8 +115,10 @@ def _client(platforms: Sequence[str]) -> Client:
 
 def _landed_pages(args: argparse.Namespace) -> DataFrame:
     if args.page_format == "json":
-        return read_page_files(_spark(), args.pages)
-    return _spark().read.schema(TABLE_SCHEMAS["api_pages"]).parquet(args.pages)
+        landed = read_page_files(_spark(), args.pages)
+    else:
+        landed = _spark().read.schema(TABLE_SCHEMAS["api_pages"]).parquet(args.pages)
+    return runs_of_days(landed, *args.days) if args.days else landed
 
 
 def _show_verdicts(verdicts: DataFrame) -> int:
@@ -174,7 +180,7 @@ def _install(args: argparse.Namespace) -> None:
     install_catalog(_dataset(args), _spark().read.schema(TABLE_SCHEMAS["products"]).parquet(args.products))
 
 
-@_command("sync", "--dataset", "--pages", "--page-format", "--platforms")
+@_command("sync", "--dataset", "--pages", "--page-format", "--days", "--platforms")
 def _sync(args: argparse.Namespace) -> int:
     """Merge landed pages into the catalog and check it."""
     dataset = _dataset(args)
@@ -195,15 +201,15 @@ def _refresh(args: argparse.Namespace) -> int:
     return _show_verdicts(verdicts_of(dataset, load))
 
 
-@_command("backlog", "--dataset", "--pages", "--page-format", "--max-loads")
+@_command("backlog", "--dataset", "--pages", "--page-format", "--days", "--max-loads")
 def _backlog(args: argparse.Namespace) -> None:
-    """Load landed pages day by day, going on where the last call stopped."""
+    """Load landed pages day by day, going on where the last call stopped and taking in late runs."""
     dataset = _dataset(args)
     load_backlog(dataset, _landed_pages(args), args.max_loads)
     dataset.read(LEDGER).orderBy("load_date", ascending=False).show()
 
 
-@_command("load", "--warehouse", "--name", "--pages", "--page-format", "--platforms", "--dev-mode")
+@_command("load", "--warehouse", "--name", "--pages", "--page-format", "--days", "--platforms", "--dev-mode")
 def _load(args: argparse.Namespace) -> None:
     """Merge six-column records into a named dataset, without checks."""
     print(load_compact(_landed_pages(args), args.warehouse, args.name, args.platforms, args.dev_mode))

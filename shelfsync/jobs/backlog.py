@@ -5,18 +5,24 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfsync.catalog.merge import CATALOG
 from shelfsync.jobs.sync import Extract, extract, write_load
+from shelfsync.operators.frames import union_all
+from shelfsync.operators.keyed import having_keys, lookup
 from shelfsync.schemas import PRODUCT_KEY
-from shelfsync.sinks.dataset import Dataset, Table
+from shelfsync.session import run_together
+from shelfsync.sinks.dataset import Commit, Dataset, Table
 from shelfsync.storage import materialize, materialize_all, scratch_scope
 
 log = logging.getLogger(__name__)
 
 LEDGER = Table("daily_loads", "load_date date, runs bigint, records bigint, keys_written bigint, table_rows bigint")
+# The runs that each day had when it was loaded, and the products that it added to the catalog.
+DAILY_RUNS = Table("daily_runs", "run_id bigint, load_date date, pages bigint", partition_by="load_date")
+DAILY_INSERTS = Table("daily_inserts", "store_id string, platform_id string, load_date date")
 
 # This many days share one pass over the raw pages. A crash costs at most their parsing.
 _DAYS_PER_PASS = 7
@@ -24,43 +30,90 @@ _DAYS_PER_PASS = 7
 
 @scratch_scope()
 def load_backlog(dataset: Dataset, pages: DataFrame, max_loads: int | None = None) -> list[date]:
-    """Load, oldest first, the days of `pages` that the dataset's ledger lacks, and return those days.
+    """Load, oldest first, the days that have runs or pages which no earlier call loaded, and return those days.
 
-    A run belongs to the day of its first page. A day's load and its ledger row are one commit, so the ledger
-    alone tells where to go on. A day is loaded once: pass only days whose runs have all landed.
+    A run belongs to the day of its first page, and `pages` must hold all that has landed for each of its days. A
+    day's load and its ledger row are one commit. A day that gains a late run or page is loaded again, and the
+    ledger comes out as if those had been there from the start. Late pages only add records: to have a late error
+    take back the pages after it, use `shelfsync.streaming.refresh`.
     """
-    runs = materialize(pages.groupBy("run_id").agg(F.min("fetched_at").cast("date").alias("load_date")))
-    days = runs.groupBy("load_date").agg(
-        F.count("*").alias("runs"), F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run")
+    runs = materialize(
+        pages.groupBy("run_id").agg(
+            F.min("fetched_at").cast("date").alias("load_date"), F.count_distinct("feed", "page_no").alias("pages")
+        )
     )
-    pending = sorted(days.join(dataset.read(LEDGER), "load_date", "left_anti").collect())[:max_loads]
+    pending = sorted(_changed_days(runs, dataset.read(DAILY_RUNS)).collect())[:max_loads]
     for start in range(0, len(pending), _DAYS_PER_PASS):
         _load_days(dataset, pages, runs, pending[start : start + _DAYS_PER_PASS])
     return [day.load_date for day in pending]
 
 
+def _changed_days(runs: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The days whose runs are not as they were loaded. A late first page can move a run, which changes two days."""
+    sightings = union_all([runs.withColumn("landed", F.col("run_id")), loaded.join(runs, "run_id", "left_semi")])
+    compared = sightings.groupBy(*DAILY_RUNS.columns).agg(F.count("*").alias("times"), F.max("landed").alias("landed"))
+    days = compared.groupBy("load_date").agg(
+        F.count("landed").alias("runs"),
+        F.min("run_id").alias("first_run"),
+        F.max("run_id").alias("last_run"),
+        (F.min("times") == 1).alias("changed"),
+    )
+    return days.where("changed")
+
+
 @scratch_scope()
 def _load_days(dataset: Dataset, pages: DataFrame, runs: DataFrame, days: list[Row]) -> None:
     """Store what the runs of `days` give in one folder per day, then commit the days one by one."""
-    chosen = runs.where(F.col("load_date").isin([day.load_date for day in days]))
+    chosen = runs.where(F.col("load_date").isin([day.load_date for day in days])).drop("pages")
     # The range lets the scan skip the files of other days; joining the results makes the choice exact.
     nearby = F.col("run_id").between(min(day.first_run for day in days), max(day.last_run for day in days))
     dated = (part.join(chosen, "run_id") for part in extract(pages.where(nearby)))
     parts = materialize_all(*dated, partition_by="load_date")
+    (newest,) = dataset.read(LEDGER).agg(F.max("load_date")).first()
     for day in days:
-        of_day = (part.where(F.col("load_date") == day.load_date).drop("load_date") for part in parts)
-        _load_day(dataset, Extract(*of_day), day)
+        is_of_day = F.col("load_date") == day.load_date
+        extracted = Extract(*(part.where(is_of_day).drop("load_date") for part in parts))
+        _load_day(dataset, extracted, runs.where(is_of_day), day, is_late=day.load_date < (newest or date.min))
 
 
-def _load_day(dataset: Dataset, extracted: Extract, day: Row) -> None:
+def _load_day(dataset: Dataset, extracted: Extract, runs: DataFrame, day: Row, is_late: bool) -> None:
     with dataset.commit() as commit:
-        write_load(commit, extracted)
-        entry = extracted.records.agg(
-            F.lit(day.load_date).alias("load_date"),
-            F.lit(day.runs).cast("bigint").alias("runs"),
-            F.count("*").alias("records"),
-            F.count_distinct(*PRODUCT_KEY).alias("keys_written"),
-            F.lit(commit.read(CATALOG).count()).cast("bigint").alias("table_rows"),
+        before = commit.read(CATALOG)
+        run_together(
+            commit.spark,
+            lambda: write_load(commit, extracted),
+            lambda: commit.replace(DAILY_RUNS, runs, [str(day.load_date)]),
+            lambda: _enter_in_ledger(commit, before, extracted.records, day, is_late),
         )
-        commit.append(LEDGER, entry)
     log.info("Loaded the %d runs of %s", day.runs, day.load_date)
+
+
+def _enter_in_ledger(commit: Commit, catalog: DataFrame, records: DataFrame, day: Row, is_late: bool) -> None:
+    """Give a day its row, from its `records` and the `catalog` before them. It `is_late` if later days have theirs."""
+    load_date, keys = F.lit(day.load_date), records.select(*PRODUCT_KEY).distinct()
+    keys = keys.withColumn("load_date", load_date)
+    if is_late:
+        inserted_later = commit.read(DAILY_INSERTS).where(F.col("load_date") > load_date)
+        commit.append(DAILY_INSERTS, having_keys(keys, inserted_later, PRODUCT_KEY))
+    inserted = commit.append(DAILY_INSERTS, lookup(keys, catalog.select(*PRODUCT_KEY), PRODUCT_KEY, "left_anti"))
+    catalog_rows = F.lit(union_all([catalog, inserted]).count()).cast("bigint")
+    entry = records.agg(
+        load_date.alias("load_date"),
+        F.lit(day.runs).cast("bigint").alias("runs"),
+        F.count("*").alias("records"),
+        F.count_distinct(*PRODUCT_KEY).alias("keys_written"),
+        catalog_rows.alias("table_rows"),
+    )
+    ledger = commit.read(LEDGER).where(F.col("load_date") != load_date).unionByName(entry.where("runs > 0"))
+    if is_late:
+        ledger = _counted_back(ledger, commit.read(DAILY_INSERTS), catalog_rows)
+    commit.replace(LEDGER, ledger.coalesce(1))
+
+
+def _counted_back(ledger: DataFrame, inserts: DataFrame, catalog_rows: Column) -> DataFrame:
+    """A day's `table_rows` are those of the catalog, less the products that only later days brought."""
+    first_days = inserts.groupBy(*PRODUCT_KEY).agg(F.min("load_date").alias("load_date")).groupBy("load_date").count()
+    # This window has one row per day.
+    later_days = Window.orderBy(F.desc("load_date")).rowsBetween(Window.unboundedPreceding, -1)
+    table_rows = catalog_rows - F.coalesce(F.sum("count").over(later_days), F.lit(0))
+    return ledger.join(first_days, "load_date", "left").withColumn("table_rows", table_rows).drop("count")

@@ -19,6 +19,8 @@ from shelfsync.storage import materialize, scratch_scope
 
 TOKEN_SAVES = Table("token_saves", TABLE_SCHEMAS["token_saves"])
 
+_TOKEN = [*ACCOUNT_KEY, "access_token"]
+
 
 @scratch_scope()
 def authorize(dataset: Dataset, client: Client, grants: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ class AuthorizedCaller:
     """Sends calls for `accounts` with their current tokens, first renewing and storing those that are due.
 
     An account's current tokens are its last save in either `saves` or the dataset. They are checked before each
-    wave of calls, so `margin` should be longer than a wave takes.
+    pass over the calls. A token that runs out during a pass is renewed, and the calls it lost are sent again.
     """
 
     def __init__(
@@ -46,14 +48,13 @@ class AuthorizedCaller:
         self._dataset, self._client, self._margin = dataset, client, margin
         known = last_saves(union_all([saves, dataset.read(TOKEN_SAVES)]))
         self._saves = materialize(having_keys(known, accounts, ACCOUNT_KEY))
-        self._tried = self._saves.select("save_id").limit(0)
+        self._tried = self._saves.select(*_TOKEN).limit(0)
         self._waves: list[DataFrame] = []
 
     def answers(self, calls: DataFrame) -> DataFrame:
         """The final answer to each call of one wave. Calls for an account without any token are not made."""
-        self._renew_due_tokens()
-        tokens = last_saves(self._saves).select(*ACCOUNT_KEY, "access_token")
-        attempts = send(self._client, lookup(calls, tokens, ACCOUNT_KEY, "inner"))
+        tokens = self._current_tokens(refused=calls.limit(0))
+        attempts = send(self._client, lookup(calls, tokens, ACCOUNT_KEY, "inner"), self._current_tokens)
         self._waves.append(attempts.withColumn("wave", F.lit(len(self._waves))))
         return attempts.where("final")
 
@@ -61,10 +62,16 @@ class AuthorizedCaller:
         """Every attempt made so far, with the number of its `wave`."""
         return union_all(self._waves)
 
-    def _renew_due_tokens(self) -> None:
-        """A token whose renewal is refused is used as it is, and not offered for renewal again."""
-        due = token_actions(self._saves, self._client.now(), self._margin).where("action = 'refresh'")
-        due = materialize(due.join(self._tried, "save_id", "left_anti"))
+    def _current_tokens(self, refused: DataFrame) -> DataFrame:
+        """Each account's `access_token`, once those are renewed that are due or belong to `refused` calls.
+
+        A token whose renewal is refused is used as it is, and not offered for renewal again.
+        """
+        tokens = token_actions(self._saves, self._client.now(), self._margin).where(F.col("refresh_token") != "")
+        spent = having_keys(tokens.where("action = 'use'"), refused, ACCOUNT_KEY)
+        due = materialize(tokens.where("action = 'refresh'").union(spent).join(self._tried, _TOKEN, "left_anti"))
         if not due.isEmpty():
-            self._saves = self._saves.unionByName(_store_tokens(self._dataset, renew_tokens(self._client, due)))
-            self._tried = self._tried.union(due.select("save_id"))
+            renewed = _store_tokens(self._dataset, renew_tokens(self._client, due))
+            self._saves = materialize(self._saves.join(renewed, ACCOUNT_KEY, "left_anti").unionByName(renewed))
+            self._tried = self._tried.union(due.select(*_TOKEN))
+        return self._saves.select(*_TOKEN)

@@ -17,10 +17,10 @@ from shelfsync.operators.ordered import OrderedGroups, position
 from shelfsync.schemas import ACCOUNT_KEY, PAGE_KEY, TABLE_SCHEMAS
 from shelfsync.session import run_together
 from shelfsync.sinks.dataset import Dataset, Table
+from shelfsync.sinks.landing import land_pages
 from shelfsync.sources import calls
 from shelfsync.sources.api import Client
 from shelfsync.sources.order_calls import listed_orders, order_calls
-from shelfsync.sources.page_files import land_pages
 from shelfsync.storage import materialize, scratch_scope
 
 REQUESTS = Table("api_requests", TABLE_SCHEMAS["api_requests"])
@@ -49,10 +49,11 @@ def fetch(
 
     With a `schedule_name`, only the accounts on which that schedule is switched on are fetched. Renewed tokens,
     the request log and one row per run go to `dataset`, as `shelfsync.monitoring` reads them. Returns the runs.
+    A run is a `success` only if all its pages are good and its paging came to an end.
     """
     runs = _start_runs(accounts, client, schedule_name)
     caller = AuthorizedCaller(dataset, client, runs, saves, token_margin)
-    answers = _fetch_pages(caller, runs)
+    answers, stalls = _fetch_pages(caller, runs)
     landing = {
         "page_offset": F.when(F.col("feed") != REDMART.name, F.col("page_offset")),
         "landed_at": moment(client.now()),
@@ -63,7 +64,7 @@ def fetch(
     with dataset.commit() as commit:
         summary, *_ = run_together(
             dataset.spark,
-            lambda: commit.append(RUNS, _summarize(runs, attempts, pages)),
+            lambda: commit.append(RUNS, _summarize(runs, attempts, pages, stalls)),
             lambda: commit.append(REQUESTS, attempts.select(*REQUESTS.columns)),
             lambda: land_pages(pages, archive),
         )
@@ -82,29 +83,34 @@ def _start_runs(accounts: DataFrame, client: Client, schedule_name: str | None)
     return materialize(numbered.select(run_id.alias("run_id"), *due.columns))
 
 
-def _fetch_pages(caller: AuthorizedCaller, runs: DataFrame) -> DataFrame:
-    """Page through all feeds wave by wave, then ask for the details of the ids that Shopee listed."""
-    waves, planned = [], calls.first_calls(runs)
+def _fetch_pages(caller: AuthorizedCaller, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Page through all feeds wave by wave, then ask for the details of the ids that Shopee listed.
+
+    Returns the answers, and the runs whose paging `stalled`.
+    """
+    waves, ends, planned = [], [], calls.first_calls(runs)
     while not waves or not planned.isEmpty():
         answers = caller.answers(planned)
-        ends = materialize(calls.wave_ends(answers))
-        waves.append(calls.kept_pages(answers, ends))
-        planned = calls.next_calls(ends)
-    return union_all([*waves, caller.answers(calls.detail_calls(union_all(waves), runs))])
+        ends.append(materialize(calls.wave_ends(answers)))
+        waves.append(calls.kept_pages(answers, ends[-1]))
+        planned = calls.next_calls(ends[-1])
+    details = caller.answers(calls.detail_calls(union_all(waves), runs))
+    return union_all([*waves, details]), union_all(ends).where("stalled").select("run_id", "stalled")
 
 
-def _summarize(runs: DataFrame, attempts: DataFrame, pages: DataFrame) -> DataFrame:
+def _summarize(runs: DataFrame, attempts: DataFrame, pages: DataFrame, stalls: DataFrame) -> DataFrame:
     verdicts = parse_pages(pages).select("run_id", "feed", "verdict", "record_count")
     requests, bad_pages = F.count("attempt"), F.count_if(F.col("verdict") != OK)
+    failed = (bad_pages > 0) | (F.count("stalled") > 0)
     return (
-        union_all([runs, attempts.select("run_id", "attempt", "fetched_at"), verdicts])
+        union_all([runs, attempts.select("run_id", "attempt", "fetched_at"), verdicts, stalls])
         .groupBy("run_id")
         .agg(
             *(F.min(name).alias(name) for name in (*ACCOUNT_KEY, "schedule_name")),
             F.lit(None).cast("bigint").alias("retry_of"),
             F.min("started_at").alias("started_at"),
             F.max(F.coalesce("fetched_at", "started_at")).alias("ended_at"),
-            F.when(requests == 0, "no_token").when(bad_pages > 0, "failure").otherwise("success").alias("status"),
+            F.when(requests == 0, "no_token").when(failed, "failure").otherwise("success").alias("status"),
             requests.alias("requests"),
             F.count_if(F.col("attempt") > 0).alias("retries"),
             F.count("verdict").alias("pages"),

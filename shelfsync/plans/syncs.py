@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from shelfsync.catalog.merge import install_catalog, read_catalog
 from shelfsync.jobs import backlog, bookkeeping, loaders
+from shelfsync.jobs.fetch import fetch
 from shelfsync.jobs.sync import LOADS, effect_of, sync, verdicts_of
 from shelfsync.operators.frames import union_all
 from shelfsync.plans._datasets import dataset_with_catalog, empty_dataset
-from shelfsync.schemas import COMPACT_COLUMNS, PAGE_KEY, PLATFORMS
+from shelfsync.schemas import ACCOUNT_KEY, COMPACT_COLUMNS, PAGE_KEY, PLATFORMS
 from shelfsync.sinks.dataset import Dataset
-from shelfsync.sources.page_files import land_pages, read_page_files
-from shelfsync.sources.tables import read_landed_pages, read_table
+from shelfsync.sinks.landing import land_pages
+from shelfsync.sources.page_files import read_page_files
+from shelfsync.sources.recordings import recorded_client
+from shelfsync.sources.tables import read_landed_pages, read_table, read_tables
 from shelfsync.storage import new_folder
 
 _DATASET_NAME = "catalog"
@@ -112,6 +115,13 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.read(bookkeeping.RUN_AUDIT)
 
 
+def fetch_marketplace_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rehearsal of the fetch for every account, in which its last recorded run answers the signed calls."""
+    accounts, saves, recorded = read_tables(spark, data_dir, "shop_accounts", "token_saves", "api_pages")
+    runs = fetch(empty_dataset(spark), recorded_client(recorded), accounts, saves, new_folder(spark, "archive"))
+    return runs.select(*ACCOUNT_KEY, "status", "requests", "retries", "pages", "bad_pages", "records")
+
+
 def land_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as read back from the file archive, with the length and hash of its body."""
     archive = new_folder(spark, "archive")

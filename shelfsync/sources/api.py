@@ -1,7 +1,8 @@
 """Sending a DataFrame of API calls from the executors.
 
-Which calls to make is decided by Spark jobs. A task only stamps, signs and sends each call and retries it.
-That cannot be done ahead, because a signature holds for a few minutes only.
+Which calls to make is decided by Spark jobs. A task only stamps, signs and sends each call, which cannot be done
+ahead because a signature holds for a few minutes only. A task never waits: a call that fails comes back as a row,
+and is sent again in a later pass.
 """
 
 from __future__ import annotations
@@ -9,29 +10,27 @@ from __future__ import annotations
 import hmac
 import json
 import os
-import sys
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from http.client import HTTPException
-from urllib.error import HTTPError
+from http.client import HTTPConnection, HTTPException, HTTPSConnection
+from itertools import count
 from urllib.parse import urlencode
-from urllib.request import Request, urlopen
+from urllib.request import Request
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfsync.schemas import PLATFORMS
+from shelfsync.operators.frames import union_all
+from shelfsync.operators.keyed import lookup
+from shelfsync.schemas import ACCOUNT_KEY, PLATFORMS
+from shelfsync.shipping import ship_package
 from shelfsync.storage import materialize
 
-# The client travels with its tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The marketplaces' public gateways. Redmart is served by Lazada's, which has one per region and one for tokens.
 _SHOPEE_GATEWAY = "https://partner.shopeemobile.com"
 _LAZADA_TOKEN_GATEWAY = "https://auth.lazada.com/rest"
@@ -48,13 +47,19 @@ _DEFAULT_REGION = "SG"
 _TIMEOUT_SECONDS = 30
 _CALLS_PER_BATCH = 200
 _JSON_BODY = {"Content-Type": "application/json"}
-_TRANSIENT_STATUSES = {None, 429, 500, 502, 503, 504}
+_FORM_BODY = {"Content-Type": "application/x-www-form-urlencoded"}
+_TRANSIENT_STATUSES = (429, 500, 502, 503, 504)
+
+# How the marketplaces refuse an access token: by the status, or by Shopee's `error` or Lazada's `code`.
+_REFUSING_STATUSES = (401, 403)
+_REFUSING_BODY = r'"(error|code)"\s*:\s*"(error_auth|invalid_access_token|IllegalAccessToken)"'
 
-_ATTEMPT_SCHEMA = (
-    "attempt int, final boolean, sent_at timestamp_ntz, fetched_at timestamp_ntz, "
-    "url string, http_status int, elapsed_ms bigint, body string"
+_ANSWER_SCHEMA = (
+    "sent_at timestamp_ntz, fetched_at timestamp_ntz, url string, http_status int, elapsed_ms bigint, body string"
 )
 
+Response = tuple[int | None, str | None]
+
 
 @dataclass(frozen=True)
 class App:
@@ -94,15 +99,27 @@ def _app_from_environment(platform: str) -> App:
     return App(setting("APP_KEY"), setting("APP_SECRET"), gateway, token_gateway)
 
 
-def over_http(request: Request) -> tuple[int | None, str | None]:
-    """The status and text of the response, or two Nones if none came."""
-    try:
-        with urlopen(request, timeout=_TIMEOUT_SECONDS) as response:
+class Connections:
+    """Sends requests over one open connection per host. Every task has its own."""
+
+    def __init__(self):
+        self._open: dict[tuple[str, str], HTTPConnection] = {}
+
+    def __reduce__(self):
+        return Connections, ()
+
+    def __call__(self, request: Request) -> Response:
+        """The status and text of the response, or two Nones if none came."""
+        if (host := (request.type, request.host)) not in self._open:
+            connect = HTTPConnection if request.type == "http" else HTTPSConnection
+            self._open[host] = connect(request.host, timeout=_TIMEOUT_SECONDS)
+        try:
+            self._open[host].request(request.get_method(), request.selector, request.data, request.headers)
+            response = self._open[host].getresponse()
             return response.status, response.read().decode(errors="replace")
-    except HTTPError as response:
-        return response.code, response.read().decode(errors="replace")
-    except (OSError, HTTPException):
-        return None, None
+        except (OSError, HTTPException):
+            self._open.pop(host).close()
+            return None, None
 
 
 @dataclass(frozen=True)
@@ -110,7 +127,7 @@ class Client:
     """How calls are made. `connections` limits the calls in flight, and defaults to one per core."""
 
     apps: Mapping[str, App]
-    transport: Callable[[Request], tuple[int | None, str | None]] = over_http
+    transport: Callable[[Request], Response] = field(default_factory=Connections)
     clock: Callable[[], float] = time.time
     retries: int = 3
     retry_delay_seconds: float = 60
@@ -119,28 +136,29 @@ class Client:
     def now(self) -> datetime:
         return datetime.fromtimestamp(self.clock(), timezone.utc).replace(tzinfo=None)
 
-    def attempts(self, call: dict) -> Iterator[dict]:
-        """Make one call, again while it fails in a way that may pass, and describe each attempt."""
+    def equip(self, calls: DataFrame) -> DataFrame:
+        """The calls with any further columns that it takes to make them."""
+        return calls
+
+    def attempt(self, call: dict) -> dict:
+        """Make one call once, and describe how it went."""
         build = self._shopee_request if call["platform"] == "shopee" else self._lazada_request
         app, params = self.apps[call["platform"]], dict(call["params"] or {})
-        for attempt in range(self.retries + 1):
-            request, sent_at = build(app, call, params), self.now()
-            status, body = self.transport(request)
-            fetched_at, final = self.now(), status not in _TRANSIENT_STATUSES or attempt == self.retries
-            yield {
-                **call,
-                "attempt": attempt,
-                "final": final,
-                "sent_at": sent_at,
-                "fetched_at": fetched_at,
-                "url": f"{app.gateway}{call['path']}?{urlencode(params)}" if call["access_token"] else None,
-                "http_status": status,
-                "elapsed_ms": int((fetched_at - sent_at).total_seconds() * 1000),
-                "body": body,
-            }
-            if final:
-                return
-            time.sleep(self.retry_delay_seconds)
+        request, sent_at = build(app, call, params), self.now()
+        status, body = self._exchange(call, request)
+        fetched_at = self.now()
+        return {
+            **call,
+            "sent_at": sent_at,
+            "fetched_at": fetched_at,
+            "url": f"{app.gateway}{call['path']}?{urlencode(params)}" if call["access_token"] else None,
+            "http_status": status,
+            "elapsed_ms": int((fetched_at - sent_at).total_seconds() * 1000),
+            "body": body,
+        }
+
+    def _exchange(self, call: dict, request: Request) -> Response:
+        return self.transport(request)
 
     def _shopee_request(self, app: App, call: dict, params: dict) -> Request:
         path, token, shop = call["path"], call["access_token"], call["shop_id"]
@@ -161,31 +179,63 @@ class Client:
         pairs = sorted((params | stamp | ({} if token is None else {"access_token": token})).items())
         query = urlencode([*pairs, ("sign", app.digest(path + "".join(map("".join, pairs))).upper())])
         if token is None:
-            return Request(f"{app.token_gateway}{path}", query.encode())
+            return Request(f"{app.token_gateway}{path}", query.encode(), _FORM_BODY)
         if call.get("method") == "POST":
-            return Request(f"{app.gateway}{path}", query.encode())
+            return Request(f"{app.gateway}{path}", query.encode(), _FORM_BODY)
         return Request(f"{app.gateway}{path}?{query}")
 
 
-def send(client: Client, calls: DataFrame) -> DataFrame:
-    """Make all `calls`, and return one stored row for each attempt; the last of a call is marked `final`.
+def send(client: Client, calls: DataFrame, renew: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Make all `calls`, and return one stored row for each `attempt`; the last of a call is marked `final`.
 
     A call has `platform`, `shop_id`, `path`, a map `params` and an `access_token`, which is null for the calls
     that obtain tokens. Its `method` may be POST. Further columns are passed through. Calls are spread evenly
     whichever shop they are for. Tokens and signatures are left out of the logged `url`.
 
+    Calls that failed in a way that may pass are sent again after one common pause. Before each such pass, `renew`
+    is given the calls whose token was refused, and returns each account's current `access_token`. A refused call
+    is sent again if that is another.
+
     Answers are stored as they come, so a lost executor repeats only the calls of its unfinished tasks.
     """
-    kept = calls.drop("access_token", "params").schema.toNullable()
-    schema = StructType([*kept, *StructType.fromDDL(_ATTEMPT_SCHEMA)])
+    attempts, pending = [], calls
+    for attempt in count():
+        sent = _send_once(client, pending).withColumn("attempt", F.lit(attempt))
+        last_failure = F.max(F.when(_may_pass(), F.col("fetched_at")))
+        failed_at, refusals = sent.agg(last_failure, F.count_if(_is_refused())).first()
+        if attempt == client.retries or not (failed_at or (refusals and renew)):
+            return union_all([*attempts, sent.withColumn("final", F.lit(True))]).drop("access_token", "params")
+        if failed_at:
+            time.sleep(max(0, client.retry_delay_seconds - (client.now() - failed_at).total_seconds()))
+        offered = sent.withColumn("_token", F.col("access_token"))
+        if renew:
+            tokens = renew(sent.where(_is_refused())).withColumnRenamed("access_token", "_token")
+            offered = lookup(sent, tokens, ACCOUNT_KEY)
+        has_new_token = ~F.col("_token").eqNullSafe(F.col("access_token"))
+        marked = offered.withColumn("final", ~(_may_pass() | (_is_refused() & has_new_token)))
+        attempts.append(marked.drop("_token"))
+        pending = marked.where("not final").withColumn("access_token", F.col("_token")).select(*calls.columns)
+
+
+def _may_pass() -> Column:
+    return F.isnull("http_status") | F.col("http_status").isin(*_TRANSIENT_STATUSES)
+
+
+def _is_refused() -> Column:
+    return (F.col("http_status").isin(*_REFUSING_STATUSES) | F.col("body").rlike(_REFUSING_BODY)).eqNullSafe(True)
+
+
+def _send_once(client: Client, calls: DataFrame) -> DataFrame:
+    schema = StructType([*calls.schema.toNullable(), *StructType.fromDDL(_ANSWER_SCHEMA)])
     arrow_schema = to_arrow_schema(schema)
 
     def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _CALLS_PER_BATCH):
                 chunk = batch.slice(start, _CALLS_PER_BATCH).to_pylist()
-                yield pa.RecordBatch.from_pylist([row for call in chunk for row in client.attempts(call)], arrow_schema)
+                yield pa.RecordBatch.from_pylist([client.attempt(call) for call in chunk], arrow_schema)
 
+    ship_package(calls.sparkSession)
     connections = client.connections or calls.sparkSession.sparkContext.defaultParallelism
-    spread = calls.repartition(connections, "platform", "shop_id", F.map_values("params"))
+    spread = client.equip(calls).repartition(connections, "platform", "shop_id", F.map_values("params"))
     return materialize(spread.mapInArrow(send_batches, schema))

@@ -30,6 +30,8 @@ _PATHS = {
 
 # A wave asks for up to this many pages of a feed for each page that was kept of the wave before.
 _GROWTH = 32
+# But never for more than this many, which bounds the calls that a wrong total can waste on one account.
+_LONGEST_STRETCH = 32_768
 
 
 def call_params(**values: Column | str | int) -> Column:
@@ -73,7 +75,10 @@ def first_calls(runs: DataFrame) -> DataFrame:
 
 
 def wave_ends(answers: DataFrame) -> DataFrame:
-    """For each feed in a wave's answers, the last page to keep, and whether paging `goes_on` after it."""
+    """For each feed in a wave's answers, the last page to keep, and whether paging `goes_on` after it.
+
+    A listing is `stalled` if it has more pages, but names no offset that would get there.
+    """
     following, offset, total = F.col("following"), F.col("page_offset"), F.col("announced")
     ran_dry = (F.col("verdict") == OK) & (F.col("record_count") == 0)
     by_total = ~ran_dry & F.coalesce(following < total, F.col("record_count") > 0)
@@ -88,6 +93,7 @@ def wave_ends(answers: DataFrame) -> DataFrame:
     ranked = pages.select(
         *PAGE_KEY,
         *("shop_id", "platform", "page_offset", "page_size", "place", "following", "announced", "goes_on"),
+        ((F.col("feed") == SHOPEE_LIST.name) & ~F.col("stops") & ~F.col("goes_on")).alias("stalled"),
         F.when(breaks, -F.col("page_no")).alias("early_break"),
     )
     return latest(ranked, CHAIN_KEY, ["early_break", "page_no"])
@@ -103,7 +109,7 @@ def next_calls(ends: DataFrame) -> DataFrame:
     """The calls of the wave that follows `wave_ends`."""
     stride, place = F.col("stride"), F.col("next_place")
     remaining = F.coalesce(pages_needed(F.col("announced") - F.col("following"), stride), F.col("place") + 2)
-    stretch = F.least(remaining, (F.col("place") + 1) * _GROWTH)
+    stretch = F.least(remaining, (F.col("place") + 1) * _GROWTH, F.lit(_LONGEST_STRETCH))
     planned = (
         ends.where("goes_on")
         .withColumn("stride", F.col("following") - F.col("page_offset"))

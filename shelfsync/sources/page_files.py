@@ -5,36 +5,47 @@ Bodies are stored as opaque text, so broken JSON and HTML survive byte for byte.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date, timedelta
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsync.operators.keyed import new_rows
+from shelfsync.operators.frames import empty_frame
+from shelfsync.operators.keyed import lookup
 from shelfsync.schemas import PAGE_KEY, TABLE_SCHEMAS
-from shelfsync.storage import Location
+from shelfsync.storage import Location, materialize
 
 _SCHEMA = f"{TABLE_SCHEMAS['api_pages']}, fetch_date date"
 
 # By default JSON keeps only milliseconds, and a damaged line is read as a row of nulls.
-_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
+FILE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "mode": "FAILFAST"}
 
 
 def read_page_files(spark: SparkSession, archive: str) -> DataFrame:
     """The archived pages. A filter on `platform` or `fetch_date` opens only those folders."""
-    return spark.read.schema(_SCHEMA).options(**_OPTIONS).json(archive)
+    return spark.read.schema(_SCHEMA).options(**FILE_OPTIONS).json(archive)
 
 
 def stream_page_files(spark: SparkSession, archive: str, files_per_batch: int | None = None) -> DataFrame:
     """The archived pages as a stream, for the jobs in `shelfsync.streaming`."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(_SCHEMA).options(**_OPTIONS, **limit).json(archive).drop("fetch_date")
-
-
-def land_pages(pages: DataFrame, archive: str) -> None:
-    """Add to the archive the pages that it lacks. Only the days that `pages` spans are looked at."""
-    dated = pages.withColumn("fetch_date", F.col("fetched_at").cast("date"))
-    landed = dated.limit(0)
-    if Location(pages.sparkSession, archive).exists():
-        first, last = dated.agg(F.min("fetch_date"), F.max("fetch_date")).first()
-        landed = read_page_files(pages.sparkSession, archive).where(F.col("fetch_date").between(first, last))
-    writer = new_rows(dated, landed, PAGE_KEY).write.mode("append").options(**_OPTIONS)
-    writer.partitionBy("platform", "fetch_date").json(archive)
+    return spark.readStream.schema(_SCHEMA).options(**FILE_OPTIONS, **limit).json(archive).drop("fetch_date")
+
+
+def read_bodies(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """The key and `body` of the pages in landed JSON or Parquet files, given as URIs. Files that are gone have none."""
+    paths = [path for path in map(unquote, files) if Location(spark, path).exists()]
+    if not paths:
+        return empty_frame(spark, _SCHEMA).select(*PAGE_KEY, "body")
+    file_format = "json" if ".json" in paths[0].rpartition("/")[2] else "parquet"
+    return spark.read.load(paths, file_format, _SCHEMA, **FILE_OPTIONS).select(*PAGE_KEY, "body")
+
+
+def runs_of_days(pages: DataFrame, first: date, last: date, longest_run: timedelta = timedelta(days=1)) -> DataFrame:
+    """All pages of the runs that began from `first` to `last`. Only the days within `longest_run` of those are read."""
+    day = F.col("fetch_date") if "fetch_date" in pages.columns else F.col("fetched_at").cast("date")
+    nearby = pages.where(day.between(first - longest_run, last + longest_run))
+    runs = nearby.groupBy("run_id").agg(F.min(day).between(first, last).alias("wanted"))
+    return lookup(nearby, materialize(runs.where("wanted")), ["run_id"], "left_semi")

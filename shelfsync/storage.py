@@ -72,12 +72,14 @@ class Location:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by `spark.checkpoint.dir`.
 
-    A session without that setting gets a folder of its own in the SQL warehouse, which goes when the session ends.
+    A local session without that setting gets a folder of its own in the SQL warehouse, which goes when it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     own = SessionFolder(spark, spark.conf.get("spark.sql.warehouse.dir"), "session")
     context.setCheckpointDir(own.uri)
     return context.getCheckpointDir()
@@ -88,12 +90,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/shelfsync/{label}-{uuid.uuid4().hex}"
 
 
-class SessionFolder(Location):
-    """A new folder below `parent`, which goes when the session ends."""
+class OwnFolder(Location):
+    """A new folder below `parent`. Nothing else knows its name, so whoever made it may remove it."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/shelfsync/{label}-{uuid.uuid4().hex}")
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
         self.make_folder()
+
+    def discard(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
+
+class SessionFolder(OwnFolder):
+    """A new folder that goes when the session ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/shelfsync", label)
         self._files.deleteOnExit(self._path)
 
 
@@ -111,10 +125,6 @@ class ScratchFolder(SessionFolder):
         rows.write.option("parquet.enable.dictionary", False).parquet(folder, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def _discard(self) -> None:
-        self._files.delete(self._path, True)
-        self._files.cancelDeleteOnExit(self._path)
-
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
@@ -126,7 +136,7 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(outer)
         for folder in made:
-            folder._discard()
+            folder.discard()
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

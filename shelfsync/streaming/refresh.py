@@ -1,12 +1,13 @@
 """The recurring refresh: merge whatever pages have newly landed, and end up with the catalog of a full sync.
 
 A run's pages may arrive days apart. So each page is parsed once into the table `parsed_pages`, and every batch
-judges the runs that it touches anew, from all their pages so far. The hard case is a late page that stops its
-feed: the pages after it were already merged, and their records have to leave the catalog again.
+judges the runs that it touches anew, from all their pages so far. That table holds flat records and no good page's
+text, in buckets of neighbouring run ids. A batch opens only the buckets of its own runs.
 
-That can only happen to a run with a gap in its page numbers. Records of such a run are *provisional*, and
-while one of them leads for a product, the product's rows are kept in the table `contenders`. Taking a record
-back is then a merge among a few rows, and never a search through history.
+The hard case is a late page that stops its feed: the pages after it were already merged, and their records have to
+leave the catalog again. That can only happen to a run with a gap in its page numbers. Records of such a run are
+*provisional*, and while one of them leads for a product, the product's rows are kept in the table `contenders`.
+Taking a record back is then a merge among a few rows, and never a search through history.
 """
 
 from __future__ import annotations
@@ -16,95 +17,146 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsync.catalog.merge import CATALOG, ORIGIN, ORIGIN_TYPE, from_page_records, is_large_load, winners
-from shelfsync.ingest.chain import first_stop, mark_accepted, rejections
-from shelfsync.ingest.envelopes import OK, parse_pages
+from shelfsync.catalog.merge import (
+    ARRIVAL,
+    CATALOG,
+    ORIGIN,
+    ORIGIN_TYPE,
+    PRECEDENCE,
+    from_page_records,
+    in_arrival_order,
+    is_large_load,
+)
+from shelfsync.functions.numbers import quotient
+from shelfsync.ingest.chain import first_stop, is_cut_off, mark_accepted, rejections, without_good_bodies
+from shelfsync.ingest.envelopes import OK
 from shelfsync.ingest.feeds import CHAINED_FEEDS, in_feeds
-from shelfsync.ingest.normalize import product_records
-from shelfsync.jobs.sync import QUARANTINE, Load, check_load
-from shelfsync.operators.frames import union_all
+from shelfsync.ingest.normalize import parse_flat_pages, product_records
+from shelfsync.jobs.sync import CHECKS, QUARANTINE, Load, check_load
+from shelfsync.operators.frames import constant_rows, union_all
 from shelfsync.operators.keyed import having_keys, latest, lookup
-from shelfsync.schemas import PLATFORMS, PRODUCT_KEY, PRODUCT_SCHEMA, TABLE_SCHEMAS
+from shelfsync.schemas import PAGE_KEY, PLATFORMS, PRODUCT_KEY, PRODUCT_SCHEMA, TABLE_SCHEMAS
 from shelfsync.session import run_together
 from shelfsync.sinks.dataset import Commit, Dataset, Table
+from shelfsync.sources.page_files import read_bodies
 from shelfsync.storage import materialize
-from shelfsync.streaming.runner import drain, within_runs_of
+from shelfsync.streaming.runner import drain
 
-PARSED_PAGES = Table("parsed_pages", TABLE_SCHEMAS["api_pages"])
+PARSED_PAGES = Table("parsed_pages", TABLE_SCHEMAS["api_pages"], partition_by="bucket")
 CONTENDERS = Table("contenders", f"{PRODUCT_SCHEMA}, {ORIGIN} {ORIGIN_TYPE}, provisional boolean", key=PRODUCT_KEY)
+LAST_REFRESH = Table("last_refresh", "load_id string, version int")
+
+RUNS_PER_BUCKET = 1 << 16
 
 
 def refresh(dataset: Dataset, pages: DataFrame) -> Load | None:
-    """Merge the pages that the stream has gained since the last call, and check the catalog.
+    """Merge the pages that the stream of page files has gained since the last call, and check the catalog.
 
-    Returns the last load, or None if nothing was new, in which case nothing is written.
+    Returns the last load once it is checked, also if an earlier call made it and stopped before its checks. With
+    nothing new and nothing to check, it returns None and writes nothing.
     """
-    commit = drain(pages, dataset, "refresh", _apply)
-    if commit is None:
+    commit = drain(pages.withColumn("file", F.input_file_name()), dataset, "refresh", _apply)
+    unchecked = (commit.id, commit.version) if commit else _unchecked(dataset)
+    if not unchecked:
         return None
-    load = Load(commit.id, commit.version, PLATFORMS)
+    load = Load(*unchecked, PLATFORMS)
     check_load(dataset, load)
     return load
 
 
+def _unchecked(dataset: Dataset) -> tuple[str, int] | None:
+    return dataset.read(LAST_REFRESH).join(dataset.read(CHECKS), "load_id", "left_anti").first()
+
+
 def _apply(commit: Commit, batch: DataFrame) -> None:
+    marker = constant_rows(commit.spark, "load_id", [commit.id]).withColumn("version", F.lit(commit.version))
+    run_together(commit.spark, lambda: commit.replace(LAST_REFRESH, marker), lambda: _load(commit, batch))
+
+
+def _load(commit: Commit, batch: DataFrame) -> None:
     """Copies of a page are stored like any page, since neither the merge nor the quarantine counts them twice."""
-    added = commit.append(PARSED_PAGES, _parse_for_storage(batch).withColumn("version", F.lit(commit.version)))
-    pages = commit.read(PARSED_PAGES).where(within_runs_of(added))
-    runs = materialize(_touched_runs(pages, commit.version))
-    marked = mark_accepted(lookup(pages, runs, ["run_id"], "inner"))
-    run_together(
-        commit.spark, lambda: _merge(commit, marked, runs), lambda: commit.upsert(QUARANTINE, rejections(marked))
-    )
+    filing = {"version": F.lit(commit.version), "bucket": quotient(F.col("run_id"), RUNS_PER_BUCKET)}
+    added = commit.append(PARSED_PAGES, without_good_bodies(parse_flat_pages(batch)).withColumns(filing))
+    touched = added.groupBy("bucket").agg(F.min("run_id"), F.max("run_id")).collect()
+    if not touched:
+        return
+    pages = commit.read(PARSED_PAGES, [str(bucket) for bucket, *_ in touched]).where(_within(touched))
+    judged = materialize(_judge(pages, commit.version))
+    marked = lookup(pages, judged.select(*PAGE_KEY, "version", "accepted"), [*PAGE_KEY, "version"], "inner")
+    run_together(commit.spark, lambda: _merge(commit, marked, judged), lambda: _quarantine(commit, added, judged))
 
 
-def _parse_for_storage(batch: DataFrame) -> DataFrame:
-    """A page keeps its text only if it is bad, or if a page before it could still turn up and cut it off."""
-    may_be_rejected = (F.col("verdict") != OK) | (in_feeds(CHAINED_FEEDS) & (F.col("page_no") > 1))
-    return parse_pages(batch, with_records=True).withColumn("body", F.when(may_be_rejected, F.col("body")))
+def _within(ranges: list[tuple]) -> Column:
+    """Whether a run lies between the first and last touched one of some bucket. The scan skips files by that."""
+    if len(ranges) == 1:
+        return F.col("run_id").between(*ranges[0][1:])
+    return _within(ranges[::2]) | _within(ranges[1::2])
 
 
-def _touched_runs(pages: DataFrame, version: int) -> DataFrame:
-    """The runs that got a page in this version: their `stop_page`, `records`, and whether they are `provisional`."""
-    link = F.when(in_feeds(CHAINED_FEEDS), F.col("page_no"))
-    runs = pages.groupBy("run_id").agg(
+def _judge(pages: DataFrame, version: int) -> DataFrame:
+    """The last delivery of every page of the runs that got one in this version, marked but without its records.
+
+    Adds whether the run is `provisional`, and whether the page may be `newly_cut` off.
+    """
+    columns = ["version", "file", "shop_id", "platform", "fetched_at", "verdict", "stops", "record_count"]
+    heads = latest(pages.select(*PAGE_KEY, *columns), PAGE_KEY, ["version", "file"])
+    link, is_new = F.when(in_feeds(CHAINED_FEEDS), F.col("page_no")), F.col("version") == version
+    runs = heads.groupBy("run_id").agg(
         first_stop(),
-        F.sum("record_count").alias("records"),
-        (F.count_distinct(link) < F.max(link)).alias("provisional"),
-        F.max("version").alias("version"),
+        (F.count(link) < F.max(link)).alias("provisional"),
+        F.bool_or(is_new).alias("touched"),
+        F.bool_or(is_new & F.col("stops")).alias("newly_cut"),
     )
-    return runs.where(F.col("version") == version).drop("version")
+    judged = mark_accepted(lookup(heads, runs.where("touched"), ["run_id"], "inner"))
+    return judged.withColumn("newly_cut", is_cut_off() & (is_new | F.col("newly_cut")))
+
+
+def _quarantine(commit: Commit, added: DataFrame, judged: DataFrame) -> None:
+    """A bad page was stored with its text. That of a page which is cut off is read from the file it landed in."""
+    rejected = [added.where(F.col("verdict") != OK).withColumn("accepted", F.lit(False))]
+    cut_off = judged.where("newly_cut")
+    if files := [row.file for row in cut_off.select("file").distinct().collect()]:
+        bodies = having_keys(read_bodies(commit.spark, files), cut_off, PAGE_KEY).dropDuplicates(PAGE_KEY)
+        rejected.append(lookup(cut_off, bodies, PAGE_KEY))
+    commit.upsert(QUARANTINE, rejections(union_all(rejected)))
 
 
 def _source_run() -> Column:
     return F.col(ORIGIN)["run_id"]
 
 
-def _merge(commit: Commit, marked: DataFrame, runs: DataFrame) -> None:
-    """Replace the earlier records of `runs` by those of their `marked` pages, and decide their products again."""
+def _merge(commit: Commit, marked: DataFrame, judged: DataFrame) -> None:
+    """Replace the earlier records of the judged runs by those of their `marked` pages, and decide again.
+
+    A small load reads and writes only the products that those runs have, or had as contenders.
+    """
+    runs = judged.select("run_id", "provisional").distinct()
     records = from_page_records(product_records(marked)).withColumn("run_id", _source_run())
     records = lookup(records, runs, ["run_id"], "inner").select(*CONTENDERS.columns)
-    contenders = commit.read(CONTENDERS)
-    standing = contenders.join(runs, _source_run() == F.col("run_id"), "left_anti")
-    held = commit.read(CATALOG).join(contenders, [*PRODUCT_KEY, ORIGIN], "left_anti")
-    if is_large_load(commit, runs.agg(F.sum("records")).first()[0] or 0):
-        write_catalog = commit.replace
+    stores, sizes = zip(*judged.groupBy("platform").sum("record_count").collect())
+    held, contenders = commit.read(CATALOG, stores), commit.read(CONTENDERS).where(F.col("store_id").isin(*stores))
+    is_judged = _source_run() == F.col("run_id")
+    if is_large_load(commit, sum(sizes), stores):
+        write_catalog = partial(commit.replace, partitions=stores)
     else:
         records = materialize(records)
-        held = having_keys(held, records.unionByName(contenders), PRODUCT_KEY)
+        affected = records.unionByName(contenders.join(runs, is_judged, "left_semi"))
+        held, contenders = (having_keys(rows, affected, PRODUCT_KEY) for rows in (held, contenders))
         write_catalog = partial(commit.upsert, clear=contenders)
-    pool = materialize(_drop_hopeless(union_all([records, standing, held])))
+    settled = held.join(contenders, [*PRODUCT_KEY, ORIGIN], "left_anti")
+    standing = contenders.join(runs, is_judged, "left_anti")
+    pool = materialize(_drop_hopeless(in_arrival_order(settled, standing, records)))
 
-    leaders = winners(pool)
+    leaders = latest(pool, PRODUCT_KEY, PRECEDENCE)
     undecided = lookup(pool, leaders.where("provisional").select(*PRODUCT_KEY), PRODUCT_KEY, "left_semi")
     run_together(
         commit.spark,
-        lambda: write_catalog(CATALOG, leaders.drop("provisional")),
-        lambda: commit.replace(CONTENDERS, undecided),
+        lambda: write_catalog(CATALOG, leaders.drop("provisional", ARRIVAL)),
+        lambda: commit.upsert(CONTENDERS, undecided.drop(ARRIVAL), clear=contenders),
     )
 
 
 def _drop_hopeless(rows: DataFrame) -> DataFrame:
     """Keep each product's best row that is there to stay, and its best row of each provisional run."""
     apart = rows.withColumn("_run", F.when(F.col("provisional"), _source_run()))
-    return latest(apart, [*PRODUCT_KEY, "_run"], [ORIGIN]).drop("_run")
+    return latest(apart, [*PRODUCT_KEY, "_run"], PRECEDENCE).drop("_run")

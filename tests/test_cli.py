@@ -1,10 +1,12 @@
+from datetime import timedelta
+
 import pytest
 
 from shelfsync.catalog.merge import read_catalog
 from shelfsync.cli import CHECKS_FAILED, main
 from shelfsync.sinks.export import read_export
-from shelfsync.sources.page_files import land_pages
-from tests.support import deliver, frame, page, product, redmart_body, rows, staged, write_tables
+from shelfsync.sinks.landing import land_pages
+from tests.support import NOON, deliver, frame, page, product, redmart_body, rows, staged, write_tables
 
 
 def test_from_landed_files_to_an_export(spark, tmp_path, capsys):
@@ -24,6 +26,17 @@ def test_from_landed_files_to_an_export(spark, tmp_path, capsys):
     assert rows(read_export(spark, target), "product_name") == [("Rice",), ("Tea",)]
 
 
+def test_a_sync_of_some_days_takes_their_runs_whole(spark, dataset, tmp_path):
+    fetched = {(1, 1): -1, (1, 2): 0, (2, 1): 0, (2, 2): 1, (3, 1): 1}
+    pages = [
+        page("redmart", redmart_body({10 * run_id + page_no: "x"}), run_id, page_no, fetched_at=NOON + timedelta(day))
+        for (run_id, page_no), day in fetched.items()
+    ]
+    land_pages(frame(spark, "api_pages", pages), str(tmp_path / "archive"))
+    main(["sync", "--dataset", dataset.root.uri, "--pages", str(tmp_path / "archive"), "--days", *["2025-03-11"] * 2])
+    assert rows(read_catalog(dataset), "platform_id") == [("21",), ("22",)]
+
+
 def test_a_named_query_is_written_whole(spark, data_dir, tmp_path):
     main(["query", "count_by_store", "--data", data_dir, "--output", str(tmp_path / "counts")])
     assert rows(spark.read.parquet(str(tmp_path / "counts")), "store_id") == [("lazada",), ("redmart",), ("shopee",)]

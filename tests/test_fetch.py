@@ -2,8 +2,12 @@
 
 import json
 import sys
+import zlib
+from dataclasses import replace
 from datetime import timezone
+from types import SimpleNamespace
 from urllib.parse import parse_qsl, urlsplit
+from urllib.request import Request
 
 import pytest
 from pyspark import cloudpickle
@@ -14,12 +18,15 @@ from shelfsync.jobs.fetch import REQUESTS, RUNS, call_api, fetch, fetch_orders
 from shelfsync.jobs.sync import QUARANTINE, sync
 from shelfsync.monitoring.requests import request_signatures
 from shelfsync.monitoring.runs import freshness
+from shelfsync.plans.sql import statement
+from shelfsync.plans.syncs import fetch_marketplace_pages
 from shelfsync.schemas import PLATFORMS
 from shelfsync.sinks.dataset import Commit, Dataset
-from shelfsync.sources.api import App, Client, apps_from_environment
+from shelfsync.sources import api
+from shelfsync.sources.api import App, Client, Connections, apps_from_environment
 from shelfsync.sources.oauth import consent_url
 from shelfsync.sources.page_files import read_page_files
-from tests.support import NOON, frame, rows
+from tests.support import NOON, frame, listing_body, query_sql, rows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -29,10 +36,10 @@ CATALOG_SIZES = {LARGE: 3_450, THROTTLED: 3, DOWN: 250, UNEVEN: 170, EXPIRED: 0,
 
 
 class Marketplace:
-    """Serves shop N, whose token is `good-N`, the ids from N * 10000 on."""
+    """Serves shop N, whose token is `good-N`, the ids from N * 10000 on. It notes throttled calls in `folder`."""
 
-    def __init__(self):
-        self.throttled = set()
+    def __init__(self, folder=None):
+        self.folder = folder
 
     def __call__(self, request):
         if request.data:
@@ -46,8 +53,8 @@ class Marketplace:
         start = int(query["offset"]) if "offset" in query else (int(query.get("page", 1)) - 1) * 100
         if state != "good":
             return 403, json.dumps({"error": "bad token", "code": "bad token"})
-        if shop == THROTTLED and request.full_url not in self.throttled:
-            self.throttled.add(request.full_url)
+        if shop == THROTTLED and not (note := self.folder / str(zlib.crc32(request.full_url.encode()))).exists():
+            note.touch()
             return 429, "slow down"
         if shop == DOWN and start == 100:
             return None, None
@@ -92,7 +99,7 @@ def fetched(spark, tmp_path_factory):
     ]
     dataset, archive = Dataset(spark, folder / "dataset"), str(folder / "archive")
     tables = frame(spark, "shop_accounts", accounts), frame(spark, "token_saves", saves)
-    summary = fetch(dataset, client(), *tables, archive)
+    summary = fetch(dataset, client(Marketplace(folder)), *tables, archive)
     return dataset, read_page_files(spark, archive), summary
 
 
@@ -163,10 +170,91 @@ def test_a_schedule_fetches_only_the_accounts_on_which_it_is_switched_on(spark,
         {**hourly, "shop_id": UNEVEN, "schedule_name": None},
     ]
     tables = frame(spark, "shop_accounts", accounts), good_tokens(spark, accounts)
-    runs = fetch(dataset, client(), *tables, str(tmp_path / "archive"), "hourly")
+    runs = fetch(dataset, client(Marketplace(tmp_path)), *tables, str(tmp_path / "archive"), "hourly")
     assert rows(runs, "shop_id", "schedule_name", "records") == [(THROTTLED, "hourly", 3)]
 
 
+def test_a_listing_whose_offset_does_not_advance_is_a_failure(spark, dataset, tmp_path):
+    stuck = json.dumps(listing_body(1, more=True, next_offset=0, total_count=500))
+
+    def answer(request):
+        return 200, '{"response": {"item_list": [{"item_id": 1}]}}' if "item_id_list" in request.full_url else stuck
+
+    accounts = [{"shop_id": 1, "platform": "shopee"}]
+    tables = frame(spark, "shop_accounts", accounts), good_tokens(spark, accounts)
+    runs = fetch(dataset, client(answer), *tables, str(tmp_path / "archive"))
+    assert rows(runs, "status", "bad_pages", "records") == [("failure", 0, 1)]
+
+
+def numbered_calls(spark, count):
+    calls = [(1, "lazada", "/any", {"number": str(number)}) for number in range(count)]
+    return spark.createDataFrame(calls, "shop_id bigint, platform string, path string, params map<string, string>")
+
+
+def test_a_token_that_runs_out_within_a_wave_is_renewed_and_loses_no_call(spark, dataset):
+    served = []
+
+    def answer(request):
+        """Every token is good for four calls, whatever its expiry says."""
+        if request.data:
+            renewed = dict(parse_qsl(request.data.decode()))["refresh_token"] + "+"
+            return 200, json.dumps({"access_token": renewed, "refresh_token": renewed})
+        query = dict(parse_qsl(urlsplit(request.full_url).query))
+        served.append(query["access_token"])
+        return 200, query["number"] if served.count(served[-1]) <= 4 else '{"code": "IllegalAccessToken"}'
+
+    saves = good_tokens(spark, [{"shop_id": 1, "platform": "lazada", "refresh_token": "fake"}])
+    answers = call_api(dataset, replace(client(answer), connections=1), numbered_calls(spark, 10), saves)
+    assert rows(answers, "body") == [(str(number),) for number in range(10)]
+    assert rows(dataset.read(TOKEN_SAVES), "access_token") == [("fake+",), ("fake++",)]
+
+
+def test_throttled_calls_wait_together_and_never_in_a_task(spark, monkeypatch):
+    pauses = []
+    monkeypatch.setattr(api, "time", SimpleNamespace(sleep=pauses.append))
+    throttled = replace(client(lambda request: (429, "slow down")), retries=2, retry_delay_seconds=3_600)
+    attempts = api.send(throttled, numbered_calls(spark, 50).selectExpr("*", "'fake' as access_token"))
+    assert pauses == [3_600, 3_600]
+    assert rows(attempts, "attempt", "final") == [(0, False)] * 50 + [(1, False)] * 50 + [(2, True)] * 50
+
+
+def test_a_connection_is_kept_until_it_breaks(monkeypatch):
+    opened = []
+
+    def connect(host, timeout):
+        def request(method, path, body, headers):
+            if path == "/broken":
+                raise ConnectionResetError
+
+        opened.append(host)
+        response = SimpleNamespace(status=200, read=lambda: b"fine")
+        return SimpleNamespace(request=request, getresponse=lambda: response, close=lambda: None)
+
+    monkeypatch.setattr(api, "HTTPSConnection", connect)
+    transport, urls = Connections(), ["a.example/1", "a.example/2", "b.example/1", "a.example/broken", "a.example/3"]
+    statuses = [transport(Request(f"https://{url}"))[0] for url in urls]
+    assert statuses == [200, 200, 200, None, 200] and opened == ["a.example", "b.example", "a.example"]
+
+
+def test_a_rehearsal_gets_what_each_accounts_last_run_got(spark, data_dir):
+    """Only runs without any fault are compared: those that paged from 1 to their total, and had every detail."""
+    _, sound = query_sql(
+        data_dir,
+        f"""SELECT shop_id, platform, sum(len(records)) FILTER (feed <> 'shopee_list') AS products
+        FROM ({statement("chained_pages")}) SEMI JOIN token_saves USING (shop_id, platform)
+        SEMI JOIN shop_accounts USING (shop_id, platform)
+        WHERE run_id IN (SELECT max(run_id) FROM api_pages GROUP BY shop_id, platform)
+            AND run_id NOT IN (SELECT run_id FROM ({statement("list_detail_mismatches")}))
+            AND run_id NOT IN (SELECT run_id FROM ({statement("page_offset_gaps")}))
+            AND run_id IN (SELECT run_id FROM ({statement("page_coverage")}) WHERE fetched_records = announced_total)
+        GROUP BY ALL HAVING bool_and(accepted) AND products > 0""",
+    )
+    _, [(accounts,)] = query_sql(data_dir, "SELECT count(*) FROM shop_accounts")
+    found = rows(fetch_marketplace_pages(spark, data_dir), "shop_id", "platform", "records", "status")
+    assert len(found) == accounts and len(sound) > accounts / 3
+    assert {(*run, "success") for run in sound} <= set(found)
+
+
 def test_orders_are_listed_per_shop_and_a_failure_stays_visible(spark, dataset):
     def answer(request):
         query = dict(parse_qsl(urlsplit(request.full_url).query))
@@ -202,7 +290,7 @@ def test_sent_signatures_agree_with_bulk_signing(spark):
     sender = client(lambda request: (sent.append(request.full_url) or 200, ""))
     for platform in PLATFORMS:
         call = {"platform": platform, "shop_id": 7, "path": "/a/b", "params": {"Q": "trà &"}, "access_token": "fake"}
-        list(sender.attempts(call))
+        sender.attempt(call)
     urls, signatures = zip(*(url.split("&sign=") for url in sent))
     log = [{"request_id": n, "platform": PLATFORMS[n], "url": url} for n, url in enumerate(urls)]
     audited = request_signatures(frame(spark, "api_requests", log), SECRET)

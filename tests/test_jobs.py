@@ -6,14 +6,14 @@ from urllib.parse import urlsplit
 
 import pytest
 
+from shelfsync.catalog import merge
 from shelfsync.catalog.checks import run_checks
 from shelfsync.catalog.merge import CATALOG, install_catalog, read_catalog
 from shelfsync.jobs import backlog, bookkeeping, flat_loads, loaders
 from shelfsync.jobs.sync import LOADS, QUARANTINE, effect_of, empty_listings, sync, verdicts_of
-from shelfsync.schemas import COMPACT_COLUMNS
+from shelfsync.schemas import COMPACT_COLUMNS, PLATFORMS
 from shelfsync.sinks.dataset import Commit, Dataset
 from shelfsync.sinks.export import EXPORT_FORMATS, read_export, write_export
-from shelfsync.sources.page_files import land_pages, read_page_files
 from tests.support import NOON, frame, lazada_body, listing_body, page, product, redmart_body, rows, staged
 
 
@@ -66,6 +66,27 @@ def test_one_marketplace_neither_rewrites_nor_checks_the_others(spark, dataset):
     assert rows(verdicts_of(dataset, load), "store_id") == [("redmart",)] * 2
 
 
+def test_a_small_sync_of_all_marketplaces_writes_only_its_changes(spark, dataset):
+    listed = [product(str(n), store, product_name=f"goods {n**5}") for n in range(3_000) for store in PLATFORMS]
+    install_catalog(dataset, frame(spark, "products", listed))
+    files = set(dataset.read(CATALOG).inputFiles())
+    sync(dataset, pages_of(spark, page("redmart", redmart_body({7: "Tea"}))))
+    added = set(dataset.read(CATALOG).inputFiles()) ^ files
+    assert rows(spark.read.parquet(*added), "store_id", "platform_id", "product_name") == [("redmart", "7", "Tea")]
+
+
+@pytest.mark.parametrize("bytes_per_record", [0, 10**9], ids=["as a small load", "as a large load"])
+def test_ties_are_decided_alike_at_every_size(spark, dataset, monkeypatch, bytes_per_record):
+    monkeypatch.setattr(merge, "_STORED_BYTES_PER_RECORD", bytes_per_record)
+    first = [staged(5, key, seq, stock=3) for seq, key in enumerate(["raised", "lowered", "newer", "older", "twice"])]
+    corrections = [staged(5, "raised", 0, stock=4), staged(5, "lowered", 1, stock=2)]
+    contradiction = [staged(5, "twice", 4, stock=stock) for stock in (1, 2, None)]
+    for load in (first, [*corrections, *contradiction, staged(6, "newer", stock=1), staged(4, "older", stock=9)]):
+        flat_loads.merge_staged(dataset, frame(spark, "staged_products", load))
+    stock = dict(rows(read_catalog(dataset), "platform_id", "stock"))
+    assert stock == {"raised": 4, "lowered": 2, "newer": 1, "older": 3, "twice": 2}
+
+
 def test_an_unreadable_catalog_is_an_error_and_no_verdict(spark, dataset):
     install_catalog(dataset, frame(spark, "products", [product("1")]))
     for file in dataset.read(CATALOG).inputFiles():
@@ -103,6 +124,25 @@ def test_a_backlog_resumes_after_a_crash_in_the_middle_of_a_load(spark, dataset,
     assert rows(dataset.read(backlog.LEDGER)) == [(date(2025, 3, 11), 1, 2, 2, 2), (date(2025, 3, 12), 1, 1, 1, 3)]
 
 
+def test_late_runs_and_pages_give_the_ledger_of_an_undisturbed_backlog(spark, dataset):
+    def on_day(day, run_id, page_no, *ids):
+        return page("redmart", redmart_body(dict.fromkeys(ids, f"run {run_id}")), run_id, page_no, fetched_at=day)
+
+    first, second, third, fourth = (NOON + timedelta(days=day) for day in range(4))
+    early = [on_day(first, 1, 1, 1), on_day(second, 3, 1, 2, 3), on_day(third, 4, 1, 4), on_day(fourth, 5, 2, 5)]
+    backlog.load_backlog(dataset, pages_of(spark, *early))
+
+    everything = pages_of(spark, *early, on_day(first, 2, 1, 2, 6), on_day(third, 5, 1, 7))
+    assert backlog.load_backlog(dataset, everything) == [first.date(), third.date(), fourth.date()]
+    assert backlog.load_backlog(dataset, everything) == []
+    assert rows(dataset.read(backlog.LEDGER)) == [
+        (first.date(), 2, 3, 3, 3),
+        (second.date(), 1, 2, 2, 4),
+        (third.date(), 2, 3, 3, 7),
+    ]
+    assert list(names(dataset).values()) == [f"run {run_id}" for run_id in (1, 3, 3, 4, 5, 2, 5)]
+
+
 def test_development_mode_starts_empty_and_spares_the_named_dataset(spark, tmp_path):
     first = loaders.load_redmart(pages_of(spark, page("redmart", redmart_body({1: "live"}))), tmp_path, "shop")
     trial = loaders.load_redmart(pages_of(spark, page("redmart", redmart_body({2: "trial"}))), tmp_path, "shop", True)
@@ -146,19 +186,6 @@ def test_a_replayed_audit_adds_no_row(spark, dataset):
     assert rows(dataset.read(bookkeeping.RUN_AUDIT), "run_id", "status", "ids_found", "records") == [(1, None, None, 1)]
 
 
-def test_page_files_keep_every_byte_and_land_once(spark, tmp_path):
-    # Made-up bodies that would not survive as lines of text.
-    bodies = [None, "", " \r\n", '{"cut": "', "\x00 \\u00e9 😀", "null"]
-    late = NOON + timedelta(days=1, microseconds=1)
-    pages = [page("lazada", body, page_no=number) for number, body in enumerate(bodies)]
-    pages.append(page("redmart", "x", run_id=2, fetched_at=late))
-    archive, everything = str(tmp_path / "archive"), pages_of(spark, *pages)
-    land_pages(pages_of(spark, *pages[:3] * 2), archive)
-    land_pages(everything, archive)
-    assert rows(read_page_files(spark, archive), *everything.columns) == rows(everything)
-    assert (tmp_path / "archive/platform=redmart/fetch_date=2025-03-12").is_dir()
-
-
 @pytest.mark.parametrize("file_format", EXPORT_FORMATS)
 def test_an_export_is_exact_and_replaces_the_one_before(spark, tmp_path, file_format):
     texts = [None, "", "None", ' "trà",\r\n ']
