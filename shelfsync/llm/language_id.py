@@ -174,13 +174,15 @@ def _move_centroids(sample: DataFrame, model: LanguageModel) -> LanguageModel:
 
     parts = map_batches(sample, add_up, "lang string, cluster int, total array<float>")
     cells = parts.select("lang", "cluster", F.posexplode("total").alias("gram", "weight")).where("weight > 0")
-    summed = cells.groupBy("lang", "cluster", "gram").agg(F.sum("weight").alias("weight")).toArrow().to_pandas()
+    summed = cells.groupBy("lang", "cluster", "gram").agg(F.sum("weight").cast("float").alias("weight"))
+    gathered = summed.groupBy("lang", "cluster").agg(F.collect_list(F.struct("gram", "weight")).alias("cells"))
+    clusters = gathered.toArrow().sort_by([("lang", "ascending"), ("cluster", "ascending")])
     shared.destroy()
-    clusters = summed.groupby(["lang", "cluster"])
-    centroids = np.zeros((clusters.ngroups, len(model.idf)), np.float32)
-    centroids[clusters.ngroup().to_numpy(int), summed["gram"].to_numpy()] = summed["weight"].to_numpy()
-    centroids /= np.linalg.norm(centroids, axis=1, keepdims=True)
-    return replace(model, centroids=centroids, languages=[lang for lang, _ in clusters.size().index])
+    centroids = np.zeros((len(clusters), len(model.idf)), np.float32)
+    for centroid, listed in zip(centroids, clusters["cells"]):
+        grams, weights = (column.to_numpy() for column in listed.values.flatten())
+        centroid[grams] = weights / np.linalg.norm(weights)
+    return replace(model, centroids=centroids, languages=clusters["lang"].to_pylist())
 
 
 def _calibrate(labelled: DataFrame, model: LanguageModel, rejection_ratio: float) -> LanguageModel:

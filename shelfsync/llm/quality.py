@@ -109,7 +109,8 @@ def train_quality_model(
     """Fit a model to the texts of `docs` that have a `label` of 0 or 1 under their `doc_id` in `labels`.
 
     If more than `max_examples` ids have a label, a sample of about that many is drawn by a hash of the id. Null ids
-    and null labels teach nothing, several labels of an id count as their mean, and repeated rows count once.
+    and null labels teach nothing, several labels of an id count as their mean, and repeated rows count once. The
+    weights depend a little on how Spark splits the examples into tasks, but not on retries.
     """
     state = np.zeros((2, 1 << features.bits), np.float32)
     with scratch_scope():

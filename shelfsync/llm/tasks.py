@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,6 +20,7 @@ from shelfsync.shipping import ship_package
 Batches = Iterator[pa.RecordBatch]
 
 _ROWS_AT_ONCE = 256
+_BYTES_AT_ONCE = 16 << 20
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
@@ -38,9 +39,15 @@ def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]]
     """`map_batches` for work that is vectorized within a text. Only a few rows are Python objects at any time."""
 
     def run(batches: Batches) -> Iterator[Sequence]:
-        results = iter(work(each_row(batches)))
-        while some := list(islice(results, _ROWS_AT_ONCE)):
-            yield zip(*some)
+        results, size = [], 0
+        for result in work(each_row(batches)):
+            results.append(result)
+            size += sum(map(sys.getsizeof, result))
+            if len(results) == _ROWS_AT_ONCE or size > _BYTES_AT_ONCE:
+                yield zip(*results)
+                results, size = [], 0
+        if results:
+            yield zip(*results)
 
     return map_batches(rows, run, schema)
 
