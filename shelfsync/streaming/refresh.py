@@ -44,7 +44,7 @@ from shelfsync.streaming.runner import drain
 
 PARSED_PAGES = Table("parsed_pages", TABLE_SCHEMAS["api_pages"], partition_by="bucket")
 CONTENDERS = Table("contenders", f"{PRODUCT_SCHEMA}, {ORIGIN} {ORIGIN_TYPE}, provisional boolean", key=PRODUCT_KEY)
-LAST_REFRESH = Table("last_refresh", "load_id string, version int")
+LAST_REFRESH = Table("last_refresh", "load_id string")
 
 RUNS_PER_BUCKET = 1 << 16
 
@@ -56,20 +56,21 @@ def refresh(dataset: Dataset, pages: DataFrame) -> Load | None:
     nothing new and nothing to check, it returns None and writes nothing.
     """
     commit = drain(pages.withColumn("file", F.input_file_name()), dataset, "refresh", _apply)
-    unchecked = (commit.id, commit.version) if commit else _unchecked(dataset)
-    if not unchecked:
-        return None
-    load = Load(*unchecked, PLATFORMS)
-    check_load(dataset, load)
+    load = Load(commit.id, commit.version, PLATFORMS) if commit else _unchecked_load(dataset)
+    if load:
+        check_load(dataset, load)
     return load
 
 
-def _unchecked(dataset: Dataset) -> tuple[str, int] | None:
-    return dataset.read(LAST_REFRESH).join(dataset.read(CHECKS), "load_id", "left_anti").first()
+def _unchecked_load(dataset: Dataset) -> Load | None:
+    """The last load if it has no verdicts. It is checked on the catalog as that is now."""
+    current = dataset.snapshot()
+    unchecked = current.read(LAST_REFRESH).join(current.read(CHECKS), "load_id", "left_anti").first()
+    return unchecked and Load(unchecked.load_id, current.version, PLATFORMS)
 
 
 def _apply(commit: Commit, batch: DataFrame) -> None:
-    marker = constant_rows(commit.spark, "load_id", [commit.id]).withColumn("version", F.lit(commit.version))
+    marker = constant_rows(commit.spark, "load_id", [commit.id])
     run_together(commit.spark, lambda: commit.replace(LAST_REFRESH, marker), lambda: _load(commit, batch))
 
 
