@@ -6,17 +6,23 @@ import os
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import groupby, islice
 from pathlib import Path
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 _CACHED_WORDS = 690_000
-_SPACING_PROBE = " One  two,\tit's 3 4.5\n\n(six) ́ - ! \r\nÉté 七\x0b八\x0c"
+# The Latin, Greek and Cyrillic letters, none of which composes with the letter before it.
+_LETTERS = [char for char in map(chr, range(0x500)) if char.isalpha()]
+_STOPS = b".,;:!?"
+_PROBE = " One  two,\tit's 3 4.5\n\n(six) \u0301 - ! \r\nÉté 七\x0b八\x0c camelCase?! ΟΔΟΣ; aя: end..."
 
 
 class Unit(NamedTuple):
@@ -58,8 +64,48 @@ class PieceTokenizer:
         return False
 
 
+class _WordIds(dict):
+    """The packed ids of the words between white space, each of which is looked up in the tokenizer when first met.
+
+    Normalizing and splitting take most of the library's time. So it is asked once how it spells each letter inside
+    a word, and a word of such letters goes straight to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        self._spellings = {}
+        for letter in _LETTERS if tokenizer.pre_tokenizer else ():
+            word = tokenizer.normalizer.normalize_str(f"a{letter}a") if tokenizer.normalizer else f"a{letter}a"
+            if len(parts := tokenizer.pre_tokenizer.pre_tokenize_str(word)) == 1:
+                self._spellings[ord(letter)] = parts[0][0][1:-1]
+        self._is_spelled = frozenset(map(chr, self._spellings)).issuperset
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= _CACHED_WORDS:
+            # The frequent words were met first.
+            for rare in list(islice(self, _CACHED_WORDS * 3 // 4, None)):
+                del self[rare]
+        stem = word.rstrip(_STOPS)
+        if not (stem and self._is_spelled(letters := stem.decode())):
+            ids = _packed_ids(self._tokenizer, word.decode())
+        elif stem != word:
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            ids = array("I", [token.id for token in self._tokenize(letters.translate(self._spellings))]).tobytes()
+        self[word] = ids
+        return ids
+
+    def of_text(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.encode().split()))
+
+
+def _packed_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("I", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+
 class JsonTokenizer:
-    """A tokenizer of the tokenizers library. One that ignores white space is asked only once per distinct word."""
+    """A tokenizer of the tokenizers library. It goes word by word if a probe shows that this changes no id."""
 
     def __init__(self, content: bytes):
         # Spark gives a task one core.
@@ -70,13 +116,12 @@ class JsonTokenizer:
         self._model.no_truncation()
         self._model.no_padding()
         self.size = self._model.get_vocab_size()
-        self._known: dict[bytes, bytes] = {}
-        added = [token.content for token in self._model.get_added_tokens_decoder().values()]
-        probe = " ".join([_SPACING_PROBE, *added])
-        self._ignores_spacing = self._by_words(probe) == self._packed_ids([probe])[0]
+        whole, by_words = partial(_packed_ids, self._model), _WordIds(self._model).of_text
+        probe = " ".join([_PROBE, *(token.content for token in self._model.get_added_tokens_decoder().values())])
+        self._encode = by_words if by_words(probe) == whole(probe) else whole
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(self._by_words(text) if self._ignores_spacing else self._packed_ids([text])[0], np.uintc)
+        return np.frombuffer(self._encode(text), np.uintc)
 
     def units(self, text: str) -> tuple[list[Unit], int]:
         """The pre-tokens as units, and the number of tokens.
@@ -94,19 +139,6 @@ class JsonTokenizer:
     def has_stable_units(self) -> bool:
         return True
 
-    def _packed_ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._model.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
-    def _by_words(self, text: str) -> bytes:
-        if len(self._known) > _CACHED_WORDS:
-            # The frequent words were met first.
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS * 3 // 4))
-        words = text.encode().split()
-        unknown = list(set(words).difference(self._known))
-        self._known.update(zip(unknown, self._packed_ids([word.decode() for word in unknown])))
-        return b"".join(map(self._known.__getitem__, words))
-
 
 @lru_cache(maxsize=2)
 def _load(suffix: str, content: bytes) -> PieceTokenizer | JsonTokenizer:
