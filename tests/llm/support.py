@@ -61,7 +61,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (None, prose(random, 30)),
         (None, None),
         (907, long),
-        (-908, "İstanbul ΣΊΣΥΦΟΣ é ́\x00 😀𠀀 七。<s></s> <|endoftext|>x"),
+        (-908, "İstanbul ΣΊΣΥΦΟΣ e\u0301 \u0301\x00 😀𠀀 七。<s></s> <|endoftext|>x"),
     ]
 
 

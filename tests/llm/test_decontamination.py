@@ -79,7 +79,8 @@ def test_a_benchmark_beyond_the_broadcast_limit_gives_the_same(spark):
 
 def test_documents_go_from_exactly_a_twentieth_of_their_words(spark):
     records = corpus_with_leaks()
-    docs, clean = table(spark, records), [row for row, (*_, bad) in zip(records, brute_force(records, ITEMS)) if not bad]
+    docs = table(spark, records)
+    clean = [row for row, (*_, bad) in zip(records, brute_force(records, ITEMS)) if not bad]
     assert surviving(drop_contaminated(docs, items(spark)), docs) == Counter(clean)
     assert records[2] not in clean and records[3] in clean
 

@@ -30,7 +30,7 @@ def corpus_with_copies() -> list[tuple]:
     """A hot group, long texts that differ in one place, and texts that differ only in form."""
     random = Random(8)
     long = prose(random, 12_000)
-    texts = [long, long, "x" + long[1:], long[:-1] + "!", long + "\x00", "é", "é", "Tea", "tea", "tea "]
+    texts = [long, long, "x" + long[1:], long[:-1] + "!", long + "\x00", "é", "e\u0301", "Tea", "tea", "tea "]
     return [*enumerate([*texts, *["hot"] * 200, *(prose(random, 9) for _ in range(300))]), *odd_rows()]
 
 

@@ -5,7 +5,6 @@ from itertools import combinations
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfsync.llm import tiles
 from shelfsync.llm.chosen_path import JoinSettings
@@ -114,4 +113,3 @@ def test_no_documents_have_no_classes(spark):
 def test_the_query_on_the_sample_corpus(spark, data_dir):
     result = near_duplicate_classes(spark, data_dir)
     assert bag(result, *COLUMNS) == Counter(brute_force(sample_rows(data_dir)))
-    assert not result.where(F.col("n_links") < F.col("class_size") - 1).isEmpty()

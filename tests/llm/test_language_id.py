@@ -47,7 +47,7 @@ def test_an_unknown_language_is_rejected_and_a_mix_of_known_ones_is_not(model):
 
 def test_only_rejected_rows_are_dropped(spark, model):
     known = [(doc_id, text) for doc_id, text in odd_rows() if text and text.endswith(".") and text[0].isalpha()]
-    docs = table(spark, [*known, (1, None), (2, ""), (3, "12 ?! ́"), (4, prose(Random(19), 80, "isle"))])
+    docs = table(spark, [*known, (1, None), (2, ""), (3, "12 ?! \u0301"), (4, prose(Random(19), 80, "isle"))])
     assert sorted(surviving(drop_rejected(docs, model), docs).elements(), key=str) == sorted(known, key=str)
     letterless = docs.where("doc_id in (1, 2, 3)").select(model.verdict(spark).alias("verdict"))
     assert bag(letterless, "verdict.*") == {("und", 0.0, True): 3}

@@ -25,8 +25,8 @@ def library_count(name):
 def hard_to_splice() -> list[str]:
     """Texts whose encoding depends on where a run began, and soups of whatever a cut can damage."""
     random = Random(1)
-    bits = [" ", "  ", "\n", "a", "ab", "'s", "=", "é", "😀", "𠀀", "七", "12", "<s>", "<|endoftext|>", "İ", "▁"]
-    runs = [prose(random, 21) + unit * 1_501 + prose(random, 90) for unit in ("a", " ", "=-", "\n ", "𠀀", "́")]
+    bits = [" ", "  ", "\n", "a", "ab", "'s", "=", "e\u0301", "😀", "𠀀", "七", "12", "<s>", "<|endoftext|>", "İ", "▁"]
+    runs = [prose(random, 21) + unit * 1_501 + prose(random, 90) for unit in ("a", " ", "=-", "\n ", "𠀀", "\u0301")]
     soups = ["".join(bit * random.choice([1, 1, 2, 7, 40]) for bit in random.choices(bits, k=150)) for _ in range(30)]
     return [*runs, *soups, *(prose(random, 400)[:length] for length in (300, 301, 302, 501, 502, 503))]
 

@@ -96,7 +96,9 @@ def test_files_are_gzip_and_roll_over_between_records(folder):
     assert b"WARC-Target-URI: https://b.example/%0D%0AWARC-Type: revisit\r\n" in b"".join(contents)
 
 
-FOREIGN = b"WARC/1.0\r\nwarc-type: resource\r\nContent-Type: text/plain;\r\n\tx=y\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+FOREIGN = (
+    b"WARC/1.0\r\nwarc-type: resource\r\nContent-Type: text/plain;\r\n\tx=y\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+)
 
 
 def test_plain_archives_of_other_writers_are_read_and_damaged_ones_are_named(spark, tmp_path):
