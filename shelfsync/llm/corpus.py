@@ -17,6 +17,7 @@ ROW_KEY = ["doc_id", "text_tag"]
 
 BROADCAST_BYTES_SETTING = "spark.shelfsync.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 << 20
+_REPEATS_AT_ONCE = 1 << 16
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -87,10 +88,19 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return regular.union(repeated.dropDuplicates(["doc_id", tag]).drop(tag))
 
 
+def each_repeat(stored: DataFrame) -> DataFrame:
+    """Every row as often as it has `repeats`, numbered by `repeat` from 0. Many repeats are spread over tasks."""
+    zero, last = F.lit(0).cast("bigint"), F.col("repeats") - 1
+    starts = F.explode(F.sequence(zero, last, F.lit(_REPEATS_AT_ONCE)))
+    spread = stored.where("repeats > 1").withColumn("repeat", starts).hint("rebalance")
+    numbers = F.explode(F.sequence("repeat", F.least(last, F.col("repeat") + _REPEATS_AT_ONCE - 1)))
+    single = stored.where("repeats = 1").withColumn("repeat", zero)
+    return single.union(spread.withColumn("repeat", numbers)).drop("repeats")
+
+
 def per_row(verdicts: DataFrame) -> DataFrame:
-    """Verdicts per row key as one row per input row, so that only one of several repeats is `kept`."""
-    each = verdicts.withColumn("repeat", F.explode(F.sequence(F.lit(1).cast("bigint"), "repeats")))
-    return each.withColumn("kept", F.col("kept") & (F.col("repeat") == 1)).drop("repeat", "repeats")
+    """Stored verdicts per row key as one row per input row, so that only one of several repeats is `kept`."""
+    return each_repeat(verdicts).withColumn("kept", F.col("kept") & (F.col("repeat") == 0)).drop("repeat")
 
 
 def byte_chunks(rows: DataFrame, column: str, chunk_bytes: int) -> DataFrame:

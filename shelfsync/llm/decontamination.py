@@ -14,7 +14,15 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsync.llm.corpus import ROW_KEY, broadcast_bytes, broadcast_if_small, is_named_by, keyed_texts, without_rows
+from shelfsync.llm.corpus import (
+    ROW_KEY,
+    broadcast_bytes,
+    broadcast_if_small,
+    each_repeat,
+    is_named_by,
+    keyed_texts,
+    without_rows,
+)
 from shelfsync.operators.frames import union_all
 from shelfsync.storage import materialize
 
@@ -35,8 +43,7 @@ def benchmark_overlap(
     in at least `percent` of its words. A null text has no words. An item without an id hits words but is not
     listed, and rows that share an item id are one item. Repeated documents each get a row.
     """
-    overlap = _overlap_per_key(docs, benchmark, window_words)
-    each = overlap.withColumn("repeat", F.explode(F.sequence(F.lit(1).cast("bigint"), "repeats")))
+    each = each_repeat(materialize(_overlap_per_key(docs, benchmark, window_words)))
     return each.select("doc_id", "n_words", "hit_words", "item_ids", _is_contaminated(percent).alias("contaminated"))
 
 

@@ -30,7 +30,7 @@ def pack_documents(docs: DataFrame, form: SequenceFormat, depth: int = 3, classe
     of its ids. Only documents that exceed a sequence have several. A null or empty text is the end id alone.
     Every row is packed, also if its id is null or repeated. Sequences are numbered from 0 and have no gaps.
     """
-    return place_pieces(materialize(_pieces(docs, form)), form.capacity, depth, classes)
+    return place_pieces(_pieces(docs, form), form.capacity, depth, classes)
 
 
 def _pieces(docs: DataFrame, form: SequenceFormat) -> DataFrame:
@@ -46,9 +46,11 @@ def _pieces(docs: DataFrame, form: SequenceFormat) -> DataFrame:
 
 
 def place_pieces(pieces: DataFrame, capacity: int, depth: int = 3, classes: int = 512) -> DataFrame:
-    """Add `sequence_id` and `offset` to stored `pieces`, each with a `length` from 1 to `capacity`."""
+    """Add `sequence_id` and `offset` to `pieces`, each with a `length` from 1 to `capacity`."""
+    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shuffle_partitions(pieces.sparkSession)))
+    salted = materialize(pieces.withColumn("_salt", salt))
     counts = np.zeros(capacity + 1, np.int64)
-    for length, count in pieces.groupBy("length").count().collect():
+    for length, count in salted.groupBy("length").count().collect():
         counts[length] = count
     shorter = np.cumsum(counts) - counts
     _, first_sequence, offset, times, places = _slots(plan_layouts(counts, depth, classes))
@@ -63,7 +65,7 @@ def place_pieces(pieces: DataFrame, capacity: int, depth: int = 3, classes: int
             sequence, within = np.divmod(position - first_place[slot], times[slot])
             yield *columns, first_sequence[slot] + sequence, offset[slot] + within * length
 
-    return map_batches(_with_rank(pieces), place, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
+    return map_batches(_with_rank(salted), place, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
 
 
 def _slots(layouts: list[Layout]) -> np.ndarray:
@@ -78,11 +80,10 @@ def _slots(layouts: list[Layout]) -> np.ndarray:
     return np.array(sorted(slots), np.int64).reshape(-1, 5).T
 
 
-def _with_rank(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0. A length is salted, since a third of all pieces may share it."""
-    salt = F.pmod(F.xxhash64(*pieces.columns), F.lit(shuffle_partitions(pieces.sparkSession)))
-    salted, group = pieces.withColumn("_salt", salt), ["length", "_salt"]
+def _with_rank(salted: DataFrame) -> DataFrame:
+    """Number the pieces of each length from 0, salt by salt, since a third of all pieces may share a length."""
+    columns, group = salted.drop("_salt").columns, ["length", "_salt"]
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("_salt")) - F.col("count")
     starts = salted.groupBy(*group).count().select(*group, earlier.alias("_earlier"))
-    rank = F.col("_earlier") + F.row_number().over(Window.partitionBy(*group).orderBy(*pieces.columns)) - 1
-    return salted.join(starts, group).select(*pieces.columns, rank.alias("_rank"))
+    rank = F.col("_earlier") + F.row_number().over(Window.partitionBy(*group).orderBy(*columns)) - 1
+    return salted.join(starts, group).select(*columns, rank.alias("_rank"))

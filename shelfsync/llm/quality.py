@@ -127,7 +127,7 @@ def _shuffled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     chosen = broadcast_if_small(known.where(in_sample(F.lit(max_examples / count), "doc_id")), 48)
     tasks = math.ceil(min(count, max_examples) / _EXAMPLES_PER_TASK)
     examples = plain_texts(docs).join(chosen, "doc_id").withColumn("turn", F.xxhash64("doc_id", "text"))
-    dealt = examples.repartition(tasks, "turn").dropDuplicates(["turn"]).sortWithinPartitions("turn")
+    dealt = examples.dropDuplicates(["turn"]).coalesce(tasks).sortWithinPartitions("turn")
     return materialize(dealt.select("text", "label"))
 
 

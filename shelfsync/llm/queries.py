@@ -83,7 +83,7 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays in its place, the size of their group, and a digest of their text."""
     docs = read_corpus(spark, data_dir)
     digests = keyed_texts(docs).select(*ROW_KEY, F.sha2("text", 256).alias("text_sha256")).distinct()
-    return per_row(lookup(exact_duplicates(docs), digests, ROW_KEY, "inner")).drop("text_tag")
+    return lookup(per_row(exact_duplicates(docs)), digests, ROW_KEY, "inner").drop("text_tag")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

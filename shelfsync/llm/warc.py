@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsync.llm.corpus import broadcast_if_small, byte_chunks, id_order, whole_text
+from shelfsync.llm.corpus import broadcast_if_small, byte_chunks, each_repeat, id_order, whole_text
 from shelfsync.llm.tasks import attempt_name, commit_manifest, map_rows, new_file, one_task_each, open_file
 from shelfsync.llm.warc_format import CHUNK_SCHEMA, Chunk, DamagedRecord, read_records, write_record
 from shelfsync.operators.frames import union_all
@@ -69,24 +69,30 @@ def _with_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
         F.octet_length(whole_text("html")).alias("size"),
     )
     place = id_order("page_id", "url")
-    sightings = digested.where(F.col("size") >= least_bytes).groupBy("digest", place.alias("place")).count()
+    sightings = digested.where(F.col("size") >= least_bytes).groupBy("digest", "size", place.alias("place")).count()
     shared = materialize(
-        sightings.groupBy("digest")
+        sightings.groupBy("digest", "size")
         .agg(F.min(F.struct("place", "count")).alias("first"), F.sum("count").alias("total"))
         .where("total > 1")
-        .select("digest", F.col("first.place").alias("first"), F.col("first.count").alias("ties"))
+        .select("digest", "size", F.col("first.place").alias("first"), F.col("first.count").alias("ties"))
     )
     row_bytes = 192 + F.octet_length(whole_text("first.url"))
     is_first = place == F.col("first")
     role = F.when(F.isnull("ties"), "single").when(is_first, "original").otherwise("revisit")
-    marked = lookup(digested, broadcast_if_small(shared, row_bytes), ["digest"]).withColumn("role", role)
+    payload = ["digest", "size"]
+    marked = lookup(digested, broadcast_if_small(shared, row_bytes), payload).withColumn("role", role)
     tied = shared.where("ties > 1")
     if tied.isEmpty():
         return marked
-    repeated = lookup(digested, broadcast_if_small(tied, row_bytes), ["digest"], "inner").where(is_first)
-    roles = F.array_prepend(F.array_repeat(F.lit("revisit"), (F.col("ties") - 1).cast("int")), "original")
-    untied = marked.where("role != 'original' or ties = 1")
-    return union_all([untied, repeated.dropDuplicates(["digest"]).withColumn("role", F.explode(roles))])
+    firsts = lookup(digested, broadcast_if_small(tied, row_bytes), payload, "inner").where(is_first)
+    others = each_repeat(tied.select(*payload, "first.page_id", "first.url", (F.col("ties") - 1).alias("repeats")))
+    return union_all(
+        [
+            marked.where("role != 'original' or ties = 1"),
+            firsts.dropDuplicates(payload).withColumn("role", F.lit("original")),
+            others.withColumn("role", F.lit("revisit")),
+        ]
+    )
 
 
 def _record_id(*parts: Column | str) -> Column:

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from shelfsync.llm import decontamination
 from shelfsync.llm.corpus import BROADCAST_BYTES_SETTING
 from shelfsync.llm.decontamination import benchmark_overlap, drop_contaminated, remove_benchmark_spans
 from shelfsync.llm.queries import benchmark_contamination
@@ -95,8 +96,10 @@ def test_no_documents_have_no_overlap(spark):
     assert drop_contaminated(table(spark, []), items(spark)).isEmpty()
 
 
-def test_the_query_on_the_sample_corpus_needs_no_python_and_shuffles_no_words(spark, data_dir):
+def test_the_query_on_the_sample_corpus_needs_no_python_and_shuffles_no_words(spark, data_dir, monkeypatch):
+    plans, store = [], decontamination.materialize
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: plans.append(final_plan(rows)) or store(rows))
     result = benchmark_contamination(spark, data_dir)
     assert_matches(result, data_dir, BENCHMARK_CONTAMINATION)
-    plan = final_plan(result)
+    plan = "".join([*plans, final_plan(result)])
     assert plan.count("BroadcastHashJoin") == 2 and not re.search("Python|Arrow|Pandas|SortMergeJoin", plan)
