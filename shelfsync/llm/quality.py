@@ -8,23 +8,24 @@ al., "Distributed Training Strategies for the Structured Perceptron", 2010). The
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.llm.corpus import broadcast_if_small, plain_texts, whole_text
 from shelfsync.llm.hashing import hash_each, ngram_hashes, split_symbols, split_words, tally
 from shelfsync.llm.sampling import in_sample
-from shelfsync.llm.tasks import Batches, column_function, each_row, map_batches
+from shelfsync.llm.tasks import column_function, map_rows
 from shelfsync.storage import materialize, scratch_scope
 
 _EXAMPLES_PER_TASK = 5_000
 _SHAPE_VALUE = 0.6
-# Stands in place of a feature in the row that tells how many examples a task had.
-_EXAMPLES = -1
+_STATE_BLOCKS = 64
+_LARGEST_HALF = float(np.finfo(np.float16).max)
 
 
 @dataclass(frozen=True)
@@ -132,26 +133,31 @@ def _shuffled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
 
 
 def _mean_change(examples: DataFrame, state: np.ndarray, features: Features, ftrl: Ftrl) -> np.ndarray:
-    """What one pass changes in the state, averaged over the tasks by their numbers of examples."""
+    """What one pass changes in the state, averaged over the tasks by their numbers of examples.
+
+    A task touches most features, so it sends its change as dense blocks. Half precision is plenty for that.
+    """
     start = examples.sparkSession.sparkContext.broadcast(state)
 
-    def learn(batches: Batches) -> Iterator[Sequence]:
+    def learn(rows: Iterator[tuple]) -> Iterator[tuple]:
         own, seen = start.value.copy(), 0
-        for seen, (text, label) in enumerate(each_row(batches), 1):
+        for seen, (text, label) in enumerate(rows, 1):
             ftrl.learn(own, *features.of(text), label)
-        change = own - start.value
-        touched = np.flatnonzero(change.any(axis=0))
-        yield touched, *(change[:, touched] * seen)
-        yield [_EXAMPLES], [seen], [seen]
+        change = np.clip(own - start.value, -_LARGEST_HALF, _LARGEST_HALF).astype(np.float16)
+        for number, block in enumerate(np.array_split(change.ravel(), _STATE_BLOCKS) if seen else ()):
+            yield number, seen, block.tobytes()
+
+    def average(blocks: pa.Table) -> pa.Table:
+        changes = np.array([np.frombuffer(block, np.float16) for block in blocks["change"].to_pylist()], np.float32)
+        mean = np.average(changes, axis=0, weights=blocks["examples"].to_numpy()).astype(np.float32)
+        return pa.table({"block": blocks["block"][:1], "change": [mean.tobytes()]})
 
-    changes = map_batches(examples, learn, "feature int, pull float, squares float")
-    summed = changes.groupBy("feature").agg(F.sum("pull"), F.sum("squares")).toArrow()
+    changes = map_rows(examples, learn, "block int, examples long, change binary")
+    means = changes.groupBy("block").applyInArrow(average, "block int, change binary").collect()
     start.destroy()
-    feature, *sums = (column.to_numpy() for column in summed.columns)
-    is_feature, sums = feature != _EXAMPLES, np.array(sums)
-    change = np.zeros_like(state)
-    change[:, feature[is_feature]] = sums[:, is_feature] / max(1, sums[0, ~is_feature].sum())
-    return change
+    if not means:
+        return np.zeros_like(state)
+    return np.frombuffer(b"".join(change for _, change in sorted(means)), np.float32).reshape(state.shape)
 
 
 def _sigmoid(margin: float) -> float:
