@@ -120,7 +120,8 @@ def test_patterns_beat_best_fit_where_it_pairs_the_wrong_pieces():
 def test_remembering_words_changes_no_id(name, monkeypatch):
     monkeypatch.setattr("shelfsync.llm.tokenizing._CACHED_WORDS", 50)
     own, library = JsonTokenizer(Path(tokenizer_path(name)).read_bytes()), Tokenizer.from_file(tokenizer_path(name))
-    bits = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 \u0301\x00aeΣİ7.'", "'s", "\u1100", "\u1161", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    bits = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 \u0301\x00aeΣİ7.'", "'s", "\u1100", "\u1161"]
+    bits += ["<|endoftext|>", "<|ENDOFTEXT|>"]
     random = Random(4)
     letters = [char for char in map(chr, range(0x600)) if char.isalpha()]
     soups = ("".join(random.choices(among, k=12)) for among in [bits, [*letters, *" .,?" * 60]] * 3_000)
