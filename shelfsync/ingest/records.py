@@ -95,16 +95,16 @@ def typed_details(validated: DataFrame) -> DataFrame:
     return keep_listed(details, validated)
 
 
-def plan_detail_batches(validated: DataFrame, batch_size: int = DETAIL_BATCH_SIZE) -> DataFrame:
+def plan_detail_batches(validated: DataFrame, batch_size: Column | int = DETAIL_BATCH_SIZE) -> DataFrame:
     """Cut each run's listed ids, in listing order, into the id lists of its detail calls.
 
     Ids are numbered from a running sum over pages, so only one batch at a time is ever gathered.
     """
-    active = F.array_compact(_active_ids()).alias("ids")
-    pages = materialize(accepted_pages(validated, SHOPEE_LIST).select("run_id", "page_no", active))
+    active, size = F.array_compact(_active_ids()).alias("ids"), F.lit(batch_size).alias("batch_size")
+    pages = materialize(accepted_pages(validated, SHOPEE_LIST).select("run_id", "page_no", active, size))
     counted = OrderedGroups(["run_id"], ["page_no"], like=pages).scan(pages, before=sum_before(F.array_size("ids")))
-    ids = counted.select("run_id", "before", F.posexplode("ids").alias("pos", "item_id"))
-    return _in_batches(ids.withColumn("place", F.col("before") + F.col("pos")), batch_size)
+    ids = counted.select("run_id", "before", "batch_size", F.posexplode("ids").alias("pos", "item_id"))
+    return _in_batches(ids.withColumn("place", F.col("before") + F.col("pos")), F.col("batch_size"))
 
 
 def plan_missing_details(validated: DataFrame, batch_size: int = DETAIL_BATCH_SIZE) -> DataFrame:
@@ -113,7 +113,7 @@ def plan_missing_details(validated: DataFrame, batch_size: int = DETAIL_BATCH_SI
     return _in_batches(OrderedGroups(["run_id"], ["item_id"], like=missing).scan(missing, place=position()), batch_size)
 
 
-def _in_batches(numbered: DataFrame, batch_size: int) -> DataFrame:
+def _in_batches(numbered: DataFrame, batch_size: Column | int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("place", "item_id")))["item_id"]
     return numbered.groupBy("run_id", quotient(F.col("place"), batch_size).alias("batch_no")).agg(
         F.count("*").alias("id_count"), F.array_join(in_order.cast("array<string>"), ",").alias("item_id_list")

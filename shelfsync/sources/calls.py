@@ -124,8 +124,8 @@ def next_calls(ends: DataFrame) -> DataFrame:
 
 
 def detail_calls(pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """The calls for the details of all ids on the Shopee list pages among `pages`."""
-    batches = plan_detail_batches(validate_pages(pages, [SHOPEE_LIST]))
+    """The calls for the details of all ids on the Shopee list pages among `pages`, at most a page's worth each."""
+    batches = plan_detail_batches(validate_pages(pages, [SHOPEE_LIST]), F.least("page_size", F.lit(DETAIL_BATCH_SIZE)))
     params = call_params(item_id_list=F.col("item_id_list"), need_tax_info="false", need_complaint_policy="false")
     return batches.join(runs, "run_id").select(
         "run_id",
