@@ -20,12 +20,23 @@ from shelfsync.shipping import ship_package
 Batches = Iterator[pa.RecordBatch]
 
 _ROWS_AT_ONCE = 256
-_BYTES_AT_ONCE = 16 << 20
+_BYTES_AT_ONCE = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ship the code, and ask for small batches unless the session has chosen their size.
+
+    A batch is held several times over outside the executor's heap, and texts fill Spark's default of 64 MiB.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BYTES_AT_ONCE))
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str) -> DataFrame:
     """Run `work` on the Arrow batches of each partition. It yields columns in the order of `schema`."""
-    ship_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
@@ -54,7 +65,7 @@ def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]]
 
 def column_function(spark: SparkSession, function: Callable, result_type: str) -> Callable[[Column], Column]:
     """`function` of one value as a column expression, so that a row's other columns stay in the JVM."""
-    ship_package(spark)
+    _prepare_workers(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)

@@ -18,7 +18,8 @@ from pyspark.sql import SparkSession
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
-_CACHED_WORDS = 690_000
+# About 60 MB, which a worker keeps from task to task.
+_CACHED_WORDS = 340_000
 # The Latin, Greek and Cyrillic letters, none of which composes with the letter before it.
 _LETTERS = [char for char in map(chr, range(0x500)) if char.isalpha()]
 _STOPS = b".,;:!?"

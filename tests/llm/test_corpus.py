@@ -30,3 +30,9 @@ def test_results_of_any_size_come_back_whole(spark):
     inflated = tasks.map_rows(spark.range(0, 600, 1, 1), inflate, "number long, text string")
     expected = {(number, 9 << 20 if number < 3 else number): 1 for number in range(600)}
     assert bag(inflated.select("number", F.length("text"))) == expected
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    texts = spark.range(0, 2_000, 1, 1).select(F.repeat(F.lit("x"), 10_000))
+    sizes = tasks.map_batches(texts, lambda batches: ([[batch.nbytes]] for batch in batches), "size long")
+    assert max(bag(sizes)) < (3 << 20,)
