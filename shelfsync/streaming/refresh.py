@@ -2,7 +2,7 @@
 
 A run's pages may arrive days apart. So each page is parsed once into the table `parsed_pages`, and every batch
 judges the runs that it touches anew, from all their pages so far. That table holds flat records and no good page's
-text, in buckets of neighbouring run ids. A batch opens only the buckets of its own runs.
+text, filed by the day of fetching. A batch opens only the days that the narrow table `run_days` names for its runs.
 
 The hard case is a late page that stops its feed: the pages after it were already merged, and their records have to
 leave the catalog again. That can only happen to a run with a gap in its page numbers. Records of such a run are
@@ -27,7 +27,6 @@ from shelfsync.catalog.merge import (
     in_arrival_order,
     is_large_load,
 )
-from shelfsync.functions.numbers import quotient
 from shelfsync.ingest.chain import first_stop, is_cut_off, mark_accepted, rejections, without_good_bodies
 from shelfsync.ingest.envelopes import OK
 from shelfsync.ingest.feeds import CHAINED_FEEDS, in_feeds
@@ -40,14 +39,13 @@ from shelfsync.session import run_together
 from shelfsync.sinks.dataset import Commit, Dataset, Table
 from shelfsync.sources.page_files import read_bodies
 from shelfsync.storage import materialize
-from shelfsync.streaming.runner import drain
+from shelfsync.streaming.runner import drain, within_runs_of
 
-PARSED_PAGES = Table("parsed_pages", TABLE_SCHEMAS["api_pages"], partition_by="bucket")
+PARSED_PAGES = Table("parsed_pages", TABLE_SCHEMAS["api_pages"], partition_by="fetch_date")
+RUN_DAYS = Table("run_days", "run_id bigint, fetch_date date")
 CONTENDERS = Table("contenders", f"{PRODUCT_SCHEMA}, {ORIGIN} {ORIGIN_TYPE}, provisional boolean", key=PRODUCT_KEY)
 LAST_REFRESH = Table("last_refresh", "load_id string")
 
-RUNS_PER_BUCKET = 1 << 16
-
 
 def refresh(dataset: Dataset, pages: DataFrame) -> Load | None:
     """Merge the pages that the stream of page files has gained since the last call, and check the catalog.
@@ -76,19 +74,26 @@ def _apply(commit: Commit, batch: DataFrame) -> None:
 
 def _load(commit: Commit, batch: DataFrame) -> None:
     """Copies of a page are stored like any page, since neither the merge nor the quarantine counts them twice."""
-    filing = {"version": F.lit(commit.version), "bucket": quotient(F.col("run_id"), RUNS_PER_BUCKET)}
+    filing = {"version": F.lit(commit.version), "fetch_date": F.col("fetched_at").cast("date")}
     added = commit.append(PARSED_PAGES, without_good_bodies(parse_flat_pages(batch)).withColumns(filing))
-    touched = added.groupBy("bucket").agg(F.min("run_id"), F.max("run_id")).collect()
+    touched = _touched_days(commit, added)
     if not touched:
         return
-    pages = commit.read(PARSED_PAGES, [str(bucket) for bucket, *_ in touched]).where(_within(touched))
+    pages = commit.read(PARSED_PAGES, [str(day) for day, *_ in touched]).where(_within(touched))
     judged = materialize(_judge(pages, commit.version))
     marked = lookup(pages, judged.select(*PAGE_KEY, "version", "accepted"), [*PAGE_KEY, "version"], "inner")
     run_together(commit.spark, lambda: _merge(commit, marked, judged), lambda: _quarantine(commit, added, judged))
 
 
+def _touched_days(commit: Commit, added: DataFrame) -> list[tuple]:
+    """Each day on which a run of the `added` pages has any page, with the first and the last such run."""
+    sighted = commit.append(RUN_DAYS, added.select(*RUN_DAYS.columns).distinct())
+    days = having_keys(commit.read(RUN_DAYS).where(within_runs_of(sighted)), sighted, ["run_id"])
+    return days.groupBy("fetch_date").agg(F.min("run_id"), F.max("run_id")).collect()
+
+
 def _within(ranges: list[tuple]) -> Column:
-    """Whether a run lies between the first and last touched one of some bucket. The scan skips files by that."""
+    """Whether a run lies between the first and last touched one of some day. The scan skips files by that."""
     if len(ranges) == 1:
         return F.col("run_id").between(*ranges[0][1:])
     return _within(ranges[::2]) | _within(ranges[1::2])
