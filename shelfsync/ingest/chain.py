@@ -52,6 +52,12 @@ def first_stop() -> Column:
     return F.min(F.when(F.col("stops"), F.col("page_no"))).alias("stop_page")
 
 
+def has_gap() -> Column:
+    """The aggregate `provisional`: whether a run's distinct pages lack one that could still cut off those after it."""
+    link = F.when(in_feeds(CHAINED_FEEDS), F.col("page_no"))
+    return (F.count(link) < F.max(link)).alias("provisional")
+
+
 def mark_accepted(parsed: DataFrame) -> DataFrame:
     """Turn the `stop_page` of each parsed page's run into the columns `reached` and `accepted`."""
     reached = F.coalesce(~in_feeds(CHAINED_FEEDS) | (F.col("page_no") <= F.col("stop_page")), F.lit(True))

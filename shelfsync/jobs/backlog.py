@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfsync.catalog.merge import CATALOG
+from shelfsync.catalog.provisional import merge_runs
+from shelfsync.ingest.chain import has_gap
 from shelfsync.jobs.sync import Extract, extract, write_load
 from shelfsync.operators.frames import union_all
-from shelfsync.operators.keyed import having_keys, lookup
-from shelfsync.schemas import PRODUCT_KEY
+from shelfsync.operators.keyed import lookup
+from shelfsync.schemas import PAGE_KEY, PRODUCT_KEY
 from shelfsync.session import run_together
 from shelfsync.sinks.dataset import Commit, Dataset, Table
 from shelfsync.storage import materialize, materialize_all, scratch_scope
@@ -20,9 +23,13 @@ from shelfsync.storage import materialize, materialize_all, scratch_scope
 log = logging.getLogger(__name__)
 
 LEDGER = Table("daily_loads", "load_date date, runs bigint, records bigint, keys_written bigint, table_rows bigint")
-# The runs that each day had when it was loaded, and the products that it added to the catalog.
+# The runs that each day had when it was loaded, and the products that it may have been the first to bring.
 DAILY_RUNS = Table("daily_runs", "run_id bigint, load_date date, pages bigint", partition_by="load_date")
-DAILY_INSERTS = Table("daily_inserts", "store_id string, platform_id string, load_date date")
+DAILY_INSERTS = Table(
+    "daily_inserts",
+    "store_id string, platform_id string, provisional boolean, load_date date",
+    partition_by="load_date",
+)
 
 # This many days share one pass over the raw pages. A crash costs at most their parsing.
 _DAYS_PER_PASS = 7
@@ -34,14 +41,12 @@ def load_backlog(dataset: Dataset, pages: DataFrame, max_loads: int | None = Non
 
     A run belongs to the day of its first page, and `pages` must hold all that has landed for each of its days. A
     day's load and its ledger row are one commit. A day that gains a late run or page is loaded again, and the
-    ledger comes out as if those had been there from the start. Late pages only add records: to have a late error
-    take back the pages after it, use `shelfsync.streaming.refresh`.
+    ledger and the catalog come out as if those had been there from the start. That includes a late error page, which
+    takes back the records after it.
     """
-    runs = materialize(
-        pages.groupBy("run_id").agg(
-            F.min("fetched_at").cast("date").alias("load_date"), F.count_distinct("feed", "page_no").alias("pages")
-        )
-    )
+    load_date = F.min("fetched_at").cast("date").alias("load_date")
+    heads = pages.groupBy(*PAGE_KEY).agg(F.min("fetched_at").alias("fetched_at"))
+    runs = materialize(heads.groupBy("run_id").agg(load_date, F.count("*").alias("pages"), has_gap()))
     pending = sorted(_changed_days(runs, dataset.read(DAILY_RUNS)).collect())[:max_loads]
     for start in range(0, len(pending), _DAYS_PER_PASS):
         _load_days(dataset, pages, runs, pending[start : start + _DAYS_PER_PASS])
@@ -64,7 +69,7 @@ def _changed_days(runs: DataFrame, loaded: DataFrame) -> DataFrame:
 @scratch_scope()
 def _load_days(dataset: Dataset, pages: DataFrame, runs: DataFrame, days: list[Row]) -> None:
     """Store what the runs of `days` give in one folder per day, then commit the days one by one."""
-    chosen = runs.where(F.col("load_date").isin([day.load_date for day in days])).drop("pages")
+    chosen = runs.where(F.col("load_date").isin([day.load_date for day in days])).select("run_id", "load_date")
     # The range lets the scan skip the files of other days; joining the results makes the choice exact.
     nearby = F.col("run_id").between(min(day.first_run for day in days), max(day.last_run for day in days))
     dated = (part.join(chosen, "run_id") for part in extract(pages.where(nearby)))
@@ -73,7 +78,7 @@ def _load_days(dataset: Dataset, pages: DataFrame, runs: DataFrame, days: list[R
     for day in days:
         is_of_day = F.col("load_date") == day.load_date
         extracted = Extract(*(part.where(is_of_day).drop("load_date") for part in parts))
-        _load_day(dataset, extracted, runs.where(is_of_day), day, is_late=day.load_date < (newest or date.min))
+        _load_day(dataset, extracted, runs.where(is_of_day), day, is_late=day.load_date <= (newest or date.min))
 
 
 def _load_day(dataset: Dataset, extracted: Extract, runs: DataFrame, day: Row, is_late: bool) -> None:
@@ -81,22 +86,25 @@ def _load_day(dataset: Dataset, extracted: Extract, runs: DataFrame, day: Row, i
         before = commit.read(CATALOG)
         run_together(
             commit.spark,
-            lambda: write_load(commit, extracted),
-            lambda: commit.replace(DAILY_RUNS, runs, [str(day.load_date)]),
-            lambda: _enter_in_ledger(commit, before, extracted.records, day, is_late),
+            lambda: write_load(commit, extracted, merge_rows=partial(merge_runs, runs=runs)),
+            lambda: commit.replace(DAILY_RUNS, runs.select(*DAILY_RUNS.columns), [str(day.load_date)]),
+            lambda: _note_inserts(commit, before, lookup(extracted.records, runs, ["run_id"]), day.load_date),
         )
+        _enter_in_ledger(commit, extracted.records, day, is_late)
     log.info("Loaded the %d runs of %s", day.runs, day.load_date)
 
 
-def _enter_in_ledger(commit: Commit, catalog: DataFrame, records: DataFrame, day: Row, is_late: bool) -> None:
-    """Give a day its row, from its `records` and the `catalog` before them. It `is_late` if later days have theirs."""
-    load_date, keys = F.lit(day.load_date), records.select(*PRODUCT_KEY).distinct()
-    keys = keys.withColumn("load_date", load_date)
-    if is_late:
-        inserted_later = commit.read(DAILY_INSERTS).where(F.col("load_date") > load_date)
-        commit.append(DAILY_INSERTS, having_keys(keys, inserted_later, PRODUCT_KEY))
-    inserted = commit.append(DAILY_INSERTS, lookup(keys, catalog.select(*PRODUCT_KEY), PRODUCT_KEY, "left_anti"))
-    catalog_rows = F.lit(union_all([catalog, inserted]).count()).cast("bigint")
+def _note_inserts(commit: Commit, catalog: DataFrame, records: DataFrame, load_date: date) -> None:
+    """Store the products of a day's `records`, except those that the `catalog` is sure to have from before that day."""
+    keys = records.groupBy(*PRODUCT_KEY, "load_date").agg(F.bool_and("provisional").alias("provisional"))
+    unsure = commit.read(DAILY_INSERTS).where(F.col("provisional") | (F.col("load_date") >= load_date))
+    sure = catalog.select(*PRODUCT_KEY).join(unsure, PRODUCT_KEY, "left_anti")
+    commit.replace(DAILY_INSERTS, keys.join(sure, PRODUCT_KEY, "left_anti"), [str(load_date)])
+
+
+def _enter_in_ledger(commit: Commit, records: DataFrame, day: Row, is_late: bool) -> None:
+    """Give a day its row once its `records` are merged. It `is_late` if the ledger has already come as far."""
+    load_date, catalog_rows = F.lit(day.load_date), F.lit(commit.read(CATALOG).count()).cast("bigint")
     entry = records.agg(
         load_date.alias("load_date"),
         F.lit(day.runs).cast("bigint").alias("runs"),

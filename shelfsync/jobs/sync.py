@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -42,6 +42,8 @@ LOADS = Table(
 )
 CHECKS = Table("checks", f"{VERDICT_SCHEMA}, load_id string")
 
+Merge = Callable[[Commit, DataFrame, Mapping[str, int]], None]
+
 
 class Extract(NamedTuple):
     """What the pages of some runs give. Every part has the column `run_id`."""
@@ -90,19 +92,20 @@ def extract(
     return Extract(records, rejected_pages(validated, pages), summarize_runs(validated))
 
 
-def write_load(commit: Commit, extracted: Extract, platforms: Sequence[str] = PLATFORMS) -> None:
+def write_load(
+    commit: Commit, extracted: Extract, platforms: Sequence[str] = PLATFORMS, merge_rows: Merge = merge
+) -> None:
     """Merge the records into the catalog, set the rejected pages aside, and record the load."""
     run_together(
         commit.spark,
-        lambda: _merge_records(commit, extracted),
+        lambda: merge_rows(commit, from_page_records(extracted.records), _records_per_store(extracted.runs)),
         lambda: commit.upsert(QUARANTINE, extracted.rejected),
         lambda: _record_load(commit, extracted.runs, platforms),
     )
 
 
-def _merge_records(commit: Commit, extracted: Extract) -> None:
-    sizes = dict(extracted.runs.groupBy("platform").sum("records_found").collect())
-    merge(commit, from_page_records(extracted.records), sizes)
+def _records_per_store(runs: DataFrame) -> dict[str, int]:
+    return dict(runs.groupBy("platform").sum("records_found").collect())
 
 
 def _record_load(commit: Commit, runs: DataFrame, platforms: Sequence[str]) -> None:

@@ -4,37 +4,23 @@ A run's pages may arrive days apart. So each page is parsed once into the table
 judges the runs that it touches anew, from all their pages so far. That table holds flat records and no good page's
 text, filed by the day of fetching. A batch opens only the days that the narrow table `run_days` names for its runs.
 
-The hard case is a late page that stops its feed: the pages after it were already merged, and their records have to
-leave the catalog again. That can only happen to a run with a gap in its page numbers. Records of such a run are
-*provisional*, and while one of them leads for a product, the product's rows are kept in the table `contenders`.
-Taking a record back is then a merge among a few rows, and never a search through history.
+A late page that stops its feed takes back the records after it, as `shelfsync.catalog.provisional` describes.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsync.catalog.merge import (
-    ARRIVAL,
-    CATALOG,
-    ORIGIN,
-    ORIGIN_TYPE,
-    PRECEDENCE,
-    from_page_records,
-    in_arrival_order,
-    is_large_load,
-)
-from shelfsync.ingest.chain import first_stop, is_cut_off, mark_accepted, rejections, without_good_bodies
+from shelfsync.catalog.merge import from_page_records
+from shelfsync.catalog.provisional import merge_runs
+from shelfsync.ingest.chain import first_stop, has_gap, is_cut_off, mark_accepted, rejections, without_good_bodies
 from shelfsync.ingest.envelopes import OK
-from shelfsync.ingest.feeds import CHAINED_FEEDS, in_feeds
 from shelfsync.ingest.normalize import parse_flat_pages, product_records
 from shelfsync.jobs.sync import CHECKS, QUARANTINE, Load, check_load
 from shelfsync.operators.frames import constant_rows, union_all
 from shelfsync.operators.keyed import having_keys, latest, lookup
-from shelfsync.schemas import PAGE_KEY, PLATFORMS, PRODUCT_KEY, PRODUCT_SCHEMA, TABLE_SCHEMAS
+from shelfsync.schemas import PAGE_KEY, PLATFORMS, TABLE_SCHEMAS
 from shelfsync.session import run_together
 from shelfsync.sinks.dataset import Commit, Dataset, Table
 from shelfsync.sources.page_files import read_bodies
@@ -43,7 +29,6 @@ from shelfsync.streaming.runner import drain, within_runs_of
 
 PARSED_PAGES = Table("parsed_pages", TABLE_SCHEMAS["api_pages"], partition_by="fetch_date")
 RUN_DAYS = Table("run_days", "run_id bigint, fetch_date date")
-CONTENDERS = Table("contenders", f"{PRODUCT_SCHEMA}, {ORIGIN} {ORIGIN_TYPE}, provisional boolean", key=PRODUCT_KEY)
 LAST_REFRESH = Table("last_refresh", "load_id string")
 
 
@@ -106,10 +91,10 @@ def _judge(pages: DataFrame, version: int) -> DataFrame:
     """
     columns = ["version", "file", "shop_id", "platform", "fetched_at", "verdict", "stops", "record_count"]
     heads = latest(pages.select(*PAGE_KEY, *columns), PAGE_KEY, ["version", "file"])
-    link, is_new = F.when(in_feeds(CHAINED_FEEDS), F.col("page_no")), F.col("version") == version
+    is_new = F.col("version") == version
     runs = heads.groupBy("run_id").agg(
         first_stop(),
-        (F.count(link) < F.max(link)).alias("provisional"),
+        has_gap(),
         F.bool_or(is_new).alias("touched"),
         F.bool_or(is_new & F.col("stops")).alias("newly_cut"),
     )
@@ -127,42 +112,8 @@ def _quarantine(commit: Commit, added: DataFrame, judged: DataFrame) -> None:
     commit.upsert(QUARANTINE, rejections(union_all(rejected)))
 
 
-def _source_run() -> Column:
-    return F.col(ORIGIN)["run_id"]
-
-
 def _merge(commit: Commit, marked: DataFrame, judged: DataFrame) -> None:
-    """Replace the earlier records of the judged runs by those of their `marked` pages, and decide again.
-
-    A small load reads and writes only the products that those runs have, or had as contenders.
-    """
+    """Replace the earlier records of the judged runs by those of their `marked` pages."""
+    sizes = dict(judged.groupBy("platform").sum("record_count").collect())
     runs = judged.select("run_id", "provisional").distinct()
-    records = from_page_records(product_records(marked)).withColumn("run_id", _source_run())
-    records = lookup(records, runs, ["run_id"], "inner").select(*CONTENDERS.columns)
-    stores, sizes = zip(*judged.groupBy("platform").sum("record_count").collect())
-    held, contenders = commit.read(CATALOG, stores), commit.read(CONTENDERS).where(F.col("store_id").isin(*stores))
-    is_judged = _source_run() == F.col("run_id")
-    if is_large_load(commit, sum(sizes), stores):
-        write_catalog = partial(commit.replace, partitions=stores)
-    else:
-        records = materialize(records)
-        affected = records.unionByName(contenders.join(runs, is_judged, "left_semi"))
-        held, contenders = (having_keys(rows, affected, PRODUCT_KEY) for rows in (held, contenders))
-        write_catalog = partial(commit.upsert, clear=contenders)
-    settled = held.join(contenders, [*PRODUCT_KEY, ORIGIN], "left_anti")
-    standing = contenders.join(runs, is_judged, "left_anti")
-    pool = materialize(_drop_hopeless(in_arrival_order(settled, standing, records)))
-
-    leaders = latest(pool, PRODUCT_KEY, PRECEDENCE)
-    undecided = lookup(pool, leaders.where("provisional").select(*PRODUCT_KEY), PRODUCT_KEY, "left_semi")
-    run_together(
-        commit.spark,
-        lambda: write_catalog(CATALOG, leaders.drop("provisional", ARRIVAL)),
-        lambda: commit.upsert(CONTENDERS, undecided.drop(ARRIVAL), clear=contenders),
-    )
-
-
-def _drop_hopeless(rows: DataFrame) -> DataFrame:
-    """Keep each product's best row that is there to stay, and its best row of each provisional run."""
-    apart = rows.withColumn("_run", F.when(F.col("provisional"), _source_run()))
-    return latest(apart, [*PRODUCT_KEY, "_run"], PRECEDENCE).drop("_run")
+    merge_runs(commit, from_page_records(product_records(marked)), sizes, runs)

@@ -124,10 +124,11 @@ def test_a_backlog_resumes_after_a_crash_in_the_middle_of_a_load(spark, dataset,
     assert rows(dataset.read(backlog.LEDGER)) == [(date(2025, 3, 11), 1, 2, 2, 2), (date(2025, 3, 12), 1, 1, 1, 3)]
 
 
-def test_late_runs_and_pages_give_the_ledger_of_an_undisturbed_backlog(spark, dataset):
-    def on_day(day, run_id, page_no, *ids):
-        return page("redmart", redmart_body(dict.fromkeys(ids, f"run {run_id}")), run_id, page_no, fetched_at=day)
+def on_day(day, run_id, page_no, *ids):
+    return page("redmart", redmart_body(dict.fromkeys(ids, f"run {run_id}")), run_id, page_no, fetched_at=day)
+
 
+def test_late_runs_and_pages_give_the_ledger_of_an_undisturbed_backlog(spark, dataset):
     first, second, third, fourth = (NOON + timedelta(days=day) for day in range(4))
     early = [on_day(first, 1, 1, 1), on_day(second, 3, 1, 2, 3), on_day(third, 4, 1, 4), on_day(fourth, 5, 2, 5)]
     backlog.load_backlog(dataset, pages_of(spark, *early))
@@ -143,6 +144,20 @@ def test_late_runs_and_pages_give_the_ledger_of_an_undisturbed_backlog(spark, da
     assert list(names(dataset).values()) == [f"run {run_id}" for run_id in (1, 3, 3, 4, 5, 2, 5)]
 
 
+def test_a_late_error_page_takes_its_runs_records_out_of_the_catalog_and_the_ledger(spark, dataset):
+    install_catalog(dataset, frame(spark, "products", [product("1", "redmart", product_name="installed")]))
+    first, second = NOON, NOON + timedelta(days=1)
+    early = [on_day(first, 1, 1, 2), on_day(first, 2, 2, 1, 2, 3, 4), on_day(second, 3, 1, 3)]
+    backlog.load_backlog(dataset, pages_of(spark, *early))
+    assert names(dataset) == {"1": "run 2", "2": "run 2", "3": "run 3", "4": "run 2"}
+
+    error = page("redmart", {"code": "busy"}, 2, 1, fetched_at=first)
+    assert backlog.load_backlog(dataset, pages_of(spark, *early, error)) == [first.date()]
+    assert names(dataset) == {"1": "installed", "2": "run 1", "3": "run 3"}
+    assert rows(dataset.read(backlog.LEDGER)) == [(first.date(), 2, 1, 1, 2), (second.date(), 1, 1, 1, 3)]
+    assert rows(dataset.read(QUARANTINE), "page_no", "reason") == [(1, "error"), (2, "after_stop")]
+
+
 def test_development_mode_starts_empty_and_spares_the_named_dataset(spark, tmp_path):
     first = loaders.load_redmart(pages_of(spark, page("redmart", redmart_body({1: "live"}))), tmp_path, "shop")
     trial = loaders.load_redmart(pages_of(spark, page("redmart", redmart_body({2: "trial"}))), tmp_path, "shop", True)
