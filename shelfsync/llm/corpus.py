@@ -11,6 +11,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsync.llm.id_filter import sift
+from shelfsync.operators.frames import union_all
+from shelfsync.operators.keyed import lookup
 from shelfsync.storage import materialize
 
 ROW_KEY = ["doc_id", "text_tag"]
@@ -53,10 +56,27 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
+def _is_small(stored: DataFrame, row_bytes: Column | int) -> bool:
+    return (stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= broadcast_bytes(stored.sparkSession)
+
+
 def broadcast_if_small(stored: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Measure `stored` and mark it for broadcast if it is small, which saves shuffling the texts it is joined to."""
-    size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(stored) if size <= broadcast_bytes(stored.sparkSession) else stored
+    return F.broadcast(stored) if _is_small(stored, row_bytes) else stored
+
+
+def _join_sides(docs: DataFrame, stored: DataFrame, row_bytes: Column | int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows of `docs` to join with `stored`, those that surely have no match, and `stored` ready for the join."""
+    if _is_small(stored, row_bytes):
+        return docs, docs.limit(0), F.broadcast(stored)
+    return *sift(docs, stored, broadcast_bytes(docs.sparkSession)), stored
+
+
+def with_stored(texts: DataFrame, stored: DataFrame, row_bytes: Column | int, how: str) -> DataFrame:
+    """The `inner` or `left` join of keyed `texts` with `stored` by row key, moving as few texts as it can."""
+    suspects, cleared, stored = _join_sides(texts, stored, row_bytes)
+    joined = lookup(suspects, stored, ROW_KEY, how)
+    return union_all([joined, cleared]) if how == "left" else joined
 
 
 def is_named_by(docs: DataFrame, stored: DataFrame) -> Column:
@@ -65,8 +85,9 @@ def is_named_by(docs: DataFrame, stored: DataFrame) -> Column:
 
 
 def _join_keys(docs: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-    keys = broadcast_if_small(stored.select(*ROW_KEY), 64)
-    return docs.join(keys, is_named_by(docs, keys), how)
+    suspects, cleared, keys = _join_sides(docs, stored.select(*ROW_KEY), 64)
+    joined = suspects.join(keys, is_named_by(suspects, keys), how)
+    return joined.union(cleared) if how == "left_anti" else joined
 
 
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsync.llm.corpus import ROW_KEY, broadcast_if_small, byte_chunks, kept_rows, keyed_texts
+from shelfsync.llm.corpus import ROW_KEY, byte_chunks, kept_rows, keyed_texts, with_stored
 from shelfsync.llm.tasks import map_rows
 from shelfsync.operators.frames import union_all
 from shelfsync.operators.keyed import lookup
@@ -105,7 +105,7 @@ def _unlike_keeper(texts: DataFrame, candidates: DataFrame, chunk_bytes: int) ->
 
     A large group is salted, and the chunks of its keeper are sent to every salt.
     """
-    wanted = lookup(texts, broadcast_if_small(candidates.drop("repeats"), 96), ROW_KEY, "inner")
+    wanted = with_stored(texts, candidates.drop("repeats"), 96, "inner")
     chunks = materialize(byte_chunks(wanted, "text", chunk_bytes).dropDuplicates([*ROW_KEY, "chunk_no"]))
     salts = F.ceil(F.col("candidates") / _COMPARISONS_PER_SALT)
     place = ["keep_id", "keep_tag", "chunk_no", "salt"]

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsync.llm.corpus import ROW_KEY, broadcast_if_small, id_order, keyed_texts
+from shelfsync.llm.corpus import ROW_KEY, id_order, keyed_texts, with_stored
 from shelfsync.llm.hashing import hash_each, split_words, tally
 from shelfsync.llm.tasks import map_rows
 from shelfsync.operators.keyed import lookup
@@ -74,9 +74,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
             yield (doc_id, *_cut(text, numbers, rule)) if numbers else (doc_id, text, 0, 0, [])
 
     texts = keyed_texts(docs)
-    later = broadcast_if_small(_later_spans(texts, rule), 96 + 4 * F.size("numbers"))
+    marked = with_stored(texts, _later_spans(texts, rule), 96 + 4 * F.size("numbers"), "left")
     return map_rows(
-        lookup(texts, later, ROW_KEY).select("doc_id", "text", "numbers"),
+        marked.select("doc_id", "text", "numbers"),
         cut_each,
         "doc_id long, text string, removed_sentences long, removed_chars long, "
         "removed array<struct<start: long, end: long>>",

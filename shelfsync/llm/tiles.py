@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.llm.chosen_path import JoinSettings
-from shelfsync.llm.corpus import ROW_KEY, broadcast_if_small, shuffle_partitions
+from shelfsync.llm.corpus import ROW_KEY, shuffle_partitions, with_stored
 from shelfsync.llm.shingles import SKETCH_SIZE, probe_differences, shingle_set, similarities
 from shelfsync.llm.tasks import Batches, map_batches, map_rows
 from shelfsync.operators.frames import union_all
@@ -140,8 +140,7 @@ def _compare(seats: DataFrame, texts: DataFrame, settings: JoinSettings, thresho
             for seat in np.flatnonzero(links).tolist():
                 yield set_ids[seat], sides[seat], set_ids[roots[seat]], int(links[seat])
 
-    stored = broadcast_if_small(materialize(seats.select(*ROW_KEY, *columns)), 128)
-    seated = lookup(texts, stored, ROW_KEY, "inner").select(*columns, "text")
+    seated = with_stored(texts, materialize(seats.select(*ROW_KEY, *columns)), 128, "inner").select(*columns, "text")
     tiled = seated.repartition(shuffle_partitions(texts.sparkSession), "low", "high").sortWithinPartitions(*columns[:4])
     return map_rows(tiled, compare, "set_id long, side boolean, partner long, links long")
 
