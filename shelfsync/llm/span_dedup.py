@@ -1,8 +1,11 @@
-"""Removing passages that a corpus repeats, by sliding spans of whole sentences.
+"""Removing passages that a corpus repeats, by sliding spans of whole sentences and sliding windows of words.
 
 Every sentence starts one span and ends one: the shortest run of sentences that is long enough not to recur by
 chance. Those spans cover any longer repeated run as well. Sentences are compared by their words in lower case, and
 spans by a 64-bit hash. Only these hashes are shuffled, until the rows that lose something are known.
+
+A passage may begin or end inside a sentence and hold no span at all. So all windows of many words are compared too,
+wherever their sentences end.
 """
 
 from __future__ import annotations
@@ -10,6 +13,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,21 +22,31 @@ from pyspark.sql import functions as F
 
 from shelfsync.llm.corpus import ROW_KEY, id_order, keyed_texts, with_stored
 from shelfsync.llm.hashing import hash_each, split_words, tally
+from shelfsync.llm.passages import Windows
 from shelfsync.llm.tasks import map_rows
+from shelfsync.operators.frames import union_all
 from shelfsync.operators.keyed import lookup
 from shelfsync.storage import ScratchFolder, materialize, scratch_scope
 
 # A stop and any closing quotes before white space, an ideographic stop, or a line break.
 _SENTENCE_END = re.compile(r"[.!?…。！？\n](?:(?<=[。！？\n])\s*|[\"'”’»)\]]*\s+)")
+# A word of `split_words`, with any punctuation that opens it.
+_WORD = re.compile(r"(?:(?<!\S)[!-/:-@\[-`{-~]+)?[0-9A-Za-z\x80-\U0010ffff]+")
+
+_KINDS = ("spans", "stretches", "windows")
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """A run counts if it has `sentences` sentences and `least_words` words, or fewer sentences of `enough_words`."""
+    """A run counts if it has `sentences` sentences and `least_words` words, or fewer sentences of `enough_words`.
+
+    A passage of `passage_words` words counts wherever it begins and ends.
+    """
 
     sentences: int = 3
     least_words: int = 20
     enough_words: int = 30
+    passage_words: int = 50
 
     def spans(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first sentence of each span and the one after its last, in order, given the `words` of each sentence."""
@@ -61,66 +76,130 @@ def split_sentences(text: str) -> tuple[list[int], list[list[bytes]]]:
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Per row: `doc_id`, and its `text` without the sentences of any span that the corpus has had before.
+    """Per row: `doc_id`, and its `text` without any span of sentences or long passage that the corpus has had before.
 
     The order is that of `doc_id`, null last, and then of the place in the text, so a text can repeat itself.
     `removed` has the `start` and `end` of what was cut, in characters of the original; `removed_sentences` and
-    `removed_chars` add that up. A null text comes back empty, and so does one that loses everything. Rows that are
-    equal in id and text are one document and get the same result.
+    `removed_chars` add that up. A sentence in which a passage begins or ends keeps its other words and is not counted;
+    it stays whole if it would lose just one word. A null text comes back empty, and so does one that loses everything.
+    Rows that are equal in id and text are one document and get the same result.
     """
 
     def cut_each(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, numbers in rows:
-            yield (doc_id, *_cut(text, numbers, rule)) if numbers else (doc_id, text, 0, 0, [])
+        for doc_id, text, *repeats in rows:
+            yield (doc_id, *_cut(text, *repeats, rule)) if any(repeats) else (doc_id, text, 0, 0, [])
 
     texts = keyed_texts(docs)
-    marked = with_stored(texts, _later_spans(texts, rule), 96 + 4 * F.size("numbers"), "left")
+    marked = with_stored(texts, _repeats(texts, rule), 128 + 4 * sum(map(F.size, _KINDS)), "left")
     return map_rows(
-        marked.select("doc_id", "text", "numbers"),
+        marked.select("doc_id", "text", *_KINDS),
         cut_each,
         "doc_id long, text string, removed_sentences long, removed_chars long, "
         "removed array<struct<start: long, end: long>>",
     )
 
 
-def _later_spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
-    """Per row key with any, the `numbers` of its spans that are not the first of their kind."""
+def _repeats(texts: DataFrame, rule: SpanRule) -> DataFrame:
+    """Per row key with any, the numbers of its `spans`, `stretches` and further `windows` that came before."""
 
-    def hash_spans(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((*key, _span_hashes(text, rule)) for *key, text in rows)
+    def hash_texts(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *key, text in rows:
+            _, sentences = split_sentences(text)
+            windows = _windows_of(sentences, rule)
+            yield *key, _span_hashes(sentences, rule), windows.stretch_hashes(), windows.anchors
 
     result = ScratchFolder(texts.sparkSession)
     with scratch_scope():
-        hashed = materialize(map_rows(texts, hash_spans, "doc_id long, text_tag long, spans array<long>"))
-        occurrences = hashed.select(*ROW_KEY, F.posexplode("spans").alias("number", "span"))
-        repeated = occurrences.groupBy("span").count().where("count > 1").select("span")
-        shared = materialize(lookup(occurrences, repeated, ["span"], "left_semi"))
-        place = id_order(*ROW_KEY, "number")
-        firsts = shared.groupBy("span").agg(F.min(place).alias("first"))
-        later = lookup(shared, firsts, ["span"], "inner").where(place != F.col("first"))
-        return result.store(later.groupBy(*ROW_KEY).agg(F.collect_set("number").alias("numbers")))
+        schema = "doc_id long, text_tag long, spans array<long>, stretches array<long>, anchors array<long>"
+        hashed = materialize(map_rows(texts, hash_texts, schema))
+        spans = _sharing(hashed.select(*ROW_KEY, F.posexplode("spans").alias("number", "hash")), "hash")
+        pairs = hashed.select(*ROW_KEY, F.posexplode(F.arrays_zip("stretches", "anchors")).alias("number", "pair"))
+        anchored = pairs.selectExpr(*ROW_KEY, "number", "pair.stretches as hash", "pair.anchors as anchor")
+        stretches = _sharing(anchored, "anchor")
+        first_stretches = materialize(_firsts(stretches, "hash", "anchor"))
+        unsure = _sharing(first_stretches.select("first.*", "anchor"), "anchor")
+        windows = _sharing(_windows_in(unsure, texts, rule), "hash")
+        found = [
+            _later(spans, _firsts(spans, "hash")),
+            _later(stretches, first_stretches),
+            _later(windows, _firsts(windows, "hash")),
+        ]
+        later = union_all([rows.select(*ROW_KEY, F.col("number").alias(kind)) for kind, rows in zip(_KINDS, found)])
+        return result.store(later.groupBy(*ROW_KEY).agg(*(F.collect_set(kind).alias(kind) for kind in _KINDS)))
+
+
+def _sharing(occurrences: DataFrame, key: str) -> DataFrame:
+    """The occurrences whose `key` another has as well, stored."""
+    repeated = occurrences.groupBy(key).count().where("count > 1").select(key)
+    return materialize(lookup(occurrences, repeated, [key], "left_semi"))
+
+
+def _firsts(occurrences: DataFrame, *keys: str) -> DataFrame:
+    return occurrences.groupBy(*keys).agg(F.min(id_order(*ROW_KEY, "number")).alias("first"))
+
+
+def _later(occurrences: DataFrame, firsts: DataFrame) -> DataFrame:
+    placed = lookup(occurrences, firsts, firsts.drop("first").columns, "inner")
+    return placed.where(id_order(*ROW_KEY, "number") != F.col("first"))
+
+
+def _windows_in(stretches: DataFrame, texts: DataFrame, rule: SpanRule) -> DataFrame:
+    """The row key, `number` and `hash` of every window in the given stretches."""
+
+    def hash_windows(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *key, text, chosen in rows:
+            windows = _windows_of(split_sentences(text)[1], rule)
+            numbers = windows.within(chosen)
+            yield *key, numbers.astype(np.int32), windows.hashes[numbers]
+
+    wanted = materialize(stretches.groupBy(*ROW_KEY).agg(F.collect_set("number").alias("chosen")))
+    marked = with_stored(texts, wanted, 96 + 4 * F.size("chosen"), "inner").select(*ROW_KEY, "text", "chosen")
+    schema = "doc_id long, text_tag long, number array<int>, hash array<long>"
+    hashed = materialize(map_rows(marked, hash_windows, schema))
+    return hashed.select(*ROW_KEY, F.inline(F.arrays_zip("number", "hash")))
+
+
+def _word_counts(sentences: list[list[bytes]]) -> np.ndarray:
+    return np.fromiter(map(len, sentences), np.int64, len(sentences))
 
 
-def _spans_of(sentences: list[list[bytes]], rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
-    return rule.spans(np.fromiter(map(len, sentences), np.int64, len(sentences)))
+def _windows_of(sentences: list[list[bytes]], rule: SpanRule) -> Windows:
+    return Windows(list(chain.from_iterable(sentences)), rule.passage_words)
 
 
-def _span_hashes(text: str, rule: SpanRule) -> np.ndarray:
-    _, sentences = split_sentences(text)
-    first, after = _spans_of(sentences, rule)
+def _span_hashes(sentences: list[list[bytes]], rule: SpanRule) -> np.ndarray:
+    first, after = rule.spans(_word_counts(sentences))
     hashes = hash_each([b" ".join(words) for words in sentences]).astype("<u8").tobytes()
     return hash_each([hashes[8 * start : 8 * end] for start, end in zip(first.tolist(), after.tolist())]).view(np.int64)
 
 
-def _cut(text: str, numbers: list[int], rule: SpanRule) -> tuple[str, int, int, list[tuple[int, int]]]:
+def _cut(
+    text: str, spans: list[int], stretches: list[int], windows: list[int], rule: SpanRule
+) -> tuple[str, int, int, list[tuple[int, int]]]:
     ends, sentences = split_sentences(text)
-    first, after = _spans_of(sentences, rule)
-    bounds = [0, *ends]
-    changes = np.bincount(first[numbers], minlength=len(bounds)) - np.bincount(after[numbers], minlength=len(bounds))
-    covered = np.cumsum(changes) > 0
+    words = _word_counts(sentences)
+    bounds, before = [0, *ends], np.append(0, np.cumsum(words))
+
+    @lru_cache(maxsize=1)
+    def word_starts(sentence: int) -> list[int]:
+        return [found.start() for found in _WORD.finditer(text, bounds[sentence], bounds[sentence + 1])]
+
+    def offset(word: int) -> int:
+        sentence = int(before.searchsorted(word, "right")) - 1
+        return bounds[sentence] if word == before[sentence] else word_starts(sentence)[word - before[sentence]]
+
+    passages = np.array(windows, np.int64)
+    if stretches:
+        passages = np.append(passages, _windows_of(sentences, rule).within(stretches))
+    first, after = (before[side[spans]] for side in rule.spans(words))
+    first, after = np.append(first, passages), np.append(after, passages + rule.passage_words)
+    covered = np.cumsum(np.bincount(first, minlength=before[-1] + 1) - np.bincount(after, minlength=before[-1] + 1)) > 0
+    lost = np.add.reduceat(covered[:-1], before[:-1])
+    # Different sentences often begin or end with the same word, which does not make it part of the passage beside it.
+    covered[:-1] &= np.repeat((lost > 1) | (lost == words), words)
     kept, removed, resume = [], [], 0
     for opening, closing in np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2).tolist():
-        start, end = bounds[opening], bounds[closing]
+        start, end = offset(opening), offset(closing)
         # A cut from the middle to the end of a line leaves the line break.
         if start and text[start - 1] != "\n" and text[end - 1] == "\n":
             end -= 1
@@ -128,4 +207,4 @@ def _cut(text: str, numbers: list[int], rule: SpanRule) -> tuple[str, int, int,
         removed.append((start, end))
         resume = end
     cleaned = "".join([*kept, text[resume:]])
-    return cleaned, int(covered.sum()), len(text) - len(cleaned), removed
+    return cleaned, int((lost == words).sum()), len(text) - len(cleaned), removed

@@ -36,6 +36,39 @@ def test_exactly_the_sentences_of_runs_that_came_before_are_removed(spark):
         assert found == Counter(enumerate(brute_force(documents, rule)))
 
 
+def test_a_long_passage_is_cut_although_it_begins_and_ends_inside_sentences(spark):
+    random, records, expected = Random(12), [], []
+    for lengths in [(51,), (25, 26), (20, 11, 20), (18, 5, 5, 5, 18), (50,), (20, 9, 20)]:
+        passage = ". ".join(" ".join(made_up_words(random, length)) for length in lengths)
+        earlier, later, doc_id = f"First came {passage} as new.", f"Then {passage} (once more).", len(records)
+        records += [(doc_id, earlier), (doc_id + 1, later)]
+        cut = ("Then (once more).", len(lengths[1:-1]), len(passage) + 1, ((5, len(passage) + 6),))
+        expected += [(doc_id, earlier, 0, 0, ()), (doc_id + 1, *(cut if sum(lengths) >= 50 else (later, 0, 0, ())))]
+    assert sorted(bag(remove_repeated_spans(table(spark, records)))) == expected
+
+
+def test_exactly_the_words_of_windows_that_came_before_are_removed(spark):
+    random = Random(13)
+    pool = made_up_words(random, 3_000)
+    pieces = [pool[start : start + random.randint(30, 120)] for start in random.choices(range(3_000), k=150)]
+    documents = [sum(random.choices(pieces, k=random.randint(1, 4)), []) for _ in range(80)]
+    documents += [["la"] * 51, made_up_words(random, 7) * 20, made_up_words(random, 55) * 2, *documents[:5]]
+    seen, expected = set(), []
+    for words in documents:
+        covered = set()
+        for first in range(len(words) - 49):
+            window = tuple(words[first : first + 50])
+            covered.update(range(first, first + 50) if window in seen else ())
+            seen.add(window)
+        expected.append("".join(f"{word} " for place, word in enumerate(words) if place not in covered))
+    # The number at its end makes each text a sentence that no other has.
+    docs = table(spark, [(doc_id, f"{' '.join(words)} {doc_id}") for doc_id, words in enumerate(documents)])
+    for given in [{}, NO_BROADCASTS]:
+        with settings(spark, given):
+            found = bag(remove_repeated_spans(docs), "doc_id", "text")
+        assert found == Counter((doc_id, f"{text}{doc_id}") for doc_id, text in enumerate(expected))
+
+
 def test_case_and_spacing_hide_no_repeat_and_lines_stay_apart(spark):
     records = [(2, "Intro é. A B!  c, d?\nEnd."), (1, "a b. C d."), (3, "x. y. z.\nx. y.\nz"), (4, "a b. e. c d.")]
     cleaned = remove_repeated_spans(table(spark, records), SpanRule(2, 1, 100))
