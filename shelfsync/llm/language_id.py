@@ -121,7 +121,8 @@ def train_language_model(
 
     Document frequencies and the least cosines come from all of them. The centroids are fitted to a sample of about
     `sample_per_language` rows of each language. A text is rejected if its cosine is below `rejection_ratio` times
-    the median for its language and size, and also far outside their spread.
+    the median for its language and size, and also far outside their spread. Below half that share of the median it
+    is rejected whatever the spread. If no language has ten texts of one size, no least cosines are learned.
     """
     labelled = docs.select("doc_id", "lang", "text").where("lang is not null and text is not null")
     idf = _inverse_document_frequencies(labelled.select("text"), bits)
@@ -203,19 +204,30 @@ def _calibrate(labelled: DataFrame, model: LanguageModel, rejection_ratio: float
         merits = np.zeros(len(model.languages))
         for centroid, is_right, texts in tallies.groupBy("centroid", "is_right").sum("count").collect():
             merits[centroid] += texts if is_right else -texts
-        floors = _floors(tallies.where("is_right"), len(model.idf).bit_length(), rejection_ratio)
+        floors = _floors(tallies.where("is_right"), model, rejection_ratio)
     shared.destroy()
     languages = np.array(model.languages)
     useful = [merit >= min(0, merits[languages == lang].max()) for lang, merit in zip(languages, merits)]
     return LanguageModel(model.idf, model.centroids[useful], languages[useful].tolist(), floors)
 
 
-def _floors(tallies: DataFrame, largest_size: int, rejection_ratio: float) -> dict[str, np.ndarray]:
-    """A size with too few texts takes the floor of the next smaller one."""
+def _floors(tallies: DataFrame, model: LanguageModel, rejection_ratio: float) -> dict[str, np.ndarray]:
+    """A positive floor for every language and size. A size with too few texts takes that of the next smaller one.
+
+    Where there is none, the next larger size is scaled down, as the cosine of a short text grows with the root of
+    its number of n-grams. A language with too few texts of every size takes the lowest bounds of the others.
+    """
     quantiles = F.percentile("cosine", [0.16, 0.5], F.col("count"))
     per_size = tallies.groupBy("lang", "size").agg(F.sum("count"), quantiles)
-    floors = defaultdict(lambda: np.zeros(largest_size + 1))
+    sizes, floors, bounds = np.arange(len(model.idf).bit_length() + 1), {}, {}
     for lang, size, texts, (low, median) in sorted(per_size.collect()):
         if texts >= _LEAST_TEXTS_PER_SIZE:
-            floors[lang][size:] = min(rejection_ratio * median, median - _SPREADS_BELOW_MEDIAN * (median - low))
-    return dict(floors)
+            least, most = rejection_ratio * median / 2, rejection_ratio * median
+            if lang not in floors:
+                bounds[lang] = least * np.sqrt(2.0 ** (sizes - size))
+                floors[lang] = bounds[lang].copy()
+            bounds[lang][size:] = least
+            floors[lang][size:] = np.clip(median - _SPREADS_BELOW_MEDIAN * (median - low), least, most)
+    if not floors:
+        return {}
+    return dict.fromkeys(model.languages, np.min(list(bounds.values()), axis=0)) | floors

@@ -45,6 +45,23 @@ def test_an_unknown_language_is_rejected_and_a_mix_of_known_ones_is_not(model):
     assert not model.judge(prose(random, 80, "north") + prose(random, 80, "south"))[2]
 
 
+def test_a_few_foreign_words_are_rejected_although_no_training_text_is_that_short(spark):
+    random = Random(21)
+    kinds = [("north", "no")] * 60 + [("south", "so")] * 6
+    records = [(n, prose(random, 30, kind), lang) for n, (kind, lang) in enumerate(kinds)]
+    model = train_language_model(table(spark, records, SCHEMA), iterations=2)
+    for words in [2, 3, 5] * 10:
+        assert model.judge(prose(random, words, "east"))[2]
+        assert not any(model.judge(prose(random, words, kind))[2] for kind in ("north", "south"))
+    assert all(model.floors[lang].min() > 0 for lang in ("no", "so"))
+
+
+def test_a_wide_spread_leaves_the_floor_positive(spark, model):
+    cosines = [("no", 6, 0.1, 10), ("no", 6, 0.4, 20)]
+    tallies = spark.createDataFrame(cosines, "lang string, size int, cosine double, count long")
+    assert language_id._floors(tallies, model, 0.5)["no"][[4, 6, 8]] == pytest.approx([0.05, 0.1, 0.1])
+
+
 def test_only_rejected_rows_are_dropped(spark, model):
     known = [(doc_id, text) for doc_id, text in odd_rows() if text and text.endswith(".") and text[0].isalpha()]
     docs = table(spark, [*known, (1, None), (2, ""), (3, "12 ?! \u0301"), (4, prose(Random(19), 80, "isle"))])
