@@ -61,15 +61,18 @@ def _is_small(stored: DataFrame, row_bytes: Column | int) -> bool:
 
 
 def broadcast_if_small(stored: DataFrame, row_bytes: Column | int) -> DataFrame:
-    """Measure `stored` and mark it for broadcast if it is small, which saves shuffling the texts it is joined to."""
-    return F.broadcast(stored) if _is_small(stored, row_bytes) else stored
+    """Measure `stored` and mark it for broadcast if it is small, which saves shuffling the rows it is joined to.
+
+    Otherwise neither side of its join is broadcast, however small Spark guesses it to be from compressed files.
+    """
+    return F.broadcast(stored) if _is_small(stored, row_bytes) else stored.hint("merge")
 
 
 def _join_sides(docs: DataFrame, stored: DataFrame, row_bytes: Column | int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The rows of `docs` to join with `stored`, those that surely have no match, and `stored` ready for the join."""
     if _is_small(stored, row_bytes):
         return docs, docs.limit(0), F.broadcast(stored)
-    return *sift(docs, stored, broadcast_bytes(docs.sparkSession)), stored
+    return *sift(docs, stored, broadcast_bytes(docs.sparkSession)), stored.hint("merge")
 
 
 def with_stored(texts: DataFrame, stored: DataFrame, row_bytes: Column | int, how: str) -> DataFrame:

@@ -48,7 +48,7 @@ def exact_duplicates(
             pending = materialize(lookup(pending, collisions, ROW_KEY, "left_semi"))
         proven = union_all([proposed, *settled])
         sizes = proven.groupBy("keep_id", "keep_tag").agg(F.sum("repeats").alias("group_size"))
-        verdicts = lookup(proven, sizes, ["keep_id", "keep_tag"], "inner")
+        verdicts = lookup(proven, sizes.hint("merge"), ["keep_id", "keep_tag"], "inner")
         return result.store(verdicts.select(*ROW_KEY, "repeats", "keep_id", "group_size", "kept"))
 
 
@@ -97,7 +97,8 @@ def _with_keepers(rows: DataFrame) -> DataFrame:
         F.count("*").alias("candidates"), keeper["doc_id"].alias("keep_id"), keeper["text_tag"].alias("keep_tag")
     )
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("text_tag") == F.col("keep_tag"))
-    return lookup(rows, groups, ["fingerprint"], "inner").withColumn("kept", kept).drop("fingerprint")
+    # There is a group for nearly every row, however small Spark estimates them to be.
+    return lookup(rows, groups.hint("merge"), ["fingerprint"], "inner").withColumn("kept", kept).drop("fingerprint")
 
 
 def _unlike_keeper(texts: DataFrame, candidates: DataFrame, chunk_bytes: int) -> DataFrame:

@@ -23,6 +23,14 @@ def test_a_frame_is_broadcast_up_to_the_limit_and_no_further(spark):
             assert join in final_plan(spark.range(9).join(corpus.broadcast_if_small(stored, 8), "id"))
 
 
+def test_a_frame_beyond_the_limit_is_not_broadcast_for_its_small_files(spark):
+    texts = corpus.keyed_texts(table(spark, [(number, "x") for number in range(100)]))
+    stored = materialize(texts.drop("text"))
+    with settings(spark, {corpus.BROADCAST_BYTES_SETTING: "1"}):
+        assert "Broadcast" not in final_plan(texts.join(corpus.broadcast_if_small(stored, 8), "doc_id"))
+        assert "Broadcast" not in final_plan(corpus.with_stored(texts, stored, 8, "inner"))
+
+
 def test_results_of_any_size_come_back_whole(spark):
     def inflate(rows):
         return ((number, "x" * (9 << 20 if number < 3 else number)) for (number,) in rows)

@@ -9,6 +9,7 @@ import corpus_pipeline
 from shelfsync.llm.queries import training_format
 from tests.llm.support import odd_rows, prose, surviving, table
 from tests.llm.test_packing import assert_packed
+from tests.support import watch_plans
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -59,5 +60,14 @@ def test_planted_cases_go_at_their_stage_and_the_rest_is_packed(spark, tmp_path,
     assert_packed(packed, list(given[-1].elements()), training_format())
 
 
+def test_dropping_near_copies_does_not_broadcast_the_paths_of_all_texts(spark, monkeypatch):
+    random = Random(22)
+    clean = [(number, prose(random, 60)) for number in range(300)]
+    docs = table(spark, [*clean, (300, clean[0][1] + " the end")])
+    broadcast = watch_plans(monkeypatch, "BroadcastExchange", "numOutputRows")
+    assert surviving(corpus_pipeline.keep_one_per_class(spark, docs, ""), docs) == Counter(clean)
+    assert max(broadcast) <= docs.count()
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert run_on(spark, tmp_path, [], []).isEmpty()

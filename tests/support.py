@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from shelfsync.operators.ordered import ROWS_PER_RANGE_SETTING
 from shelfsync.plans.sql import statement
 from shelfsync.schemas import TABLE_SCHEMAS
+from shelfsync.storage import ScratchFolder
 
 NOON = datetime(2025, 3, 11, 12)
 
@@ -143,6 +144,31 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def _plan_nodes(node) -> Iterator:
+    yield node
+    if node.nodeName() == "AdaptiveSparkPlan":
+        yield from _plan_nodes(node.executedPlan())
+    elif node.nodeName().endswith("QueryStage"):
+        yield from _plan_nodes(node.plan())
+    for number in range(node.children().size()):
+        yield from _plan_nodes(node.children().apply(number))
+
+
+def watch_plans(monkeypatch: pytest.MonkeyPatch, node_name: str, metric: str) -> list[int]:
+    """A list that gains the `metric` of every such node in the plans whose results are stored from now on."""
+    values, store = [], ScratchFolder.store
+
+    def watched(folder: ScratchFolder, stored: DataFrame, *rest) -> DataFrame:
+        plan = stored._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+        nodes = [node for node in _plan_nodes(plan) if node.nodeName() == node_name]
+        values.extend([node.metrics().apply(metric).value() for node in nodes])
+        return store(folder, stored, *rest)
+
+    monkeypatch.setattr(ScratchFolder, "store", watched)
+    return values
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}
