@@ -2,6 +2,9 @@
 
 Documents with the same shingles become one set. `chosen_path` finds the candidates among the sets, and `tiles`
 compares them exactly, so there are no false links. A *class* is a group of documents that links connect.
+
+Stored ids and sketches look far smaller to Spark than they are in memory. So a frame that grows with the corpus is
+broadcast only once it has been measured, and is otherwise joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shelfsync.llm.chosen_path import JoinSettings, leaf_buckets
-from shelfsync.llm.corpus import ROW_KEY, id_order, kept_rows, keyed_texts
+from shelfsync.llm.corpus import ROW_KEY, broadcast_if_small, id_order, kept_rows, keyed_texts
 from shelfsync.llm.shingles import probe, shingle_set, sketch
 from shelfsync.llm.tasks import map_rows
 from shelfsync.llm.tiles import verified_links
@@ -48,7 +51,7 @@ def _classes(docs: DataFrame, settings: JoinSettings, core_similarity: float) ->
         keys, sets = materialize_all(keys, _distinct_sets(rows))
         single_texts = kept_rows(texts, keys.withColumn("kept", F.lit(True)))
         found = verified_links(single_texts, sets, leaf_buckets(sets, settings), settings, core_similarity)
-        verdicts = lookup(keys, _classes_of_sets(sets, found), ["set_hash"], "inner").select(
+        verdicts = lookup(keys, _classes_of_sets(sets, found).hint("merge"), ["set_hash"], "inner").select(
             *ROW_KEY,
             "repeats",
             F.col("keeper.doc_id").alias("class_id"),
@@ -85,8 +88,8 @@ def _classes_of_sets(sets: DataFrame, found: DataFrame) -> DataFrame:
     """Per `set_hash`: its `n_links`, and the `class_size` and first row `keeper` of its class."""
     roots = connected_components(found.select(F.col("set_id").alias("a"), F.col("partner").alias("b")))
     linked = (
-        sets.join(roots.toDF("set_id", "root"), "set_id", "left")
-        .join(found.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
+        sets.join(broadcast_if_small(roots, 128).toDF("set_id", "root"), "set_id", "left")
+        .join(broadcast_if_small(found, 128).groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
         .select(
             "set_hash",
             "copies",
@@ -96,4 +99,4 @@ def _classes_of_sets(sets: DataFrame, found: DataFrame) -> DataFrame:
         )
     )
     classes = linked.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("copies").alias("class_size"))
-    return lookup(linked, classes, ["root"], "inner")
+    return lookup(linked, classes.hint("merge"), ["root"], "inner")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.llm.chosen_path import JoinSettings
-from shelfsync.llm.corpus import ROW_KEY, shuffle_partitions, with_stored
+from shelfsync.llm.corpus import ROW_KEY, broadcast_if_small, shuffle_partitions, with_stored
 from shelfsync.llm.shingles import SKETCH_SIZE, probe_differences, shingle_set, similarities
 from shelfsync.llm.tasks import Batches, map_batches, map_rows
 from shelfsync.operators.frames import union_all
@@ -29,6 +29,8 @@ from shelfsync.storage import materialize
 _NO_CORE = -1
 _PROBE_BYTES = SKETCH_SIZE // 4
 _PROBE_PAIRS_AT_ONCE = 1 << 18
+# What a member takes in all the broadcasts that the query for seats holds at once.
+_MEMBER_BYTES = 512
 
 
 def verified_links(
@@ -40,16 +42,18 @@ def verified_links(
     and then counts as linked to all of the core. `texts` has one row per row key.
     """
     members = leaves.groupBy("set_id").agg(F.min("leader").alias("family"), F.max("dense").alias("dense"))
-    members = materialize(members.join(sets.select("set_id", *ROW_KEY, "copies", "size", "probe"), "set_id"))
+    described = sets.select("set_id", *ROW_KEY, "copies", "size", "probe")
+    members = materialize(members.join(described.hint("merge"), "set_id"))
     members = members.withColumn("core", F.lit(_NO_CORE).cast("bigint"))
     has_dense = not members.where("dense").isEmpty()
     if has_dense:
         members = _with_cores(members, texts, sets, settings, core_similarity)
     members = materialize(_with_blocks(members, settings))
-    wishes = [_wishes_in_small(leaves.where("not dense"), members, settings)]
+    measured = broadcast_if_small(members, _MEMBER_BYTES)
+    wishes = [_wishes_in_small(leaves.where("not dense"), measured, settings)]
     if has_dense:
-        wishes.append(_wishes_in_dense(leaves.where("dense"), members))
-    seats = union_all(wishes).distinct().join(members, "set_id")
+        wishes.append(_wishes_in_dense(leaves.where("dense"), measured))
+    seats = union_all(wishes).distinct().join(measured, "set_id")
     seats = seats.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     compared = _compare(seats.withColumn("side", F.col("block") != F.col("low")), texts, settings, settings.threshold)
     in_cores = members.where(F.col("core") != _NO_CORE).select(
@@ -64,7 +68,7 @@ def _with_blocks(members: DataFrame, settings: JoinSettings) -> DataFrame:
     blocks = F.ceil(F.greatest(F.count("*") / settings.block_sets, F.sum("size") / settings.block_shingles))
     totals = parted.groupBy("part").agg(blocks.alias("blocks"), F.sum("copies").alias("part_copies"))
     block = F.xxhash64("part", F.pmod(F.xxhash64("set_id"), "blocks"))
-    return lookup(parted, totals, ["part"], "inner").withColumn("block", block)
+    return lookup(parted, broadcast_if_small(materialize(totals), 128), ["part"], "inner").withColumn("block", block)
 
 
 def _with_cores(
@@ -72,13 +76,13 @@ def _with_cores(
 ) -> DataFrame:
     """Compare the members of dense buckets with their leader, who gets a seat opposite each block."""
     dense = _with_blocks(members.where("dense"), settings)
-    leaders = dense.select(F.col("family").alias("set_id"), "block", "core").distinct()
-    leaders = lookup(leaders, sets.select("set_id", *ROW_KEY, "copies"), ["set_id"], "inner")
+    leaders = materialize(dense.select(F.col("family").alias("set_id"), "block", "core").distinct())
+    leaders = lookup(broadcast_if_small(leaders, 128), sets.select("set_id", *ROW_KEY, "copies"), ["set_id"], "inner")
     seats = union_all([dense.withColumn("side", F.lit(False)), leaders.withColumn("side", F.lit(True))])
     seats = seats.withColumns({"low": F.col("block"), "high": F.bitwise_not("block")})
     near = materialize(_compare(seats, texts, settings, core_similarity).where("not side").select("set_id", "side"))
     core = F.when(F.isnotnull("side"), F.col("family")).otherwise(_NO_CORE)
-    return members.join(near, "set_id", "left").withColumn("core", core).drop("side")
+    return members.join(broadcast_if_small(near, 128), "set_id", "left").withColumn("core", core).drop("side")
 
 
 def _wishes_in_small(leaves: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -117,7 +121,8 @@ def _candidate_blocks(buckets: pa.ListArray, most_differences: int) -> Iterator[
 def _wishes_in_dense(leaves: DataFrame, members: DataFrame) -> DataFrame:
     """The parts that share a dense bucket are compared in full, except for a core with itself."""
     present = materialize(leaves.select("path", "set_id").join(members, "set_id").select("path", "part").distinct())
-    met = present.join(present.toDF("path", "other_part"), "path").where("part != other_part or part % 2 = 0")
+    others = broadcast_if_small(present, 128).toDF("path", "other_part")
+    met = present.join(others, "path").where("part != other_part or part % 2 = 0")
     blocks = members.select("part", "block").distinct()
     tiles = met.drop("path").distinct().join(blocks, "part").join(blocks.toDF("other_part", "other"), "other_part")
     return members.select("set_id", "block").join(tiles, "block").select("set_id", "other")

@@ -12,6 +12,9 @@ from shelfsync.operators.frames import union_all
 from shelfsync.operators.keyed import lookup
 from shelfsync.storage import materialize, materialize_all
 
+# Stored ids compress so well that Spark's own size check would let millions of edges be broadcast.
+_MOST_BROADCAST_EDGES = 1 << 18
+
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
     """For a forest of `(node, parent)` links, each linked node's `root` and the number of `steps` up to it.
@@ -69,8 +72,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = materialize(edges.distinct())
+    are_many = edges.count() > _MOST_BROADCAST_EDGES
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        for step in (_large_star, _small_star):
+            edges = step(edges.hint("merge") if are_many else edges)
+        edges = materialize(edges)
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

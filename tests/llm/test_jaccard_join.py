@@ -8,11 +8,12 @@ import pytest
 
 from shelfsync.llm import tiles
 from shelfsync.llm.chosen_path import JoinSettings
-from shelfsync.llm.corpus import per_row
+from shelfsync.llm.corpus import BROADCAST_BYTES_SETTING, per_row
 from shelfsync.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from shelfsync.llm.queries import near_duplicate_classes
+from shelfsync.operators import graphs
 from tests.llm.support import NO_BROADCASTS, bag, made_up_words, odd_rows, plain_words, sample_rows, surviving, table
-from tests.support import settings
+from tests.support import settings, watch_plans
 
 COLUMNS = "doc_id", "class_id", "class_size", "n_links", "kept"
 TINY_TASKS = JoinSettings(bucket_limit=40, block_sets=16, block_shingles=2_000)
@@ -73,6 +74,15 @@ def test_crowded_buckets_and_many_blocks_lose_and_double_no_link(spark):
         assert bag(per_row(jaccard_join(table(spark, records), TINY_TASKS)), *COLUMNS) == Counter(brute_force(records))
 
 
+def test_nothing_beyond_the_limits_is_broadcast_however_small_its_files(spark, monkeypatch):
+    records = corpus_with_groups()
+    monkeypatch.setattr(graphs, "_MOST_BROADCAST_EDGES", 0)
+    broadcast = watch_plans(monkeypatch, "BroadcastExchange", "numOutputRows")
+    with settings(spark, {BROADCAST_BYTES_SETTING: "1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
+        assert bag(per_row(jaccard_join(table(spark, records), TINY_TASKS)), *COLUMNS) == Counter(brute_force(records))
+    assert not any(broadcast)
+
+
 def test_one_row_of_each_class_stays(spark):
     records = corpus_with_groups()
     docs, expected = table(spark, records), [row for row, (*_, kept) in zip(records, brute_force(records)) if kept]
