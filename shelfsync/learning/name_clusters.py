@@ -6,15 +6,19 @@ survives is what sets groups of words apart (Lin and Cohen, "Power Iteration Clu
 mean direction of its words, and k-means groups the names.
 
 All words take part, and their vectors stay in DataFrames. Only a square of one row per dimension is collected.
+Names are dealt into blocks of bounded size, so a pass moves a word's vector once per block and not once per name.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +39,9 @@ _PASSES = 7
 _FIRST_DIMENSIONS = 32
 _CROWDED = 0.75
 
+# About how many coordinates a block holds if none of its words occurs twice.
+_BLOCK_COORDINATES = 1 << 24
+
 
 def cluster_names(products: DataFrame, clusters: int | None = None, seed: int = 0) -> DataFrame:
     """Every product with a `cluster_id`, and a `cluster_label` of the words that are most typical of the cluster.
@@ -61,7 +68,7 @@ def _kinds(uses: DataFrame, clusters: int | None, seed: int) -> DataFrame:
     if not names:
         return uses.select("name", F.lit(0).alias("cluster_id"), F.lit("").alias("cluster_label"))
     # The added mean keeps small cliques of rare words from claiming dimensions of their own.
-    weighted = words.select("word", "share", (F.col("uses") + mean_uses).alias("weight"))
+    weighted = words.select("word", (F.col("uses") + mean_uses).alias("weight"))
     dimensions = max(_FIRST_DIMENSIONS, 2 * (clusters or 0))
     while True:
         vectors, strengths, axes = _place_words(uses, weighted, dimensions, seed)
@@ -90,26 +97,45 @@ def _place_words(
     An axis's strength is how much of it a pass leaves, which the sizes of the last two passes tell.
     """
     start = (f"xxhash64(word, {seed}, {number}) / pow(2, 63) AS x{number}" for number in range(dimensions))
-    passes = [words.selectExpr("*", *start)]
-    for _ in range(_PASSES):
-        passes.append(materialize(_take_company(uses, passes[-1])))
-    before, after = (_second_moments(vectors) for vectors in passes[-2:])
+    blocks = math.ceil(uses.count() * dimensions / _BLOCK_COORDINATES)
+    dealt = uses.select(F.pmod("name", F.lit(blocks)).alias("block"), "name", "word")
+    vectors = dealt.groupBy("word").agg(F.collect_set("block").alias("blocks")).selectExpr("*", *start)
+    for _ in range(_PASSES - 1):
+        vectors = _take_company(dealt, words, vectors)
+    vectors = materialize(vectors)
+    last = materialize(_take_company(dealt, words, vectors).drop("blocks"))
+    before, after = _second_moments(vectors), _second_moments(last)
     sizes, directions = np.linalg.eigh(before)
     is_there = sizes > 1e-12 * sizes[-1]
     whitening = directions[:, is_there] / np.sqrt(sizes[is_there])
     squares, turns = np.linalg.eigh(whitening.T @ after @ whitening)
-    return passes[-1], np.sqrt(np.abs(squares[::-1])), (whitening @ turns)[:, ::-1]
+    return last, np.sqrt(np.abs(squares[::-1])), (whitening @ turns)[:, ::-1]
+
 
+def _take_company(uses: DataFrame, words: DataFrame, vectors: DataFrame) -> DataFrame:
+    """One pass. A word counts half in its own names, so that being rare does not make it stand out.
 
-def _take_company(uses: DataFrame, vectors: DataFrame) -> DataFrame:
-    """One pass. A word counts half in its own names, so that being rare does not make it stand out."""
+    A vector goes to the `blocks` that use its word, and each of them sends back one sum over all its names.
+    """
     axes = _coordinates(vectors)
-    means = (F.expr(f"avg({axis}) AS {axis}") for axis in axes)
-    names = uses.join(vectors, "word").groupBy("name").agg(F.collect_list("word").alias("words"), *means)
-    own = vectors.selectExpr("word", "share", "weight", *(f"-share / 2 * {axis} AS {axis}" for axis in axes))
-    company = union_all([own, names.select(F.explode("words").alias("word"), *axes)]).groupBy("word")
+
+    def add_up(used: pa.Table, known: pa.Table) -> pa.Table:
+        word = pc.index_in(used["word"], known["word"]).to_numpy().astype(np.intp)
+        _, name, sizes = np.unique(used["name"].to_numpy(), return_inverse=True, return_counts=True)
+        shares = np.bincount(word, 1 / sizes[name])
+        sums = {}
+        for axis in axes:
+            values = known[axis].to_numpy()
+            means = np.bincount(name, values[word]) / sizes
+            sums[axis] = np.bincount(word, means[name]) - shares / 2 * values
+        return pa.table({"block": known["block"], "word": known["word"], **sums})
+
+    # The columns are named anew, since Spark mixes up those that both sides of a cogroup have from one source.
+    sent = vectors.select(F.explode("blocks"), "word", *axes).toDF("block", "word", *axes)
+    answers = uses.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(add_up, sent.schema.toNullable())
     sums = (F.expr(f"sum({axis}) / max(weight) AS {axis}") for axis in axes)
-    return company.agg(F.max("share").alias("share"), F.max("weight").alias("weight"), *sums)
+    company = union_all([words, answers]).groupBy("word")
+    return company.agg(F.collect_list("block").alias("blocks"), F.max("weight").alias("weight"), *sums)
 
 
 def _second_moments(vectors: DataFrame) -> np.ndarray:
@@ -128,19 +154,18 @@ def _second_moments(vectors: DataFrame) -> np.ndarray:
 
 
 def _place_names(uses: DataFrame, vectors: DataFrame, directions: np.ndarray) -> DataFrame:
-    """Each name as a point on the unit sphere in `features`."""
+    """Each name as a point on the unit sphere in `features`. Words are turned first, so fewer coordinates move."""
     axes = _coordinates(vectors)
+    kept = axes[: directions.shape[1]]
 
     def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = np.array([column.to_numpy() for column in batch.columns[1:]]).T @ directions
-            lengths = np.maximum(np.linalg.norm(points, axis=1, keepdims=True), np.finfo(float).tiny)
-            bounds = np.arange(len(points) + 1, dtype=np.int32) * points.shape[1]
-            listed = pa.ListArray.from_arrays(bounds, (points / lengths).ravel())
-            yield pa.record_batch({"name": batch["name"], "point": listed})
-
-    turned = uses.join(vectors, "word").groupBy("name").sum(*axes).mapInArrow(turn, "name long, point array<double>")
-    return turned.select("name", array_to_vector("point").alias("features"))
+            points = directions.T @ np.array([batch[axis].to_numpy() for axis in axes])
+            yield pa.record_batch({"word": batch["word"], **dict(zip(kept, points))})
+
+    turned = vectors.select("word", *axes).mapInArrow(turn, vectors.select("word", *kept).schema)
+    summed = uses.join(turned, "word").groupBy("name").agg(array_to_vector(F.array(*map(F.sum, kept))).alias("point"))
+    return Normalizer(inputCol="point", outputCol="features").transform(summed).drop("point")
 
 
 def _labels(assigned_uses: DataFrame, words: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 from collections import Counter
 from datetime import datetime, timedelta
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfsync.functions.times import moment
+from shelfsync.learning import name_clusters
 from shelfsync.learning.abnormal_runs import measure_runs, rank_runs
 from shelfsync.learning.classifier import MODEL_QUALITY, Quality, report_quality
 from shelfsync.learning.listing_match import score_pairs
@@ -16,7 +18,7 @@ from shelfsync.learning.stockout import stockout_risks
 from shelfsync.plans.models import cluster_product_names
 from shelfsync.plans.sql import statement
 from shelfsync.sources.tables import read_table, read_tables
-from tests.support import NOON, frame, page, product, query_sql, redmart_body, rows
+from tests.support import NOON, frame, page, product, query_sql, redmart_body, rows, settings, watch_plans
 
 CUTOFF = datetime(2025, 3, 8)
 
@@ -109,6 +111,33 @@ def test_every_word_counts_and_every_kind_is_found(spark, kinds, words, names):
     assert len(groups) == len({cluster for _, cluster in groups} - {None}) == kinds and lone_cluster is not None
 
 
+def test_vectors_move_once_per_block_of_names_and_not_once_per_name(spark, monkeypatch):
+    """The names are made up: three kinds of 26 words each, which fill nine blocks."""
+    random = Random(8)
+    listed = [
+        product(f"{kind} {n}", product_name=" ".join(kind + end for end in random.sample(ascii_lowercase, 6)))
+        for kind in "abc"
+        for n in range(1_500)
+    ]
+    monkeypatch.setattr(name_clusters, "_BLOCK_COORDINATES", 100_000)
+    shuffled = watch_plans(monkeypatch, "Exchange", "dataSize")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = rows(cluster_names(frame(spark, "products", listed), 3), "platform_id", "cluster_id")
+    groups = Counter((key[0], cluster) for key, cluster in found)
+    assert list(groups.values()) == [1_500] * 3 and len({cluster for _, cluster in groups}) == 3
+    one_vector_per_name_and_pass = len(listed) * 32 * 8 * 7
+    assert sum(shuffled) < one_vector_per_name_and_pass
+
+
+def test_a_pass_adds_up_the_means_of_a_words_names_from_all_blocks(spark):
+    used = [(0, 1, "a"), (0, 1, "b"), (1, 2, "a"), (1, 2, "c"), (1, 3, "c")]
+    uses = spark.createDataFrame(used, "block long, name long, word string")
+    known = [("a", [0, 1], 4.0, 2.0), ("b", [0], 2.0, 4.0), ("c", [1], 4.0, 8.0)]
+    vectors = spark.createDataFrame(known, "word string, blocks array<long>, weight double, x0 double")
+    moved = name_clusters._take_company(uses, vectors.select("word", "weight"), vectors)
+    assert rows(moved, "word", "x0") == [("a", (3 + 5 - 1) / 4), ("b", (3 - 1) / 2), ("c", (5 + 8 - 6) / 4)]
+
+
 def test_the_sample_catalog_falls_into_kinds_that_share_no_label_word(spark, data_dir):
     clustered = cluster_product_names(spark, data_dir)
     assert clustered.where(r"cluster_id is null and product_name rlike '(^| )\\p{L}+( |$)'").isEmpty()
