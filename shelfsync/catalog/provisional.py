sync_resume: go through the catalog once for each daily merge

Symptom: Every daily load shuffled the whole catalog four times, read it again to find new products, and read the runs of all days.
Evidence: On 10 x sf0.1 the job read 15,918,886 rows for 115,684 pages and 367,266 products; ranking the stored merge result again for the catalog and the contenders made 400 of its 850 MB of shuffle.
Fix: One ranking per product now marks the leader, the contenders and the new products, and that result and the runs are filed so that each later step opens only its own rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1586 -> 1320 s, shuffle 6.67 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 6.99 -> 4.92 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 6006 -> 4280 s, shuffle 55.81 -> 27.85 GB, spill 0.00 -> 0.00 GB, read 41.59 -> 29.26 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 1590 -> 1264 s, shuffle 6.70 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 4.92 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 235 -> 268 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfsync.catalog.merge import ARRIVAL, CATALOG, ORIGIN, ORIGIN_TYPE, PRECEDENCE, in_arrival_order, is_large_load
@@ -23,38 +23,44 @@ from shelfsync.storage import materialize
 
 CONTENDERS = Table("contenders", f"{PRODUCT_SCHEMA}, {ORIGIN} {ORIGIN_TYPE}, provisional boolean", key=PRODUCT_KEY)
 
+# The `ARRIVAL` of the catalog's rows and of the contenders.
+_HELD, _CONTENDING = 0, 1
 
-def merge_runs(commit: Commit, incoming: DataFrame, records: Mapping[str, int], runs: DataFrame) -> None:
+
+def merge_runs(commit: Commit, incoming: DataFrame, records: Mapping[str, int], runs: DataFrame) -> DataFrame:
     """Let the `incoming` rows take the place of all that their `runs` gave before, and decide again.
 
     `runs` has each `run_id` once, and whether it is `provisional`. `records` bounds the incoming rows for each store
     of those runs. A small load reads and writes only the products that the runs have, or had as contenders.
+
+    Returns the keys that the catalog has gained. They can be read until the enclosing `scratch_scope` ends.
     """
     if not (stores := list(records)):
-        return
+        return incoming.select(*PRODUCT_KEY).limit(0)
     runs = runs.select("run_id", "provisional")
     incoming = lookup(incoming.withColumn("run_id", _source_run()), runs, ["run_id"], "inner")
-    incoming = incoming.select(*CONTENDERS.columns)
-    held, contenders = commit.read(CATALOG, stores), commit.read(CONTENDERS).where(F.col("store_id").isin(stores))
+    incoming = _drop_hopeless(incoming.select(*CONTENDERS.columns))
+    is_of_stores = F.col("store_id").isin(stores)
+    held, contenders = commit.read(CATALOG, stores), commit.read(CONTENDERS).where(is_of_stores)
     is_replaced = _source_run() == F.col("run_id")
     if is_large_load(commit, sum(records.values()), stores):
-        write_catalog = partial(commit.replace, partitions=stores)
+        write_catalog = partial(commit.replace, CATALOG, partitions=stores)
+        write_contenders = partial(_replace_contenders, commit, is_of_stores)
     else:
         incoming = materialize(incoming)
         affected = incoming.unionByName(contenders.join(runs, is_replaced, "left_semi"))
         held, contenders = (having_keys(rows, affected, PRODUCT_KEY) for rows in (held, contenders))
-        write_catalog = partial(commit.upsert, clear=contenders)
-    settled = held.join(contenders, [*PRODUCT_KEY, ORIGIN], "left_anti")
-    standing = contenders.join(runs, is_replaced, "left_anti")
-    pool = materialize(_drop_hopeless(in_arrival_order(settled, standing, incoming)))
+        write_catalog = partial(commit.upsert, CATALOG, clear=contenders)
+        write_contenders = partial(commit.upsert, CONTENDERS, clear=contenders)
+    contenders = contenders.join(runs.select("run_id", F.lit(True).alias("withdrawn")), is_replaced, "left")
+    decided = _decide(_standing(in_arrival_order(held, contenders.drop("run_id"), incoming)))
 
-    leaders = latest(pool, PRODUCT_KEY, PRECEDENCE)
-    undecided = lookup(pool, leaders.where("provisional").select(*PRODUCT_KEY), PRODUCT_KEY, "left_semi")
-    run_together(
-        commit.spark,
-        lambda: write_catalog(CATALOG, leaders.drop("provisional", ARRIVAL)),
-        lambda: commit.upsert(CONTENDERS, undecided.drop(ARRIVAL), clear=contenders),
-    )
+    # Undecided and gained products get a folder of their own, so that only the catalog's write reads the others.
+    pool = materialize(decided.withColumn("apart", F.col("undecided") | F.col("gained")), partition_by="apart")
+    leaders = pool.where("leads").drop("provisional", "gained", "leads", "undecided", "apart")
+    undecided = pool.where("apart and undecided").select(*CONTENDERS.columns)
+    run_together(commit.spark, lambda: write_catalog(leaders), lambda: write_contenders(undecided))
+    return pool.where("apart and gained and leads").select(*PRODUCT_KEY)
 
 
 def _source_run() -> Column:
@@ -63,5 +69,37 @@ def _source_run() -> Column:
 
 def _drop_hopeless(rows: DataFrame) -> DataFrame:
     """Keep each product's best row that is there to stay, and its best row of each provisional run."""
-    apart = rows.withColumn("_run", F.when(F.col("provisional"), _source_run()))
-    return latest(apart, [*PRODUCT_KEY, "_run"], PRECEDENCE).drop("_run")
+    apart = in_arrival_order(rows).withColumn("_run", F.when(F.col("provisional"), _source_run()))
+    return latest(apart, [*PRODUCT_KEY, "_run"], PRECEDENCE).drop("_run", ARRIVAL)
+
+
+def _best_first() -> WindowSpec:
+    """A product's rows. After `_drop_hopeless`, even a hot one has only one per provisional run and three more."""
+    return Window.partitionBy(*PRODUCT_KEY).orderBy(*map(F.desc, PRECEDENCE))
+
+
+def _standing(rows: DataFrame) -> DataFrame:
+    """Mark the products that the catalog lacks as `gained`. Drop its copies of contenders, and those `withdrawn`."""
+    arrival, origin, product = F.col(ARRIVAL), F.col(ORIGIN), _best_first()
+    gained = F.min(arrival).over(product.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) != _HELD
+    # A copy has its contender's origin, and so comes right after it.
+    is_copy = (arrival == _HELD) & (F.lag(F.when(arrival == _CONTENDING, origin)).over(product) == origin)
+    marked = rows.withColumns({"gained": gained, "withdrawn": F.coalesce("withdrawn", is_copy, F.lit(False))})
+    return marked.where("not withdrawn").drop("withdrawn")
+
+
+def _decide(rows: DataFrame) -> DataFrame:
+    """Keep the row that `leads` for each product, and those that may yet lead while the product is `undecided`."""
+    so_far = _best_first().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_provisional = F.col("provisional").eqNullSafe(True)
+    marks = {
+        "leads": F.row_number().over(so_far) == 1,
+        "undecided": F.first(is_provisional).over(so_far),
+        "may_lead": is_provisional | (F.count_if(~is_provisional).over(so_far) == 1),
+    }
+    return rows.withColumns(marks).where("leads or (undecided and may_lead)").drop("may_lead", ARRIVAL)
+
+
+def _replace_contenders(commit: Commit, is_replaced: Column, rows: DataFrame) -> None:
+    kept = commit.read(CONTENDERS).where(~is_replaced.eqNullSafe(True))
+    commit.replace(CONTENDERS, rows.unionByName(kept))

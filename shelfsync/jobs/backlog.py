@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from shelfsync.catalog.provisional import merge_runs
 from shelfsync.ingest.chain import has_gap
 from shelfsync.jobs.sync import Extract, extract, write_load
 from shelfsync.operators.frames import union_all
-from shelfsync.operators.keyed import lookup
+from shelfsync.operators.keyed import having_keys, lookup
 from shelfsync.schemas import PAGE_KEY, PRODUCT_KEY
 from shelfsync.session import run_together
 from shelfsync.sinks.dataset import Commit, Dataset, Table
@@ -46,7 +46,8 @@ def load_backlog(dataset: Dataset, pages: DataFrame, max_loads: int | None = Non
     """
     load_date = F.min("fetched_at").cast("date").alias("load_date")
     heads = pages.groupBy(*PAGE_KEY).agg(F.min("fetched_at").alias("fetched_at"))
-    runs = materialize(heads.groupBy("run_id").agg(load_date, F.count("*").alias("pages"), has_gap()))
+    runs = heads.groupBy("run_id").agg(load_date, F.count("*").alias("pages"), has_gap())
+    runs = materialize(runs, partition_by="load_date")
     pending = sorted(_changed_days(runs, dataset.read(DAILY_RUNS)).collect())[:max_loads]
     for start in range(0, len(pending), _DAYS_PER_PASS):
         _load_days(dataset, pages, runs, pending[start : start + _DAYS_PER_PASS])
@@ -82,24 +83,25 @@ def _load_days(dataset: Dataset, pages: DataFrame, runs: DataFrame, days: list[R
 
 
 def _load_day(dataset: Dataset, extracted: Extract, runs: DataFrame, day: Row, is_late: bool) -> None:
+    def merge_rows(commit: Commit, incoming: DataFrame, records: Mapping[str, int]) -> None:
+        gained = merge_runs(commit, incoming, records, runs)
+        _note_inserts(commit, gained, lookup(extracted.records, runs, ["run_id"]), day.load_date)
+
     with dataset.commit() as commit:
-        before = commit.read(CATALOG)
         run_together(
             commit.spark,
-            lambda: write_load(commit, extracted, merge_rows=partial(merge_runs, runs=runs)),
+            lambda: write_load(commit, extracted, merge_rows=merge_rows),
             lambda: commit.replace(DAILY_RUNS, runs.select(*DAILY_RUNS.columns), [str(day.load_date)]),
-            lambda: _note_inserts(commit, before, lookup(extracted.records, runs, ["run_id"]), day.load_date),
         )
         _enter_in_ledger(commit, extracted.records, day, is_late)
     log.info("Loaded the %d runs of %s", day.runs, day.load_date)
 
 
-def _note_inserts(commit: Commit, catalog: DataFrame, records: DataFrame, load_date: date) -> None:
-    """Store the products of a day's `records`, except those that the `catalog` is sure to have from before that day."""
+def _note_inserts(commit: Commit, gained: DataFrame, records: DataFrame, load_date: date) -> None:
+    """Store the products of a day's `records` that the catalog has `gained`, or may not have from before that day."""
     keys = records.groupBy(*PRODUCT_KEY, "load_date").agg(F.bool_and("provisional").alias("provisional"))
     unsure = commit.read(DAILY_INSERTS).where(F.col("provisional") | (F.col("load_date") >= load_date))
-    sure = catalog.select(*PRODUCT_KEY).join(unsure, PRODUCT_KEY, "left_anti")
-    commit.replace(DAILY_INSERTS, keys.join(sure, PRODUCT_KEY, "left_anti"), [str(load_date)])
+    commit.replace(DAILY_INSERTS, having_keys(keys, union_all([gained, unsure]), PRODUCT_KEY), [str(load_date)])
 
 
 def _enter_in_ledger(commit: Commit, records: DataFrame, day: Row, is_late: bool) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from shelfsync.operators.ordered import ROWS_PER_RANGE_SETTING
 from shelfsync.plans.sql import statement
 from shelfsync.schemas import TABLE_SCHEMAS
+from shelfsync.sinks.dataset import Commit, Table
 from shelfsync.storage import ScratchFolder
 
 NOON = datetime(2025, 3, 11, 12)
@@ -169,6 +170,33 @@ def watch_plans(monkeypatch: pytest.MonkeyPatch, node_name: str, metric: str) ->
     return values
 
 
+def watch_writes(monkeypatch: pytest.MonkeyPatch) -> dict[str, list[DataFrame]]:
+    """Gains every frame that is written from now on, under its table's name, or under `scratch`."""
+    written, write, store = defaultdict(list), Commit._write, ScratchFolder.store
+
+    def watched_write(commit: Commit, table: Table, stored: DataFrame, *rest, **options) -> list:
+        written[table.name].append(stored)
+        return write(commit, table, stored, *rest, **options)
+
+    def watched_store(folder: ScratchFolder, stored: DataFrame, *rest) -> DataFrame:
+        written["scratch"].append(stored)
+        return store(folder, stored, *rest)
+
+    monkeypatch.setattr(Commit, "_write", watched_write)
+    monkeypatch.setattr(ScratchFolder, "store", watched_store)
+    # The frames must stay readable after their job. Scratch folders still go with the session.
+    monkeypatch.setattr(ScratchFolder, "discard", lambda _: None)
+    return written
+
+
+def scanned_rows(result: DataFrame) -> list[int]:
+    """The number of rows that each scan reads for a result. A reused shuffle scans nothing."""
+    plan = result.select("*")._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    scans = (node for node in _plan_nodes(plan) if node.nodeName().startswith("Scan"))
+    return [scan.metrics().apply("numOutputRows").value() for scan in scans]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

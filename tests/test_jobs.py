@@ -14,7 +14,19 @@ from shelfsync.jobs.sync import LOADS, QUARANTINE, effect_of, empty_listings, sy
 from shelfsync.schemas import COMPACT_COLUMNS, PLATFORMS
 from shelfsync.sinks.dataset import Commit, Dataset
 from shelfsync.sinks.export import EXPORT_FORMATS, read_export, write_export
-from tests.support import NOON, frame, lazada_body, listing_body, page, product, redmart_body, rows, staged
+from tests.support import (
+    NOON,
+    frame,
+    lazada_body,
+    listing_body,
+    page,
+    product,
+    redmart_body,
+    rows,
+    scanned_rows,
+    staged,
+    watch_writes,
+)
 
 
 def pages_of(spark, *pages):
@@ -158,6 +170,16 @@ def test_a_late_error_page_takes_its_runs_records_out_of_the_catalog_and_the_led
     assert rows(dataset.read(QUARANTINE), "page_no", "reason") == [(1, "error"), (2, "after_stop")]
 
 
+def test_a_daily_load_reads_only_its_own_runs_and_finds_its_inserts_without_the_catalog(spark, dataset, monkeypatch):
+    install_catalog(dataset, frame(spark, "products", [product(str(n), "redmart") for n in range(100)]))
+    later = [on_day(NOON + timedelta(days=1), run_id, 1, 1) for run_id in range(2, 50)]
+    written = watch_writes(monkeypatch)
+    backlog.load_backlog(dataset, pages_of(spark, on_day(NOON, 1, 1, 99, 100, None), *later), max_loads=1)
+    assert rows(dataset.read(backlog.DAILY_INSERTS), "platform_id") == [("100",), ("None",)]
+    assert max(scanned_rows(*written[backlog.DAILY_INSERTS.name])) <= 3
+    assert scanned_rows(*written[backlog.DAILY_RUNS.name]) == [1]
+
+
 def test_development_mode_starts_empty_and_spares_the_named_dataset(spark, tmp_path):
     first = loaders.load_redmart(pages_of(spark, page("redmart", redmart_body({1: "live"}))), tmp_path, "shop")
     trial = loaders.load_redmart(pages_of(spark, page("redmart", redmart_body({2: "trial"}))), tmp_path, "shop", True)
