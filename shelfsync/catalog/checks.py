@@ -26,7 +26,7 @@ def run_checks(products: DataFrame, stores: Sequence[str] = PLATFORMS) -> DataFr
     return judge_counters(counters(products), stores)
 
 
-def counters(products: DataFrame, sign: int = 1) -> DataFrame:
+def counters(products: DataFrame, sign: Column | int = 1) -> DataFrame:
     """What each product adds to the counters of its store, or with a negative `sign` what it takes away."""
     nulls = ((F.isnull(name).cast("int") * sign).alias(f"null_{name}") for name in REQUIRED_FIELDS)
     return products.select("store_id", F.lit(sign).alias("product_count"), *nulls)

@@ -107,9 +107,12 @@ def merge_increment(commit: Commit, incoming: DataFrame, stores: Sequence[str] |
     commit.upsert(CATALOG, replacements(commit.read(CATALOG, stores), incoming).drop("replaced"))
 
 
-def replacements(catalog: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming rows among the `winners`, each with the row that it `replaced`, which is null for a new product."""
-    held = having_keys(catalog, incoming, PRODUCT_KEY).select(*PRODUCT_KEY, F.struct("*").alias("replaced"))
+def replacements(catalog: DataFrame, incoming: DataFrame, unique: bool = False) -> DataFrame:
+    """The incoming rows among the `winners`, each with the row that it `replaced`, which is null for a new product.
+
+    `unique` says that no product comes twice, which spares an aggregate.
+    """
+    held = having_keys(catalog, incoming, PRODUCT_KEY, unique).select(*PRODUCT_KEY, F.struct("*").alias("replaced"))
     met = winners(incoming).join(held, PRODUCT_KEY, "left")
     is_outdated = F.col(ORIGIN) < F.col("replaced")[ORIGIN]
     return met.where(~is_outdated.eqNullSafe(True)).select(*incoming.columns, "replaced")

@@ -41,12 +41,14 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], unique: bool = False) -> DataFrame:
     """The `rows` whose key occurs among `others`. A key may be hot on either side.
 
-    Spark never splits the right side of a semi join, so that is reduced to its distinct keys first.
+    Spark never splits the right side of a semi join, so that is reduced to its distinct keys first, unless they
+    are known to be `unique`.
     """
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+    wanted = others.select(*keys)
+    return lookup(rows, wanted if unique else wanted.distinct(), keys, "left_semi")
 
 
 def new_rows(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
